@@ -1,0 +1,16 @@
+"""Column names as questionnaires write them: with dots, commas and outer spaces."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """``name`` in backticks, so that Spark does not read a dot in it as a struct field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column called exactly ``name``."""
+    return F.col(quoted(name))

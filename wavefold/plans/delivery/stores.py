@@ -1,0 +1,36 @@
+"""Keeping stored tables current as waves and edits come in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wavefold.cluster import concurrently, scratch_folder
+from wavefold.sources.stores import ResponseStore, WaveStore
+from wavefold.sources.tables import read_table
+from wavefold.study.forms import FEED_FORM, WAVES
+from wavefold.study.stages import grouped_rows, read_feed
+
+
+def add_wave_to_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the newest wave to the stored cleaned table, and summarize the table by wave and day.
+
+    Earlier waves are loaded only if the store lacks them. The newest is loaded twice, as a scheduler would
+    after a stop, and the summary shows that no response is stored twice.
+    """
+    store = WaveStore(spark, output or scratch_folder(spark, "cleaned_waves"))
+    cleaned = grouped_rows(spark, data_dir)
+    *earlier, newest = WAVES
+    concurrently(spark, lambda wave: store.load(cleaned, wave), set(earlier) - set(store.waves()))
+    store.load(cleaned, newest)
+    store.load(cleaned, newest)
+    days = store.read().groupBy("wave", "submitted_on")
+    return days.agg(F.count("*").alias("n_rows"), F.avg("total_comp").alias("mean_total"))
+
+
+def upsert_feed_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the late and edited responses into a stored copy of their wave, and return the stored table."""
+    store = ResponseStore(spark, output or scratch_folder(spark, "responses"))
+    store.initialize(read_table(spark, data_dir, FEED_FORM.table))
+    store.merge(read_feed(spark, data_dir))
+    return store.read()

@@ -1,0 +1,98 @@
+"""The whole study in one restartable run: export, profiles, four models and their scores."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wavefold.cluster import concurrently, local_frame, scratch_folder
+from wavefold.ml.explain import TERM_SCHEMA, linear_terms
+from wavefold.ml.metrics import area_under_roc, regression_metrics
+from wavefold.ml.models import ElasticNet, Task, fit, prepare
+from wavefold.operators.schema import union_tables
+from wavefold.operators.split import SPLIT, TEST, TRAIN
+from wavefold.plans.cleaning.audits import outliers_of
+from wavefold.plans.profiles.quality import categories_by_stage, nulls_by_stage, numbers_by_stage
+from wavefold.sources.csv_files import write_csv_folder
+from wavefold.sources.storage import Location
+from wavefold.sources.tables import table_path
+from wavefold.sources.versions import VersionedFolder
+from wavefold.study.cleaning import clean, group_technologies, narrow_to_cohort
+from wavefold.study.forms import FORMS
+from wavefold.study.stages import RULES_TABLE, harmonized_rows, read_rules, with_split
+from wavefold.study.tasks import TASKS
+
+log = logging.getLogger(__name__)
+
+PROFILES = {
+    "null_counts": nulls_by_stage,
+    "category_counts": categories_by_stage,
+    "outliers": outliers_of,
+    "number_summaries": numbers_by_stage,
+}
+
+# For each model, the split that it is judged on and the metrics reported.
+SCORES = {
+    "gender_tree": (TEST, ["auc"]),
+    "high_pay_tree": (TEST, ["auc"]),
+    "elastic_net": (TRAIN, ["rmse", "r2"]),
+    "pay_tree": (TEST, ["r2"]),
+}
+SCORE_SCHEMA = "model string, metric string, split string, n_rows bigint, metric_value double"
+
+
+def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the study from the raw waves into ``output``, and return the models' scores.
+
+    It writes ``cleaned_csv``, ``profiles/*``, ``models/*``, ``coefficients/*`` and ``scores/*``. Each output
+    notes which input files it was made from. A restart redoes only those that are unfinished or out of date.
+    """
+    output = output or scratch_folder(spark, "study")
+    inputs = [Location(spark, table_path(data_dir, name)) for name in (*(form.table for form in FORMS), RULES_TABLE)]
+    made_from = "\n".join(table.signature() for table in inputs)
+
+    harmonized = harmonized_rows(spark, data_dir)
+    cleaned = group_technologies(clean(harmonized), read_rules(spark, data_dir))
+    cohort = with_split(narrow_to_cohort(cleaned))
+
+    def folder(name: str) -> VersionedFolder:
+        return VersionedFolder(spark, f"{output}/{name}")
+
+    def write_profile(name: str) -> None:
+        folder(f"profiles/{name}").write(PROFILES[name](harmonized), made_from)
+
+    def train_and_score(name: str) -> None:
+        data = prepare(cohort, TASKS[name])
+        model = fit(data)
+        model.save(spark, f"{output}/models/{name}", made_from)
+        if isinstance(data.task.learner, ElasticNet):
+            folder(f"coefficients/{name}").write(local_frame(spark, linear_terms(model), TERM_SCHEMA), made_from)
+        folder(f"scores/{name}").write(_scores(name, data.task, model.score(data.cells)), made_from)
+
+    # Each step is named after the output that it writes last.
+    steps: dict[str, Callable[[], object]] = {
+        **{f"scores/{name}": partial(train_and_score, name) for name in TASKS},
+        "cleaned_csv": partial(write_csv_folder, cleaned, f"{output}/cleaned_csv", made_from),
+        **{f"profiles/{name}": partial(write_profile, name) for name in PROFILES},
+    }
+    pending = [name for name in steps if folder(name).note() != made_from]
+    log.info("Running %d of the study's %d steps into %s.", len(pending), len(steps), output)
+    concurrently(spark, lambda name: steps[name](), pending)
+    return union_tables(folder(f"scores/{name}").read(SCORE_SCHEMA) for name in TASKS)
+
+
+def _scores(name: str, task: Task, scored: DataFrame) -> DataFrame:
+    split, metrics = SCORES[name]
+    judged = scored.where(F.col(SPLIT) == split)
+    if task.binary:
+        n_rows = F.zeroifnull(F.col("n_positive") + F.col("n_negative"))
+        figures = area_under_roc(judged, "probability", task.label).withColumn("n_rows", n_rows)
+    else:
+        figures = regression_metrics(judged, task.label)
+    return figures.unpivot("n_rows", metrics, "metric", "metric_value").select(
+        F.lit(name).alias("model"), "metric", F.lit(split).alias(SPLIT), "n_rows", "metric_value"
+    )

@@ -1,0 +1,82 @@
+"""The steps that filter and recode the harmonized responses, each applied to all of them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wavefold.functions.numbers import indicator, threshold_label
+from wavefold.functions.text import replace_values
+from wavefold.operators.filters import drop_missing, exclude_value, keep_categories, trim_outliers
+from wavefold.operators.missing import fill_categories
+from wavefold.study import cleaning
+from wavefold.study.forms import RESPONSE_KEY
+from wavefold.study.stages import harmonized_rows, raw_answers, read_rules
+
+
+def without_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that give a gender other than 'Diverse', a group too small for the study to compare."""
+    return exclude_value(_columns(spark, data_dir, "gender"), "gender", "Diverse")
+
+
+def with_gender_and_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses whose raw gender and base salary are neither null nor NaN."""
+    required = ["gender", "base_salary"]
+    return drop_missing(raw_answers(spark, data_dir, required), required)
+
+
+def within_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses whose pay and experience are given and believable."""
+    return trim_outliers(_columns(spark, data_dir, *cleaning.UPPER_BOUNDS), cleaning.UPPER_BOUNDS)
+
+
+def in_modelled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that name a modelled company type and level, before any alias is merged."""
+    return keep_categories(_columns(spark, data_dir, *cleaning.COHORT_LABELS), cleaning.COHORT_LABELS)
+
+
+def recoded_genders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender answer next to ``is_male``."""
+    return _columns(spark, data_dir, "gender").withColumn("is_male", cleaning.is_male(F.col("gender")))
+
+
+def gender_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gender answer next to the 1.0 or 0.0 that the models get."""
+    return recoded_genders(spark, data_dir).withColumn("is_male", indicator(F.col("is_male")))
+
+
+def merged_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company size next to the band that it is counted in."""
+    size_band = replace_values(F.col("company_size"), cleaning.COMPANY_SIZE_ALIASES)
+    return _columns(spark, data_dir, "company_size").withColumn("size_band", size_band)
+
+
+def merged_company_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company type next to the type that it is counted as."""
+    return _columns(spark, data_dir, "company_type").withColumn("merged_type", cleaning.merged_company_type())
+
+
+def folded_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technology answer next to what the spelling rules make of it."""
+    return cleaning.group_technologies(_columns(spark, data_dir, "technology"), read_rules(spark, data_dir))
+
+
+def high_pay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each total pay next to its ``high_pay`` label."""
+    high_pay = threshold_label(F.col("total_comp"), cleaning.HIGH_PAY)
+    return _columns(spark, data_dir, "total_comp").withColumn("high_pay", high_pay)
+
+
+def filled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optional text answers of all responses, with 'None' for the unanswered ones."""
+    names = ["city", "job_title", "work_language", "company_size", "technology"]
+    return fill_categories(_columns(spark, data_dir, *names), names)
+
+
+def filled_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ages with the unknown ones filled, next to experience, where 0 is a real answer and stays."""
+    return cleaning.fill_unknown_age(_columns(spark, data_dir, "age", "experience_years"))
+
+
+def _columns(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return harmonized_rows(spark, data_dir).select(*RESPONSE_KEY, *names)
