@@ -17,8 +17,6 @@ from wavefold.study.forms import FEED_FORM, FORM_2018, FORM_2019, FORM_2020, FOR
 
 FEED_START = datetime(2021, 3, 16, tzinfo=timezone.utc)
 
-_TEXT_IN_2020 = ("experience_years", "bonus", "prev_bonus", "vacation_days")
-
 ODD_TEXTS = [
     *(None, "", " ", "None", "null", "NaN", " padded ", "\ttabbed", "no break", "#N/A", "=1+1", "\\N"),
     *('"', '""', 'say "hi", twice', "back\\slash\\", '\\"', ",", "two\nlines", "cr\ronly", "cr\r\nlf", "ends\n"),
@@ -46,7 +44,7 @@ ODD_ANSWERS = {
 
 
 def stored_type(form: WaveForm, question: str) -> pa.DataType:
-    if QUESTIONS[question] == "string" or (form is FORM_2020 and question in _TEXT_IN_2020):
+    if QUESTIONS[question] == "string" or question in form.free_text_numbers:
         return pa.string()
     return pa.int32() if question == "age" and form is not FORM_2019 else pa.float64()
 
@@ -173,7 +171,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     feed += rng.sample(feed, 50)
     rng.shuffle(feed)
 
-    chained = [(40, False, "", "never"), (41, True, "Go", "Golang"), (42, True, "Golang", "$1 \\ Go"), (43, True, "", "?")]
+    chained = [(40, False, "", "never"), (41, True, "Go", "Golang"), (42, True, "Golang", "$1\\"), (43, True, "", "?")]
     names = SCHEMAS["technology_rules"].names
     rules = [dict(zip(names, rule, strict=True)) for rule in reversed([*default_rules(), *chained])]
     settings = {"wave_headers": header_rows(), "technology_rules": rules}

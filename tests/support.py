@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wavefold.catalog import all_queries
 from wavefold.duckdb_sql import load_sql
 
 # Makes small test tables take the paths of large ones: many slices, and salted joins instead of broadcasts.
@@ -36,6 +38,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run queries side by side, which on small tables is much faster. ``result()`` gives each one's rows or error."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda name: queries[name](spark, data_dir).toArrow(), name) for name in names}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

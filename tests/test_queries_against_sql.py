@@ -1,26 +1,26 @@
-"""Every query that has a SQL file must return what DuckDB computes from it."""
+"""Every query that has a SQL file must return what DuckDB computes from it.
+
+The awkward tables are run as if they were large, so that slicing and salting are checked too.
+"""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_table, expected, settings
+from tests.support import AS_IF_LARGE, assert_same_table, expected, run_queries, settings
 from wavefold.catalog import all_queries
 from wavefold.duckdb_sql import sql_names
 
-QUERIES = all_queries()
-
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_names()])
-
-
-def test_on_sample_data(spark, small_data, name):
-    assert_same_table(QUERIES[name](spark, small_data), expected(name, small_data))
-
 
-def test_on_odd_and_skewed_rows_handled_as_a_large_table(spark, awkward_data, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_same_table(QUERIES[name](spark, awkward_data), expected(name, awkward_data))
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def results(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_data" else {}):
+        return data_dir, run_queries(spark, data_dir, sorted(selected))
 
 
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_table(QUERIES[name](spark, empty_data), expected(name, empty_data))
+@pytest.mark.parametrize("name", [name for name in all_queries() if name in sql_names()])
+def test_query_equals_its_sql(results, name):
+    data_dir, tables = results
+    assert_same_table(tables[name].result(), expected(name, data_dir))

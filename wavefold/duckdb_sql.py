@@ -19,8 +19,8 @@ def sql_names() -> set[str]:
     return set(_texts())
 
 
-def load_sql(name: str) -> str:
-    """One statement that computes ``name`` from the input tables."""
+def load_sql(name: str, **replacements: str) -> str:
+    """One statement that computes ``name`` from the input tables. ``b="a"`` puts ``a`` in place of ``b``."""
     tables: dict[str, str] = {}
 
     def add(file: str, alias: str) -> None:
@@ -32,7 +32,8 @@ def load_sql(name: str) -> str:
                 add(used, used_as or used)
         tables[alias] = _texts()[file]
 
-    add(name, name)
+    for alias, file in {**replacements, name: name}.items():
+        add(file, alias)
     return "WITH " + ",\n".join(f"{alias} AS (\n{text})" for alias, text in tables.items()) + f"\nSELECT * FROM {name}"
 
 

@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_NOTATION = r"[+-]?[0-9]++"
-DECIMAL_NOTATION = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# The natural logarithm of the greatest double is under 710, on either side of zero.
+LOG_BUCKETS_PER_STEP = 1420
+
+_NUMBER_CHARACTERS = "0123456789.+-eE "
 
 
 def finite(number: Column) -> Column:
@@ -25,7 +27,8 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept ``'5d'``, ``'0x1p3'``, ``'inf'`` and outer line breaks.
     """
-    return F.when(text.rlike(rf"\A *+{DECIMAL_NOTATION} *+\z"), text.try_cast("double"))
+    only_number_characters = F.rtrim(text, F.lit(_NUMBER_CHARACTERS)) == ""
+    return F.when(only_number_characters, text.try_cast("double"))
 
 
 def parse_double(text: Column) -> Column:
@@ -67,6 +70,6 @@ def band_start(number: Column, width: float) -> Column:
 def log_bucket(number: Column, steps: int) -> Column:
     """A bucket number that rises with ``number``; each bucket spans about ``1 / steps`` of its magnitude.
 
-    The buckets do not depend on the data, and all finite doubles fit into ``1420 * steps`` of them.
+    The buckets do not depend on the data, and all finite doubles fit into ``LOG_BUCKETS_PER_STEP * steps`` of them.
     """
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * steps)

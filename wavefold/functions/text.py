@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def constant(value: object, data_type: str) -> Column:
-    """A nested literal of any length, sent in one piece and folded once by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+from wavefold.functions.expressions import constant
 
 
 def text_prefix(text: Column, length: int) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
+from wavefold.functions.expressions import column
 from wavefold.functions.moments import weighted_mean
-from wavefold.functions.names import column
 from wavefold.functions.numbers import finite
 from wavefold.ml.cells import WEIGHT, amount_cells
 from wavefold.ml.metrics import regression_metrics

@@ -6,45 +6,51 @@ come from counts over all training rows, and are the same on every cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import collect_at_most
-from wavefold.functions.names import column, quoted
-from wavefold.functions.numbers import finite, log_bucket
-from wavefold.ml.cells import WEIGHT, weight_of
-from wavefold.operators.profile import stack_answers
+from wavefold.functions.expressions import constant
+from wavefold.ml.features import Bucket, FeatureSummary
 
-# Bins are put together from buckets 0.4% wide, which keep whole numbers up to 255 apart.
-_BUCKET_STEPS = 256
+BinEdges = Mapping[str, Sequence[float]]
 
 
-def learn_bin_edges(training: DataFrame, names: Sequence[str], max_bins: int) -> dict[str, list[float]]:
-    """For each column, the greatest training value of each of its bins, rising.
+def learn_bin_edges(summary: FeatureSummary, max_bins: int) -> BinEdges:
+    """For each number, the greatest training value of each of its bins, rising.
 
-    A column with at most ``max_bins`` well-separated values gets a bin for each.
+    A number with at most ``max_bins`` well-separated values gets a bin for each.
     """
-    numbers = training.select(weight_of(training).alias(WEIGHT), *(finite(column(name)).alias(name) for name in names))
-    buckets = (
-        stack_answers(numbers, names, [WEIGHT])
-        .dropna()
-        .groupBy("column_name", log_bucket(F.col("answer"), _BUCKET_STEPS))
-        .agg(F.max("answer").alias("edge"), F.sum(WEIGHT).alias(WEIGHT))
-    )
-    # The number of buckets is bounded, so a column's buckets fit into one task.
-    every = Window.partitionBy("column_name")
-    rising = every.orderBy("edge")
-    middle = (F.sum(WEIGHT).over(rising) - F.col(WEIGHT) / 2) / F.sum(WEIGHT).over(every)
-    bin_no = F.when(F.count("*").over(every) <= max_bins, F.rank().over(rising)).otherwise(F.floor(middle * max_bins))
-    bins = buckets.withColumn("bin_no", bin_no).groupBy("column_name", "bin_no").agg(F.max("edge").alias("edge"))
-    edges = bins.groupBy("column_name").agg(F.sort_array(F.collect_list("edge")))
-    return dict(collect_at_most(edges, len(names), "binned columns"))
-
-
-def bin_value(name: str, edges: Sequence[float]) -> Column:
-    """The edge of the bin that the column's value falls into. Values beyond the last edge join the last bin."""
-    # One SQL text, because a Column built branch by branch costs several calls into the JVM for each.
-    branches = " ".join(f"WHEN {quoted(name)} <= {edge!r}D THEN {edge!r}D" for edge in edges)
-    return F.expr(f"CASE {branches} WHEN {quoted(name)} < double('inf') THEN {edges[-1]!r}D END")
+    return {name: _even_edges(buckets, max_bins) for name, buckets in summary.buckets.items()}
+
+
+def apply_bins(df: DataFrame, edges: BinEdges) -> DataFrame:
+    """Raise each value to the edge of its bin. Values beyond the last edge join the last bin."""
+    names = [name for name in edges if edges[name]]
+    if not names:
+        return df
+    places = [f"_bin_{name}" for name in names]
+    # Bucketizer leaves a bucket's upper border out, so each border lies just above its edge.
+    borders = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in edges[name]), math.inf] for name in names]
+    bucketed = Bucketizer(splitsArray=borders, inputCols=names, outputCols=places).transform(df)
+    raised = {
+        name: F.get(constant([*edges[name], edges[name][-1]], "array<double>"), F.col(place).cast("int"))
+        for name, place in zip(names, places, strict=True)
+    }
+    return bucketed.withColumns(raised).drop(*places)
+
+
+def _even_edges(buckets: Sequence[Bucket], max_bins: int) -> list[float]:
+    """Each bucket joins the bin that its middle row falls into."""
+    if len(buckets) <= max_bins:
+        return [bucket.highest for bucket in buckets]
+    reached = list(accumulate(bucket.n_rows for bucket in buckets))
+    edge_of_bin = {
+        int(max_bins * (so_far - bucket.n_rows / 2) / reached[-1]): bucket.highest
+        for bucket, so_far in zip(buckets, reached, strict=True)
+    }
+    return list(edge_of_bin.values())

@@ -9,95 +9,91 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint, collect_at_most
-from wavefold.functions.moments import weighted_count
+from wavefold.functions.expressions import all_of, constant
 from wavefold.functions.numbers import finite
-from wavefold.functions.text import constant
-from wavefold.ml.binning import bin_value
-from wavefold.ml.cells import WEIGHT, weight_of
-from wavefold.operators.filters import all_of
-from wavefold.operators.missing import UNANSWERED, fill_categories
-from wavefold.operators.split import SPLIT, training_rows
+from wavefold.ml.features import Bucket, FeatureSet, FeatureSummary, summarize_features
+from wavefold.operators.missing import UNANSWERED
 
-# Every label is a place in a dense vector. Free text with more belongs in wavefold.operators.dictionaries.
-MAX_LABELS = 100_000
+# Up to this many labels, each one's indicators are looked up ready-made. That table grows with their square.
+MAX_TABULATED_LABELS = 64
 
 
-@dataclass(frozen=True)
-class FeatureSet:
-    """The columns that a model may look at. ``continuous`` tells that a number takes very many values."""
+class Feature(NamedTuple):
+    """One place of the vector: a number, or the indicator of a category's ``label``.
 
-    categories: tuple[str, ...]
-    numbers: tuple[str, ...]
-    continuous: bool = False
+    ``scale`` is 1 over its sample standard deviation in training, or 0 if it was constant there.
+    """
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """All of them, in the order of the vector."""
-        return (*self.categories, *self.numbers)
+    column: str
+    label: str | None
+    scale: float
 
-    def exclude(self, *labels: str) -> None:
-        """Raise if a label is among the features, since a model would simply read it off."""
-        leaked = [label for label in labels if label in self.columns]
-        if leaked:
-            raise ValueError(f"The label {leaked[0]!r} must not be one of the features.")
+    @property
+    def name(self) -> str:
+        """For example 'age' or 'seniority=Senior'."""
+        return self.column if self.label is None else f"{self.column}={self.label}"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """What was learned from the training rows: each category's labels and each feature's deviation.
+    """What was learned from ``n_rows`` training rows.
 
-    ``labels`` are ranked by falling count, then by code point, with null counting as 'None'. Each but the
-    last has an indicator. ``deviations`` holds, for every column, the sample standard deviations of its
-    features. Numbers that have ``bin_edges`` are binned first.
+    Each category's ``labels`` are ranked by falling count, then by code point, with null counting as 'None'.
+    ``features`` holds an indicator for each label but a category's last, and then the numbers.
     """
 
     labels: Mapping[str, Sequence[str]]
-    numbers: Sequence[str]
-    deviations: Mapping[str, Sequence[float]]
+    features: Sequence[Feature]
     n_rows: int
-    bin_edges: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
-        """A name for each place of the vector, such as 'seniority=Senior' or 'age'."""
-        indicators = [f"{name}={label}" for name, labels in self.labels.items() for label in labels[:-1]]
-        return [*indicators, *self.numbers]
+        """The name of each place of the vector."""
+        return [feature.name for feature in self.features]
+
+    @property
+    def numbers(self) -> list[str]:
+        """The columns that enter as numbers."""
+        return [feature.column for feature in self.features if feature.label is None]
 
     def knows_labels(self) -> Column:
         """Whether all of a row's labels occurred in training."""
-        return all_of(F.isnotnull(self.label_index(name)) for name in self.labels)
+        return all_of(F.array_contains(self._labels_of(name), _label(name)) for name in self.labels)
 
     def label_index(self, name: str) -> Column:
-        """The rank of a row's label, from 0; null for a label that did not occur in training."""
-        place = F.array_position(constant(self.labels[name], "array<string>"), F.coalesce(name, F.lit(UNANSWERED)))
-        return (F.nullifzero(place) - 1).cast("int")
-
-    def features(self, scaled: bool = False) -> Column:
-        """The indicators, then the numbers. A missing number is an error: impute it first.
-
-        With ``scaled``, each is divided by its deviation, and is 0 if it was constant in training.
-        """
-        numbers = F.array(*(self._number(name, scaled) for name in self.numbers))
-        return F.concat(*(self.indicators(name, scaled) for name in self.labels), numbers)
+        """The rank of a row's label, from 0; -1 for a label that did not occur in training."""
+        return F.array_position(self._labels_of(name), _label(name)).cast("int") - 1
+
+    def vector(self, scaled: bool = False) -> Column:
+        """A row's features as an array; null if it has an unseen label. A missing number is an error."""
+        numbers = [
+            F.coalesce(finite(F.col(name)), F.raise_error(f"The feature {name} has a missing value; impute it first."))
+            * (scale if scaled else 1.0)
+            for name, label, scale in self.features
+            if label is None
+        ]
+        return F.concat(*(self.indicators(name, scaled) for name in self.labels), F.array(*numbers))
 
     def indicators(self, name: str, scaled: bool = False) -> Column:
-        """One category's part of the vector. It is all zeros for the last label and for unseen ones."""
-        heights = [_reciprocal(deviation) if scaled else 1.0 for deviation in self.deviations[name]]
-        index = F.coalesce(self.label_index(name), F.lit(len(heights)))
+        """One category's part of the vector: all zeros for its last label, and null for an unseen one."""
+        heights = [feature.scale if scaled else 1.0 for feature in self.features if feature.column == name]
+        index = self.label_index(name)
+        if len(heights) < MAX_TABULATED_LABELS:
+            ranks = range(len(self.labels[name]))
+            blocks = [[height * (place == rank) for place, height in enumerate(heights)] for rank in ranks]
+            return F.get(constant(blocks, "array<array<double>>"), index)
         height = F.get(constant([*heights, 0.0], "array<double>"), index)
-        return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), len(heights)), index + 1, height), 1, len(heights))
+        with_spare_place = F.array_insert(F.array_repeat(F.lit(0.0), len(heights)), index + 1, height)
+        return F.when(index >= 0, F.slice(with_spare_place, 1, len(heights)))
 
-    def _number(self, name: str, scaled: bool) -> Column:
-        value = bin_value(name, self.bin_edges[name]) if name in self.bin_edges else finite(F.col(name))
-        value = F.coalesce(value, F.raise_error(f"The feature {name} has a missing value."))
-        return value * _reciprocal(self.deviations[name][0]) if scaled else value
+    def _labels_of(self, name: str) -> Column:
+        return constant(self.labels[name], "array<string>")
 
 
 class EncodedRows(NamedTuple):
@@ -108,64 +104,43 @@ class EncodedRows(NamedTuple):
     n_skipped: int
 
 
-def learn_encoding(training: DataFrame, features: FeatureSet) -> Encoding:
-    """Learn labels and deviations in one pass over rows or cells."""
-    return _encoding_from_sums(_sums(training, features), features)
+def learn_encoding(summary: FeatureSummary) -> Encoding:
+    """Rank the labels and work out the scales, from the training split alone."""
+    n_rows, labels, features = summary.n_training_rows, {}, []
+    for name, counts in summary.training_labels.items():
+        labels[name] = sorted(sorted(counts), key=counts.get, reverse=True)
+        features += [Feature(name, label, _indicator_scale(counts[label], n_rows)) for label in labels[name][:-1]]
+    features += [Feature(name, None, _number_scale(buckets)) for name, buckets in summary.buckets.items()]
+    return Encoding(labels, features, n_rows)
 
 
 def encode_rows(rows: DataFrame, features: FeatureSet) -> EncodedRows:
     """Learn an encoding from the training split and apply it to both, skipping rows with unseen labels."""
-    sums = checkpoint(_sums(rows, features, by=[SPLIT]))
-    encoding = _encoding_from_sums(training_rows(sums), features)
+    summary = summarize_features(rows, features)
+    encoding = learn_encoding(summary)
     known = encoding.knows_labels()
-    n_skipped = sums.where(~known).agg(weighted_count(F.col(WEIGHT))).first()[0]
-    vectors = {"features": encoding.features(), "scaled_features": encoding.features(scaled=True)}
+    unseen = [
+        sum(n_rows for label, n_rows in counts.items() if label not in summary.training_labels[name])
+        for name, counts in summary.test_labels.items()
+    ]
+    # Only if several categories have unseen labels can a row have two of them, and need counting anew.
+    n_skipped = sum(unseen) if sum(map(bool, unseen)) <= 1 else rows.where(~known).count()
+    vectors = {"features": encoding.vector(), "scaled_features": encoding.vector(scaled=True)}
     return EncodedRows(rows.where(known).withColumns(vectors), encoding, n_skipped)
 
 
-def _sums(df: DataFrame, features: FeatureSet, by: Sequence[str] = ()) -> DataFrame:
-    """For each combination of labels, the weight and each number's sum, sum of squares and range."""
-    weight = weight_of(df)
-    sums = [F.sum(weight).alias(WEIGHT)]
-    for name in features.numbers:
-        value = finite(F.col(name))
-        sums += [
-            F.sum(weight * value).alias(f"sum_{name}"),
-            F.sum(weight * value * value).alias(f"squares_{name}"),
-            F.min(value).alias(f"min_{name}"),
-            F.max(value).alias(f"max_{name}"),
-        ]
-    return fill_categories(df, features.categories).groupBy(*by, *features.categories).agg(*sums)
-
-
-def _encoding_from_sums(sums: DataFrame, features: FeatureSet) -> Encoding:
-    weight = F.sum(WEIGHT)
-
-    def deviation(name: str) -> Column:
-        spread = F.sum(f"squares_{name}") - F.try_divide(F.pow(F.sum(f"sum_{name}"), 2), weight)
-        sample = F.sqrt(F.try_divide(F.greatest(spread, F.lit(0.0)), weight - 1))
-        return F.when(F.min(f"min_{name}") < F.max(f"max_{name}"), sample).otherwise(0.0).alias(name)
-
-    margins = sums.groupingSets([*([name] for name in features.categories), []], *features.categories).agg(
-        weighted_count(F.col(WEIGHT)).alias(WEIGHT), *map(deviation, features.numbers)
-    )
-    rows = collect_at_most(margins, MAX_LABELS + 1, "category labels")
-    overall = next((row for row in rows if all(row[name] is None for name in features.categories)), None)
-    n_rows = overall[WEIGHT] if overall else 0
-
-    labels, deviations = {}, {}
-    for name in features.categories:
-        counts = {row[name]: row[WEIGHT] for row in rows if row[name] is not None}
-        labels[name] = sorted(sorted(counts), key=counts.get, reverse=True)
-        deviations[name] = [_indicator_deviation(counts[label], n_rows) for label in labels[name][:-1]]
-    for name in features.numbers:
-        deviations[name] = [overall[name] if overall else 0.0]
-    return Encoding(labels, list(features.numbers), deviations, n_rows)
+def _label(name: str) -> Column:
+    return F.coalesce(name, F.lit(UNANSWERED))
 
 
-def _indicator_deviation(n_ones: int, n_rows: int) -> float:
-    return math.sqrt(n_ones * (n_rows - n_ones) / (n_rows * (n_rows - 1)))
+def _indicator_scale(n_ones: int, n_rows: int) -> float:
+    return math.sqrt(n_rows * (n_rows - 1) / (n_ones * (n_rows - n_ones)))
 
 
-def _reciprocal(deviation: float) -> float:
-    return 1 / deviation if deviation > 0 else 0.0
+def _number_scale(buckets: Sequence[Bucket]) -> float:
+    if not buckets or buckets[0].lowest == buckets[-1].highest:
+        return 0.0
+    n_rows = sum(bucket.n_rows for bucket in buckets)
+    total = math.fsum(bucket.total for bucket in buckets)
+    spread = math.fsum(bucket.total_of_squares for bucket in buckets) - total * total / n_rows
+    return math.sqrt((n_rows - 1) / spread) if spread > 0 else 0.0

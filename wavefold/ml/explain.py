@@ -1,84 +1,40 @@
-"""What a fitted model has learned, in the names and units of the answers."""
+"""What a fitted model has learned, as tables in the names and units of the answers."""
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_right
-from collections.abc import Iterator
-from typing import NamedTuple
+from pyspark.sql import DataFrame, SparkSession
 
-from py4j.java_gateway import JavaObject
-
-from wavefold.ml.encoding import Encoding
+from wavefold.cluster import local_frame
 from wavefold.ml.models import Model
 
-TERM_SCHEMA = "term string, feature_no int, coefficient double"
-NODE_SCHEMA = "node_id int, term string, threshold double, n_rows bigint, mean_label double, gain double"
-
-
-class Term(NamedTuple):
-    """A linear model's coefficient, in label units per scaled unit. The intercept has no ``feature_no``."""
-
-    term: str
-    feature_no: int | None
-    coefficient: float
-
-
-class Node(NamedTuple):
-    """A tree's node. Rows with ``term`` at or below ``threshold`` go from node n to 2n, others to 2n + 1.
-
-    ``gain`` is the squared error that the split removes. Leaves have no term, threshold or gain.
-    """
-
-    node_id: int
-    term: str | None
-    threshold: float | None
-    n_rows: int
-    mean_label: float
-    gain: float | None
-
-
-def linear_terms(model: Model) -> list[Term]:
-    """The intercept, then every feature's coefficient, zeros included."""
-    if model.predictor is None:
-        return []
-    features = zip(model.encoding.names, model.predictor.coefficients.toArray().tolist(), strict=True)
-    terms = [Term(name, place, coefficient) for place, (name, coefficient) in enumerate(features)]
-    return [Term("intercept", None, model.predictor.intercept), *terms]
-
-
-def feature_importances(model: Model) -> dict[str, float]:
-    """Each feature's share of all the gain in a tree."""
-    if model.predictor is None:
-        return {}
-    return dict(zip(model.encoding.names, model.predictor.featureImportances.toArray().tolist(), strict=True))
-
-
-def tree_nodes(model: Model) -> list[Node]:
-    """Every node of a tree, with thresholds in unscaled units."""
-    if model.predictor is None:
-        return []
-    # MLlib's nodes have no Python wrapper.
-    return sorted(_walk(model.predictor._call_java("rootNode"), 1, model.encoding))
-
-
-def _walk(node: JavaObject, node_id: int, encoding: Encoding) -> Iterator[Node]:
-    n_rows, mean = round(node.impurityStats().count()), node.prediction()
-    children = (node.leftChild(), node.rightChild()) if node.numDescendants() else ()
-    # Rounding can make MLlib split rows whose means are the same; such a split explains nothing.
-    if not children or math.isclose(children[0].prediction(), children[1].prediction(), rel_tol=1e-12):
-        yield Node(node_id, None, None, n_rows, mean, None)
-        return
-    gain = sum(child.impurityStats().count() * (child.prediction() - mean) ** 2 for child in children)
-    term = encoding.names[node.split().featureIndex()]
-    yield Node(node_id, term, _unscaled(term, node.split().threshold(), encoding), n_rows, mean, gain)
-    for side, child in enumerate(children):
-        yield from _walk(child, 2 * node_id + side, encoding)
-
 
-def _unscaled(term: str, threshold: float, encoding: Encoding) -> float:
-    """For a number, the edge of the last bin that goes left. An indicator is cut between 0 and 1."""
-    if term not in encoding.bin_edges:
-        return 0.5
-    edges = encoding.bin_edges[term]
-    return edges[bisect_right(edges, threshold * encoding.deviations[term][0]) - 1]
+def linear_terms(spark: SparkSession, model: Model) -> DataFrame:
+    """``term, feature_no, coefficient``: the intercept, and every feature in label units per scaled unit."""
+    terms = []
+    if line := model.predictor:
+        terms.append(("intercept", None, line.intercept))
+        terms += [(name, place, line.coefficients[place]) for place, name in enumerate(model.encoding.names)]
+    return local_frame(spark, terms, "term string, feature_no int, coefficient double")
+
+
+def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
+    """``node_id, term, threshold, n_rows, mean_label, gain`` for every node; see ``wavefold.ml.trees.Node``."""
+    rules = []
+    if tree := model.predictor:
+        names, gains = dict(enumerate(model.encoding.names)), tree.gains()
+        for node_id, n_rows, mean, feature_no, threshold in tree.nodes:
+            rules.append((node_id, names.get(feature_no), threshold, n_rows, mean, gains.get(node_id)))
+    schema = "node_id int, term string, threshold double, n_rows bigint, mean_label double, gain double"
+    return local_frame(spark, rules, schema)
+
+
+def feature_importances(spark: SparkSession, model: Model) -> DataFrame:
+    """``term, importance``: each feature's share of the squared error that a tree's splits remove."""
+    shares = [0.0] * len(model.encoding.features)
+    if tree := model.predictor:
+        gains = tree.gains()
+        total = sum(gains.values())
+        for node in tree.nodes:
+            if node.node_id in gains:
+                shares[node.feature_no] += gains[node.node_id] / total
+    return local_frame(spark, zip(model.encoding.names, shares, strict=True), "term string, importance double")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wavefold.functions.moments import weighted_count, weighted_mean, weighted_variance
 from wavefold.ml.cells import weight_of
 from wavefold.operators.filters import drop_missing
-from wavefold.operators.ranking import running_totals
+from wavefold.operators.ranking import running_totals, running_totals_in_small_groups
+
+_CLASSES = ["positive", "negative"]
 
 
 def regression_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -51,11 +53,13 @@ def area_under_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()
 
     ``auc`` is null unless both classes occur.
     """
-    positives_ahead = F.col("running_positive") - F.col("positive") / 2
-    n_positive, n_negative = F.sum("positive"), F.sum("negative")
-    auc = F.try_divide(F.sum(positives_ahead * F.col("negative")), n_positive.cast("double") * n_negative)
-    ranked = _ranked_scores(df, score, label, by)
-    return ranked.groupBy(*by).agg(n_positive.alias("n_positive"), n_negative.alias("n_negative"), auc.alias("auc"))
+    return _area(_ranked_scores(df, score, label, by), by)
+
+
+def tree_auc(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``area_under_roc`` of a tree's ``probability``, which takes no more values than the tree has leaves."""
+    leaves = _count_classes(scored, "probability", label, by)
+    return _area(running_totals_in_small_groups(leaves, by, [F.desc("threshold")], _CLASSES), by)
 
 
 def confusion_counts(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -71,14 +75,24 @@ def confusion_counts(scored: DataFrame, label: str, by: Sequence[str] = ()) -> D
 
 
 def _ranked_scores(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
-    """Both classes' counts at each score, summed from the highest score down. Missing scores are left out."""
+    """The classes' counts, summed from the highest score down. Rows without a score are left out."""
+    counts = _count_classes(drop_missing(df, [score]), score, label, by)
+    return running_totals(counts, by, [F.desc("threshold")], _CLASSES)
+
+
+def _count_classes(df: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    """Both classes' counts at each score."""
     weight = weight_of(df)
-    counts = (
-        drop_missing(df, [score])
-        .groupBy(*by, F.col(score).cast("double").alias("threshold"))
-        .agg(
-            weighted_count(F.when(F.col(label) == 1, weight)).alias("positive"),
-            weighted_count(F.when(F.col(label) == 0, weight)).alias("negative"),
-        )
+    return df.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
+        weighted_count(F.when(F.col(label) == 1, weight)).alias("positive"),
+        weighted_count(F.when(F.col(label) == 0, weight)).alias("negative"),
+    )
+
+
+def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    positives_ahead = F.col("running_positive") - F.col("positive") / 2
+    n_positive, n_negative = F.sum("positive"), F.sum("negative")
+    auc = F.try_divide(F.sum(positives_ahead * F.col("negative")), n_positive.cast("double") * n_negative)
+    return ranked.groupBy(*by).agg(
+        F.zeroifnull(n_positive).alias("n_positive"), F.zeroifnull(n_negative).alias("n_negative"), auc.alias("auc")
     )
-    return running_totals(counts, by, [F.desc("threshold")], ["positive", "negative"])

@@ -1,7 +1,7 @@
-"""Train, apply, save and load trees and linear models.
+"""Train, apply, save and load models.
 
 ``prepare`` reads the responses and leaves a small checkpoint of cells. ``fit`` learns from the training
-cells alone, so trying several depths or penalties costs no further pass over the responses.
+cells alone, so trying several settings costs no further pass over the responses.
 """
 
 from __future__ import annotations
@@ -12,71 +12,22 @@ from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
-from wavefold.functions.numbers import indicator
-from wavefold.ml.binning import bin_value, learn_bin_edges
+from wavefold.functions.expressions import all_of
+from wavefold.functions.numbers import finite, indicator
+from wavefold.ml.binning import BinEdges, apply_bins, learn_bin_edges
 from wavefold.ml.cells import WEIGHT, amount_cells, count_cells
-from wavefold.ml.encoding import Encoding, FeatureSet, learn_encoding
-from wavefold.operators.filters import all_of
+from wavefold.ml.encoding import Encoding, Feature, learn_encoding
+from wavefold.ml.features import FeatureSet, summarize_features
+from wavefold.ml.linear import ElasticNet, FittedLine
+from wavefold.ml.trees import FittedTree, Node, Tree
 from wavefold.operators.split import SPLIT, training_rows
 from wavefold.sources.versions import VersionedFolder
 
-_VECTOR, _OUTPUT, _SCORABLE = "_vector", "_output", "_scorable"
-_PREDICTOR_TYPES = {kind.__name__: kind for kind in (DecisionTreeRegressionModel, LinearRegressionModel)}
-
-
-@dataclass(frozen=True)
-class Tree:
-    """A binary tree whose leaves predict their mean label.
-
-    It serves for classes too. The Gini impurity of a 0/1 label is twice its variance, so both choose the
-    same splits, and a leaf's mean is its probability. MLlib's classifier would go on to merge neighbouring
-    leaves that favour the same class, which discards most of the ranking when one class is rare.
-    """
-
-    max_depth: int = 5
-    max_bins: int = 32
-
-    def estimator(self) -> DecisionTreeRegressor:
-        """The MLlib estimator."""
-        # Numbers arrive cut into max_bins values, so a high maxBins adds no bins. It only stops MLlib from
-        # looking for those values in a random sample of the cells.
-        return DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=10_000, seed=1)
-
-
-@dataclass(frozen=True)
-class ElasticNet:
-    """Least squares with an intercept and a mix of L1 and L2 penalties on the scaled features."""
-
-    penalty: float = 0.3
-    l1_share: float = 0.8
-    max_iterations: int = 10
-    tolerance: float = 1e-6
-
-    def estimator(self) -> LinearRegression:
-        """The MLlib estimator."""
-        return LinearRegression(
-            regParam=self.penalty,
-            elasticNetParam=self.l1_share,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            standardization=False,
-        )
-
-    def objective(self, coefficients: Sequence[float], rmse: float, label_deviation: float) -> float:
-        """The expression that fitting minimizes, given the training error and the label's deviation."""
-        l1 = sum(abs(value) for value in coefficients)
-        l2 = sum(value * value for value in coefficients) / (2 * label_deviation)
-        return rmse**2 / 2 + self.penalty * (self.l1_share * l1 + (1 - self.l1_share) * l2)
+MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -94,11 +45,12 @@ class Task:
 
 @dataclass(frozen=True)
 class PreparedData:
-    """A task's cells of both splits, and the encoding learned from those of the training split."""
+    """A task's cells, with the encoding and bins learned from those of the training split."""
 
     task: Task
     cells: DataFrame
     encoding: Encoding
+    bin_edges: BinEdges
 
 
 @dataclass(frozen=True)
@@ -106,45 +58,49 @@ class Model:
     """A fitted predictor with its encoding. Without training rows there is no predictor, and nothing scores."""
 
     encoding: Encoding
-    predictor: DecisionTreeRegressionModel | LinearRegressionModel | None
+    predictor: FittedTree | FittedLine | None
     binary: bool
 
-    def score(self, df: DataFrame, unscorable: Literal["skip", "keep"] = "skip") -> DataFrame:
+    def can_score(self) -> Column:
+        """Whether a row has all its numbers, and only labels that occurred in training."""
+        if self.predictor is None:
+            return F.lit(False)
+        numbers = (F.isnotnull(finite(F.col(name))) for name in self.encoding.numbers)
+        return all_of([self.encoding.knows_labels(), *numbers])
+
+    def score(
+        self, df: DataFrame, unscorable: Literal["skip", "keep"] = "skip", only_if: Column | None = None
+    ) -> DataFrame:
         """Add ``prediction``, and ``probability`` for a binary label, to rows, cells or a stream.
 
-        Rows with an unseen label or a null number are skipped, or kept with null scores.
+        Rows that cannot be scored, or that fail ``only_if``, are skipped or kept with null scores.
         """
-        scorable = self.encoding.knows_labels() & all_of(F.isnotnull(name) for name in self.encoding.numbers)
+        output = self.predictor.predict(self.encoding) if self.predictor else F.lit(None).cast("double")
+        scorable = self.can_score() if only_if is None else only_if & self.can_score()
         if unscorable == "skip":
-            df, scorable = df.where(scorable), F.lit(True)
-        df = df.withColumn(_SCORABLE, scorable)
-        if self.predictor is None:
-            scored = df.withColumn(_OUTPUT, F.lit(None).cast("double"))
+            df = df.where(scorable)
         else:
-            zeros = F.array_repeat(F.lit(0.0), len(self.encoding.names))
-            features = F.when(F.col(_SCORABLE), self.encoding.features(scaled=True)).otherwise(zeros)
-            scored = self.predictor.transform(df.withColumn(_VECTOR, array_to_vector(features)))
-        output = F.when(F.col(_SCORABLE), F.col(_OUTPUT))
-        scores = {"probability": output, "prediction": indicator(output > 0.5)} if self.binary else {"prediction": output}
-        return scored.withColumns(scores).drop(_VECTOR, _OUTPUT, _SCORABLE)
+            output = F.when(scorable, output)
+        if not self.binary:
+            return df.withColumn("prediction", output)
+        return df.withColumn("probability", output).withColumn("prediction", indicator(F.col("probability") > 0.5))
 
     def save(self, spark: SparkSession, output: str, note: str = "") -> None:
-        """Replace the model at ``output``."""
-        kind = None if self.predictor is None else type(self.predictor).__name__
-        description = {"predictor": kind, "binary": self.binary, "encoding": asdict(self.encoding)}
+        """Replace the model at ``output``. It is one JSON file, labels and scales included."""
         with VersionedFolder(spark, output).new_version(note) as version:
-            (version / "model.json").write_text(json.dumps(description, indent=2))
-            if self.predictor is not None:
-                self.predictor.write().session(spark).save(str(version / "predictor"))
+            (version / MODEL_FILE).write_text(json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> Model:
         """The model that was last saved at ``output``."""
-        version = VersionedFolder(spark, output).current()
-        description = json.loads((version / "model.json").read_text())
-        kind = description["predictor"]
-        predictor = kind and _PREDICTOR_TYPES[kind].read().session(spark).load(str(version / "predictor"))
-        return cls(Encoding(**description["encoding"]), predictor, description["binary"])
+        saved = json.loads((VersionedFolder(spark, output).current() / MODEL_FILE).read_text())
+        encoding, predictor = saved["encoding"], saved["predictor"]
+        encoding["features"] = [Feature(*feature) for feature in encoding["features"]]
+        if predictor and "nodes" in predictor:
+            predictor = FittedTree([Node(*node) for node in predictor["nodes"]])
+        elif predictor:
+            predictor = FittedLine(**predictor)
+        return cls(Encoding(**encoding), predictor, saved["binary"])
 
 
 def collapse(rows: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
@@ -154,20 +110,19 @@ def collapse(rows: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
 
 
 def prepare(rows: DataFrame, task: Task, keep: Sequence[str] = ()) -> PreparedData:
-    """Bin, collapse and encode rows or cells that have a ``split``. Only the training split is learned from.
+    """Collapse, encode and bin rows or cells that have a ``split``. Only the training split is learned from.
 
     The columns ``keep`` stay on the cells, for metrics by group.
     """
-    if task.features.continuous:
-        # Such rows are nearly all different until they are binned, which takes a pass of its own.
-        edges = _bin_edges(rows, task)
-        binned = rows.withColumns({name: bin_value(name, edges[name]) for name in edges})
-        cells = collapse(binned, task, [SPLIT, *keep])
-    else:
-        cells = rows if WEIGHT in rows.columns else collapse(rows, task, [SPLIT, *keep])
-        edges = _bin_edges(cells, task)
-    encoding = learn_encoding(training_rows(cells), task.features)
-    return PreparedData(task, cells, replace(encoding, bin_edges=edges))
+    keep, continuous = [SPLIT, *keep], task.features.continuous
+    if WEIGHT not in rows.columns and not continuous:
+        rows = collapse(rows, task, keep)
+    summary = summarize_features(rows, task.features)
+    edges = learn_bin_edges(summary, task.learner.max_bins) if isinstance(task.learner, Tree) else {}
+    if continuous:
+        # Such rows are nearly all different until they are binned, so they are collapsed in a second pass.
+        rows = collapse(apply_bins(rows, edges), task, keep)
+    return PreparedData(task, rows, learn_encoding(summary), edges)
 
 
 def fit(data: PreparedData, **settings: float) -> Model:
@@ -175,13 +130,16 @@ def fit(data: PreparedData, **settings: float) -> Model:
     task, encoding = data.task, data.encoding
     if encoding.n_rows == 0:
         return Model(encoding, None, task.binary)
-    estimator = replace(task.learner, **settings).estimator()
-    estimator.setParams(featuresCol=_VECTOR, labelCol=task.label, weightCol=WEIGHT, predictionCol=_OUTPUT)
-    training = training_rows(data.cells).withColumn(_VECTOR, array_to_vector(encoding.features(scaled=True)))
-    return Model(encoding, estimator.fit(training), task.binary)
-
-
-def _bin_edges(rows: DataFrame, task: Task) -> dict[str, list[float]]:
-    if not isinstance(task.learner, Tree):
-        return {}
-    return learn_bin_edges(training_rows(rows), task.features.numbers, task.learner.max_bins)
+    examples = apply_bins(training_rows(data.cells), data.bin_edges).select(
+        array_to_vector(encoding.vector(scaled=True)).alias("features"),
+        F.col(task.label).alias("label"),
+        F.col(WEIGHT).alias("weight"),
+    )
+    learner = replace(task.learner, **settings)
+    predictor = learner.fit(examples, encoding, data.bin_edges) if isinstance(learner, Tree) else learner.fit(examples)
+    return Model(encoding, predictor, task.binary)
+
+
+def train(rows: DataFrame, task: Task) -> Model:
+    """``prepare`` and ``fit`` in one, for callers that need no cells of the test split."""
+    return fit(prepare(training_rows(rows), task))

@@ -13,7 +13,7 @@ from wavefold.cluster import concurrently, local_frame
 from wavefold.functions.moments import weighted_count
 from wavefold.ml.cells import WEIGHT
 from wavefold.ml.explain import linear_terms
-from wavefold.ml.metrics import area_under_roc, regression_metrics
+from wavefold.ml.metrics import regression_metrics, tree_auc
 from wavefold.ml.models import Model, Task, collapse, fit, prepare
 from wavefold.operators.joins import complete_groups
 from wavefold.operators.schema import union_tables
@@ -34,14 +34,15 @@ def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], dra
     sizes = data.cells.agg(*(weighted_count(F.when(fold == held, F.col(WEIGHT))) for held in range(n_folds))).first()
     trials = [(depth, held, sum(sizes) - sizes[held], sizes[held]) for depth, held in product(depths, range(n_folds))]
 
-    def score_held_fold(trial: tuple[int, int, int, int]) -> DataFrame:
-        depth, held, n_fit, _ = trial
-        others = replace(data, cells=data.cells.where(fold != held))
-        model = fit(others, max_depth=depth) if n_fit else Model(data.encoding, None, task.binary)
-        return model.score(data.cells.where(fold == held)).withColumn("max_depth", F.lit(depth))
+    def score_held_fold(held: int) -> DataFrame:
+        held_cells, others = data.cells.where(fold == held), replace(data, cells=data.cells.where(fold != held))
+        # The shallower trees are the top levels of the deepest, so each fold grows only that one.
+        deepest = fit(others, max_depth=max(depths)).predictor if sizes[held] < sum(sizes) else None
+        models = {depth: Model(data.encoding, deepest and deepest.cut(depth), task.binary) for depth in depths}
+        return union_tables(models[depth].score(held_cells).withColumn("max_depth", F.lit(depth)) for depth in depths)
 
-    scored = union_tables(concurrently(rows.sparkSession, score_held_fold, trials))
-    found = area_under_roc(scored, "probability", task.label, ["max_depth", "fold"]).select("max_depth", "fold", "auc")
+    scored = union_tables(concurrently(rows.sparkSession, score_held_fold, range(n_folds)))
+    found = tree_auc(scored, task.label, ["max_depth", "fold"]).select("max_depth", "fold", "auc")
     best_depth = F.first("max_depth").over(Window.orderBy(F.desc("mean_auc"), "max_depth"))
     return (
         complete_groups(found, trials, "max_depth int, fold int, n_fit bigint, n_held bigint")
@@ -57,18 +58,19 @@ def penalty_path(rows: DataFrame, task: Task, penalties: Sequence[float]) -> Dat
     """
     data = prepare(training_rows(rows), task)
 
-    def solve(penalty: float) -> list[tuple]:
+    def solve(penalty: float) -> DataFrame:
         model = fit(data, penalty=penalty, **_TO_CONVERGENCE)
         errors = regression_metrics(model.score(data.cells), task.label).first()
-        if not errors.constant_rmse:
-            return []
         learner = replace(task.learner, penalty=penalty)
-        terms = linear_terms(model)
-        objective = learner.objective([term.coefficient for term in terms[1:]], errors.rmse, errors.constant_rmse)
-        return [(float(penalty), term.term, term.coefficient, objective) for term in terms]
-
-    path = [row for solution in concurrently(rows.sparkSession, solve, penalties) for row in solution]
-    return local_frame(rows.sparkSession, path, "penalty double, term string, coefficient double, objective double")
+        objective = errors.constant_rmse and learner.objective(model.predictor, errors.rmse, errors.constant_rmse)
+        return (
+            linear_terms(rows.sparkSession, model)
+            .where(F.lit(bool(errors.constant_rmse)))
+            .select(F.lit(float(penalty)).alias("penalty"), "term", "coefficient")
+            .withColumn("objective", F.lit(objective).cast("double"))
+        )
+
+    return union_tables(concurrently(rows.sparkSession, solve, penalties))
 
 
 def validate_forward(rows: DataFrame, task: Task, test_waves: Sequence[int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
-from wavefold.functions.names import column
+from wavefold.functions.expressions import column
 from wavefold.operators.joins import join_lookup
 
 
@@ -52,10 +52,13 @@ def find_repeats(df: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame
 
 def row_digest(df: DataFrame, names: Sequence[str]) -> Column:
     """A digest that is equal for rows whose named columns are equal, null being equal to null."""
-    types = dict(df.dtypes)
-    # Adding zero turns -0.0 into 0.0, which is equal to it but printed differently.
-    values = [column(name) + 0.0 if types[name] in ("float", "double") else column(name) for name in names]
-    texts = [value.cast("string") for value in values]
-    # Each value follows its length, so no value can imitate a border or a null.
-    framed = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    types, parts = dict(df.dtypes), []
+    for name in names:
+        if types[name] == "string":
+            # A text follows its length, so it cannot imitate a separator or a null.
+            parts += [F.coalesce(F.octet_length(column(name)), F.lit(-1)), column(name)]
+        else:
+            # Adding zero turns -0.0 into 0.0, which is equal to it but printed differently.
+            value = column(name) + 0.0 if types[name] in ("float", "double") else column(name)
+            parts.append(F.coalesce(value.cast("string"), F.lit("")))
+    return F.unhex(F.sha2(F.concat_ws("|", *parts), 256))

@@ -40,7 +40,9 @@ def encode_sparse(df: DataFrame, dictionaries: DataFrame, names: Sequence[str],
     for name, size, place in zip(names, n_labels, places, strict=True):
         index = F.col("label_index")
         lookup = dictionaries.where(F.col("column_name") == name).select(
-            F.col("label").alias(name), F.when(index < size - 1, index + offset).alias(place), F.col("n_rows").alias("_n")
+            F.col("label").alias(name),
+            F.when(index < size - 1, index + offset).alias(place),
+            F.col("n_rows").alias("_n"),
         )
         encoded = join_lookup(encoded, lookup, [name], spread_by=keys, how="inner", weight="_n").drop("_n")
         offset += size - 1

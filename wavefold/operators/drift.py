@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import column
 from wavefold.operators.joins import complete_groups
+from wavefold.operators.profile import stack_labels_and_numbers
 from wavefold.operators.ranking import running_totals
 
 
@@ -22,12 +22,8 @@ def distribution_drift(
     Kolmogorov-Smirnov distance, with null as the lowest value. Both lie from 0 to 1, and are null if
     either wave is empty.
     """
-    no_label, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    answers = [(F.lit(name), column(name), no_number) for name in categories]
-    answers += [(F.lit(name), no_label, column(name).cast("double")) for name in numbers]
-    stacked = F.stack(F.lit(len(answers)), *(cell for answer in answers for cell in answer))
     counts = (
-        df.select("wave", stacked.alias("column_name", "label", "number"))
+        stack_labels_and_numbers(df, categories, numbers, keep=["wave"])
         .groupBy("column_name", "label", "number")
         .agg(*(F.count_if(F.col("wave") == wave).alias(f"n_{wave}") for wave in waves))
     )

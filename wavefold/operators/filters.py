@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import column, quoted
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    combined = F.lit(True)
-    for condition in conditions:
-        combined &= condition
-    return combined
+from wavefold.functions.expressions import all_of, column, quoted
 
 
 def exclude_value(df: DataFrame, name: str, value: object) -> DataFrame:

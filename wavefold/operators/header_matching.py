@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
+from wavefold.functions.expressions import all_of, constant
 from wavefold.functions.numbers import log_bucket, parse_double
-from wavefold.functions.text import constant, set_overlap, trigrams
+from wavefold.functions.text import set_overlap, trigrams
 from wavefold.operators.joins import join_lookup
 from wavefold.operators.uploads import (
     WaveHeaders,
@@ -76,38 +77,48 @@ def _wording_score(headers: WaveHeaders, fields: list[str]) -> Column:
 def _answer_kind(value: Column) -> Column:
     """Numbers are alike if they are of similar size, and texts if they differ only in case or digits."""
     size = log_bucket(parse_double(value), 3)
-    kind = F.when(F.isnotnull(size), F.xxhash64(size)).otherwise(F.xxhash64(F.regexp_replace(F.lower(value), "[0-9]+", "0")))
-    return F.pmod(kind, ANSWER_KINDS)
+    shape = F.regexp_replace(F.lower(value), "[0-9]+", "0")
+    return F.pmod(F.when(F.isnotnull(size), F.xxhash64(size)).otherwise(F.xxhash64(shape)), ANSWER_KINDS)
 
 
 def _answer_scores(records: DataFrame, headers: WaveHeaders, columns: DataFrame) -> DataFrame:
-    """For unknown columns, the Bhattacharyya overlap of their answers with each field's, in its closest wave."""
+    """For unknown columns, how much their answers overlap with each field's, in the wave that fits best.
+
+    The measure is Morisita's index: the chance that an answer from each side is of the same kind, relative
+    to that chance within each side. It is fair to short files, which cannot show a field's rare answers.
+    """
     well_formed = judge_records(records, headers).where(F.isnotnull("width") & F.isnull("fault"))
     counts = column_values(well_formed).groupBy(*_COLUMN, _answer_kind(F.col("value")).alias("kind")).count()
     counts = checkpoint(counts.join(columns.select(*_COLUMN, "wave", "known_field"), _COLUMN))
 
-    def share_within(*profile: str) -> Column:
-        return F.col("count") / F.sum("count").over(Window.partitionBy(*profile))
-
-    field_profiles = (
-        counts.where(F.isnotnull("known_field"))
-        .groupBy("wave", F.col("known_field").alias("field"), "kind")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("field_share", share_within("wave", "field"))
+    known = counts.where(F.isnotnull("known_field")).groupBy("wave", F.col("known_field").alias("field"), "kind")
+    profile = F.struct("wave", "field", F.col("share").alias("field_share"), F.col("sameness").alias("field_sameness"))
+    fields_by_kind = (
+        _profiles(known.agg(F.sum("count").alias("count")), ["wave", "field"])
         .groupBy("kind")
-        .agg(F.collect_list(F.struct("wave", "field", "field_share")).alias("fields"))
+        .agg(F.collect_list(profile).alias("fields"))
     )
-    profiles = counts.where(F.isnull("known_field")).select(*_COLUMN, "kind", share_within(*_COLUMN).alias("share"))
+    unknown = _profiles(counts.where(F.isnull("known_field")), _COLUMN)
+    overlap = 2 * F.sum(F.col("share") * F.col("field_share")) / F.max(F.col("sameness") + F.col("field_sameness"))
     return (
-        join_lookup(profiles, field_profiles, ["kind"], spread_by=_COLUMN, how="inner")
-        .select(*_COLUMN, "share", F.inline("fields"))
+        join_lookup(unknown, fields_by_kind, ["kind"], spread_by=_COLUMN, how="inner")
+        .select(*_COLUMN, "share", "sameness", F.inline("fields"))
         .groupBy(*_COLUMN, "field", "wave")
-        .agg(F.sum(F.sqrt(F.col("share") * F.col("field_share"))).alias("overlap"))
+        .agg(F.least(overlap, F.lit(1.0)).alias("overlap"))
         .groupBy(*_COLUMN, "field")
-        .agg(F.least(F.max("overlap"), F.lit(1.0)).alias("answer_score"))
+        .agg(F.max("overlap").alias("answer_score"))
     )
 
 
+def _profiles(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Add each kind's ``share`` of its group, and the ``sameness``: the chance that two of its answers are alike."""
+    count, group = F.col("count").cast("double"), Window.partitionBy(*by)
+    total = F.sum(count).over(group)
+    # One pair is added to both sides, so that the chance is defined and never 0.
+    sameness = (F.sum(count * (count - 1)).over(group) + 1) / (total * (total - 1) + 1)
+    return counts.withColumns({"share": count / total, "sameness": sameness})
+
+
 def _match_one_to_one(scored: DataFrame, n_fields: int) -> DataFrame:
     """Within each file, accept candidates from the best down while both their column and field are free."""
     # The other fields can take only n_fields - 1 columns, so no field ever gets one beyond its best n_fields.
@@ -123,7 +134,7 @@ def _match_one_to_one(scored: DataFrame, n_fields: int) -> DataFrame:
     )
 
     def accept_if_free(accepted: Column, new: Column) -> Column:
-        taken = F.array_contains(accepted["column_no"], new["column_no"]) | F.array_contains(accepted["field"], new["field"])
-        return F.when(taken, accepted).otherwise(F.array_append(accepted, new))
+        free = all_of(~F.array_contains(accepted[side], new[side]) for side in ("column_no", "field"))
+        return F.when(free, F.array_append(accepted, new)).otherwise(accepted)
 
     return per_file.select("file_id", F.inline(F.aggregate("candidates", F.slice("candidates", 1, 0), accept_if_free)))

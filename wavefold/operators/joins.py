@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from wavefold.cluster import checkpoint, local_frame
-from wavefold.functions.names import column
+from wavefold.functions.expressions import all_of, column
 from wavefold.functions.numbers import sum_present
-from wavefold.operators.filters import all_of
 
 BROADCAST_LIMIT_SETTING = "spark.wavefold.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024

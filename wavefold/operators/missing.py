@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import column, quoted
+from wavefold.functions.expressions import column, quoted
 from wavefold.functions.numbers import finite
 
 UNANSWERED = "None"

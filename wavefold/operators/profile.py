@@ -8,8 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavefold.functions.expressions import column, quoted
 from wavefold.functions.moments import varies
-from wavefold.functions.names import column, quoted
 from wavefold.functions.numbers import finite
 from wavefold.operators.joins import complete_groups
 
@@ -105,6 +105,17 @@ def stack_answers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
     return df.unpivot(list(keep), [quoted(name) for name in names], "column_name", "answer")
 
 
+def stack_labels_and_numbers(
+    df: DataFrame, categories: Sequence[str], numbers: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``stack_answers`` for columns of both kinds: each row has a ``label`` or a finite ``number``."""
+    nothing = F.lit(None)
+    answers = [(F.lit(name), column(name), nothing) for name in categories]
+    answers += [(F.lit(name), nothing, finite(column(name))) for name in numbers]
+    stacked = F.stack(F.lit(len(answers)), *(cell for answer in answers for cell in answer))
+    return df.select(*keep, stacked.alias("column_name", "label", "number"))
+
+
 def approx_distinct_counts(df: DataFrame, names: Sequence[str], by: str) -> DataFrame:
     """``n_values`` and an estimated ``n_distinct`` per column: for each ``by``, and overall with a null ``by``."""
 

@@ -29,17 +29,27 @@ def running_totals(
     """
     # Slice borders come from a sample. The checkpoint fixes them for both readers and for any retry.
     sliced = checkpoint(counts.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    within_slices = running_totals_in_small_groups(sliced, [_SLICE, *by], order, amounts)
+    if sliced.rdd.getNumPartitions() <= 1:
+        return within_slices.drop(_SLICE)
+
     # Only one group can cross the border between two slices, so there are at most two offsets per slice.
     offsets = F.broadcast(_slice_offsets(sliced, by, amounts))
+    running = {f"running_{name}": F.zeroifnull(f"_before_{name}") + F.col(f"running_{name}") for name in amounts}
+    totals = {f"total_{name}": F.coalesce(f"_total_{name}", f"total_{name}") for name in amounts}
+    with_offsets = join_null_safe(within_slices, offsets, [_SLICE, *by])
+    return with_offsets.withColumns({**running, **totals}).select(*counts.columns, *running, *totals)
 
-    in_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_all = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return join_null_safe(sliced, offsets, [_SLICE, *by]).select(
-        *counts.columns,
-        *((F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in amounts),
-        *(F.coalesce(f"_total_{name}", F.sum(name).over(in_all)).alias(f"total_{name}") for name in amounts),
-    )
+
+def running_totals_in_small_groups(
+    counts: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` by a plain window, for groups whose size is known to be bounded."""
+    group = Window.partitionBy(*by).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    return counts.withColumns({**running, **{f"total_{name}": F.sum(name).over(in_all) for name in amounts}})
 
 
 def exact_quantiles(df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:

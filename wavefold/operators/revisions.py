@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import quoted
+from wavefold.functions.expressions import quoted
 
 
 def newest_versions(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import column, quoted
+from wavefold.functions.expressions import column, quoted
 
 
 class MissingColumnError(ValueError):
@@ -32,9 +32,10 @@ def select_columns(df: DataFrame, names: Sequence[str], missing: Literal["error"
     return df.selectExpr(*map(quoted, names))
 
 
-def align_schema(df: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+def align_schema(df: DataFrame, sources: Mapping[str, str], table: str = "The table") -> DataFrame:
     """One column for each ``shared name: source column`` entry, in the mapping's order."""
-    return select_columns(df, list(sources.values())).toDF(*sources)
+    require_columns(df, sources.values(), table)
+    return df.selectExpr(*(f"{quoted(source)} AS {quoted(name)}" for name, source in sources.items()))
 
 
 def pad_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -55,5 +56,5 @@ def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def union_tables(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping duplicates."""
-    return reduce(lambda above, below: above.unionByName(below), tables)
+    """Append tables by column name, keeping duplicates. A column that a table lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

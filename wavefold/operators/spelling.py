@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import collect_at_most
-from wavefold.functions.names import column
-from wavefold.functions.text import constant, replace_values
+from wavefold.functions.expressions import column, constant
+from wavefold.functions.text import replace_values
 from wavefold.operators.schema import copy_column, select_columns
 
 RULE_SCHEMA = "rule_id bigint, whole_value boolean, old_text string, new_text string"

@@ -11,29 +11,40 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.names import column
+from wavefold.functions.expressions import column
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 
 
 def draw(key: str, seed: int = 1) -> Column:
     """A number from 0 to 2**32 - 1: the first four bytes of the MD5 digest of ``'<seed>:<key>'``."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(_digest(key, seed), 1, 8), 16, 10).cast("bigint")
 
 
 def assign_split(df: DataFrame, key: str, train_share: float = 0.8, seed: int = 1) -> DataFrame:
-    """Add ``split``: 'train' for about ``train_share`` of the keys and 'test' for the rest."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie from 0 to 1, not {train_share}.")
-    return df.withColumn(SPLIT, F.when(draw(key, seed) < math.ceil(train_share * 2**32), TRAIN).otherwise(TEST))
+    """Add ``split``: 'train' for the keys whose ``draw`` is in the lowest ``train_share``, 'test' for the rest."""
+    bound = math.ceil(train_share * 2**32)
+    if not 0 < bound < 2**32:
+        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}.")
+    # Hexadecimal digits sort like the numbers they spell, so the digest need not be converted.
+    return df.withColumn(SPLIT, F.when(_digest(key, seed) < f"{bound:08x}", TRAIN).otherwise(TEST))
 
 
 def training_rows(df: DataFrame) -> DataFrame:
     """The rows that models and encoders may learn from."""
-    return df.where(F.col(SPLIT) == TRAIN)
+    return rows_of_split(df, TRAIN)
 
 
 def held_out_rows(df: DataFrame) -> DataFrame:
     """The rows that models are judged on."""
-    return df.where(F.col(SPLIT) == TEST)
+    return rows_of_split(df, TEST)
+
+
+def rows_of_split(df: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
+    # Spark would hash each key once for the filter and again for the column.
+    return df.where(F.col(SPLIT) == split).withColumn(SPLIT, F.lit(split))
+
+
+def _digest(key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))

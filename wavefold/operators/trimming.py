@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint, collect_at_most, local_frame
+from wavefold.functions.expressions import column, constant
 from wavefold.functions.moments import weighted_mean, weighted_variance
-from wavefold.functions.names import column
 from wavefold.functions.numbers import finite
-from wavefold.functions.text import constant
 from wavefold.operators.profile import value_counts
 
 MAX_WAVES = 1_000

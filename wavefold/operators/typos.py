@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint, collect_at_most
-from wavefold.functions.names import column
-from wavefold.functions.text import constant, lower_ascii, nearest_spelling
+from wavefold.functions.expressions import column, constant
+from wavefold.functions.text import lower_ascii, nearest_spelling
 from wavefold.operators.profile import value_counts
 
 

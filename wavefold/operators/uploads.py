@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wavefold.cluster import collect_at_most
 from wavefold.functions.csv import FIELD_TYPES, count_fields, field_text, is_valid_record, narrowest_type, split_record
-from wavefold.functions.text import constant
+from wavefold.functions.expressions import computed_once, constant
 from wavefold.operators.joins import join_lookup
 
 # For each wave, the header text of each field.
@@ -102,10 +102,15 @@ def good_answers(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     An empty field is null, as is one that the wave does not have.
     """
-    texts = (F.get("values", F.get("places", number)) for number in range(len(fields)))
-    answers = (field_text(F.nullif(text, F.lit(""))) for text in texts)
-    good = judged.where(F.isnull("reason")).withColumn("values", split_record(F.col("csv_text")))
-    return good.select("file_id", "record_no", "wave", *answers).toDF("file_id", "record_no", "wave", *fields)
+    keys = ["file_id", "record_no", "wave"]
+    in_field_order = F.transform("places", lambda place: field_text(F.nullif(F.get("values", place), F.lit(""))))
+    return (
+        judged.where(F.isnull("reason"))
+        .withColumn("values", split_record(F.col("csv_text")))
+        .select(*keys, computed_once(in_field_order.alias("answers")))
+        .select(*keys, *(F.get("answers", number) for number in range(len(fields))))
+        .toDF(*keys, *fields)
+    )
 
 
 def bad_records(judged: DataFrame) -> DataFrame:

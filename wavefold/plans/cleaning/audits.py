@@ -24,7 +24,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = {**cleaning.cleaning_checks(), **cleaning.cohort_checks()}
     steps = [(wave, step_no, step) for wave in WAVES for step_no, step in enumerate(checks, start=1)]
     counted = funnel(harmonized_rows(spark, data_dir), checks, ["wave"])
-    return complete_groups(counted, steps, "wave int, step_no int, step string", ["rows_in", "rows_dropped", "rows_left"])
+    counts = ["rows_in", "rows_dropped", "rows_left"]
+    return complete_groups(counted, steps, "wave int, step_no int, step string", counts)
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

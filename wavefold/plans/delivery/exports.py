@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wavefold.cluster import scratch_folder
+from wavefold.functions.expressions import computed_once
 from wavefold.plans.uploads.loading import load_survey_csv
 from wavefold.sources.csv_files import read_csv_folder, read_single_csv, write_csv_folder, write_single_csv
 from wavefold.study.cleaning import clean, group_technologies
@@ -19,8 +20,8 @@ def export_dashboard_csv(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or scratch_folder(spark, "dashboard")
     answers = parse_numbers(load_survey_csv(spark, data_dir, f"{output}/quarantine"))
-    cleaned = clean(derive_answers(answers, ["file_id", "record_no", "wave"]))
-    cleaned = group_technologies(cleaned, read_rules(spark, data_dir))
+    harmonized = derive_answers(answers, ["file_id", "record_no", "wave"]).select(computed_once("*"))
+    cleaned = group_technologies(clean(harmonized), read_rules(spark, data_dir))
     write_csv_folder(cleaned, f"{output}/export")
     return read_csv_folder(spark, f"{output}/export", cleaned.schema)
 

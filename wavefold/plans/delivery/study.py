@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavefold.cluster import concurrently, local_frame, scratch_folder
-from wavefold.ml.explain import TERM_SCHEMA, linear_terms
-from wavefold.ml.metrics import area_under_roc, regression_metrics
-from wavefold.ml.models import ElasticNet, Task, fit, prepare
+from wavefold.cluster import concurrently, scratch_folder
+from wavefold.ml.explain import linear_terms
+from wavefold.ml.linear import ElasticNet
+from wavefold.ml.metrics import regression_metrics, tree_auc
+from wavefold.ml.models import Task, fit, prepare
 from wavefold.operators.schema import union_tables
-from wavefold.operators.split import SPLIT, TEST, TRAIN
+from wavefold.operators.split import SPLIT, TEST, TRAIN, rows_of_split
 from wavefold.plans.cleaning.audits import outliers_of
 from wavefold.plans.profiles.quality import categories_by_stage, nulls_by_stage, numbers_by_stage
 from wavefold.sources.csv_files import write_csv_folder
@@ -70,7 +71,7 @@ def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = No
         model = fit(data)
         model.save(spark, f"{output}/models/{name}", made_from)
         if isinstance(data.task.learner, ElasticNet):
-            folder(f"coefficients/{name}").write(local_frame(spark, linear_terms(model), TERM_SCHEMA), made_from)
+            folder(f"coefficients/{name}").write(linear_terms(spark, model), made_from)
         folder(f"scores/{name}").write(_scores(name, data.task, model.score(data.cells)), made_from)
 
     # Each step is named after the output that it writes last.
@@ -87,10 +88,9 @@ def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _scores(name: str, task: Task, scored: DataFrame) -> DataFrame:
     split, metrics = SCORES[name]
-    judged = scored.where(F.col(SPLIT) == split)
+    judged = rows_of_split(scored, split)
     if task.binary:
-        n_rows = F.zeroifnull(F.col("n_positive") + F.col("n_negative"))
-        figures = area_under_roc(judged, "probability", task.label).withColumn("n_rows", n_rows)
+        figures = tree_auc(judged, task.label).withColumn("n_rows", F.col("n_positive") + F.col("n_negative"))
     else:
         figures = regression_metrics(judged, task.label)
     return figures.unpivot("n_rows", metrics, "metric", "metric_value").select(

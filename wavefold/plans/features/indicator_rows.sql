@@ -3,7 +3,8 @@
 WITH ranked AS (
     SELECT column_name, label, count(*) OVER (PARTITION BY column_name) AS n_labels,
            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, label) AS place
-    FROM (SELECT seniority, coalesce(company_size, 'None') AS company_size, company_type FROM split_rows WHERE split = 'train')
+    FROM (SELECT seniority, coalesce(company_size, 'None') AS company_size, company_type
+          FROM split_rows WHERE split = 'train')
     UNPIVOT (label FOR column_name IN (COLUMNS(*)))
     GROUP BY column_name, label
 ), blocks AS (

@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavefold.ml.encoding import FeatureSet, encode_rows, learn_encoding
+from wavefold.ml.encoding import encode_rows, learn_encoding
+from wavefold.ml.features import FeatureSet, summarize_features
 from wavefold.operators.dictionaries import build_dictionaries, encode_sparse
 from wavefold.operators.profile import preview
 from wavefold.operators.split import SPLIT, training_rows
@@ -31,12 +32,12 @@ def gender_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of ``pay_features`` by wave and id. Only those are encoded."""
     rows = split_rows(spark, data_dir).select(*RESPONSE_KEY, SPLIT, *PAY_FEATURES.columns)
-    encoding = learn_encoding(training_rows(rows), PAY_FEATURES)
+    encoding = learn_encoding(summarize_features(rows, PAY_FEATURES))
     return preview(rows.where(encoding.knows_labels()), RESPONSE_KEY).select(
         "row_no",
         *RESPONSE_KEY,
-        encoding.features().alias("features"),
-        encoding.features(scaled=True).alias("scaled_features"),
+        encoding.vector().alias("features"),
+        encoding.vector(scaled=True).alias("scaled_features"),
     )
 
 

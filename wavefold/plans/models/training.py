@@ -7,17 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavefold.cluster import concurrently, local_frame, scratch_folder
-from wavefold.ml.explain import NODE_SCHEMA, TERM_SCHEMA, linear_terms, tree_nodes
-from wavefold.ml.metrics import area_under_roc, confusion_counts, regression_metrics
-from wavefold.ml.models import Model, Task, collapse, fit, prepare
-from wavefold.operators.filters import all_of
+from wavefold.cluster import concurrently, scratch_folder
+from wavefold.functions.expressions import all_of
+from wavefold.ml.explain import linear_terms, tree_rules
+from wavefold.ml.metrics import confusion_counts, regression_metrics, tree_auc
+from wavefold.ml.models import Model, Task, collapse, fit, prepare, train
 from wavefold.operators.revisions import newest_versions
 from wavefold.operators.schema import rename_columns, union_tables
 from wavefold.operators.split import SPLIT, held_out_rows, training_rows
 from wavefold.sources.stores import VERSION_ORDER
 from wavefold.study import cleaning
-from wavefold.study.forms import RESPONSE_KEY
+from wavefold.study.forms import RESPONSE_KEY, VERSION_KEY
 from wavefold.study.harmonize import harmonize_feed
 from wavefold.study.stages import read_feed, split_rows
 from wavefold.study.tasks import GENDER_TREE, HIGH_PAY_TREE, PAY_ELASTIC_NET, PAY_TREE, TASKS
@@ -45,14 +45,19 @@ def regress_pay_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     data = prepare(training_rows(split_rows(spark, data_dir)), PAY_ELASTIC_NET)
     model = fit(data)
     errors = regression_metrics(model.score(data.cells), data.task.label).first()
-    terms = [(*term, errors.n_rows, errors.rmse, errors.r2) for term in linear_terms(model)]
-    return local_frame(spark, terms, f"{TERM_SCHEMA}, n_train bigint, train_rmse double, train_r2 double")
+    return linear_terms(spark, model).withColumns(
+        {
+            "n_train": F.lit(errors.n_rows).cast("bigint"),
+            "train_rmse": F.lit(errors.rmse).cast("double"),
+            "train_r2": F.lit(errors.r2).cast("double"),
+        }
+    )
 
 
 def pay_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression tree as a table of rules, with the squared error that each split removes."""
-    model = fit(prepare(training_rows(split_rows(spark, data_dir)), PAY_TREE))
-    return rename_columns(local_frame(spark, tree_nodes(model), NODE_SCHEMA), {"mean_label": "mean_pay"})
+    model = train(split_rows(spark, data_dir), PAY_TREE)
+    return rename_columns(tree_rules(spark, model), {"mean_label": "mean_pay"})
 
 
 def compare_pay_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def high_pay_errors_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feed_high_pay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The newest version of each late or edited response, scored by the classifier saved at ``output``."""
     output = output or scratch_folder(spark, "high_pay_model")
-    fit(prepare(training_rows(split_rows(spark, data_dir)), HIGH_PAY_TREE)).save(spark, output)
+    train(split_rows(spark, data_dir), HIGH_PAY_TREE).save(spark, output)
     return score_newest_versions(read_feed(spark, data_dir), Model.load(spark, output))
 
 
@@ -89,12 +94,14 @@ def score_newest_versions(feed: DataFrame, model: Model) -> DataFrame:
     """
     checks = {**cleaning.cleaning_checks(), **cleaning.cohort_checks()}
     eligible = all_of(checks[name] for name in ("gender", "experience", "company_type", "seniority"))
-    versions = cleaning.recode_for_models(cleaning.recode_answers(harmonize_feed(feed).withColumn("eligible", eligible)))
-    versions = versions.select("response_id", *VERSION_ORDER, "eligible", *model.encoding.labels, *model.encoding.numbers)
-    scored = model.score(newest_versions(versions, "response_id", VERSION_ORDER), unscorable="keep")
-    scorable = F.isnotnull(F.when(F.col("eligible"), F.col("probability")))
-    scores = (F.when(scorable, F.col(name)).alias(name) for name in ("probability", "prediction"))
-    return scored.select("response_id", "delivery_id", scorable.alias("scorable"), *scores)
+    harmonized = harmonize_feed(feed).withColumn("eligible", eligible)
+    versions = cleaning.recode_for_models(cleaning.recode_answers(harmonized)).select(
+        *VERSION_KEY, "eligible", *model.encoding.labels, *model.encoding.numbers
+    )
+    newest = newest_versions(versions, "response_id", VERSION_ORDER)
+    scored = model.score(newest, unscorable="keep", only_if=F.col("eligible"))
+    scorable = F.isnotnull("probability").alias("scorable")
+    return scored.select("response_id", "delivery_id", scorable, "probability", "prediction")
 
 
 def _predict(rows: DataFrame, task: Task) -> DataFrame:
@@ -103,7 +110,7 @@ def _predict(rows: DataFrame, task: Task) -> DataFrame:
     model = fit(data)
     held_out = model.score(held_out_rows(data.cells))
     if task.binary:
-        log.info("Test ROC AUC for %s: %s", task.label, area_under_roc(held_out, "probability", task.label).first().auc)
+        log.info("Test ROC AUC for %s: %s", task.label, tree_auc(held_out, task.label).first().auc)
     else:
         log.info("Test R squared for %s: %s", task.label, regression_metrics(held_out, task.label).first().r2)
     scores = ["probability", "prediction"] if task.binary else ["prediction"]

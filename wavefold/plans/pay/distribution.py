@@ -79,4 +79,5 @@ def raise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("wave", "seniority", (now / before).alias("ratio"))
         .agg(F.count("*").alias("n_rows"), *(F.count_if(change).alias(name) for name, change in changes.items()))
     )
-    return quantiles_of_counts(counts, "ratio", {"median_ratio": 0.5}, ["wave", "seniority"], list(changes)).drop("n_rows")
+    summary = quantiles_of_counts(counts, "ratio", {"median_ratio": 0.5}, ["wave", "seniority"], sums=list(changes))
+    return summary.drop("n_rows")

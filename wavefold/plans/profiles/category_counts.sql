@@ -7,5 +7,6 @@ WITH staged AS (
     SELECT 'cohort', (is_male = 1)::VARCHAR, company_size, company_type, seniority, technology FROM cohort_rows
 )
 SELECT stage, column_name, answer, count(*) AS n_rows
-FROM staged UNPIVOT INCLUDE NULLS (answer FOR column_name IN (gender, company_size, company_type, seniority, technology))
+FROM staged
+UNPIVOT INCLUDE NULLS (answer FOR column_name IN (gender, company_size, company_type, seniority, technology))
 GROUP BY ALL

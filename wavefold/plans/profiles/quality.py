@@ -111,7 +111,8 @@ def approx_distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, job titles and technologies that at least 1% of the answers name."""
-    frequent = profile.frequent_values(harmonized_rows(spark, data_dir), ["city", "job_title", "technology"], one_in=100)
+    free_text = ["city", "job_title", "technology"]
+    frequent = profile.frequent_values(harmonized_rows(spark, data_dir), free_text, one_in=100)
     return frequent.select("column_name", "answer", "n_values", F.col("n_rows").alias("n_estimate"))
 
 

@@ -13,7 +13,8 @@ WITH sides AS (
     WHERE n_earlier > 0 AND n_later > 0
 ), label_gaps AS (
     SELECT wave, column_name, sum(share) AS gap
-    FROM signed UNPIVOT INCLUDE NULLS (label FOR column_name IN (city, job_title, seniority, company_size, company_type))
+    FROM signed
+    UNPIVOT INCLUDE NULLS (label FOR column_name IN (city, job_title, seniority, company_size, company_type))
     GROUP BY wave, column_name, label
 ), number_gaps AS (
     SELECT wave, column_name, sum(share) OVER (PARTITION BY wave, column_name ORDER BY number) AS gap

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavefold.cluster import local_frame
-from wavefold.ml.encoding import Encoding, FeatureSet, encode_rows, learn_encoding
+from wavefold.ml.encoding import Encoding, encode_rows, learn_encoding
 from wavefold.ml.explain import feature_importances
-from wavefold.ml.metrics import area_under_roc, regression_metrics
-from wavefold.ml.models import fit, prepare
+from wavefold.ml.features import FeatureSet, summarize_features
+from wavefold.ml.metrics import regression_metrics, tree_auc
+from wavefold.ml.models import fit, prepare, train
 from wavefold.operators.missing import impute, learn_fill_values
 from wavefold.operators.profile import preview
 from wavefold.operators.split import SPLIT, held_out_rows, training_rows
@@ -26,13 +26,13 @@ def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay models' vectors before scaling: the indicators, then gender, age and experience."""
     rows, encoding = _encodable_rows(spark, data_dir)
-    return rows.select(*RESPONSE_KEY, encoding.features().alias("features"))
+    return rows.select(*RESPONSE_KEY, encoding.vector().alias("features"))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay models' vectors with every feature divided by its training deviation."""
     rows, encoding = _encodable_rows(spark, data_dir)
-    return rows.select(*RESPONSE_KEY, encoding.features(scaled=True).alias("scaled_features"))
+    return rows.select(*RESPONSE_KEY, encoding.vector(scaled=True).alias("scaled_features"))
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,34 +47,33 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_pay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's total pay as the linear model predicts it."""
     rows = split_rows(spark, data_dir)
-    model = fit(prepare(training_rows(rows), PAY_ELASTIC_NET))
+    model = train(rows, PAY_ELASTIC_NET)
     return model.score(rows).select(*RESPONSE_KEY, SPLIT, "total_comp", "prediction")
 
 
 def pay_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the squared error that the regression tree removes."""
-    model = fit(prepare(training_rows(split_rows(spark, data_dir)), PAY_TREE))
-    return local_frame(spark, feature_importances(model).items(), "term string, importance double")
+    return feature_importances(spark, train(split_rows(spark, data_dir), PAY_TREE))
 
 
 def held_out_high_pay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows with the answers that the high-pay classifier sees, and its verdict on them."""
     rows = split_rows(spark, data_dir)
-    scored = fit(prepare(training_rows(rows), HIGH_PAY_TREE)).score(held_out_rows(rows))
+    scored = train(rows, HIGH_PAY_TREE).score(held_out_rows(rows))
     return scored.select(*RESPONSE_KEY, *PAY_FEATURES.columns, "high_pay", "probability", "prediction")
 
 
 def preview_pay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 test rows by wave and id, with the pay that the regression tree predicts."""
     rows = split_rows(spark, data_dir)
-    scored = fit(prepare(training_rows(rows), PAY_TREE)).score(held_out_rows(rows))
+    scored = train(rows, PAY_TREE).score(held_out_rows(rows))
     return preview(scored.select(*RESPONSE_KEY, *PAY_FEATURES.columns, "total_comp", "prediction"), RESPONSE_KEY)
 
 
 def high_pay_test_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under the high-pay classifier's ROC curve on the test rows."""
     data = prepare(split_rows(spark, data_dir), HIGH_PAY_TREE)
-    return area_under_roc(fit(data).score(held_out_rows(data.cells)), "probability", data.task.label)
+    return tree_auc(fit(data).score(held_out_rows(data.cells)), data.task.label)
 
 
 def linear_training_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +91,5 @@ def pay_tree_test_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encodable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
     rows = split_rows(spark, data_dir)
-    encoding = learn_encoding(training_rows(rows), PAY_FEATURES)
+    encoding = learn_encoding(summarize_features(rows, PAY_FEATURES))
     return rows.where(encoding.knows_labels()), encoding

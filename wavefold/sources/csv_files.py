@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from wavefold.cluster import checkpoint
 from wavefold.functions.csv import count_character, quote_field
-from wavefold.functions.names import column
+from wavefold.functions.expressions import column
 from wavefold.sources.versions import VersionedFolder
 
-# Spark's defaults escape with backslashes, trim what is written and tell empty strings from nulls.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+# By default Spark escapes with backslashes, trims what it writes and drops NUL characters between quotes.
+WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file that may hold quoted line breaks is read by one task, so exports are cut into files of this size.
 RECORDS_PER_FILE = 500_000
@@ -33,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Quoted line breaks are understood, at the price of one task per file. Pass ``multiLine=False`` for
     files without them, or use ``read_large_csv``.
     """
-    defaults = {**DIALECT, "header": True, "multiLine": True, "inferSchema": schema is None}
+    defaults = {**READ_OPTIONS, "header": True, "multiLine": True, "inferSchema": schema is None}
     return spark.read.options(**{**defaults, **options}).csv(str(path), schema=schema)
 
 
@@ -45,14 +46,15 @@ def read_large_csv(
     if lines.where(count_character(F.col("value"), '"') % 2 == 1).count() == 0:
         return read_csv(spark, path, schema, header=header, multiLine=False, lineSep=line_end, mode="FAILFAST")
     records = _join_lines(lines, line_end).where(F.col("record_no") >= int(header))
-    parsed = F.from_csv("text", _as_ddl(schema), {**DIALECT, "lineSep": _LF, "mode": "FAILFAST"})
+    parsed = F.from_csv("text", _as_ddl(schema), {**READ_OPTIONS, "lineSep": _LF, "mode": "FAILFAST"})
     return records.select(F.inline(F.array(parsed)))
 
 
 def write_csv_folder(df: DataFrame, output: str, note: str = "") -> str:
     """Replace the export at ``output`` with CSV files that each have a header. Returns their folder."""
     with VersionedFolder(df.sparkSession, output).new_version(note) as version:
-        df.write.options(**DIALECT, header=True, lineSep=_LF, maxRecordsPerFile=RECORDS_PER_FILE).csv(str(version))
+        writer = df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer.csv(str(version), header=True, lineSep=_LF)
     return str(version)
 
 

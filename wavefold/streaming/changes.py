@@ -48,9 +48,8 @@ def newest_version_changes(versions: DataFrame) -> DataFrame:
         if not added.empty:
             stored = pa.ipc.serialize_pandas(current.drop(columns="change"), nthreads=1, preserve_index=False)
             state.update((stored.to_pybytes(),))
-            yield added[[*values, "change"]]
-            if known is not None:
-                yield known.loc[known["response_id"].isin(added["response_id"]), [*values, "change"]]
+            replaced = None if known is None else known[known["response_id"].isin(added["response_id"])]
+            yield pd.concat([added, replaced])[[*values, "change"]]
 
     output_schema = keyed.select(*values, F.lit(1).alias("change")).schema
     # Reducing before the shuffle keeps a response with very many versions from flooding one task.

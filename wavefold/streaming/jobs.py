@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from wavefold.cluster import scratch_folder
 from wavefold.functions.dates import utc_date
 from wavefold.functions.numbers import finite, log_bucket
-from wavefold.ml.models import Model, fit, prepare
+from wavefold.ml.models import Model, train
 from wavefold.operators.filters import drop_missing
 from wavefold.operators.joins import join_lookup
-from wavefold.operators.split import training_rows
 from wavefold.sources.versions import VersionedFolder
 from wavefold.streaming.changes import newest_version_changes
 from wavefold.streaming.feed import first_deliveries, stream_feed
@@ -33,11 +32,12 @@ def stream_clean_responses(spark: SparkSession, data_dir: str, output: str | Non
     Versions that cleaning drops are kept aside with their ``reasons``, in the table's partition
     ``outcome=rejected``. Both partitions are written by one commit.
     """
+    output = output or scratch_folder(spark, "cleaned_versions")
     versions = harmonize_feed(first_deliveries(stream_feed(spark, data_dir).drop("remarks")))
     judged = versions.withColumn("reasons", cleaning.rejection_reasons())
     recoded = cleaning.group_technologies(cleaning.recode_answers(judged), read_rules(spark, data_dir))
     outcome = F.when(F.size("reasons") == 0, "kept").otherwise("rejected")
-    table = append_to_table(recoded.withColumn("outcome", outcome), output or scratch_folder(spark, "cleaned"), ["outcome"])
+    table = append_to_table(recoded.withColumn("outcome", outcome), output, partition_by=["outcome"])
     return table.where(F.col("outcome") == "kept").drop("reasons", "outcome")
 
 
@@ -59,9 +59,9 @@ def stream_seniority_counts(spark: SparkSession, data_dir: str, output: str | No
 
 
 def _add_up_magnitudes(sums: DataFrame) -> DataFrame:
-    n_rows = F.sum("n_rows")
     levels = sums.where(F.col("n_rows") > 0).groupBy("seniority")
-    return levels.agg(n_rows.alias("n_rows"), F.sum("n_high").alias("n_high"), (F.sum("total") / n_rows).alias("mean_total"))
+    mean_total = F.sum("total") / F.sum("n_rows")
+    return levels.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_high").alias("n_high"), mean_total.alias("mean_total"))
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,7 +88,8 @@ def stream_pay_alerts(spark: SparkSession, data_dir: str, output: str | None = N
     cities = VersionedFolder(spark, f"{output}/cities")
     if not cities.exists():
         cities.write(_city_salaries(cleaned_rows(spark, data_dir, [FEED_FORM])))
-    salaries = stream_feed(spark, data_dir).select("delivery_id", "response_id", "city", _base_salary().alias("base_salary"))
+    feed = stream_feed(spark, data_dir)
+    salaries = feed.select("delivery_id", "response_id", "city", _base_salary().alias("base_salary"))
     alerts = (
         join_lookup(salaries, cities.read(), ["city"], spread_by=["delivery_id"], how="inner", weight="n_rows")
         .where(F.abs(F.col("base_salary") - F.col("city_mean")) > ALERT_DEVIATIONS * F.col("city_std_dev"))
@@ -119,7 +120,7 @@ def stream_score_pay(spark: SparkSession, data_dir: str, output: str | None = No
     output = output or scratch_folder(spark, "predicted_pay")
     saved_model = f"{output}/model"
     if not VersionedFolder(spark, saved_model).exists():
-        fit(prepare(training_rows(split_rows(spark, data_dir)), PAY_ELASTIC_NET)).save(spark, saved_model)
+        train(split_rows(spark, data_dir), PAY_ELASTIC_NET).save(spark, saved_model)
     cohort = cleaning.narrow_to_cohort(cleaning.clean(harmonize_feed(stream_feed(spark, data_dir))))
     shown = ["delivery_id", "response_id", "total_comp"]
     versions = first_deliveries(cohort.select(*shown, *PAY_ELASTIC_NET.features.columns))

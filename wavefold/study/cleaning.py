@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavefold.functions.expressions import all_of
 from wavefold.functions.numbers import indicator, threshold_label
 from wavefold.functions.text import recode_boolean, replace_values
-from wavefold.operators.filters import all_of, keep_categories, trim_outliers
+from wavefold.operators.filters import keep_categories, trim_outliers
 from wavefold.operators.missing import replace_sentinel
 from wavefold.operators.schema import rename_columns
 from wavefold.operators.spelling import SpellingRule, fold_spellings

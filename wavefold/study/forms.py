@@ -37,11 +37,15 @@ WHOLE_NUMBER_QUESTIONS = ("age", "experience_years", "vacation_days")
 
 @dataclass(frozen=True, eq=False)
 class WaveForm:
-    """One year's form: its table, and the column for each question that it asks."""
+    """One year's form: its table, and the column for each question that it asks.
+
+    ``free_text_numbers`` are the number questions for which it accepts any text.
+    """
 
     wave: int
     table: str
     columns: Mapping[str, str]
+    free_text_numbers: tuple[str, ...] = ()
     has_prev_total: bool = True
 
 
@@ -112,6 +116,7 @@ FORM_2020 = WaveForm(
         "vacation_days": "vacation_days",
         "technology": "technology",
     },
+    free_text_numbers=("experience_years", "bonus", "prev_bonus", "vacation_days"),
 )
 
 FORMS = (FORM_2018, FORM_2019, FORM_2020)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.functions.dates import parse_day_first
 from wavefold.functions.numbers import finite, parse_decimal, total_pay, truncate_to_int
-from wavefold.operators.schema import align_schema, pad_columns, require_columns, select_columns, union_tables
+from wavefold.operators.schema import align_schema, pad_columns, union_tables
 from wavefold.study.forms import (
     FEED_FORM,
     FORMS,
@@ -42,8 +43,8 @@ ANSWER_COLUMNS = (
 
 def harmonize(tables: Mapping[WaveForm, DataFrame], keep: Sequence[str] = ("response_id",)) -> DataFrame:
     """Append the waves as ``wave``, the columns ``keep`` and ``ANSWER_COLUMNS``; no row is dropped."""
-    waves = (pad_columns(parse_numbers(name_answers(table, form, keep)), QUESTIONS) for form, table in tables.items())
-    return derive_answers(union_tables(waves), ["wave", *keep])
+    waves = union_tables(parse_numbers(name_answers(table, form, keep)) for form, table in tables.items())
+    return derive_answers(pad_columns(waves, QUESTIONS), ["wave", *keep])
 
 
 def harmonize_feed(feed: DataFrame) -> DataFrame:
@@ -54,8 +55,7 @@ def harmonize_feed(feed: DataFrame) -> DataFrame:
 def name_answers(table: DataFrame, form: WaveForm, keep: Sequence[str] = ("response_id",)) -> DataFrame:
     """A wave's raw answers under their shared names, with ``wave``. Fails if the table lacks one of them."""
     sources = {**{name: name for name in keep}, **form.columns}
-    require_columns(table, sources.values(), form.table)
-    return align_schema(table, sources).withColumn("wave", F.lit(form.wave))
+    return align_schema(table, sources, form.table).withColumn("wave", F.lit(form.wave))
 
 
 def parse_numbers(answers: DataFrame) -> DataFrame:
@@ -66,15 +66,20 @@ def parse_numbers(answers: DataFrame) -> DataFrame:
 
 def derive_answers(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From ``wave`` and all ``QUESTIONS``, derive the date, the whole numbers and both years' total pay."""
+    return answers.select(*keys, *_answer_columns())
+
+
+@cache
+def _answer_columns() -> tuple[Column, ...]:
+    """Built once, since nearly every query starts with them and each node costs calls into the JVM."""
     number = {name: finite(F.col(name)) for name in NUMBER_QUESTIONS}
     no_prev_total = F.col("wave").isin([form.wave for form in FORMS if not form.has_prev_total])
     prev_total = total_pay(number["prev_base_salary"], number["prev_bonus"], number["prev_stocks"])
     derived = {
-        "submitted_on": parse_day_first(F.col("submitted")),
+        **number,
         **{name: truncate_to_int(number[name]) for name in WHOLE_NUMBER_QUESTIONS},
-        "base_salary": number["base_salary"],
-        "prev_base_salary": number["prev_base_salary"],
+        "submitted_on": parse_day_first(F.col("submitted")),
         "total_comp": total_pay(number["base_salary"], number["bonus"], number["stocks"]),
         "prev_total_comp": F.when(~no_prev_total, prev_total),
     }
-    return select_columns(answers.withColumns(derived), [*keys, *ANSWER_COLUMNS])
+    return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in ANSWER_COLUMNS)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
-from wavefold.functions.text import constant, nearest_spelling, plain_words
+from wavefold.functions.expressions import constant
+from wavefold.functions.text import nearest_spelling, plain_words
 from wavefold.operators.profile import value_counts
 from wavefold.operators.typos import common_values
 

@@ -36,6 +36,11 @@ def read_rules(spark: SparkSession, data_dir: str) -> list[SpellingRule]:
     return rules_from_table(read_table(spark, data_dir, RULES_TABLE))
 
 
+def read_headers(spark: SparkSession, data_dir: str) -> WaveHeaders:
+    """The CSV header of each question in each wave."""
+    return headers_from_table(read_table(spark, data_dir, HEADERS_TABLE))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of a late or edited response so far."""
     return read_table(spark, data_dir, FEED_TABLE)
@@ -43,7 +48,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WaveHeaders]:
     """The unparsed records of the uploaded CSV files, and the headers that each wave's files must have."""
-    return read_table(spark, data_dir, UPLOADS_TABLE), headers_from_table(read_table(spark, data_dir, HEADERS_TABLE))
+    return read_table(spark, data_dir, UPLOADS_TABLE), read_headers(spark, data_dir)
 
 
 def raw_answers(spark: SparkSession, data_dir: str, questions: Sequence[str]) -> DataFrame:

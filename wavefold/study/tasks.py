@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from wavefold.ml.encoding import FeatureSet
-from wavefold.ml.models import ElasticNet, Task, Tree
+from wavefold.ml.features import FeatureSet
+from wavefold.ml.linear import ElasticNet
+from wavefold.ml.models import Task
+from wavefold.ml.trees import Tree
 
 BINARY_LABELS = ("high_pay", "is_male")
 CATEGORIES = ("seniority", "company_size", "company_type")
