@@ -78,9 +78,12 @@ def test_a_binary_label_is_split_as_gini_impurity_would(rows, vectors):
     assert_same_table(scored.select(wanted.columns), wanted.toArrow())
 
 
-def test_cutting_a_tree_equals_growing_it_shallower(rows):
+def test_the_top_of_a_tree_is_the_shallower_tree(rows):
     data = prepare(rows, CLASSIFIER)
-    assert fit(data, max_depth=6).predictor.cut(2) == fit(data, max_depth=2).predictor
+    deep = fit(data, max_depth=6).predictor
+    routed = deep.route(data.encoding.with_inputs(rows), data.encoding)
+    shallow = fit(data, max_depth=2).score(rows)
+    assert tuples(routed.select("id", deep.mean_at(2))) == tuples(shallow.select("id", "probability"))
 
 
 def test_a_tree_depends_on_neither_partitioning_nor_test_rows(rows):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import statistics
 from math import nan
 
 import pytest
@@ -18,6 +19,7 @@ from wavefold.operators.profile import correlations, describe, missing_number_co
 from wavefold.operators.schema import MissingColumnError, align_schema, rename_columns, select_columns, union_tables
 from wavefold.operators.spelling import MAX_INLINED_RULES, SpellingRule, fold_spellings, trace_spelling
 from wavefold.operators.split import assign_split, draw
+from wavefold.operators.trimming import trim_until_stable
 
 DOTTED = "Bonus one year ago. Only `if` staying "
 
@@ -83,6 +85,13 @@ def test_a_constant_column_has_no_correlation(spark):
     ]
 
 
+def test_trimming_sees_a_small_spread_around_a_large_mean(spark):
+    pay = [1e9 + cents / 128 for cents in (0, 1, 2) * 20] + [1e9 + 1]
+    table = local_frame(spark, [(2020, value) for value in pay], "wave int, pay double")
+    [wave] = trim_until_stable(table, "pay").collect()
+    assert (wave.n_kept, wave.n_passes, wave.std_dev) == (60, 1, pytest.approx(statistics.stdev(pay[:-1]), rel=1e-4))
+
+
 def test_the_funnel_counts_a_row_at_its_first_failure(spark):
     table = local_frame(spark, [(None,), (1,), (5,), (6,), (7,)], "n int")
     steps = funnel(table, {"large": F.col("n") > 3, "even": F.col("n") % 2 == 0})

@@ -7,17 +7,19 @@ so a record of any length takes linear time and constant stack.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wavefold.functions.numbers import parse_decimal
+
 # From narrowest to widest: each type can hold the values of those before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = r'\G("?+)((?<=")(?:[^"]++|"")*+|[^",]*+)\1,'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DOUBLE = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
 
 
 def is_valid_record(record: Column) -> Column:
@@ -55,5 +57,11 @@ def quote_field(text: Column) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """The place in ``FIELD_TYPES`` of the first type that holds ``text`` as it stands, untrimmed."""
-    whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return F.when(text.rlike(_INTEGER), whole).when(text.rlike(_DOUBLE), 2).otherwise(3)
+    return (
+        F.when(text == "NaN", 2)
+        .when(F.isnull(parse_decimal(text)) | text.contains(" "), 3)
+        .when(~F.rtrim(text, F.lit(string.digits)).isin("", "+", "-"), 2)
+        .when(F.isnotnull(text.try_cast("int")), 0)
+        .when(F.isnotnull(text.try_cast("bigint")), 1)
+        .otherwise(2)
+    )

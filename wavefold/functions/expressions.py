@@ -27,10 +27,11 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def computed_once(*values: Column | str) -> Column:
-    """The named ``values`` for a ``select``, shielded from later filters.
+    """The named ``values`` for a ``select``, kept apart from the steps that follow.
 
-    Spark pushes a filter down by copying the expressions that it depends on, so a costly one would be
-    evaluated again for every condition. Filters do not pass through a generator.
+    Spark merges projections and filters by copying expressions into each other. A costly one is then
+    evaluated again for every condition, and the generated method can outgrow what the JVM compiles.
+    Neither happens across a generator.
     """
     return F.inline(F.array(F.struct(*values)))
 

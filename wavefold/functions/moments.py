@@ -23,5 +23,8 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 
 def weighted_variance(value: Column, weight: Column) -> Column:
     """The population variance of the non-null values; exactly 0 if they are all equal."""
-    spread = weighted_mean(F.pow(value, 2), weight) - F.pow(weighted_mean(value, weight), 2)
-    return F.when(varies(value), F.greatest(spread, F.lit(0.0))).when(F.count(value) > 0, 0.0)
+    # Equal to the mean square less the squared mean, but built from Spark's centred co-moments, which do
+    # not lose a small spread around a large mean.
+    spread = F.covar_pop(weight * value, value) - weighted_mean(value, weight) * F.covar_pop(weight, value)
+    variance = F.try_divide(F.greatest(spread, F.lit(0.0)), F.avg(F.when(value.isNotNull(), weight)))
+    return F.when(varies(value), variance).when(F.count(value) > 0, 0.0)

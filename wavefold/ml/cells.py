@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.moments import varies, weighted_mean, weighted_variance
+from wavefold.functions.moments import varies
 
 WEIGHT = "cell_weight"
 
@@ -27,16 +27,16 @@ def count_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(weight_of(df)).alias(WEIGHT))
 
 
-def amount_cells(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """At most two cells for each combination of ``keys``, with the same mean and variance of ``amount``.
+def amount_cells(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """At most two cells for each combination of ``keys``, with the rows' mean and variance of ``amount``.
 
     They lie one standard deviation below and above the mean, and each has half the weight.
     """
-    value, weight = F.col(amount), weight_of(df)
-    groups = df.groupBy(*keys).agg(
-        F.sum(weight).alias("_n_rows"),
-        F.when(varies(value), weighted_mean(value, weight)).otherwise(F.min(value)).alias("_mean"),
-        F.sqrt(weighted_variance(value, weight)).alias("_spread"),
+    differ = varies(F.col(amount))
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("_n_rows"),
+        F.when(differ, F.avg(amount)).otherwise(F.min(amount)).alias("_mean"),
+        F.when(differ, F.stddev_pop(amount)).alias("_spread"),
     )
     mean, spread = F.col("_mean"), F.col("_spread")
     points = F.when(spread > 0, F.array(mean - spread, mean + spread)).otherwise(F.array(mean))

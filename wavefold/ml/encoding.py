@@ -15,11 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.expressions import all_of, constant
+from wavefold.functions.expressions import all_of, computed_once, constant
 from wavefold.functions.numbers import finite
 from wavefold.ml.features import Bucket, FeatureSet, FeatureSummary, summarize_features
 from wavefold.operators.missing import UNANSWERED
 
+INPUTS = "_inputs"
+
 # Up to this many labels, each one's indicators are looked up ready-made. That table grows with their square.
 MAX_TABULATED_LABELS = 64
 
@@ -58,17 +60,23 @@ class Encoding:
         return [feature.name for feature in self.features]
 
     @property
-    def numbers(self) -> list[str]:
-        """The columns that enter as numbers."""
-        return [feature.column for feature in self.features if feature.label is None]
+    def columns(self) -> list[str]:
+        """The columns that are read: the categories, then the numbers."""
+        return [*self.labels, *(feature.column for feature in self.features if feature.label is None)]
+
+    def with_inputs(self, df: DataFrame) -> DataFrame:
+        """Add ``INPUTS``, a row's features in short: for each column its label's rank or its number, or null."""
+        values = (self.label_rank(name) if name in self.labels else finite(F.col(name)) for name in self.columns)
+        return df.select("*", computed_once(F.array(*values).alias(INPUTS)))
 
     def knows_labels(self) -> Column:
         """Whether all of a row's labels occurred in training."""
-        return all_of(F.array_contains(self._labels_of(name), _label(name)) for name in self.labels)
+        return all_of(F.isnotnull(self.label_rank(name)) for name in self.labels)
 
-    def label_index(self, name: str) -> Column:
-        """The rank of a row's label, from 0; -1 for a label that did not occur in training."""
-        return F.array_position(self._labels_of(name), _label(name)).cast("int") - 1
+    def label_rank(self, name: str) -> Column:
+        """The rank of a row's label, from 0; null for a label that did not occur in training."""
+        ranks = constant({label: rank for rank, label in enumerate(self.labels[name])}, "map<string,int>")
+        return F.try_element_at(ranks, F.coalesce(name, F.lit(UNANSWERED)))
 
     def vector(self, scaled: bool = False) -> Column:
         """A row's features as an array; null if it has an unseen label. A missing number is an error."""
@@ -83,17 +91,14 @@ class Encoding:
     def indicators(self, name: str, scaled: bool = False) -> Column:
         """One category's part of the vector: all zeros for its last label, and null for an unseen one."""
         heights = [feature.scale if scaled else 1.0 for feature in self.features if feature.column == name]
-        index = self.label_index(name)
+        index = self.label_rank(name)
         if len(heights) < MAX_TABULATED_LABELS:
             ranks = range(len(self.labels[name]))
             blocks = [[height * (place == rank) for place, height in enumerate(heights)] for rank in ranks]
             return F.get(constant(blocks, "array<array<double>>"), index)
         height = F.get(constant([*heights, 0.0], "array<double>"), index)
         with_spare_place = F.array_insert(F.array_repeat(F.lit(0.0), len(heights)), index + 1, height)
-        return F.when(index >= 0, F.slice(with_spare_place, 1, len(heights)))
-
-    def _labels_of(self, name: str) -> Column:
-        return constant(self.labels[name], "array<string>")
+        return F.slice(with_spare_place, 1, len(heights))
 
 
 class EncodedRows(NamedTuple):
@@ -129,10 +134,6 @@ def encode_rows(rows: DataFrame, features: FeatureSet) -> EncodedRows:
     return EncodedRows(rows.where(known).withColumns(vectors), encoding, n_skipped)
 
 
-def _label(name: str) -> Column:
-    return F.coalesce(name, F.lit(UNANSWERED))
-
-
 def _indicator_scale(n_ones: int, n_rows: int) -> float:
     return math.sqrt(n_rows * (n_rows - 1) / (n_ones * (n_rows - n_ones)))
 

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.functions.expressions import constant
-from wavefold.ml.encoding import Encoding
+from wavefold.ml.encoding import INPUTS, Encoding
 
 
 @dataclass(frozen=True)
@@ -20,17 +20,22 @@ class FittedLine:
     intercept: float
     coefficients: Sequence[float]
 
-    def predict(self, encoding: Encoding) -> Column:
-        """The prediction, without building a vector: a row's label selects one coefficient of its category."""
-        effects = {name: [] for name in (*encoding.labels, *encoding.numbers)}
+    def predict(self, encoded: DataFrame, encoding: Encoding, name: str) -> DataFrame:
+        """Add the prediction as the column ``name`` to the rows of ``Encoding.with_inputs``.
+
+        No vector is built: a row's label selects one coefficient of its category.
+        """
+        effects = {column: [] for column in encoding.columns}
         for feature, coefficient in zip(encoding.features, self.coefficients, strict=True):
             effects[feature.column].append(coefficient * feature.scale)
         prediction = F.lit(self.intercept)
-        for name in encoding.labels:
-            prediction += F.get(constant([*effects[name], 0.0], "array<double>"), encoding.label_index(name))
-        for name in encoding.numbers:
-            prediction += F.col(name) * effects[name][0]
-        return prediction
+        for place, column in enumerate(encoding.columns):
+            value = F.get(INPUTS, place)
+            if column in encoding.labels:
+                prediction += F.get(constant([*effects[column], 0.0], "array<double>"), value.cast("int"))
+            else:
+                prediction += value * effects[column][0]
+        return encoded.withColumn(name, prediction)
 
 
 @dataclass(frozen=True)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import all_of
-from wavefold.functions.numbers import finite, indicator
+from wavefold.functions.numbers import indicator
 from wavefold.ml.binning import BinEdges, apply_bins, learn_bin_edges
 from wavefold.ml.cells import WEIGHT, amount_cells, count_cells
-from wavefold.ml.encoding import Encoding, Feature, learn_encoding
+from wavefold.ml.encoding import INPUTS, Encoding, Feature, learn_encoding
 from wavefold.ml.features import FeatureSet, summarize_features
 from wavefold.ml.linear import ElasticNet, FittedLine
 from wavefold.ml.trees import FittedTree, Node, Tree
@@ -61,13 +61,6 @@ class Model:
     predictor: FittedTree | FittedLine | None
     binary: bool
 
-    def can_score(self) -> Column:
-        """Whether a row has all its numbers, and only labels that occurred in training."""
-        if self.predictor is None:
-            return F.lit(False)
-        numbers = (F.isnotnull(finite(F.col(name))) for name in self.encoding.numbers)
-        return all_of([self.encoding.knows_labels(), *numbers])
-
     def score(
         self, df: DataFrame, unscorable: Literal["skip", "keep"] = "skip", only_if: Column | None = None
     ) -> DataFrame:
@@ -75,15 +68,22 @@ class Model:
 
         Rows that cannot be scored, or that fail ``only_if``, are skipped or kept with null scores.
         """
-        output = self.predictor.predict(self.encoding) if self.predictor else F.lit(None).cast("double")
-        scorable = self.can_score() if only_if is None else only_if & self.can_score()
+        name = "probability" if self.binary else "prediction"
+        conditions = [F.isnotnull(F.get(INPUTS, place)) for place in range(len(self.encoding.columns))]
+        scorable = all_of(conditions if only_if is None else [only_if, *conditions])
+        scored = self.encoding.with_inputs(df)
+        if self.predictor is None:
+            scored, scorable = scored.withColumn(name, F.lit(None).cast("double")), F.lit(False)
+        else:
+            scored = self.predictor.predict(scored, self.encoding, name)
+
         if unscorable == "skip":
-            df = df.where(scorable)
+            scored = scored.where(scorable)
         else:
-            output = F.when(scorable, output)
-        if not self.binary:
-            return df.withColumn("prediction", output)
-        return df.withColumn("probability", output).withColumn("prediction", indicator(F.col("probability") > 0.5))
+            scored = scored.withColumn(name, F.when(scorable, F.col(name)))
+        if self.binary:
+            scored = scored.withColumn("prediction", indicator(F.col(name) > 0.5))
+        return scored.drop(INPUTS)
 
     def save(self, spark: SparkSession, output: str, note: str = "") -> None:
         """Replace the model at ``output``. It is one JSON file, labels and scales included."""

@@ -14,9 +14,9 @@ from wavefold.functions.moments import weighted_count
 from wavefold.ml.cells import WEIGHT
 from wavefold.ml.explain import linear_terms
 from wavefold.ml.metrics import regression_metrics, tree_auc
-from wavefold.ml.models import Model, Task, collapse, fit, prepare
+from wavefold.ml.models import Task, collapse, fit, prepare
 from wavefold.operators.joins import complete_groups
-from wavefold.operators.schema import union_tables
+from wavefold.operators.schema import pad_columns, union_tables
 from wavefold.operators.split import SPLIT, TEST, TRAIN, held_out_rows, training_rows
 
 # The solver iterates on a small matrix of sums, not on the data, so many iterations cost next to nothing.
@@ -35,11 +35,14 @@ def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], dra
     trials = [(depth, held, sum(sizes) - sizes[held], sizes[held]) for depth, held in product(depths, range(n_folds))]
 
     def score_held_fold(held: int) -> DataFrame:
-        held_cells, others = data.cells.where(fold == held), replace(data, cells=data.cells.where(fold != held))
-        # The shallower trees are the top levels of the deepest, so each fold grows only that one.
-        deepest = fit(others, max_depth=max(depths)).predictor if sizes[held] < sum(sizes) else None
-        models = {depth: Model(data.encoding, deepest and deepest.cut(depth), task.binary) for depth in depths}
-        return union_tables(models[depth].score(held_cells).withColumn("max_depth", F.lit(depth)) for depth in depths)
+        held_cells = data.encoding.with_inputs(data.cells.where(fold == held))
+        if sizes[held] == sum(sizes):
+            return pad_columns(held_cells.limit(0), {"max_depth": "int", "probability": "double"})
+        # Splits are chosen without looking ahead, so the shallower trees are the top levels of the deepest.
+        tree = fit(replace(data, cells=data.cells.where(fold != held)), max_depth=max(depths)).predictor
+        by_depth = (part for depth in depths for part in (F.lit(depth), tree.mean_at(depth)))
+        scores = F.stack(F.lit(len(depths)), *by_depth).alias("max_depth", "probability")
+        return tree.route(held_cells, data.encoding).select("*", scores)
 
     scored = union_tables(concurrently(rows.sparkSession, score_held_fold, range(n_folds)))
     found = tree_auc(scored, task.label, ["max_depth", "fold"]).select("max_depth", "fold", "auc")

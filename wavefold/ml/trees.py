@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wavefold.functions.expressions import constant
 from wavefold.ml.binning import BinEdges
-from wavefold.ml.encoding import Encoding
+from wavefold.ml.encoding import INPUTS, Encoding
 
-_STEP_TYPE = "struct<input: int, above: double, up_to: double, left: int, right: int, mean: double>"
+_PLACE = "_node_place"
 
 
 class Node(NamedTuple):
@@ -32,6 +32,11 @@ class Node(NamedTuple):
     feature_no: int | None = None
     threshold: float | None = None
 
+    @property
+    def depth(self) -> int:
+        """The number of splits above the node."""
+        return self.node_id.bit_length() - 1
+
 
 @dataclass(frozen=True)
 class FittedTree:
@@ -39,11 +44,10 @@ class FittedTree:
 
     nodes: Sequence[Node]
 
-    def cut(self, depth: int) -> FittedTree:
-        """The tree that growing only to ``depth`` gives, since each split is chosen without looking ahead."""
-        last_level = 2**depth
-        kept = (node for node in self.nodes if node.node_id < 2 * last_level)
-        return FittedTree([node if node.node_id < last_level else Node(*node[:3]) for node in kept])
+    @property
+    def depth(self) -> int:
+        """The depth of the deepest leaf."""
+        return self.nodes[-1].depth
 
     def gains(self) -> dict[int, float]:
         """For each inner node, the squared error that its split removes."""
@@ -53,40 +57,46 @@ class FittedTree:
             gains[child.node_id // 2] += child.n_rows * (child.mean - means[child.node_id // 2]) ** 2
         return gains
 
-    def predict(self, encoding: Encoding) -> Column:
-        """The mean of a row's leaf. The expression walks a table of the nodes, so it is small for any tree."""
-        inputs = F.array(*map(encoding.label_index, encoding.labels), *encoding.numbers).cast("array<double>")
-        steps = constant(list(self._steps(encoding)), f"array<{_STEP_TYPE}>")
-        levels = F.array_repeat(F.lit(0), self.nodes[-1].node_id.bit_length() - 1)
+    def predict(self, encoded: DataFrame, encoding: Encoding, name: str) -> DataFrame:
+        """Add the column ``name``, the mean of a row's leaf, to the rows of ``Encoding.with_inputs``."""
+        return self.route(encoded, encoding).withColumn(name, self.mean_at(self.depth)).drop(_PLACE)
+
+    def route(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
+        """Send each row to its leaf, for ``mean_at``.
+
+        Every level is the same few lookups in a table of the nodes. Nested conditions would double the
+        generated code with each level.
+        """
+        inputs, lower, upper, left_children = zip(*self._tests(encoding), strict=True)
+        value = F.get(INPUTS, _of_node(inputs, "int"))
+        goes_right = (value > _of_node(lower, "double")) & (value <= _of_node(upper, "double"))
+        child = _of_node(left_children, "int") + goes_right.cast("int")
 
-        def find_leaf(row: Column) -> Column:
-            def descend(at: Column, _: Column) -> Column:
-                value = F.get(row, at["input"])
-                goes_right = (value > at["above"]) & (value <= at["up_to"])
-                return F.get(steps, F.when(goes_right, at["right"]).otherwise(at["left"]))
+        routed = encoded.withColumn(_PLACE, F.lit(0))
+        for _ in range(self.depth):
+            routed = routed.withColumn(_PLACE, child)
+        return routed
 
-            return F.aggregate(levels, F.get(steps, 0), descend)["mean"]
+    def mean_at(self, depth: int) -> Column:
+        """For routed rows, what the tree would predict had it been grown only to ``depth``."""
+        means = {node.node_id: node.mean for node in self.nodes}
+        return _of_node([means[node.node_id >> max(node.depth - depth, 0)] for node in self.nodes], "double")
 
-        # Passing the inputs as an argument has them worked out once per row, not once per level.
-        return F.get(F.transform(F.array(inputs), find_leaf), 0)
+    def _tests(self, encoding: Encoding) -> Iterator[tuple[int, float, float, int]]:
+        """For each node, an input, the range of it that goes right, and the place of the left child.
 
-    def _steps(self, encoding: Encoding) -> Iterator[dict]:
-        """Each node as a range of one input that goes right: a label's own index, or all above a threshold."""
-        columns = [*encoding.labels, *encoding.numbers]
+        The right child comes next in ``nodes``. A leaf has an empty range and is its own left child.
+        """
+        columns = encoding.columns
         places = {node.node_id: place for place, node in enumerate(self.nodes)}
         for place, node in enumerate(self.nodes):
             if node.feature_no is None:
-                yield {"left": place, "mean": node.mean}
+                yield 0, 0, 0, place
                 continue
             name, label, _ = encoding.features[node.feature_no]
-            above = node.threshold if label is None else encoding.labels[name].index(label) - 1
-            yield {
-                "input": columns.index(name),
-                "above": above,
-                "up_to": math.inf if label is None else above + 1,
-                "left": places[2 * node.node_id],
-                "right": places[2 * node.node_id + 1],
-            }
+            upper = math.inf if label is None else encoding.labels[name].index(label)
+            lower = node.threshold if label is None else upper - 1
+            yield columns.index(name), lower, upper, places[2 * node.node_id]
 
 
 @dataclass(frozen=True)
@@ -110,6 +120,11 @@ class Tree:
         return FittedTree(sorted(_read_nodes(grown._call_java("rootNode"), 1, encoding, edges)))
 
 
+def _of_node(values: Sequence[float], data_type: str) -> Column:
+    """Of one value per node, that of the node where a row is."""
+    return F.get(constant(values, f"array<{data_type}>"), _PLACE)
+
+
 def _read_nodes(grown: JavaObject, node_id: int, encoding: Encoding, edges: BinEdges) -> list[Node]:
     """A node of MLlib's tree, followed by its descendants."""
     node = Node(node_id, round(grown.impurityStats().count()), grown.prediction())

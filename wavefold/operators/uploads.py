@@ -103,13 +103,13 @@ def good_answers(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
     An empty field is null, as is one that the wave does not have.
     """
     keys = ["file_id", "record_no", "wave"]
-    in_field_order = F.transform("places", lambda place: field_text(F.nullif(F.get("values", place), F.lit(""))))
+    picked = (F.get("values", F.get("places", number)).alias(name) for number, name in enumerate(fields))
     return (
         judged.where(F.isnull("reason"))
-        .withColumn("values", split_record(F.col("csv_text")))
-        .select(*keys, computed_once(in_field_order.alias("answers")))
-        .select(*keys, *(F.get("answers", number) for number in range(len(fields))))
-        .toDF(*keys, *fields)
+        .select(computed_once(*keys, "places", split_record(F.col("csv_text")).alias("values")))
+        .select(*keys, *picked)
+        .select(computed_once("*"))
+        .withColumns({name: field_text(F.nullif(name, F.lit(""))) for name in fields})
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from wavefold.cluster import concurrently, scratch_folder
 from wavefold.ml.explain import linear_terms
 from wavefold.ml.linear import ElasticNet
 from wavefold.ml.metrics import regression_metrics, tree_auc
-from wavefold.ml.models import Task, fit, prepare
+from wavefold.ml.models import Task, collapse, fit, prepare
 from wavefold.operators.schema import union_tables
 from wavefold.operators.split import SPLIT, TEST, TRAIN, rows_of_split
 from wavefold.plans.cleaning.audits import outliers_of
@@ -25,7 +25,7 @@ from wavefold.sources.versions import VersionedFolder
 from wavefold.study.cleaning import clean, group_technologies, narrow_to_cohort
 from wavefold.study.forms import FORMS
 from wavefold.study.stages import RULES_TABLE, harmonized_rows, read_rules, with_split
-from wavefold.study.tasks import TASKS
+from wavefold.study.tasks import HIGH_PAY_TREE, PAY_FEATURES, PAY_TREE, TASKS
 
 log = logging.getLogger(__name__)
 
@@ -46,44 +46,83 @@ SCORES = {
 SCORE_SCHEMA = "model string, metric string, split string, n_rows bigint, metric_value double"
 
 
+@dataclass(frozen=True)
+class StudyOutputs:
+    """The study's folder. Each output in it notes which input files it was ``made_from``."""
+
+    spark: SparkSession
+    root: str
+    made_from: str
+
+    def folder(self, name: str) -> VersionedFolder:
+        """One output."""
+        return VersionedFolder(self.spark, f"{self.root}/{name}")
+
+    def is_due(self, name: str) -> bool:
+        """Whether an output is missing, unfinished or made from other inputs."""
+        due = self.folder(name).note() != self.made_from
+        log.info("%s is %s.", name, "due" if due else "up to date")
+        return due
+
+    def write(self, name: str, table: DataFrame) -> None:
+        """Replace an output with a table."""
+        self.folder(name).write(table, self.made_from)
+
+
 def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the study from the raw waves into ``output``, and return the models' scores.
 
-    It writes ``cleaned_csv``, ``profiles/*``, ``models/*``, ``coefficients/*`` and ``scores/*``. Each output
-    notes which input files it was made from. A restart redoes only those that are unfinished or out of date.
+    It writes ``cleaned_csv``, ``profiles/*``, ``models/*``, ``coefficients/*`` and ``scores/*``. A restart
+    redoes only the outputs that are unfinished or whose inputs have changed.
     """
-    output = output or scratch_folder(spark, "study")
     inputs = [Location(spark, table_path(data_dir, name)) for name in (*(form.table for form in FORMS), RULES_TABLE)]
     made_from = "\n".join(table.signature() for table in inputs)
+    outputs = StudyOutputs(spark, output or scratch_folder(spark, "study"), made_from)
 
     harmonized = harmonized_rows(spark, data_dir)
-    cleaned = group_technologies(clean(harmonized), read_rules(spark, data_dir))
+    cleaned = clean(harmonized)
     cohort = with_split(narrow_to_cohort(cleaned))
+    steps = [
+        partial(_model_gender, outputs, cohort),
+        partial(_model_pay, outputs, cohort),
+        partial(_export, outputs, group_technologies(cleaned, read_rules(spark, data_dir))),
+        *(partial(_profile, outputs, name, harmonized) for name in PROFILES),
+    ]
+    concurrently(spark, lambda step: step(), steps)
+    return union_tables(outputs.folder(f"scores/{name}").read(SCORE_SCHEMA) for name in TASKS)
+
+
+def _export(outputs: StudyOutputs, cleaned: DataFrame) -> None:
+    if outputs.is_due("cleaned_csv"):
+        write_csv_folder(cleaned, f"{outputs.root}/cleaned_csv", outputs.made_from)
+
+
+def _profile(outputs: StudyOutputs, name: str, harmonized: DataFrame) -> None:
+    if outputs.is_due(f"profiles/{name}"):
+        outputs.write(f"profiles/{name}", PROFILES[name](harmonized))
+
+
+def _model_gender(outputs: StudyOutputs, cohort: DataFrame) -> None:
+    if outputs.is_due("scores/gender_tree"):
+        _train_and_score(outputs, cohort, "gender_tree")
+
+
+def _model_pay(outputs: StudyOutputs, cohort: DataFrame) -> None:
+    """The pay models have the same features, so one pass gives the cells for all of them."""
+    due = [name for name, task in TASKS.items() if task.features == PAY_FEATURES and outputs.is_due(f"scores/{name}")]
+    if due:
+        cells = collapse(cohort, PAY_TREE, keep=[SPLIT, HIGH_PAY_TREE.label])
+        concurrently(outputs.spark, lambda name: _train_and_score(outputs, cells, name), due)
+
 
-    def folder(name: str) -> VersionedFolder:
-        return VersionedFolder(spark, f"{output}/{name}")
-
-    def write_profile(name: str) -> None:
-        folder(f"profiles/{name}").write(PROFILES[name](harmonized), made_from)
-
-    def train_and_score(name: str) -> None:
-        data = prepare(cohort, TASKS[name])
-        model = fit(data)
-        model.save(spark, f"{output}/models/{name}", made_from)
-        if isinstance(data.task.learner, ElasticNet):
-            folder(f"coefficients/{name}").write(linear_terms(spark, model), made_from)
-        folder(f"scores/{name}").write(_scores(name, data.task, model.score(data.cells)), made_from)
-
-    # Each step is named after the output that it writes last.
-    steps: dict[str, Callable[[], object]] = {
-        **{f"scores/{name}": partial(train_and_score, name) for name in TASKS},
-        "cleaned_csv": partial(write_csv_folder, cleaned, f"{output}/cleaned_csv", made_from),
-        **{f"profiles/{name}": partial(write_profile, name) for name in PROFILES},
-    }
-    pending = [name for name in steps if folder(name).note() != made_from]
-    log.info("Running %d of the study's %d steps into %s.", len(pending), len(steps), output)
-    concurrently(spark, lambda name: steps[name](), pending)
-    return union_tables(folder(f"scores/{name}").read(SCORE_SCHEMA) for name in TASKS)
+def _train_and_score(outputs: StudyOutputs, rows: DataFrame, name: str) -> None:
+    """The scores are written last, so they vouch for the model and its coefficients."""
+    data = prepare(rows, TASKS[name])
+    model = fit(data)
+    model.save(outputs.spark, f"{outputs.root}/models/{name}", outputs.made_from)
+    if isinstance(data.task.learner, ElasticNet):
+        outputs.write(f"coefficients/{name}", linear_terms(outputs.spark, model))
+    outputs.write(f"scores/{name}", _scores(name, data.task, model.score(data.cells)))
 
 
 def _scores(name: str, task: Task, scored: DataFrame) -> DataFrame:

@@ -95,9 +95,8 @@ def score_newest_versions(feed: DataFrame, model: Model) -> DataFrame:
     checks = {**cleaning.cleaning_checks(), **cleaning.cohort_checks()}
     eligible = all_of(checks[name] for name in ("gender", "experience", "company_type", "seniority"))
     harmonized = harmonize_feed(feed).withColumn("eligible", eligible)
-    versions = cleaning.recode_for_models(cleaning.recode_answers(harmonized)).select(
-        *VERSION_KEY, "eligible", *model.encoding.labels, *model.encoding.numbers
-    )
+    recoded = cleaning.recode_for_models(cleaning.recode_answers(harmonized))
+    versions = recoded.select(*VERSION_KEY, "eligible", *model.encoding.columns)
     newest = newest_versions(versions, "response_id", VERSION_ORDER)
     scored = model.score(newest, unscorable="keep", only_if=F.col("eligible"))
     scorable = F.isnotnull("probability").alias("scorable")
@@ -105,13 +104,16 @@ def score_newest_versions(feed: DataFrame, model: Model) -> DataFrame:
 
 
 def _predict(rows: DataFrame, task: Task) -> DataFrame:
-    """Learn from the training split, log the score on the test split, and predict the rows of both."""
+    """Learn from the training split and predict the rows of both.
+
+    The score on the test split is logged, and kept in the metadata of the column ``prediction``.
+    """
     data = prepare(rows, task)
     model = fit(data)
     held_out = model.score(held_out_rows(data.cells))
     if task.binary:
-        log.info("Test ROC AUC for %s: %s", task.label, tree_auc(held_out, task.label).first().auc)
+        report, scores = {"test_auc": tree_auc(held_out, task.label).first().auc}, ["probability", "prediction"]
     else:
-        log.info("Test R squared for %s: %s", task.label, regression_metrics(held_out, task.label).first().r2)
-    scores = ["probability", "prediction"] if task.binary else ["prediction"]
-    return model.score(rows).select(*RESPONSE_KEY, SPLIT, task.label, *scores)
+        report, scores = {"test_r2": regression_metrics(held_out, task.label).first().r2}, ["prediction"]
+    log.info("Tree for %s: %s", task.label, report)
+    return model.score(rows).select(*RESPONSE_KEY, SPLIT, task.label, *scores).withMetadata("prediction", report)

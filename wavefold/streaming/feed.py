@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wavefold.sources.storage import Location
@@ -32,4 +36,13 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Drop redeliveries. They may come at any time, so there is no watermark; only the ids are remembered."""
-    return stream.dropDuplicates(["delivery_id"])
+
+    # Nested, so that it is shipped with the query and executors need not import it.
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    # On a stream, Spark shuffles every copy before dropping any. One delivery stuck in a retry loop would
+    # flood a single task, so each task first drops the copies among its own rows.
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["delivery_id"])

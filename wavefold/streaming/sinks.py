@@ -47,6 +47,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Stream
         # State grows with the feed, so it is kept on disk and only its changes are uploaded.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark cannot merge state partitions as it does others, so their number follows the cluster's size.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     # A query copies the session's settings as it starts, so they need to hold only for that moment.
     with _start_lock:

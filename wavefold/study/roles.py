@@ -47,14 +47,16 @@ def assign_roles(df: DataFrame, name: str = "job_title") -> DataFrame:
     """
     titles = value_counts(df.where(F.isnotnull(name)), name)
     titles = checkpoint(titles.withColumn("core", plain_words(F.regexp_replace(name, _APPENDIX, ""))))
-    cores = titles.where(F.col("core") != "").groupBy("core")
-    cores = cores.agg(F.sum("n_rows").alias("n_rows"), F.max_by(name, F.struct("n_rows", name)).alias("spelling"))
-    common = common_values(cores, "core", COMMON_ONE_IN)
+    usual_spelling = F.max_by(name, F.struct("n_rows", name)).alias("spelling")
+    counts = titles.where(F.col("core") != "").groupBy("core").agg(F.sum("n_rows").alias("n_rows"), usual_spelling)
+    common = common_values(counts, "core", COMMON_ONE_IN)
 
-    common_cores = constant([row["core"] for row in common], "array<string>")
+    cores = [row["core"] for row in common]
+    common_cores = constant(cores, "array<string>")
     spellings = constant([row["spelling"] for row in common], "array<string>")
+    exact = F.try_element_at(constant({core: place for place, core in enumerate(cores)}, "map<string,int>"), "core")
     return (
-        titles.withColumn("place", nearest_spelling(F.col("core"), common_cores)["place"])
+        titles.withColumn("place", F.coalesce(exact, nearest_spelling(F.col("core"), common_cores)["place"]))
         .withColumn("core", F.coalesce(F.get(common_cores, "place"), "core"))
         .select(name, F.get(spellings, "place").alias("common_title"), _role(F.col("core")).alias("role"), "n_rows")
     )
