@@ -16,7 +16,7 @@ from tests.support import assert_same_table, tuples
 from wavefold.cluster import local_frame
 from wavefold.ml.encoding import encode_rows
 from wavefold.ml.features import FeatureSet
-from wavefold.ml.linear import ElasticNet
+from wavefold.ml.linear import MAX_DIRECT_FEATURES, ElasticNet
 from wavefold.ml.metrics import area_under_roc, regression_metrics, tree_auc
 from wavefold.ml.models import Model, Task, fit, prepare, train
 from wavefold.ml.trees import Tree
@@ -51,7 +51,9 @@ def test_a_label_among_the_features_is_refused():
         Task("years", FEATURES, Tree())
 
 
-def test_the_linear_model_is_that_of_all_rows(rows, vectors):
+@pytest.mark.parametrize("direct_limit", [MAX_DIRECT_FEATURES, 0])
+def test_the_linear_model_is_that_of_all_rows(rows, vectors, monkeypatch, direct_limit):
+    monkeypatch.setattr("wavefold.ml.linear.MAX_DIRECT_FEATURES", direct_limit)
     estimator = LinearRegression(labelCol="pay", regParam=200, elasticNetParam=0.8, standardization=False, tol=1e-12)
     wanted = estimator.fit(training_rows(vectors))
     data = prepare(rows, LINE)

@@ -8,8 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.made_up_data import response, version, write_tables
 from tests.support import expected, run_queries, run_sql
 from wavefold.duckdb_sql import load_sql
+from wavefold.plans.models.training import regress_pay_elastic_net
+from wavefold.study.forms import FORMS
 
 KEY = ["wave", "response_id"]
 QUERIES = (
@@ -26,6 +29,7 @@ QUERIES = (
     "stream_score_pay",
     "elastic_net_path",
     "validate_next_wave",
+    "pay_model_with_roles",
 )
 SINGLE_STEPS = (
     "linear_pay_predictions",
@@ -156,31 +160,41 @@ def test_ten_iterations_come_close_to_least_squares(result, cohort):
     assert rmse(test.total_comp, test.prediction) <= 1.01 * rmse(test.total_comp, least_squares(training, test))
 
 
-def test_every_penalty_reaches_the_minimum_that_coordinate_descent_finds(result, cohort):
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_ten_iterations_suffice_with_many_rare_labels_too(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    training = part(expected("split_rows", data_dir).to_pandas(), "train")
+    reached = regress_pay_elastic_net(spark, data_dir).first().train_rmse
+    assert reached == pytest.approx(rmse(training.total_comp, least_squares(training, training)), rel=1e-4)
+
+
+def test_roles_are_compared_with_the_plain_linear_model(result):
+    errors = result("pay_model_with_roles").set_index(["model", "split"]).sort_index()
+    plain = result("compare_pay_models").set_index(["model", "split"]).sort_index().loc["elastic_net"]
+    pd.testing.assert_frame_equal(errors.loc["without_roles"], plain)
+    assert errors.n_rows["with_roles"].equals(plain.n_rows)
+    assert errors.rmse["with_roles", "train"] < plain.rmse["train"]
+    assert errors.rmse["with_roles", "test"] < 1.01 * plain.rmse["test"]
+
+
+def test_every_penalty_meets_the_conditions_of_a_minimum(result, cohort):
     training = part(cohort, "train")
     features, pay = np.stack(training.scaled_features), training.total_comp.to_numpy()
-    covariance = np.cov(features.T, pay, bias=True)
-    gram, with_pay = covariance[:-1, :-1], covariance[-1, :-1]
     names = result("regress_pay_elastic_net").dropna().sort_values("feature_no").term
 
-    def objective(penalty, intercept, weights):
-        shrinkage = 0.8 * np.abs(weights).sum() + 0.1 * (weights**2).sum() / pay.std()
-        return rmse(pay, intercept + features @ weights) ** 2 / 2 + penalty * shrinkage
-
-    def minimum(penalty):
-        weights = np.zeros(len(gram))
-        for place in list(range(len(gram))) * 1_000:
-            pull = with_pay[place] - gram[place] @ weights + gram[place, place] * weights[place]
-            shrunk = np.sign(pull) * max(abs(pull) - 0.8 * penalty, 0)
-            weights[place] = shrunk / (gram[place, place] + 0.2 * penalty / pay.std())
-        return objective(penalty, pay.mean() - features.mean(axis=0) @ weights, weights)
-
     path = result("elastic_net_path").set_index("term").groupby("penalty")
     assert path.size().to_dict() == dict.fromkeys([0.3, 30, 300, 3000], len(names) + 1)
     for penalty, terms in path:
-        reached = objective(penalty, terms.coefficient["intercept"], terms.coefficient[names].to_numpy())
-        assert terms.objective.to_numpy() == pytest.approx(reached, rel=1e-9)
-        assert reached == pytest.approx(minimum(penalty), rel=1e-6)
+        weights = terms.coefficient[names].to_numpy()
+        errors = terms.coefficient["intercept"] + features @ weights - pay
+        shrinkage = 0.8 * np.abs(weights).sum() + 0.1 * (weights**2).sum() / pay.std()
+        assert terms.objective.to_numpy() == pytest.approx(np.mean(errors**2) / 2 + penalty * shrinkage, rel=1e-9)
+
+        # The objective is convex, so it is least where the L1 term can cancel every slope of the rest.
+        slopes = features.T @ errors / len(pay) + 0.2 * penalty * weights / pay.std()
+        assert errors.mean() == pytest.approx(0, abs=1e-5)
+        assert slopes[weights != 0] == pytest.approx(-0.8 * penalty * np.sign(weights[weights != 0]), rel=1e-3)
+        assert (np.abs(slopes[weights == 0]) <= 0.8 * penalty).all()
 
 
 def test_reported_scores_agree_with_the_predictions(result):
@@ -284,3 +298,18 @@ def test_without_responses_nothing_is_learned_and_nothing_fails(spark, empty_dat
     assert tables.pop("run_salary_study")["metric_value"].to_pylist() == [None] * 5
     assert tables.pop("tune_tree_depth")["auc"].to_pylist() == [None] * 9
     assert {name: table.num_rows for name, table in tables.items()} == dict.fromkeys(tables, 0)
+
+
+def test_two_responses_that_differ_only_in_pay_give_constant_models(spark, tmp_path):
+    twins = {form.table: [response(form, 3, base_salary=pay)] for form, pay in zip(FORMS, [50_000.0, 90_000.0])}
+    feed = [version(1, 1, hour=0), version(2, 2, hour=0, seniority="Head")]
+    data_dir = write_tables(tmp_path, **twins, response_feed=feed)
+    tables = {name: table.result().to_pandas() for name, table in run_queries(spark, data_dir, QUERIES).items()}
+    assert list(tables["regress_pay_tree"].split) == ["train", "train"]
+    assert tables["classify_high_pay"][["probability", "prediction"]].to_numpy().tolist() == [[0.5, 0.0]] * 2
+    assert tables["pay_tree_rules"][["node_id", "n_rows", "mean_pay"]].to_numpy().tolist() == [[1, 2, 70_000]]
+    assert sorted(tables["regress_pay_elastic_net"].coefficient) == [0, 0, 0, 70_000]
+    assert list(tables["stream_score_pay"].sort_values("delivery_id").predicted_pay.fillna(0)) == [70_000, 0]
+    assert list(tables["score_feed_high_pay"].sort_values("delivery_id").scorable) == [True, False]
+    assert tables["tune_tree_depth"].auc.isna().all()
+    assert list(tables["validate_next_wave"].sort_values("test_wave").test_rmse.fillna(0)) == [40_000, 0]

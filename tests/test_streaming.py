@@ -36,7 +36,10 @@ def run_with_interruptions(spark, job, tmp_path):
     return job(spark, data_dir, str(output))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_seniority_counts, jobs.stream_daily_profile, jobs.stream_pay_alerts])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_seniority_counts, jobs.stream_daily_profile, jobs.stream_pay_alerts, jobs.stream_merge_responses],
+)
 def test_an_interrupted_job_equals_its_sql(spark, awkward_data, tmp_path, job):
     wanted = expected(job.__name__, awkward_data)
     assert wanted.num_rows > 0

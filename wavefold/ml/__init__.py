@@ -1 +1 @@
-"""Features, models and metrics. MLlib does the fitting, on responses collapsed into weighted cells."""
+"""Features, models and metrics. Models are learned from responses collapsed into weighted cells."""

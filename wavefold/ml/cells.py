@@ -17,9 +17,14 @@ from wavefold.functions.moments import varies
 WEIGHT = "cell_weight"
 
 
+def holds_cells(df: DataFrame) -> bool:
+    """Whether ``df`` has been collapsed."""
+    return WEIGHT in df.columns
+
+
 def weight_of(df: DataFrame) -> Column:
     """How many responses each row of ``df`` stands for: 1 unless it holds cells."""
-    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1.0)
+    return F.col(WEIGHT) if holds_cells(df) else F.lit(1.0)
 
 
 def count_cells(df: DataFrame, keys: Sequence[str]) -> DataFrame:

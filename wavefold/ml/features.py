@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from wavefold.cluster import collect_at_most
 from wavefold.functions.numbers import LOG_BUCKETS_PER_STEP, log_bucket
-from wavefold.ml.cells import WEIGHT, count_cells, weight_of
+from wavefold.ml.cells import WEIGHT, count_cells, holds_cells, weight_of
 from wavefold.operators.missing import fill_categories
 from wavefold.operators.profile import stack_labels_and_numbers
-from wavefold.operators.split import SPLIT, TRAIN
+from wavefold.operators.split import SPLIT, TEST, TRAIN
 
 # Every label is a place in a dense vector. Free text with more belongs in wavefold.operators.dictionaries.
 MAX_LABELS = 100_000
@@ -67,7 +67,7 @@ def summarize_features(rows: DataFrame, features: FeatureSet) -> FeatureSummary:
 
     The summary's size depends on the number of labels, not of rows.
     """
-    if WEIGHT not in rows.columns and not features.continuous:
+    if not holds_cells(rows) and not features.continuous:
         rows = count_cells(rows, [SPLIT, *features.columns])
     weighted = fill_categories(rows.withColumn(WEIGHT, weight_of(rows)), features.categories)
     number, weight = F.col("number"), F.col(WEIGHT)
@@ -78,15 +78,15 @@ def summarize_features(rows: DataFrame, features: FeatureSet) -> FeatureSummary:
     )
     limit = 2 * (MAX_LABELS + len(features.numbers) * BUCKET_STEPS * LOG_BUCKETS_PER_STEP)
 
-    training_labels, test_labels = ({name: {} for name in features.categories} for _ in range(2))
+    labels = {split: {name: {} for name in features.categories} for split in (TRAIN, TEST)}
     buckets, n_training_rows = {name: [] for name in features.numbers}, 0
     for split, name, label, bucket_no, *figures in collect_at_most(groups, limit, "labels and buckets"):
         bucket = Bucket(*figures)
         if label is not None:
-            (training_labels if split == TRAIN else test_labels)[name][label] = round(bucket.n_rows)
+            labels[split][name][label] = round(bucket.n_rows)
         elif split == TRAIN and bucket_no is not None:
             buckets[name].append(bucket)
         if split == TRAIN and name == features.columns[0]:
             n_training_rows += bucket.n_rows
     rising = {name: sorted(found) for name, found in buckets.items()}
-    return FeatureSummary(training_labels, test_labels, rising, round(n_training_rows))
+    return FeatureSummary(labels[TRAIN], labels[TEST], rising, round(n_training_rows))

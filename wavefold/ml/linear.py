@@ -1,17 +1,28 @@
-"""Penalized linear models: solved by MLlib, kept as coefficients, and applied as a column expression."""
+"""Penalized linear models, kept as coefficients and applied as a column expression.
+
+One-hot indicators are nearly collinear, and MLlib's gradient steps cross such a valley slowly: after ten of
+them the error can still be 3% too high. With few features, Spark therefore only sums their covariances, and
+Newton steps on that small matrix reach the minimum within the same ten iterations.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavefold.cluster import collect_at_most
 from wavefold.functions.expressions import constant
 from wavefold.ml.encoding import INPUTS, Encoding
 
+# Beyond this many features their covariance matrix is not small, and MLlib's distributed solver takes over.
+MAX_DIRECT_FEATURES = 1_000
+
 
 @dataclass(frozen=True)
 class FittedLine:
@@ -47,8 +58,46 @@ class ElasticNet:
     max_iterations: int = 10
     tolerance: float = 1e-6
 
-    def fit(self, examples: DataFrame) -> FittedLine:
-        """Solve for ``features, label, weight``."""
+    def fit(self, examples: DataFrame, n_features: int) -> FittedLine:
+        """Minimize ``objective`` over rows of ``features, label, weight``."""
+        if n_features > MAX_DIRECT_FEATURES:
+            return self._fit_distributed(examples)
+        means, covariance = _moments(examples, n_features)
+        coefficients = np.zeros(n_features)
+        # Below this, the label's variance is rounding noise and there is nothing to explain.
+        if covariance[-1, -1] > 1e-14 * means[-1] ** 2:
+            ridge = self.penalty * (1 - self.l1_share) / np.sqrt(covariance[-1, -1]) * np.eye(n_features)
+            coefficients = self._minimize(covariance[:-1, :-1] + ridge, covariance[-1, :-1])
+        return FittedLine(float(means[-1] - means[:-1] @ coefficients), coefficients.tolist())
+
+    def objective(self, line: FittedLine, rmse: float, label_deviation: float) -> float:
+        """Half the mean squared error plus the penalties, as MLlib defines them."""
+        l1 = sum(abs(value) for value in line.coefficients)
+        l2 = sum(value * value for value in line.coefficients) / (2 * label_deviation)
+        return rmse**2 / 2 + self.penalty * (self.l1_share * l1 + (1 - self.l1_share) * l2)
+
+    def _minimize(self, curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        """Each iteration finds which coefficients are zero by a coordinate sweep, then solves for the others."""
+        l1 = self.penalty * self.l1_share
+
+        def loss(point: np.ndarray) -> float:
+            return point @ curvature @ point / 2 - pull @ point + l1 * np.abs(point).sum()
+
+        best = np.zeros(len(pull))
+        for _ in range(self.max_iterations):
+            before = loss(best)
+            for place in np.flatnonzero(curvature.diagonal() > 0):
+                best[place] = 0
+                rest = pull[place] - curvature[place] @ best
+                best[place] = (rest - np.clip(rest, -l1, l1)) / curvature[place, place]
+            free, newton = best != 0, np.zeros(len(pull))
+            newton[free] = np.linalg.lstsq(curvature[free][:, free], (pull - l1 * np.sign(best))[free], rcond=None)[0]
+            best = min([best, *(best + (newton - best) / 2**halvings for halvings in range(12))], key=loss)
+            if before - loss(best) <= self.tolerance * abs(before):
+                break
+        return best
+
+    def _fit_distributed(self, examples: DataFrame) -> FittedLine:
         solved = LinearRegression(
             regParam=self.penalty,
             elasticNetParam=self.l1_share,
@@ -56,11 +105,23 @@ class ElasticNet:
             tol=self.tolerance,
             standardization=False,
             weightCol="weight",
-        ).fit(examples)
+        ).fit(examples.withColumn("features", array_to_vector("features")))
         return FittedLine(solved.intercept, solved.coefficients.toArray().tolist())
 
-    def objective(self, line: FittedLine, rmse: float, label_deviation: float) -> float:
-        """The expression that fitting minimizes, given the training error and the label's deviation."""
-        l1 = sum(abs(value) for value in line.coefficients)
-        l2 = sum(value * value for value in line.coefficients) / (2 * label_deviation)
-        return rmse**2 / 2 + self.penalty * (self.l1_share * l1 + (1 - self.l1_share) * l2)
+
+def _moments(examples: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted means and covariances of the features followed by the label. Zeros are never multiplied."""
+    terms = examples.select("weight", F.concat(F.array(F.lit(1.0)), "features", F.array("label")).alias("terms"))
+    products = (
+        terms.select("*", F.posexplode("terms").alias("row", "first"))
+        .where(F.col("first") != 0)
+        .select("*", F.posexplode("terms").alias("column", "second"))
+        .where((F.col("second") != 0) & (F.col("column") >= F.col("row")))
+        .groupBy("row", "column")
+        .agg(F.sum(F.col("weight") * F.col("first") * F.col("second")))
+    )
+    sums = np.zeros((n_features + 2, n_features + 2))
+    for row, column, total in collect_at_most(products, sums.size, "sums of products"):
+        sums[row, column] = sums[column, row] = total
+    means = sums[0, 1:] / sums[0, 0]
+    return means, sums[1:, 1:] / sums[0, 0] - np.outer(means, means)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import all_of
 from wavefold.functions.numbers import indicator
 from wavefold.ml.binning import BinEdges, apply_bins, learn_bin_edges
-from wavefold.ml.cells import WEIGHT, amount_cells, count_cells
+from wavefold.ml.cells import WEIGHT, amount_cells, count_cells, holds_cells
 from wavefold.ml.encoding import INPUTS, Encoding, Feature, learn_encoding
 from wavefold.ml.features import FeatureSet, summarize_features
 from wavefold.ml.linear import ElasticNet, FittedLine
@@ -114,14 +113,13 @@ def prepare(rows: DataFrame, task: Task, keep: Sequence[str] = ()) -> PreparedDa
 
     The columns ``keep`` stay on the cells, for metrics by group.
     """
-    keep, continuous = [SPLIT, *keep], task.features.continuous
-    if WEIGHT not in rows.columns and not continuous:
-        rows = collapse(rows, task, keep)
+    if not holds_cells(rows) and not task.features.continuous:
+        rows = collapse(rows, task, [SPLIT, *keep])
     summary = summarize_features(rows, task.features)
     edges = learn_bin_edges(summary, task.learner.max_bins) if isinstance(task.learner, Tree) else {}
-    if continuous:
-        # Such rows are nearly all different until they are binned, so they are collapsed in a second pass.
-        rows = collapse(apply_bins(rows, edges), task, keep)
+    if not holds_cells(rows):
+        # A continuous number makes nearly all rows different until it is binned, which takes a second pass.
+        rows = collapse(apply_bins(rows, edges), task, [SPLIT, *keep])
     return PreparedData(task, rows, learn_encoding(summary), edges)
 
 
@@ -131,13 +129,14 @@ def fit(data: PreparedData, **settings: float) -> Model:
     if encoding.n_rows == 0:
         return Model(encoding, None, task.binary)
     examples = apply_bins(training_rows(data.cells), data.bin_edges).select(
-        array_to_vector(encoding.vector(scaled=True)).alias("features"),
+        encoding.vector(scaled=True).alias("features"),
         F.col(task.label).alias("label"),
         F.col(WEIGHT).alias("weight"),
     )
     learner = replace(task.learner, **settings)
-    predictor = learner.fit(examples, encoding, data.bin_edges) if isinstance(learner, Tree) else learner.fit(examples)
-    return Model(encoding, predictor, task.binary)
+    if isinstance(learner, Tree):
+        return Model(encoding, learner.fit(examples, encoding, data.bin_edges), task.binary)
+    return Model(encoding, learner.fit(examples, len(encoding.features)), task.binary)
 
 
 def train(rows: DataFrame, task: Task) -> Model:

@@ -1,8 +1,8 @@
-"""Try a task with several settings or on several splits. The responses are read once, for all the fits."""
+"""Try several tasks, settings or splits. The responses are read once, for all the fits."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -23,6 +23,20 @@ from wavefold.operators.split import SPLIT, TEST, TRAIN, held_out_rows, training
 _TO_CONVERGENCE = {"max_iterations": 2_000, "tolerance": 1e-12}
 
 
+def compare_tasks(rows: DataFrame, tasks: Mapping[str, Task]) -> DataFrame:
+    """``model, split, n_rows, constant_rmse, rmse, r2`` of named regression tasks with the same label."""
+    features = [name for task in tasks.values() for name in task.features.columns]
+    first = next(iter(tasks.values()))
+    cells = collapse(rows, first, keep=[SPLIT, *features])
+
+    def score_with(name: str) -> DataFrame:
+        return fit(prepare(cells, tasks[name])).score(cells).withColumn("model", F.lit(name))
+
+    scored = union_tables(concurrently(rows.sparkSession, score_with, tasks))
+    errors = regression_metrics(scored, first.label, ["model", SPLIT])
+    return errors.select("model", SPLIT, "n_rows", "constant_rmse", "rmse", "r2")
+
+
 def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], draw: Column, n_folds: int) -> DataFrame:
     """``max_depth, fold, n_fit, n_held, auc, mean_auc, chosen`` for a tree with a binary label.
 
@@ -64,16 +78,16 @@ def penalty_path(rows: DataFrame, task: Task, penalties: Sequence[float]) -> Dat
     def solve(penalty: float) -> DataFrame:
         model = fit(data, penalty=penalty, **_TO_CONVERGENCE)
         errors = regression_metrics(model.score(data.cells), task.label).first()
-        learner = replace(task.learner, penalty=penalty)
-        objective = errors.constant_rmse and learner.objective(model.predictor, errors.rmse, errors.constant_rmse)
-        return (
-            linear_terms(rows.sparkSession, model)
-            .where(F.lit(bool(errors.constant_rmse)))
-            .select(F.lit(float(penalty)).alias("penalty"), "term", "coefficient")
-            .withColumn("objective", F.lit(objective).cast("double"))
+        learner, deviation = replace(task.learner, penalty=penalty), errors.constant_rmse
+        objective = learner.objective(model.predictor, errors.rmse, deviation) if deviation else None
+        return linear_terms(rows.sparkSession, model).select(
+            F.lit(float(penalty)).alias("penalty"),
+            "term",
+            "coefficient",
+            F.lit(objective).cast("double").alias("objective"),
         )
 
-    return union_tables(concurrently(rows.sparkSession, solve, penalties))
+    return union_tables(concurrently(rows.sparkSession, solve, penalties)).where(F.isnotnull("objective"))
 
 
 def validate_forward(rows: DataFrame, task: Task, test_waves: Sequence[int]) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +116,8 @@ class Tree:
         """Grow a tree from ``features, label, weight``, whose numbers have been binned by ``edges``."""
         # The numbers have at most max_bins values left, so a high maxBins adds no bins. It only stops MLlib
         # from looking for those values in a random sample.
-        grown = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=10_000, weightCol="weight", seed=1).fit(examples)
+        estimator = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=10_000, weightCol="weight", seed=1)
+        grown = estimator.fit(examples.withColumn("features", array_to_vector("features")))
         # MLlib's nodes have no Python wrapper.
         return FittedTree(sorted(_read_nodes(grown._call_java("rootNode"), 1, encoding, edges)))
 

@@ -22,6 +22,7 @@ def newest_versions(versions: DataFrame, key: str, order: Sequence[str]) -> Data
 def newer_than_known(versions: DataFrame, known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's newest row of ``versions``, unless ``known`` already has that version or a later one."""
     position = F.struct(*order)
-    latest = known.groupBy(key).agg(F.max(position).alias("_latest"))
+    touched = known.join(versions.select(key).distinct(), key, "left_semi")
+    latest = touched.groupBy(key).agg(F.max(position).alias("_latest"))
     candidates = newest_versions(versions, key, order).join(latest, key, "left")
     return candidates.where(F.isnull("_latest") | (position > F.col("_latest"))).drop("_latest")

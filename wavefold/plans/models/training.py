@@ -7,20 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavefold.cluster import concurrently, scratch_folder
+from wavefold.cluster import scratch_folder
 from wavefold.functions.expressions import all_of
 from wavefold.ml.explain import linear_terms, tree_rules
 from wavefold.ml.metrics import confusion_counts, regression_metrics, tree_auc
-from wavefold.ml.models import Model, Task, collapse, fit, prepare, train
+from wavefold.ml.models import Model, Task, fit, prepare, train
+from wavefold.ml.selection import compare_tasks
 from wavefold.operators.revisions import newest_versions
-from wavefold.operators.schema import rename_columns, union_tables
+from wavefold.operators.schema import rename_columns
 from wavefold.operators.split import SPLIT, held_out_rows, training_rows
 from wavefold.sources.stores import VERSION_ORDER
 from wavefold.study import cleaning
 from wavefold.study.forms import RESPONSE_KEY, VERSION_KEY
 from wavefold.study.harmonize import harmonize_feed
 from wavefold.study.stages import read_feed, split_rows
-from wavefold.study.tasks import GENDER_TREE, HIGH_PAY_TREE, PAY_ELASTIC_NET, PAY_TREE, TASKS
+from wavefold.study.tasks import GENDER_TREE, HIGH_PAY_TREE, PAY_ELASTIC_NET, PAY_TREE
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +63,7 @@ def pay_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_pay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the linear model and the regression tree on the same training and test rows."""
-    cells = collapse(split_rows(spark, data_dir), PAY_TREE, keep=[SPLIT])
-
-    def score_with(name: str) -> DataFrame:
-        return fit(prepare(cells, TASKS[name])).score(cells).withColumn("model", F.lit(name))
-
-    scored = union_tables(concurrently(spark, score_with, ["elastic_net", "pay_tree"]))
-    errors = regression_metrics(scored, PAY_TREE.label, ["model", SPLIT])
-    return errors.select("model", SPLIT, "n_rows", "constant_rmse", "rmse", "r2")
+    return compare_tasks(split_rows(spark, data_dir), {"elastic_net": PAY_ELASTIC_NET, "pay_tree": PAY_TREE})
 
 
 def high_pay_errors_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

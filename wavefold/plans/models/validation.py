@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wavefold.ml.baselines import best_splits, group_mean_metrics
 from wavefold.ml.cells import WEIGHT, count_cells
 from wavefold.ml.metrics import area_under_roc, roc_curve
-from wavefold.ml.selection import cross_validate_depth, penalty_path, validate_forward
+from wavefold.ml.selection import compare_tasks, cross_validate_depth, penalty_path, validate_forward
 from wavefold.operators.joins import complete_groups
 from wavefold.operators.split import SPLIT, draw, training_rows
-from wavefold.study.forms import WAVES
+from wavefold.study.forms import RESPONSE_KEY, WAVES
+from wavefold.study.roles import add_role
 from wavefold.study.stages import cohort_rows, split_rows
-from wavefold.study.tasks import BINARY_LABELS, HIGH_PAY_TREE, PAY_ELASTIC_NET
+from wavefold.study.tasks import BINARY_LABELS, CATEGORIES, HIGH_PAY_TREE, PAY_ELASTIC_NET, PAY_FEATURES
 
 SINGLE_SCORES = ("age", "experience_years", "prev_base_salary", "vacation_days")
 
@@ -34,6 +36,16 @@ def validate_next_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_forward(cohort_rows(spark, data_dir), PAY_ELASTIC_NET, WAVES[1:])
 
 
+def pay_model_with_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether job titles are worth modelling: the linear pay model's errors without and with their role.
+
+    Roles are worked out from the titles alone, without looking at pay.
+    """
+    with_roles = replace(PAY_ELASTIC_NET, features=replace(PAY_FEATURES, categories=(*CATEGORIES, "role")))
+    rows = add_role(split_rows(spark, data_dir), RESPONSE_KEY)
+    return compare_tasks(rows, {"without_roles": PAY_ELASTIC_NET, "with_roles": with_roles})
+
+
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of single answers as scores for each label, which a classifier has to beat."""
     scores = cohort_rows(spark, data_dir).unpivot(list(BINARY_LABELS), list(SINGLE_SCORES), "score_name", "score")

@@ -11,10 +11,12 @@ from wavefold.functions.numbers import finite, log_bucket
 from wavefold.ml.models import Model, train
 from wavefold.operators.filters import drop_missing
 from wavefold.operators.joins import join_lookup
+from wavefold.sources.stores import ResponseStore
+from wavefold.sources.tables import read_table
 from wavefold.sources.versions import VersionedFolder
 from wavefold.streaming.changes import newest_version_changes
 from wavefold.streaming.feed import first_deliveries, stream_feed
-from wavefold.streaming.sinks import append_to_table, keep_summary_current
+from wavefold.streaming.sinks import append_to_table, for_each_batch, keep_summary_current
 from wavefold.study import cleaning
 from wavefold.study.forms import FEED_FORM, VERSION_KEY
 from wavefold.study.harmonize import harmonize_feed
@@ -128,5 +130,14 @@ def stream_score_pay(spark: SparkSession, data_dir: str, output: str | None = No
     return append_to_table(scored.select(*shown, F.col("prediction").alias("predicted_pay")), output)
 
 
+def stream_merge_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a stored copy of the open wave current, reading only the deliveries that are new since the last run."""
+    output = output or scratch_folder(spark, "responses")
+    store = ResponseStore(spark, f"{output}/table")
+    store.initialize(read_table(spark, data_dir, FEED_FORM.table))
+    for_each_batch(stream_feed(spark, data_dir), output, store.merge)
+    return store.read()
+
+
 def _base_salary() -> Column:
     return finite(F.col(FEED_FORM.columns["base_salary"]))

@@ -36,11 +36,18 @@ def keep_summary_current(
     """
     spark = summary.sparkSession
     table = VersionedFolder(spark, f"{folder}/table")
-    writer = summary.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.write(finish(rows)))
-    _start(spark, writer, folder).awaitTermination()
+    for_each_batch(summary, folder, lambda rows: table.write(finish(rows)), "complete")
     return table.read() if table.exists() else finish(local_frame(spark, [], summary.schema.toDDL()))
 
 
+def for_each_batch(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame], None], output_mode: str = "append"
+) -> None:
+    """Pass each batch to ``handle``, which must tolerate getting a batch again after a crash."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: handle(rows))
+    _start(stream.sparkSession, writer, folder).awaitTermination()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
     """Start a query that ends when it has caught up, with defaults for the state unless the session has its own."""
     defaults = {

@@ -6,12 +6,15 @@ case, spacing, accents, an appended team or remark, and typos. Keywords then giv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import constant
 from wavefold.functions.text import nearest_spelling, plain_words
+from wavefold.operators.joins import join_lookup
 from wavefold.operators.profile import value_counts
 from wavefold.operators.typos import common_values
 
@@ -62,6 +65,12 @@ def assign_roles(df: DataFrame, name: str = "job_title") -> DataFrame:
     )
 
 
+def add_role(df: DataFrame, keys: Sequence[str], name: str = "job_title") -> DataFrame:
+    """Give each row the ``role`` of its title, or null without one. ``keys`` identify a row."""
+    roles = assign_roles(df, name).select(name, "role", F.col("n_rows").alias("_n"))
+    return join_lookup(df, roles, [name], spread_by=keys, weight="_n").drop("_n")
+
+
 def _role(words: Column) -> Column:
     matches = (F.when(words.rlike(pattern), role) for role, pattern in ROLE_KEYWORDS.items())
     return F.coalesce(*matches, F.lit(OTHER_ROLE))
