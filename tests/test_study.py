@@ -13,6 +13,7 @@ from wavefold.cli import main
 from wavefold.plans.cleaning.tables import clean_survey
 from wavefold.plans.delivery import study
 from wavefold.sources.csv_files import read_csv_folder
+from wavefold.sources.tables import read_table
 from wavefold.sources.versions import COMPLETE_MARK, VersionedFolder
 from wavefold.study.defaults import WAVE_HEADERS, default_rules
 from wavefold.study.forms import FORM_2018, FORMS
@@ -75,6 +76,19 @@ def test_a_lost_column_is_named(spark, small_data, tmp_path):
         main(["import-wave", "2018", export, str(tmp_path / "data")])
 
 
+def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path):
+    # A made-up export whose second record opens a quote and never closes it.
+    header = csv_record(list(WAVE_HEADERS[2018].values()))
+    cities = ["Aldby", '"Brinvik', "Corford", '"Dunmere, East"', "Elstow"]
+    (tmp_path / "2018.csv").write_text("\n".join([header, *(f"16/11/2018,30,M,{city},,,,,,,," for city in cities)]))
+    with pytest.raises(Exception, match="Unescaped quote"):
+        main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data")])
+    main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data"), "--by-line"])
+    assert read_table(spark, tmp_path / "data", "survey_2018").count() == len(cities)
+    with pytest.raises(FileExistsError):
+        main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data"), "--by-line"])
+
+
 def test_the_default_settings_are_those_of_the_sample_data(spark, small_data):
     assert default_rules() == read_rules(spark, small_data)
     stored = run_sql("SELECT * FROM wave_headers", small_data).to_pylist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from wavefold.catalog import Query, all_queries
@@ -24,10 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wavefold").setLevel(logging.INFO)
 
     if arguments.command == "list":
-        _print_queries(queries)
+        print("\n".join(_listing(queries)))
     elif arguments.command == "import-wave":
         form = FORMS[WAVES.index(arguments.wave)]
-        import_wave(build_session(), arguments.csv_path, form, arguments.data_dir)
+        import_wave(build_session(), arguments.csv_path, form, arguments.data_dir, arguments.by_line)
     else:
         query = queries[arguments.query]
         if arguments.output and not _writes_output(query):
@@ -51,15 +51,17 @@ def _parser(query_names: Sequence[str]) -> argparse.ArgumentParser:
     load.add_argument("wave", type=int, choices=WAVES)
     load.add_argument("csv_path", help="a CSV file, or a folder of files with the same header")
     load.add_argument("data_dir", help="the folder for the input tables")
+    load.add_argument("--by-line", action="store_true", help="take each line as a record, whatever its quotes")
     return parser
 
 
-def _print_queries(queries: dict[str, Query]) -> None:
+def _listing(queries: dict[str, Query]) -> Iterator[str]:
     for module, names in groupby(queries, key=lambda name: queries[name].__module__):
-        print(f"\n{module}")
+        yield module
         for name in names:
             marked = f"{name} *" if _writes_output(queries[name]) else name
-            print(f"  {marked:28}{inspect.getdoc(queries[name]).splitlines()[0]}")
+            purpose = inspect.getdoc(queries[name]).splitlines()[0].replace("``", "")
+            yield f"  {marked:28}{purpose}"
 
 
 def _run(query: Query, arguments: argparse.Namespace) -> None:

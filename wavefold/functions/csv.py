@@ -60,7 +60,7 @@ def narrowest_type(text: Column) -> Column:
     return (
         F.when(text == "NaN", 2)
         .when(F.isnull(parse_decimal(text)) | text.contains(" "), 3)
-        .when(~F.rtrim(text, F.lit(string.digits)).isin("", "+", "-"), 2)
+        .when(~F.btrim(text, F.lit(string.digits)).isin("", "+", "-"), 2)
         .when(F.isnotnull(text.try_cast("int")), 0)
         .when(F.isnotnull(text.try_cast("bigint")), 1)
         .otherwise(2)

@@ -27,7 +27,7 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept ``'5d'``, ``'0x1p3'``, ``'inf'`` and outer line breaks.
     """
-    only_number_characters = F.rtrim(text, F.lit(_NUMBER_CHARACTERS)) == ""
+    only_number_characters = F.btrim(text, F.lit(_NUMBER_CHARACTERS)) == ""
     return F.when(only_number_characters, text.try_cast("double"))
 
 

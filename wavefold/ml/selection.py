@@ -60,6 +60,7 @@ def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], dra
 
     scored = union_tables(concurrently(rows.sparkSession, score_held_fold, range(n_folds)))
     found = tree_auc(scored, task.label, ["max_depth", "fold"]).select("max_depth", "fold", "auc")
+    # These windows see one row per depth and fold.
     best_depth = F.first("max_depth").over(Window.orderBy(F.desc("mean_auc"), "max_depth"))
     return (
         complete_groups(found, trials, "max_depth int, fold int, n_fit bigint, n_held bigint")

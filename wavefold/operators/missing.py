@@ -8,18 +8,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wavefold.cluster import collect_at_most
 from wavefold.functions.expressions import column, quoted
 from wavefold.functions.numbers import finite
+from wavefold.operators.profile import stack_labels_and_numbers
+from wavefold.operators.ranking import exact_quantiles
 
 UNANSWERED = "None"
 
-# The median's rank is off by about 1 / MEDIAN_ACCURACY at most.
-MEDIAN_ACCURACY = 10_000
-
-Strategy = Literal["mean", "median"]
-
-_STATISTICS = {"mean": F.avg, "median": lambda number: F.percentile_approx(number, 0.5, MEDIAN_ACCURACY)}
-
 
 def fill_numbers(df: DataFrame, names: Sequence[str], value: float = 0) -> DataFrame:
     """Put ``value`` in place of null and NaN in the named numeric columns."""
@@ -36,12 +32,18 @@ def replace_sentinel(df: DataFrame, names: Sequence[str], sentinel: float, value
     return df.withColumns({name: F.when(column(name) != sentinel, column(name)).otherwise(value) for name in names})
 
 
-def learn_fill_values(training: DataFrame, names: Sequence[str], strategy: Strategy) -> dict[str, float | None]:
-    """Each column's mean or approximate median, from one pass; ``None`` for a column without values."""
-    if strategy not in _STATISTICS:
-        raise ValueError(f"Unknown strategy {strategy!r}; choose from {sorted(_STATISTICS)}.")
-    statistics = training.agg(*(_STATISTICS[strategy](finite(column(name))) for name in names)).first()
-    return dict(zip(names, statistics, strict=True))
+def learn_fill_values(
+    training: DataFrame, names: Sequence[str], strategy: Literal["mean", "median"]
+) -> dict[str, float | None]:
+    """Each column's mean or lower median, from one pass; ``None`` for a column without values."""
+    if strategy == "mean":
+        return dict(zip(names, training.agg(*(F.avg(finite(column(name))) for name in names)).first(), strict=True))
+    if strategy != "median":
+        raise ValueError(f"The strategy must be 'mean' or 'median', not {strategy!r}.")
+    # Sketches fine enough for imputation are large, and one task would have to merge those of all others.
+    numbers = stack_labels_and_numbers(training, categories=[], numbers=names)
+    medians = exact_quantiles(numbers, "number", {"median": 0.5}, ["column_name"]).select("column_name", "median")
+    return dict.fromkeys(names) | dict(collect_at_most(medians, len(names), "medians"))
 
 
 def impute(df: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:

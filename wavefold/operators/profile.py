@@ -15,6 +15,7 @@ from wavefold.operators.joins import complete_groups
 
 # A distinct-count sketch of 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
+MERGE_SHARDS = 256
 
 
 def summarize_columns(
@@ -124,8 +125,10 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str], by: str) -> Data
         hashed = F.when(F.isnotnull(value), F.xxhash64(value))
         return {"n_values": F.count(value), "sketch": F.hll_sketch_agg(hashed, SKETCH_BITS)}
 
+    # Sketches are merged in two steps, so that no task receives those of all the others.
+    sharded = df.select(by, *map(quoted, names)).withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS)
     return (
-        summarize_columns(df, names, measures, [by])
+        summarize_columns(sharded, names, measures, [by, "_shard"])
         .groupingSets([[by, "column_name"], ["column_name"]], by, "column_name")
         .agg(F.sum("n_values").alias("n_values"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
     )
@@ -159,4 +162,5 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def preview(df: DataFrame, order: Sequence[str], n_rows: int = 20) -> DataFrame:
     """The first rows by a unique key, numbered in ``row_no``. Each task keeps only its own first rows."""
     first = df.orderBy(*order).limit(n_rows)
+    # The window needs no partitioning, since it sees only those few rows.
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

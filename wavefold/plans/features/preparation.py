@@ -47,7 +47,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort's numbers as doubles, with gaps filled by the approximate training median and flagged."""
+    """The cohort's numbers as doubles, with gaps filled by the training median and flagged."""
     numbers = split_rows(spark, data_dir).select(
         *RESPONSE_KEY,
         SPLIT,

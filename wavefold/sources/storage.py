@@ -81,6 +81,11 @@ class Location:
         finally:
             self._file_system.delete(staging._path, True)
 
+    def take_over(self, staged: Location) -> None:
+        """Move a staged file or folder to this place, which must be free."""
+        if self.exists() or not self._file_system.rename(staged._path, self._path):
+            raise OSError(f"Could not move {staged} to {self}.")
+
     def assemble(self, parts: Sequence[Location]) -> None:
         """Create this file from staged parts, end to end, without passing their bytes through one process.
 
@@ -117,5 +122,4 @@ class Location:
             for place, part in enumerate(rest):
                 paths[place] = part._path
             self._file_system.concat(first._path, paths)
-        if not self._file_system.rename(first._path, self._path):
-            raise OSError(f"Could not move {first} to {self}.")
+        self.take_over(first)

@@ -70,8 +70,8 @@ class ResponseStore:
         """Insert new responses and replace edited ones. Versions that are known or outdated change nothing."""
         schema = self._copy.read().schema
         known = self._read_merges(list(self._merges.versions()), schema)
-        winners = newer_than_known(select_columns(versions, schema.names), known, "response_id", VERSION_ORDER)
-        self._merges.write(winners)
+        incoming = select_columns(versions, schema.names).to(schema)
+        self._merges.write(newer_than_known(incoming, known, "response_id", VERSION_ORDER))
 
     def read(self) -> DataFrame:
         """One row per response. ``delivery_id`` and ``saved_at`` are null for those never edited."""

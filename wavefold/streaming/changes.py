@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Responses with neighbouring ids share a state entry, at most 2**BLOCK_BITS of them. That lets Python
 # work on many responses at once, while an entry stays small.
-BLOCK_BITS = 12
+BLOCK_BITS = 10
 
 
 def newest_version_changes(versions: DataFrame) -> DataFrame:

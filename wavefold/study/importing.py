@@ -10,21 +10,30 @@ from wavefold.functions.numbers import parse_decimal
 from wavefold.operators.schema import align_schema
 from wavefold.operators.spelling import RULE_SCHEMA
 from wavefold.sources.csv_files import read_csv
+from wavefold.sources.storage import Location
 from wavefold.sources.tables import table_path
 from wavefold.study.defaults import WAVE_HEADERS, default_rules
 from wavefold.study.forms import NUMBER_QUESTIONS, WaveForm
 from wavefold.study.stages import HEADERS_TABLE, RULES_TABLE, read_headers
 
 
-def import_wave(spark: SparkSession, csv_path: str, form: WaveForm, data_dir: str) -> None:
+def import_wave(spark: SparkSession, csv_path: str, form: WaveForm, data_dir: str, by_line: bool = False) -> None:
     """Store a form's CSV export as its wave's table, and give each response an id.
 
-    It is an error if a question's header is missing or the table exists. The settings tables are created
-    too if the folder lacks them.
+    It is an error if a question's header is missing or the table exists. So is a stray quote, which would
+    swallow the records after it. With ``by_line``, every line is a record instead: a stray quote then harms
+    only its own line and a large file is read by many tasks, but answers cannot hold line breaks.
+
+    The settings tables are created too if the folder lacks them.
     """
+    target = Location(spark, table_path(data_dir, form.table))
+    if target.exists():
+        raise FileExistsError(f"{target} exists already.")
     write_default_settings(spark, data_dir)
+
     headers = read_headers(spark, data_dir)[form.wave]
-    export = read_csv(spark, csv_path, inferSchema=False, enforceSchema=False)
+    cutting = {"multiLine": False} if by_line else {"unescapedQuoteHandling": "RAISE_ERROR"}
+    export = read_csv(spark, csv_path, inferSchema=False, enforceSchema=False, **cutting)
     table = align_schema(export, {name: headers[question] for question, name in form.columns.items()}, str(csv_path))
     numbers = {
         name: parse_decimal(F.col(name))
@@ -33,7 +42,9 @@ def import_wave(spark: SparkSession, csv_path: str, form: WaveForm, data_dir: st
     }
     # Nothing is shuffled before the ids are given, so a retried task gives each row the same id again.
     identified = table.withColumns(numbers).select(F.monotonically_increasing_id().alias("response_id"), "*")
-    identified.write.parquet(table_path(data_dir, form.table))
+    with Location(spark, data_dir).staging_folder() as staging:
+        identified.write.parquet(str(staging / form.table))
+        target.take_over(staging / form.table)
 
 
 def write_default_settings(spark: SparkSession, data_dir: str) -> None:
