@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import expected
+from tests.support import expected, tuples
 from wavefold.plans.features.preparation import impute_median
 from wavefold.plans.pay.distribution import QUARTILES, approx_city_pay_bands, approx_median_pay
 from wavefold.plans.profiles.quality import TEXT_COLUMNS, approx_distinct_answers
@@ -32,8 +32,9 @@ def test_median_pay(spark, data_dir):
         assert_quantile(medians[wave], pay, 0.5, 0.01)
 
 
-def test_an_empty_cohort_has_no_median(spark, empty_data):
-    assert approx_median_pay(spark, empty_data).collect() == [(0, None)]
+def test_empty_tables_still_get_their_overall_rows(spark, empty_data):
+    assert tuples(approx_median_pay(spark, empty_data)) == [(0, None)]
+    assert tuples(approx_distinct_answers(spark, empty_data)) == [(None, name, 0, 0) for name in sorted(TEXT_COLUMNS)]
 
 
 def test_every_city_and_level_gets_quartiles(spark, data_dir):

@@ -8,10 +8,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavefold.cluster import local_frame
 from wavefold.functions.expressions import column, quoted
 from wavefold.functions.moments import varies
 from wavefold.functions.numbers import finite
 from wavefold.operators.joins import complete_groups
+from wavefold.operators.schema import union_tables
 
 # A distinct-count sketch of 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -127,10 +129,16 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str], by: str) -> Data
 
     # Sketches are merged in two steps, so that no task receives those of all the others.
     sharded = df.select(by, *map(quoted, names)).withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS)
+    sketches = summarize_columns(sharded, names, measures, [by, "_shard"])
+    own_and_overall = sketches.withColumn(by, F.explode(F.array(by, F.lit(None))))
+    even_without_rows = local_frame(df.sparkSession, [(name,) for name in names], "column_name string")
     return (
-        summarize_columns(sharded, names, measures, [by, "_shard"])
-        .groupingSets([[by, "column_name"], ["column_name"]], by, "column_name")
-        .agg(F.sum("n_values").alias("n_values"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
+        union_tables([own_and_overall, even_without_rows])
+        .groupBy(by, "column_name")
+        .agg(
+            F.zeroifnull(F.sum("n_values")).alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        )
     )
 
 

@@ -1,9 +1,12 @@
 -- uses: cohort_rows
-SELECT DISTINCT prev_base_salary AS threshold,
-       count(*) FILTER (high_pay = 1) OVER falling AS true_positives,
-       count(*) FILTER (high_pay = 0) OVER falling AS false_positives,
-       true_positives / nullif(count(*) FILTER (high_pay = 1) OVER (), 0) AS tpr,
-       false_positives / nullif(count(*) FILTER (high_pay = 0) OVER (), 0) AS fpr
-FROM cohort_rows
-WHERE prev_base_salary IS NOT NULL
-WINDOW falling AS (ORDER BY prev_base_salary DESC)
+WITH scores AS (
+    SELECT prev_base_salary AS threshold, sum(high_pay) AS positives, sum(1 - high_pay) AS negatives
+    FROM cohort_rows WHERE prev_base_salary IS NOT NULL GROUP BY threshold
+)
+SELECT threshold,
+       sum(positives) OVER falling::BIGINT AS true_positives,
+       sum(negatives) OVER falling::BIGINT AS false_positives,
+       true_positives / nullif(sum(positives) OVER (), 0) AS tpr,
+       false_positives / nullif(sum(negatives) OVER (), 0) AS fpr
+FROM scores
+WINDOW falling AS (ORDER BY threshold DESC)
