@@ -9,6 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from tests.made_up_data import response, write_tables
 from tests.support import assert_same_table, tuples
 from wavefold.cluster import local_frame
 from wavefold.ml.binning import apply_bins, learn_bin_edges
@@ -16,6 +17,8 @@ from wavefold.ml.cells import WEIGHT, amount_cells
 from wavefold.ml.encoding import MAX_TABULATED_LABELS, encode_rows
 from wavefold.ml.features import FeatureSet, summarize_features
 from wavefold.operators.split import training_rows
+from wavefold.plans.features.vectors import pay_features
+from wavefold.study.forms import FORM_2020
 
 FEATURES = FeatureSet(("level", "size"), ("age",))
 SCHEMA = "id int, split string, level string, size string, age double"
@@ -61,6 +64,14 @@ def test_a_row_with_two_unseen_labels_is_skipped_once(spark):
     assert (encoded.n_skipped, tuples(encoded.rows.select("id"))) == (3, [(0,), (4,)])
 
 
+def test_the_feature_query_reports_names_and_skipped_rows(spark, tmp_path):
+    # The ids 0 and 3 are for training, 1 and 2 for testing.
+    sizes = {0: "1000+", 3: None, 1: "1000+", 2: "about 70"}
+    rows = [response(FORM_2020, key, company_size=size) for key, size in sizes.items()]
+    reported = pay_features(spark, write_tables(tmp_path, survey_2020=rows)).schema["features"].metadata
+    assert reported == {"names": ["company_size=1000+", "is_male", "age", "experience_years"], "n_skipped": 1}
+
+
 def test_a_missing_number_is_an_error(spark):
     encoded = encode_rows(table(spark, [("train", "a", "s", 1.0), ("train", "a", "s", None)]), FEATURES)
     with pytest.raises(Exception, match="age has a missing value"):

@@ -11,7 +11,7 @@ import pytest
 from tests.made_up_data import response, version, write_tables
 from tests.support import expected, run_queries, run_sql
 from wavefold.duckdb_sql import load_sql
-from wavefold.plans.models.training import regress_pay_elastic_net
+from wavefold.plans.models.training import classify_gender, classify_high_pay, regress_pay_elastic_net, regress_pay_tree
 from wavefold.study.forms import FORMS
 
 KEY = ["wave", "response_id"]
@@ -120,6 +120,26 @@ def test_the_regression_tree_beats_the_level_means(result, cohort):
     assert r2(test.total_comp, part(scored, "test").prediction) > 0.2
 
 
+@pytest.mark.parametrize(
+    ("query", "label", "output", "metric"),
+    [
+        (classify_high_pay, "high_pay", "probability", auc),
+        (classify_gender, "is_male", "probability", auc),
+        (regress_pay_tree, "total_comp", "prediction", r2),
+    ],
+)
+def test_trees_on_odd_rows_keep_their_laws_and_report_their_test_score(
+    spark, awkward_data, query, label, output, metric
+):
+    predictions = query(spark, awkward_data)
+    scored = predictions.toArrow().to_pandas()
+    assert len(scored) == expected("pay_features", awkward_data).num_rows
+    assert_leaves_hold_training_means(scored, label, output, max_leaves=1024)
+    test = part(scored, "test")
+    reported = predictions.schema["prediction"].metadata
+    assert reported == {f"test_{metric.__name__}": pytest.approx(metric(test[label], test[output]))}
+
+
 def test_the_listed_rules_reproduce_the_tree(result, cohort):
     rules = result("pay_tree_rules").set_index("node_id").sort_index()
     places = result("regress_pay_elastic_net").dropna().set_index("term").feature_no.astype(int)

@@ -13,7 +13,7 @@ from tests.made_up_data import ODD_TEXTS
 from tests.support import assert_same_table, expected, physical_plan, settings, tuples
 from wavefold.cluster import local_frame
 from wavefold.plans.delivery.exports import export_dashboard_csv
-from wavefold.plans.delivery.stores import add_wave_to_store
+from wavefold.plans.delivery.stored_tables import add_wave_to_store
 from wavefold.sources.csv_files import read_csv, read_csv_folder, read_single_csv, write_csv_folder, write_single_csv
 from wavefold.sources.stores import ResponseStore, WaveStore
 from wavefold.sources.tables import read_table

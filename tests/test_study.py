@@ -11,7 +11,7 @@ from tests.support import assert_same_table, expected, run_sql, tuples
 from wavefold.catalog import all_queries
 from wavefold.cli import main
 from wavefold.plans.cleaning.tables import clean_survey
-from wavefold.plans.delivery import study
+from wavefold.plans.delivery import whole_study
 from wavefold.sources.csv_files import read_csv_folder
 from wavefold.sources.tables import read_table
 from wavefold.sources.versions import COMPLETE_MARK, VersionedFolder
@@ -45,8 +45,8 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(study, "linear_terms", lose_cluster)
-        study.run_salary_study(spark, data_dir, str(output))
+        patch.setattr(whole_study, "linear_terms", lose_cluster)
+        whole_study.run_salary_study(spark, data_dir, str(output))
     before = completed_versions(output)
     main(["run", "run_salary_study", data_dir, "--output", str(output), "--save", str(tmp_path / "scores")])
     assert "high_pay_tree" in capsys.readouterr().out
@@ -57,12 +57,12 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
     export = read_csv_folder(spark, output / "cleaned_csv", clean_survey(spark, data_dir).schema)
     assert_same_table(export, expected("export_cleaned_csv", data_dir))
     reports = ["null_profile", "category_counts", "outlier_rows", "describe_numbers"]
-    for folder, report in zip(study.PROFILES, reports, strict=True):
+    for folder, report in zip(whole_study.PROFILES, reports, strict=True):
         assert_same_table(VersionedFolder(spark, output / "profiles" / folder).read(), expected(report, data_dir))
 
     rule = spark.sql("SELECT 99L AS rule_id, true AS whole_value, 'C#' AS old_text, '.NET' AS new_text")
     rule.write.mode("append").parquet(f"{data_dir}/technology_rules.parquet")
-    study.run_salary_study(spark, data_dir, str(output))
+    whole_study.run_salary_study(spark, data_dir, str(output))
     export = read_csv_folder(spark, output / "cleaned_csv", export.schema)
     assert tuples(export.where("technology = 'C#'").select("technology_group").distinct()) == [(".NET",)]
 

@@ -35,7 +35,7 @@ class FeatureSet:
         """All of them, in the order of the vector."""
         return (*self.categories, *self.numbers)
 
-    def exclude(self, *labels: str) -> None:
+    def refuse_labels(self, *labels: str) -> None:
         """Raise if a label is among the features, since a model would simply read it off."""
         leaked = [label for label in labels if label in self.columns]
         if leaked:

@@ -39,7 +39,7 @@ class Task:
     binary: bool = False
 
     def __post_init__(self) -> None:
-        self.features.exclude(self.label)
+        self.features.refuse_labels(self.label)
 
 
 @dataclass(frozen=True)

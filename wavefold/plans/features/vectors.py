@@ -60,7 +60,7 @@ def _split_with_technology_groups(spark: SparkSession, data_dir: str) -> DataFra
 
 def _vectors(rows: DataFrame, features: FeatureSet, labels: list[str]) -> DataFrame:
     """Encode the rows. The features' names and the rows skipped are logged, and kept as column metadata."""
-    features.exclude(*labels)
+    features.refuse_labels(*labels)
     encoded = encode_rows(rows, features)
     log.info("Features in order: %s", encoded.encoding.names)
     log.info("Skipped %d test rows with a label that no training row has.", encoded.n_skipped)
