@@ -17,7 +17,7 @@ from wavefold.operators.filters import drop_missing, exclude_value, list_outlier
 from wavefold.operators.missing import fill_categories, fill_numbers, impute, learn_fill_values, replace_sentinel
 from wavefold.operators.profile import correlations, describe, missing_number_counts, null_counts, value_counts
 from wavefold.operators.schema import MissingColumnError, align_schema, rename_columns, select_columns, union_tables
-from wavefold.operators.spelling import MAX_INLINED_RULES, SpellingRule, fold_spellings, trace_spelling
+from wavefold.operators.spelling import MAX_INLINED_STEPS, SpellingRule, fold_spellings, trace_spelling
 from wavefold.operators.split import assign_split, draw
 from wavefold.operators.trimming import trim_until_stable
 
@@ -114,7 +114,7 @@ def test_the_split_depends_on_the_key_alone(spark):
         assign_split(keys, "id", train_share=1.0)
 
 
-@pytest.mark.parametrize("n_rules", [0, 12, MAX_INLINED_RULES, 500])
+@pytest.mark.parametrize("n_rules", [0, 12, 2 * MAX_INLINED_STEPS, 500])
 def test_spelling_rules_apply_one_after_the_other(spark, n_rules):
     rng = random.Random(n_rules)
 

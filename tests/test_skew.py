@@ -50,9 +50,9 @@ def test_a_large_lookup_is_joined_without_a_heavy_task(spark, how, weight):
 def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     lookup = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1_000).alias("text"))
     for limit, shuffled in (("20000", False), ("10000", True)):
-        with settings(spark, {"spark.wavefold.broadcastBytes": limit}):
+        with settings(spark, {"spark.wavefold.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": "1g"}):
             joined = join_lookup(skewed_rows(spark), lookup, ["key"], spread_by=["id"])
-        assert ("SortMergeJoin" in physical_plan(joined)) == shuffled
+            assert ("SortMergeJoin" in physical_plan(joined)) == shuffled
 
 
 def test_one_huge_group_is_summed_in_many_tasks(spark):

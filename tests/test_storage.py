@@ -89,6 +89,13 @@ def test_a_rerun_replaces_an_export_and_a_failed_one_does_not(spark, tmp_path, w
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_exports_work_through_a_hadoop_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./shared", tmp_path.as_uri())
+    write_single_csv(spark.range(3), "viewfs://exports/shared/single")
+    assert tuples(read_single_csv(spark, "viewfs://exports/shared/single", "id bigint")) == [(0,), (1,), (2,)]
+    assert [path.name for path in data_files(tmp_path)] == ["export.csv"]
+
+
 def test_an_output_that_was_never_completed_cannot_be_read(spark, tmp_path):
     (tmp_path / "v000001").mkdir()
     with pytest.raises(FileNotFoundError):

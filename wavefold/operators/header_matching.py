@@ -6,10 +6,12 @@ find those that were translated or rewritten: they are compared with the answers
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint
+from wavefold.cluster import checkpoint, local_frame
 from wavefold.functions.expressions import all_of, constant
 from wavefold.functions.numbers import log_bucket, parse_double
 from wavefold.functions.text import set_overlap, trigrams
@@ -42,10 +44,13 @@ def propose_fields(records: DataFrame, headers: WaveHeaders) -> DataFrame:
     columns = checkpoint(_describe_columns(records, headers, fields))
     unknown = columns.where(F.isnull("known_field"))
 
-    candidates = unknown.select(*_COLUMN, "header_text", F.explode("free_fields").alias("field"))
+    worded = unknown.withColumn("wording", trigrams(F.col("header_text")))
+    candidates = worded.select(*_COLUMN, "wording", F.explode("free_fields").alias("field"))
+    known_wordings = F.try_element_at(_known_wordings(records.sparkSession, headers), F.col("field"))
+    wording_score = F.array_max(F.transform(known_wordings, lambda known: set_overlap(known, F.col("wording"))))
     scored = (
         candidates.join(_answer_scores(records, headers, columns), [*_COLUMN, "field"], "left")
-        .withColumns({"wording_score": _wording_score(headers, fields), "answer_score": F.zeroifnull("answer_score")})
+        .withColumns({"wording_score": wording_score, "answer_score": F.zeroifnull("answer_score")})
         .where(F.greatest("wording_score", "answer_score") >= MIN_EVIDENCE)
         .withColumn("score", (F.col("wording_score") + F.col("answer_score")) / 2)
     )
@@ -65,13 +70,14 @@ def _describe_columns(records: DataFrame, headers: WaveHeaders, fields: list[str
     return header_columns(files).withColumn("known_field", known_field)
 
 
-def _wording_score(headers: WaveHeaders, fields: list[str]) -> Column:
-    """How much ``header_text`` resembles the name of ``field`` or its header in any wave."""
-    wordings = {
-        field: [field, *(questions[field] for questions in headers.values() if field in questions)] for field in fields
-    }
-    known = F.try_element_at(constant(wordings, "map<string,array<string>>"), F.col("field"))
-    return F.array_max(F.transform(known, lambda text: set_overlap(trigrams(text), trigrams(F.col("header_text")))))
+def _known_wordings(spark: SparkSession, headers: WaveHeaders) -> Column:
+    """A map from each field to the trigrams of its name and of its header in each wave."""
+    texts = {(field, text) for asked in headers.values() for field in asked for text in (field, asked[field])}
+    wordings = local_frame(spark, sorted(texts), "field string, text string").select("field", trigrams(F.col("text")))
+    by_field = defaultdict(list)
+    for field, wording in wordings.collect():
+        by_field[field].append(wording)
+    return constant(by_field, "map<string,array<array<string>>>")
 
 
 def _answer_kind(value: Column) -> Column:
@@ -89,7 +95,8 @@ def _answer_scores(records: DataFrame, headers: WaveHeaders, columns: DataFrame)
     """
     well_formed = judge_records(records, headers).where(F.isnotnull("width") & F.isnull("fault"))
     counts = column_values(well_formed).groupBy(*_COLUMN, _answer_kind(F.col("value")).alias("kind")).count()
-    counts = checkpoint(counts.join(columns.select(*_COLUMN, "wave", "known_field"), _COLUMN))
+    # Spark underestimates exploded tables, and must not broadcast this one: it grows with the files.
+    counts = checkpoint(counts.join(columns.select(*_COLUMN, "wave", "known_field").hint("merge"), _COLUMN))
 
     known = counts.where(F.isnotnull("known_field")).groupBy("wave", F.col("known_field").alias("field"), "kind")
     profile = F.struct("wave", "field", F.col("share").alias("field_share"), F.col("sameness").alias("field_sameness"))

@@ -57,7 +57,8 @@ def join_lookup(
     row_pieces = F.when(all_of(F.isnotnull(key) for key in on), pieces).otherwise(n_pieces)
     salted = rows.join(common, on, "left").withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), row_pieces))
     copies = lookup.join(common, on, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.drop(_PIECES).join(copies.drop(_PIECES), [*on, _SALT], how).drop(_SALT)
+    # The hint overrules Spark's own size estimate, which may be far below what was just measured.
+    return salted.drop(_PIECES).join(copies.drop(_PIECES).hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -18,8 +18,9 @@ RULE_SCHEMA = "rule_id bigint, whole_value boolean, old_text string, new_text st
 
 # Rules are written by people and travel with the plan.
 MAX_RULES = 100_000
-# Up to this many rules become generated code. Longer lists run as a loop, which keeps the plan small.
-MAX_INLINED_RULES = 64
+# Up to this many steps become generated code, a run of whole-value rules being one step however long.
+# Beyond that the rules are applied in a slower loop, which keeps the plan small.
+MAX_INLINED_STEPS = 32
 
 
 class SpellingRule(NamedTuple):
@@ -39,12 +40,13 @@ def rules_from_table(table: DataFrame) -> list[SpellingRule]:
 
 def fold_spellings(df: DataFrame, source: str, target: str, rules: Sequence[SpellingRule]) -> DataFrame:
     """Add ``target``: ``source`` after each rule in turn. Works row by row, so also on a stream."""
-    if len(rules) > MAX_INLINED_RULES:
+    runs = [list(run) for _, run in groupby(rules, key=lambda rule: rule.whole_value)]
+    if sum(1 if run[0].whole_value else len(run) for run in runs) > MAX_INLINED_STEPS:
         return df.withColumn(target, F.aggregate(_as_array(rules), column(source), _apply))
     df, text = copy_column(df, source, target), column(target)
-    for whole_value, run in groupby(rules, key=lambda rule: rule.whole_value):
-        step = _replace_whole_values if whole_value else _replace_substrings
-        df = df.withColumn(target, step(text, list(run)))
+    for run in runs:
+        step = _replace_whole_values if run[0].whole_value else _replace_substrings
+        df = df.withColumn(target, step(text, run))
     return df
 
 

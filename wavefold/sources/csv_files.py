@@ -75,10 +75,13 @@ def write_single_csv(df: DataFrame, output: str, header: bool = True) -> str:
     # Spark's CSV writer would rewrite the line breaks inside values to match the line end.
     lines = df.select(F.concat_ws(",", *fields))
     with VersionedFolder(df.sparkSession, output).new_version() as version, version.staging_folder() as staging:
+        staging, target = staging.resolved(), version.resolved() / SINGLE_FILE_NAME
+        if not target.can_assemble():
+            raise ValueError(f"The store at {output} cannot join files; export a folder of CSV files instead.")
         lines.write.mode("append").text(str(staging), compression="none", lineSep=_CRLF)
         (staging / "header").write_text(_header_record(df.columns) if header else "")
         parts = [staging / name for name in staging.names() if name.startswith("part-")]
-        (version / SINGLE_FILE_NAME).assemble([staging / "header", *parts])
+        target.assemble([staging / "header", *parts])
     return str(version / SINGLE_FILE_NAME)
 
 

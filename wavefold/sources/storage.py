@@ -86,20 +86,31 @@ class Location:
         if self.exists() or not self._file_system.rename(staged._path, self._path):
             raise OSError(f"Could not move {staged} to {self}.")
 
+    def resolved(self) -> Location:
+        """This existing file or folder on the file system that really holds it, behind any mount table."""
+        return Location(self.spark, self._file_system.resolvePath(self._path).toString())
+
+    def can_assemble(self) -> bool:
+        """Whether ``assemble`` works here. It does not on object stores that cannot join files."""
+        return self._is_mounted() or self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
     def assemble(self, parts: Sequence[Location]) -> None:
         """Create this file from staged parts, end to end, without passing their bytes through one process.
 
         On a mounted folder, one task per part copies it to its offset. Elsewhere the file system joins the
-        parts itself, as HDFS does by relinking blocks; a store that cannot do so raises an error.
+        parts itself, as HDFS does by relinking blocks.
         """
         parts = [part for part in parts if part.size() > 0]
         if not parts:
             self.write_text("")
-        elif self._file_system.getScheme() == "file":
+        elif self._is_mounted():
             self._copy_to_offsets(parts)
         else:
             self._concatenate(parts)
 
+    def _is_mounted(self) -> bool:
+        return self._text.startswith("file:")
+
     def _copy_to_offsets(self, parts: Sequence[Location]) -> None:
         target = self._path.toUri().getPath()
         *offsets, length = accumulate((part.size() for part in parts), initial=0)
