@@ -11,7 +11,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint, local_frame
+from wavefold.cluster import checkpoint, collect_at_most, local_frame
 from wavefold.functions.expressions import all_of, constant
 from wavefold.functions.numbers import log_bucket, parse_double
 from wavefold.functions.text import set_overlap, trigrams
@@ -75,7 +75,7 @@ def _known_wordings(spark: SparkSession, headers: WaveHeaders) -> Column:
     texts = {(field, text) for asked in headers.values() for field in asked for text in (field, asked[field])}
     wordings = local_frame(spark, sorted(texts), "field string, text string").select("field", trigrams(F.col("text")))
     by_field = defaultdict(list)
-    for field, wording in wordings.collect():
+    for field, wording in collect_at_most(wordings, len(texts), "wordings"):
         by_field[field].append(wording)
     return constant(by_field, "map<string,array<array<string>>>")
 
@@ -119,6 +119,7 @@ def _answer_scores(records: DataFrame, headers: WaveHeaders, columns: DataFrame)
 
 def _profiles(counts: DataFrame, by: list[str]) -> DataFrame:
     """Add each kind's ``share`` of its group, and the ``sameness``: the chance that two of its answers are alike."""
+    # A group has at most ANSWER_KINDS rows.
     count, group = F.col("count").cast("double"), Window.partitionBy(*by)
     total = F.sum(count).over(group)
     # One pair is added to both sides, so that the chance is defined and never 0.
