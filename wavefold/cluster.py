@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wavefold.sources.storage import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
-_setup_lock = threading.Lock()
+_setup_lock = threading.RLock()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +59,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever the application imported it from."""
+    package = Path(__file__).parent
+    with _setup_lock:
+        # A package that was imported from an archive came through ``--py-files`` and is there already.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        shipped = Location(spark, scratch_folder(spark, package.name) + ".zip")
+        shipped.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(str(shipped))
+        _shipped_to.add(spark.sparkContext)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch all rows of a table of settings or model parameters; fail if it is not as small as expected."""
     rows = df.limit(limit + 1).collect()

@@ -65,9 +65,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. It is an error if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. It is an error if it exists."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
