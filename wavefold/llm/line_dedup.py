@@ -36,9 +36,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
         raise ValueError("A run needs at least one line and one word.")
     text = F.col("text").cast("string")
     rows = pack(docs, id=sortable_id(), text_hash=F.xxhash64(text), text=text)
-    reach = min_lines - 1
+    reach = max(min_lines - 1, 1)
 
-    fingerprints = checkpoint(_fingerprints(rows, min_lines, min_words))
+    fingerprints = checkpoint(_fingerprints(rows, reach, min_lines, min_words))
     matches = checkpoint(_extended_matches(fingerprints, reach))
 
     def is_matched(window: Column) -> Column:
@@ -62,13 +62,13 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
     return _without_lines(join_lookup(rows, deletions, _DOCUMENT, _DOCUMENT, weight="n_rows"))
 
 
-def _fingerprints(rows: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _fingerprints(rows: DataFrame, reach: int, min_lines: int, min_words: int) -> DataFrame:
     """The lines that are the minimum of a window, each with those ``windows`` and the ``context`` they lie in.
 
-    A window is a run that is long enough to be deleted and has at most ``min_lines`` lines. Longer runs are
+    A window is a run that is long enough to be deleted and has at most ``reach + 1`` lines. Longer runs are
     chains of windows, so no match has to be extended beyond the context, however long the documents are.
     """
-    reach, lines = min_lines - 1, F.col("lines")
+    lines = F.col("lines")
 
     def hashed(line: Column, line_no: Column) -> Column:
         n_words = F.size(F.split(line, r"\s+", min_words))
@@ -82,11 +82,11 @@ def _fingerprints(rows: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         inside = _lines_in(window, reach)
         # Null if the window runs off either end of the document.
         n_words = F.aggregate(inside["n_words"], F.lit(0), lambda total, count: total + count)
-        needed = F.when(window["back"] + window["ahead"] == reach, 1).otherwise(min_words)
+        needed = F.when(window["back"] + window["ahead"] + 1 >= min_lines, 1).otherwise(min_words)
         leftmost_minimum = F.array_position(inside["hash"], F.array_min(inside["hash"])) - 1
         return (leftmost_minimum == window["back"]) & (n_words >= needed)
 
-    shapes = [{"back": back, "ahead": ahead} for back in range(min_lines) for ahead in range(min_lines - back)]
+    shapes = [{"back": back, "ahead": ahead} for back in range(reach + 1) for ahead in range(reach + 1 - back)]
     windows = F.filter(constant(shapes, "array<struct<back: int, ahead: int>>"), selects_centre)
     hashed_lines = F.array_compact(F.transform(F.transform(F.split("text", "\n"), trimmed), hashed))
     centre = F.col("context")[reach]
@@ -120,7 +120,8 @@ def _extended_matches(fingerprints: DataFrame, reach: int) -> DataFrame:
             count = F.when(hashes[place] == F.col("hashes")[place], count).otherwise(step - 1)
         return count
 
-    later = join_lookup(fingerprints, firsts, ["fingerprint"], _POSITION, "inner", "n").where(position != F.col("first"))
+    repeated = join_lookup(fingerprints, firsts, ["fingerprint"], _POSITION, "inner", "n")
+    later = repeated.where(position != F.col("first"))
     return later.select(*fingerprints.drop("fingerprint").columns, n_equal(-1).alias("back"), n_equal(1).alias("ahead"))
 
 
