@@ -86,7 +86,8 @@ def _apply(
     def run(rows: pa.RecordBatch) -> list:
         return [rows["doc_id"], *function(_load_model(shipped.value), rows["value"])]
 
-    return map_slices(df.select(F.col("doc_id").cast("long"), value.alias("value")), run, f"doc_id long, {schema}", size)
+    values = df.select(F.col("doc_id").cast("long"), value.alias("value"))
+    return map_slices(values, run, f"doc_id long, {schema}", size)
 
 
 @lru_cache(maxsize=2)
@@ -205,8 +206,8 @@ def decode_ids(model: PieceModel, ids: np.ndarray, offsets: np.ndarray) -> list[
     # The space that encoding put in front is taken off again.
     has_prefix = np.append(model.opens_word[ids[visible]], False)[offsets_of(visible)[offsets[:-1]]]
     return [
-        _lenient_text(data[start + skipped : stop].tobytes())
-        for (start, stop), skipped in zip(pairwise(byte_offsets[offsets]), has_prefix, strict=True)
+        _lenient_text(data[start:stop].tobytes()).removeprefix(" " if prefixed else "")
+        for (start, stop), prefixed in zip(pairwise(byte_offsets[offsets]), has_prefix, strict=True)
     ]
 
 
