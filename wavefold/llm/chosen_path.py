@@ -111,7 +111,8 @@ class ChosenPaths:
             return [batch["node"].to_numpy()[rows], buckets.view(np.int64)]
 
         n_paths = F.lit(math.ceil(n_runs * branching**LEVELS_PER_STEP))
-        return map_slices(members.select("node", "bucket", "signature"), descend, "node long, bucket long", 16 * n_paths)
+        starts = members.select("node", "bucket", "signature")
+        return map_slices(starts, descend, "node long, bucket long", 16 * n_paths)
 
     def _densities(self, members: DataFrame) -> DataFrame:
         """Each bucket's size, its first node, and whether it is dense. A wrong guess costs time, never a pair."""

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_edges):
-            yield pa.record_batch(list(local_roots(chunk["node"].to_numpy(), chunk["other"].to_numpy())), ["node", "root"])
+            nodes, roots = local_roots(chunk["node"].to_numpy(), chunk["other"].to_numpy())
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     contracted = edges.coalesce(max(n_chunks, 1)).mapInArrow(contract, "node long, root long")
     if n_chunks <= 1:
@@ -38,7 +39,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     seen = checkpoint(contracted.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
     ties = seen.select(F.explode("roots").alias("node"), F.col("root").alias("other"))
     merged = connected_components(ties, chunk_edges).toDF("root", "top")
-    return join_lookup(seen.drop("roots"), merged, ["root"], ["node"]).select("node", F.coalesce("top", "root").alias("root"))
+    resolved = join_lookup(seen.drop("roots"), merged, ["root"], ["node"])
+    return resolved.select("node", F.coalesce("top", "root").alias("root"))
 
 
 def local_roots(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -155,7 +155,7 @@ def _overlapping_repeats(is_double: np.ndarray, touches: np.ndarray) -> np.ndarr
 
 
 def _priorities(counts: np.ndarray, min_count: int) -> np.ndarray:
-    """0 for rare pairs, else by count. Ties fall in a scrambled order, so that long repeats shrink by a share a pass."""
+    """0 for rare pairs, else by count. Ties are scrambled, so that a long repeat is worked on all along its length."""
     scrambled = np.arange(len(counts)) * 0x9E3779B1 & 0xFFFFFFFF
     return np.where(counts >= min_count, counts << 32 | scrambled, 0)
 

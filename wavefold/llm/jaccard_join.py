@@ -101,7 +101,9 @@ def _linked_texts(docs: DataFrame, signed: DataFrame, search: ChosenPaths, shing
         .where(F.col("n_links") > 0)
     )
     classes = linked.groupBy("root").agg(
-        F.min("id").alias("class_id"), F.min_by("digest", F.struct("id", "digest")).alias("first"), F.count("*").alias("n")
+        F.min("id").alias("class_id"),
+        F.min_by("digest", F.struct("id", "digest")).alias("first"),
+        F.count("*").alias("n"),
     )
     return join_lookup(linked, classes, ["root"], ["node"], "inner", "n").select(
         "digest", "n_copies", "n_links", "class_id", (F.col("digest") == F.col("first")).alias("is_first")

@@ -64,7 +64,8 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     give no rows. An input column named like a result is replaced.
     """
     source = F.col("source").cast("string")
-    domain = F.coalesce(constant(dict(recipe.domain_of_source), "map<string, string>")[source], F.lit(recipe.other_domain))
+    domains = constant(dict(recipe.domain_of_source), "map<string, string>")
+    domain = F.coalesce(domains[source], F.lit(recipe.other_domain))
     rows = pack(
         docs,
         path=F.array(domain, F.col("lang").cast("string"), source),
@@ -78,7 +79,8 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
 
     sizes = checkpoint(rows.drop(ROW))
     leaves = leaf_budgets(checkpoint(sizes.groupBy("path").agg(F.sum("n_tokens").alias("supply"))), recipe)
-    leaves = checkpoint(leaves.withColumns({"n_epochs": F.expr("budget div supply"), "rest": F.expr("budget % supply")}))
+    epochs = {"n_epochs": F.expr("budget div supply"), "rest": F.expr("budget % supply")}
+    leaves = checkpoint(leaves.withColumns(epochs))
 
     # Only the last, partial epoch has to be put in order, and for that the sizes are enough.
     draws = (

@@ -79,7 +79,8 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the 20 others with the highest quantized inner product."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

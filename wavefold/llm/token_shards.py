@@ -34,6 +34,7 @@ from wavefold.operators.ranking import running_totals
 MAX_CACHED_WORDS = 1_000_000
 
 _SHARD = "n_ids long, first_doc_id long, last_doc_id long, doc_ids array<long>, doc_offsets array<long>, grammar binary"
+_DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
 # A shard is one large value that is compressed already. Small row groups keep readers from holding many at once.
 _PARQUET_OPTIONS = {
@@ -48,7 +49,7 @@ _PARQUET_OPTIONS = {
 def write_token_shards(
     docs: DataFrame, path: str, tokenizer_path: str | Path, end_id: int, shard_bytes: int = SLICE_BYTES
 ) -> None:
-    """Encode every whole ``text``, append ``end_id``, and store the ids by rising ``doc_id`` in the new folder ``path``.
+    """Encode every whole ``text``, append ``end_id``, and store the ids by rising ``doc_id`` in a new folder.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library; no special tokens are added. A shard holds
     about ``shard_bytes`` of text, or one longer document.
@@ -95,10 +96,11 @@ def read_token_shards(spark: SparkSession, path: str, doc_ids: tuple[int, int] |
             stop = max(first, held.null_count + np.searchsorted(known, doc_ids[1], "right"))
             held, offsets = held[first:stop], offsets[first : stop + 1]
         ids = Grammar.from_bytes(shard["grammar"][0].as_py()).expand(offsets[0], offsets[-1])
-        return [held, shard["start"][0].as_py() + offsets[:-1], np.diff(offsets), binary_array(ids, offsets - offsets[0])]
+        places = shard["start"][0].as_py() + offsets[:-1]
+        return [held, places, np.diff(offsets), binary_array(ids, offsets - offsets[0])]
 
     placed = join_lookup(shards, starts, ["shard"], ["shard"], "inner", "n_rows")
-    return map_slices(placed, to_documents, "doc_id long, start long, n_tokens long, ids binary", F.lit(1), slice_size=1)
+    return map_slices(placed, to_documents, _DOCUMENT, F.lit(1), slice_size=1)
 
 
 class TextEncoder:
