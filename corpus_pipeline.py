@@ -71,4 +71,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _as_documents(df: DataFrame, text: str = "text") -> DataFrame:
-    return df.select("doc_id", F.col(text).alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
+    n_chars = F.length(text).cast("long").alias("n_chars")
+    return df.select("doc_id", F.col(text).alias("text"), "lang", "source", n_chars)
