@@ -82,3 +82,8 @@ def test_filters_and_column_choices_reach_the_files(spark, small_data):
 def test_a_filter_on_the_wave_skips_the_other_tables(spark, small_data):
     one_wave = QUERIES["clean_survey"](spark, small_data).where(F.col("wave") == 2019)
     assert re.findall(r"FileScan parquet .*?(survey_\d+)", physical_plan(one_wave)) == ["survey_2019"]
+
+
+def test_rows_with_a_continuous_feature_are_not_grouped_into_cells(spark, small_data, monkeypatch):
+    monkeypatch.setattr("wavefold.ml.features.count_cells", lambda *_: pytest.fail("the cohort was shuffled"))
+    QUERIES["imputed_features"](spark, small_data)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -16,11 +18,13 @@ from tests.support import assert_same_table, tuples
 from wavefold.cluster import local_frame
 from wavefold.ml.encoding import encode_rows
 from wavefold.ml.features import FeatureSet
-from wavefold.ml.linear import MAX_DIRECT_FEATURES, ElasticNet
+from wavefold.ml.linear import ElasticNet, Moments
 from wavefold.ml.metrics import area_under_roc, regression_metrics, tree_auc
 from wavefold.ml.models import Model, Task, fit, prepare, train
+from wavefold.ml.selection import penalty_path
 from wavefold.ml.trees import Tree
 from wavefold.operators.split import training_rows
+from wavefold.study.tasks import PAY_ELASTIC_NET, TASKS
 
 FEATURES = FeatureSet(("level",), ("years",))
 LINE = Task("pay", FEATURES, ElasticNet(penalty=200.0, max_iterations=500, tolerance=1e-12))
@@ -51,9 +55,7 @@ def test_a_label_among_the_features_is_refused():
         Task("years", FEATURES, Tree())
 
 
-@pytest.mark.parametrize("direct_limit", [MAX_DIRECT_FEATURES, 0])
-def test_the_linear_model_is_that_of_all_rows(rows, vectors, monkeypatch, direct_limit):
-    monkeypatch.setattr("wavefold.ml.linear.MAX_DIRECT_FEATURES", direct_limit)
+def test_the_linear_model_is_that_of_all_rows(rows, vectors):
     estimator = LinearRegression(labelCol="pay", regParam=200, elasticNetParam=0.8, standardization=False, tol=1e-12)
     wanted = estimator.fit(training_rows(vectors))
     data = prepare(rows, LINE)
@@ -64,6 +66,63 @@ def test_the_linear_model_is_that_of_all_rows(rows, vectors, monkeypatch, direct
     assert errors.r2 == pytest.approx(wanted.summary.r2)
 
 
+@pytest.fixture(scope="module")
+def write_ins():
+    """Made-up responses with 5,000 company sizes, of which 'about 77' pays much more and has only women."""
+    rng, n_rows = np.random.default_rng(8), 10_000
+    years, size = rng.integers(0, 25, n_rows), np.where(np.arange(n_rows) < 9_000, np.arange(n_rows) % 5_000, 77)
+    noise = rng.normal(0, 3_000, 5_000)[size] + rng.normal(0, 900, n_rows)
+    pay = 40_000 + 1_500 * years + 50_000 * (size == 77) + noise
+    columns = {
+        "split": "train",
+        "seniority": [f"level {level}" for level in (years + rng.integers(0, 4, n_rows)) // 5],
+        "company_size": [f"about {number}" for number in size],
+        "company_type": rng.choice(["Bank", "Product", "Startup"], n_rows),
+        "is_male": 1.0 * (size != 77),
+        "age": 21 + years + rng.integers(0, 4, n_rows),
+        "experience_years": years,
+        "total_comp": pay,
+        "high_pay": 1.0 * (pay >= 70_000),
+    }
+    return pd.DataFrame(columns)
+
+
+def test_ten_iterations_reach_least_squares_with_thousands_of_labels(spark, write_ins):
+    others = pd.get_dummies(write_ins[[*PAY_ELASTIC_NET.features.columns, "total_comp"]].drop(columns="company_size"))
+    # Taking out each size's means is the same as giving each size a coefficient.
+    within = others.astype(float) - others.groupby(write_ins.company_size).transform("mean")
+    pay = within.pop("total_comp")
+    least = np.std(pay - within @ np.linalg.lstsq(within, pay, rcond=None)[0])
+
+    table = spark.createDataFrame(write_ins)
+    model = train(table, PAY_ELASTIC_NET)
+    errors = regression_metrics(model.score(table), "total_comp").first()
+    assert (len(model.encoding.labels["company_size"]), errors.n_rows) == (5_000, len(write_ins))
+    assert least <= errors.rmse <= 1.01 * least
+
+
+@pytest.mark.parametrize("name", [name for name in TASKS if name.endswith("tree")])
+def test_trees_find_one_label_among_thousands(spark, write_ins, name):
+    table = spark.createDataFrame(write_ins)
+    model = train(table, TASKS[name])
+    used = {model.encoding.features[node.feature_no].name for node in model.predictor.nodes if node.threshold}
+    assert "company_size=about 77" in used
+    assert (len(model.encoding.labels["company_size"]), model.score(table).count()) == (5_000, len(write_ins))
+
+
+def test_a_small_spread_around_a_large_mean_is_not_lost(rows):
+    shifted = rows.withColumns({"years": F.col("years") + 1e9, "pay": F.col("pay") + 1e13})
+    wanted = train(rows, LINE).predictor.coefficients
+    assert train(shifted, LINE).predictor.coefficients == pytest.approx(wanted, rel=1e-4)
+
+
+def test_a_penalty_path_measures_the_rows_once(rows, monkeypatch):
+    calls, measure = [], Moments.of
+    monkeypatch.setattr(Moments, "of", lambda *arguments: calls.append(arguments) or measure(*arguments))
+    assert penalty_path(rows, LINE, [1, 10, 100]).count() == 12
+    assert len(calls) == 1
+
+
 def test_the_regression_tree_is_that_of_all_rows(rows, vectors):
     wanted = DecisionTreeRegressor(labelCol="pay", maxDepth=3).fit(training_rows(vectors)).transform(vectors)
     scored = train(rows, TREE).score(rows)

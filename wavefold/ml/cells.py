@@ -1,6 +1,6 @@
 """Collapse responses with equal features into weighted rows, called cells.
 
-Survey features take few values, so billions of responses fall into some thousands of cells. The cells
+Survey features take few values, so the number of cells grows ever more slowly with the responses. The cells
 keep the count, sum and sum of squares of the label, which is all that a tree or a least-squares fit
 looks at. A model learned from them is the model of all rows, while its many passes read only the cells.
 """

@@ -2,7 +2,7 @@
 
 The vectors are those of MLlib's StringIndexer, OneHotEncoder, VectorAssembler and StandardScaler in a row.
 Here all four are learned from one aggregate, which may be over weighted cells, and applied as plain
-column expressions.
+column expressions. Models work on a row's few non-zero terms; dense vectors are built only to be shown.
 """
 
 from __future__ import annotations
@@ -10,19 +10,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.expressions import all_of, computed_once, constant
+from wavefold.cluster import local_frame
+from wavefold.functions.expressions import all_of, computed_once, constant, quoted
 from wavefold.functions.numbers import finite
 from wavefold.ml.features import Bucket, FeatureSet, FeatureSummary, summarize_features
+from wavefold.operators.joins import join_lookup
 from wavefold.operators.missing import UNANSWERED
 
 INPUTS = "_inputs"
 
-# Up to this many labels, each one's indicators are looked up ready-made. That table grows with their square.
+# Up to this many labels, their ranks and indicators are constants of the plan. More are found by a hash join.
 MAX_TABULATED_LABELS = 64
 
 
@@ -64,10 +67,32 @@ class Encoding:
         """The columns that are read: the categories, then the numbers."""
         return [*self.labels, *(feature.column for feature in self.features if feature.label is None)]
 
+    @property
+    def blocks(self) -> dict[str, slice]:
+        """The places of the vector that each column fills."""
+        widths = [max(len(self.labels[name]) - 1, 0) if name in self.labels else 1 for name in self.columns]
+        return dict(zip(self.columns, starmap(slice, pairwise(accumulate(widths, initial=0))), strict=True))
+
+    def with_ranks(self, df: DataFrame) -> DataFrame:
+        """Join the dictionaries of the categories with many labels. The expressions below need rows made so."""
+        spread_by = [quoted(name) for name in df.columns]
+        for name in filter(self._has_dictionary, self.labels):
+            # Labels are ranked by falling count, so one has at most 1 / (rank + 1) of the rows.
+            entries = ((label, rank, 1 / (rank + 1)) for rank, label in enumerate(self.labels[name]))
+            schema = f"_label string, {quoted(_rank_column(name))} int, _share double"
+            keyed = df.withColumn("_label", F.coalesce(name, F.lit(UNANSWERED)))
+            dictionary = local_frame(df.sparkSession, entries, schema)
+            df = join_lookup(keyed, dictionary, ["_label"], spread_by, weight="_share").drop("_label", "_share")
+        return df
+
+    def known_rows(self, df: DataFrame) -> DataFrame:
+        """``with_ranks`` for the rows whose labels all occurred in training."""
+        return self.with_ranks(df).where(self.knows_labels())
+
     def with_inputs(self, df: DataFrame) -> DataFrame:
         """Add ``INPUTS``, a row's features in short: for each column its label's rank or its number, or null."""
         values = (self.label_rank(name) if name in self.labels else finite(F.col(name)) for name in self.columns)
-        return df.select("*", computed_once(F.array(*values).alias(INPUTS)))
+        return self.with_ranks(df).select(*map(quoted, df.columns), computed_once(F.array(*values).alias(INPUTS)))
 
     def knows_labels(self) -> Column:
         """Whether all of a row's labels occurred in training."""
@@ -75,24 +100,32 @@ class Encoding:
 
     def label_rank(self, name: str) -> Column:
         """The rank of a row's label, from 0; null for a label that did not occur in training."""
+        if self._has_dictionary(name):
+            return F.col(_rank_column(name))
         ranks = constant({label: rank for rank, label in enumerate(self.labels[name])}, "map<string,int>")
         return F.try_element_at(ranks, F.coalesce(name, F.lit(UNANSWERED)))
 
     def vector(self, scaled: bool = False) -> Column:
         """A row's features as an array; null if it has an unseen label. A missing number is an error."""
-        numbers = [
-            F.coalesce(finite(F.col(name)), F.raise_error(f"The feature {name} has a missing value; impute it first."))
-            * (scale if scaled else 1.0)
-            for name, label, scale in self.features
-            if label is None
-        ]
+        numbers = [_present(name) * (scale if scaled else 1.0) for name, label, scale in self.features if label is None]
         return F.concat(*(self.indicators(name, scaled) for name in self.labels), F.array(*numbers))
 
+    def sparse_terms(self) -> Column:
+        """The unscaled vector of a row with known labels, as ``sparse_term``s for its numbers and set indicators."""
+        terms = []
+        for name, block in self.blocks.items():
+            if name in self.labels:
+                place = block.start + self.label_rank(name)
+                terms.append(F.when(place < block.stop, sparse_term(place, F.lit(1.0))))
+            else:
+                terms.append(sparse_term(F.lit(block.start), _present(name)))
+        return F.array_compact(F.array(*terms))
+
     def indicators(self, name: str, scaled: bool = False) -> Column:
         """One category's part of the vector: all zeros for its last label, and null for an unseen one."""
         heights = [feature.scale if scaled else 1.0 for feature in self.features if feature.column == name]
         index = self.label_rank(name)
-        if len(heights) < MAX_TABULATED_LABELS:
+        if not self._has_dictionary(name):
             ranks = range(len(self.labels[name]))
             blocks = [[height * (place == rank) for place, height in enumerate(heights)] for rank in ranks]
             return F.get(constant(blocks, "array<array<double>>"), index)
@@ -100,6 +133,9 @@ class Encoding:
         with_spare_place = F.array_insert(F.array_repeat(F.lit(0.0), len(heights)), index + 1, height)
         return F.slice(with_spare_place, 1, len(heights))
 
+    def _has_dictionary(self, name: str) -> bool:
+        return len(self.labels[name]) > MAX_TABULATED_LABELS
+
 
 class EncodedRows(NamedTuple):
     """Rows with ``features`` and ``scaled_features``, their encoding, and how many had an unseen label."""
@@ -123,15 +159,29 @@ def encode_rows(rows: DataFrame, features: FeatureSet) -> EncodedRows:
     """Learn an encoding from the training split and apply it to both, skipping rows with unseen labels."""
     summary = summarize_features(rows, features)
     encoding = learn_encoding(summary)
-    known = encoding.knows_labels()
+    ranked, known = encoding.with_ranks(rows), encoding.knows_labels()
     unseen = [
         sum(n_rows for label, n_rows in counts.items() if label not in summary.training_labels[name])
         for name, counts in summary.test_labels.items()
     ]
     # Only if several categories have unseen labels can a row have two of them, and need counting anew.
-    n_skipped = sum(unseen) if sum(map(bool, unseen)) <= 1 else rows.where(~known).count()
+    n_skipped = sum(unseen) if sum(map(bool, unseen)) <= 1 else ranked.where(~known).count()
     vectors = {"features": encoding.vector(), "scaled_features": encoding.vector(scaled=True)}
-    return EncodedRows(rows.where(known).withColumns(vectors), encoding, n_skipped)
+    encoded = ranked.where(known).withColumns(vectors).drop(*map(_rank_column, features.categories))
+    return EncodedRows(encoded, encoding, n_skipped)
+
+
+def sparse_term(place: Column, value: Column) -> Column:
+    """One entry of a sparse vector."""
+    return F.struct(place.alias("place"), value.alias("value"))
+
+
+def _rank_column(name: str) -> str:
+    return f"_rank_{name}"
+
+
+def _present(name: str) -> Column:
+    return F.coalesce(finite(F.col(name)), F.raise_error(f"The feature {name} has a missing value; impute it first."))
 
 
 def _indicator_scale(n_ones: int, n_rows: int) -> float:
@@ -142,6 +192,6 @@ def _number_scale(buckets: Sequence[Bucket]) -> float:
     if not buckets or buckets[0].lowest == buckets[-1].highest:
         return 0.0
     n_rows = sum(bucket.n_rows for bucket in buckets)
-    total = math.fsum(bucket.total for bucket in buckets)
-    spread = math.fsum(bucket.total_of_squares for bucket in buckets) - total * total / n_rows
+    mean = math.fsum(bucket.n_rows * bucket.mean for bucket in buckets) / n_rows
+    spread = math.fsum(bucket.n_rows * (bucket.variance + (bucket.mean - mean) ** 2) for bucket in buckets)
     return math.sqrt((n_rows - 1) / spread) if spread > 0 else 0.0

@@ -9,15 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import collect_at_most
-from wavefold.functions.numbers import LOG_BUCKETS_PER_STEP, log_bucket
+from wavefold.functions.moments import weighted_mean, weighted_variance
+from wavefold.functions.numbers import log_bucket
 from wavefold.ml.cells import WEIGHT, count_cells, holds_cells, weight_of
 from wavefold.operators.missing import fill_categories
 from wavefold.operators.profile import stack_labels_and_numbers
 from wavefold.operators.split import SPLIT, TEST, TRAIN
 
-# Every label is a place in a dense vector. Free text with more belongs in wavefold.operators.dictionaries.
-MAX_LABELS = 100_000
 # Numbers are summarized in buckets 0.4% wide, which keep whole numbers up to 255 apart.
 BUCKET_STEPS = 256
 
@@ -48,8 +46,8 @@ class Bucket(NamedTuple):
     lowest: float
     highest: float
     n_rows: float
-    total: float
-    total_of_squares: float
+    mean: float
+    variance: float
 
 
 @dataclass(frozen=True)
@@ -65,22 +63,22 @@ class FeatureSummary:
 def summarize_features(rows: DataFrame, features: FeatureSet) -> FeatureSummary:
     """Summarize rows or cells that have a ``split``, in one pass. A null label counts as 'None'.
 
-    The summary's size depends on the number of labels, not of rows.
+    The summary is about as large as a model: it has an entry per label and per bucket, never per row.
     """
     if not holds_cells(rows) and not features.continuous:
         rows = count_cells(rows, [SPLIT, *features.columns])
     weighted = fill_categories(rows.withColumn(WEIGHT, weight_of(rows)), features.categories)
     number, weight = F.col("number"), F.col(WEIGHT)
+    moments = weighted_mean(number, weight), weighted_variance(number, weight)
     groups = (
         stack_labels_and_numbers(weighted, features.categories, features.numbers, keep=[SPLIT, WEIGHT])
         .groupBy(SPLIT, "column_name", "label", log_bucket(number, BUCKET_STEPS))
-        .agg(F.min(number), F.max(number), F.sum(weight), F.sum(weight * number), F.sum(weight * number * number))
+        .agg(F.min(number), F.max(number), F.sum(weight), *moments)
     )
-    limit = 2 * (MAX_LABELS + len(features.numbers) * BUCKET_STEPS * LOG_BUCKETS_PER_STEP)
 
     labels = {split: {name: {} for name in features.categories} for split in (TRAIN, TEST)}
     buckets, n_training_rows = {name: [] for name in features.numbers}, 0
-    for split, name, label, bucket_no, *figures in collect_at_most(groups, limit, "labels and buckets"):
+    for split, name, label, bucket_no, *figures in groups.collect():
         bucket = Bucket(*figures)
         if label is not None:
             labels[split][name][label] = round(bucket.n_rows)

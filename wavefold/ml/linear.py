@@ -1,27 +1,28 @@
 """Penalized linear models, kept as coefficients and applied as a column expression.
 
-One-hot indicators are nearly collinear, and MLlib's gradient steps cross such a valley slowly: after ten of
-them the error can still be 3% too high. With few features, Spark therefore only sums their covariances, and
-Newton steps on that small matrix reach the minimum within the same ten iterations.
+Spark sums the products of each row's few non-zero terms, and the fit needs nothing but those sums. One-hot
+indicators are nearly collinear with the intercept, and gradient steps cross such a valley slowly. An iteration
+therefore solves for all labels of a category at once, which takes no matrix, since no row has two of them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import collect_at_most
-from wavefold.functions.expressions import constant
-from wavefold.ml.encoding import INPUTS, Encoding
+from wavefold.functions.expressions import computed_once, constant
+from wavefold.functions.moments import varies, weighted_mean
+from wavefold.ml.cells import weight_of
+from wavefold.ml.encoding import INPUTS, Encoding, sparse_term
 
-# Beyond this many features their covariance matrix is not small, and MLlib's distributed solver takes over.
-MAX_DIRECT_FEATURES = 1_000
+# An iteration ends with the best combination of this many earlier moves, which evens out correlated columns.
+_REMEMBERED_MOVES = 10
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,67 @@ class FittedLine:
         return encoded.withColumn(name, prediction)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The means and covariances of the scaled features, followed by the label.
+
+    Only products that occur in some row are held, so the size grows with the labels and not with their square.
+    Numbers are centred before they are multiplied, which keeps a small spread around a large mean.
+    """
+
+    blocks: Sequence[slice]
+    centres: np.ndarray
+    """What was subtracted from each term."""
+    means: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    mean_products: np.ndarray
+
+    @classmethod
+    def of(cls, training: DataFrame, encoding: Encoding, label: str) -> Moments:
+        """From at least one row or cell, whose labels the encoding knows."""
+        n_features, weight = len(encoding.features), weight_of(training)
+        places = {name: block.start for name, block in encoding.blocks.items() if name not in encoding.labels}
+        places[label] = n_features
+        values = [F.col(name).cast("double") for name in places]
+        found = training.agg(*(F.when(varies(x), weighted_mean(x, weight)).otherwise(F.min(x)) for x in values)).first()
+        centred = training.withColumns({name: F.col(name) - centre for name, centre in zip(places, found, strict=True)})
+
+        # The products with a last term of 1 are the plain sums.
+        extra = F.array(sparse_term(F.lit(n_features), F.col(label)), sparse_term(F.lit(n_features + 1), F.lit(1.0)))
+        sums = (
+            encoding.with_ranks(centred)
+            .select(weight.alias("weight"), computed_once(F.concat(encoding.sparse_terms(), extra).alias("terms")))
+            .select("weight", "terms", F.explode("terms").alias("a"))
+            .select("weight", "a", F.explode("terms").alias("b"))
+            .groupBy(F.col("a.place").alias("row"), F.col("b.place").alias("column"))
+            .agg(F.sum(F.col("weight") * F.col("a.value") * F.col("b.value")))
+        )
+        rows, columns, totals = (values.to_numpy() for values in sums.toArrow().columns)
+        scales = np.array([*(feature.scale for feature in encoding.features), 1, 1])
+        is_sum, is_product = rows > n_features, np.maximum(rows, columns) <= n_features
+        products = totals * scales[rows] * scales[columns] / totals[is_sum & (rows == columns)]
+        centres = np.bincount(list(places.values()), found, len(scales)) * scales
+        means = np.bincount(columns[is_sum], products[is_sum], len(scales))
+        blocks = list(encoding.blocks.values())
+        return cls(blocks, centres[:-1], means[:-1], rows[is_product], columns[is_product], products[is_product])
+
+    def covariances(self, coefficients: np.ndarray, label_weight: float) -> np.ndarray:
+        """Each term's covariance with a weighted sum of the features and the label."""
+        weights = np.append(coefficients, label_weight)
+        products = np.bincount(self.rows, self.mean_products * weights[self.columns], len(weights))
+        return products - self.means * (self.means @ weights)
+
+    def squared_error(self, coefficients: np.ndarray) -> float:
+        """The mean squared error of the coefficients, with the best intercept for them."""
+        return max(float(np.append(coefficients, -1) @ self.covariances(coefficients, -1)), 0.0)
+
+    @property
+    def label_deviation(self) -> float:
+        """The label's population standard deviation."""
+        return self.squared_error(np.zeros(len(self.means) - 1)) ** 0.5
+
+
 @dataclass(frozen=True)
 class ElasticNet:
     """Settings for least squares with an intercept and a mix of L1 and L2 penalties on the scaled features."""
@@ -58,70 +120,61 @@ class ElasticNet:
     max_iterations: int = 10
     tolerance: float = 1e-6
 
-    def fit(self, examples: DataFrame, n_features: int) -> FittedLine:
-        """Minimize ``objective`` over rows of ``features, label, weight``."""
-        if n_features > MAX_DIRECT_FEATURES:
-            return self._fit_distributed(examples)
-        means, covariance = _moments(examples, n_features)
-        coefficients = np.zeros(n_features)
-        # Below this, the label's variance is rounding noise and there is nothing to explain.
-        if covariance[-1, -1] > 1e-14 * means[-1] ** 2:
-            ridge = self.penalty * (1 - self.l1_share) / np.sqrt(covariance[-1, -1]) * np.eye(n_features)
-            coefficients = self._minimize(covariance[:-1, :-1] + ridge, covariance[-1, :-1])
+    def fit(self, moments: Moments) -> FittedLine:
+        """Minimize ``objective`` by block coordinate descent, the same way for any number of features."""
+        coefficients = self._minimize(moments) if moments.label_deviation else np.zeros(len(moments.means) - 1)
+        means = moments.centres + moments.means
         return FittedLine(float(means[-1] - means[:-1] @ coefficients), coefficients.tolist())
 
-    def objective(self, line: FittedLine, rmse: float, label_deviation: float) -> float:
-        """Half the mean squared error plus the penalties, as MLlib defines them."""
-        l1 = sum(abs(value) for value in line.coefficients)
-        l2 = sum(value * value for value in line.coefficients) / (2 * label_deviation)
-        return rmse**2 / 2 + self.penalty * (self.l1_share * l1 + (1 - self.l1_share) * l2)
+    def objective(self, coefficients: Sequence[float], moments: Moments) -> float:
+        """Half the mean squared error plus the penalties, as MLlib defines them. The label must vary."""
+        point = np.asarray(coefficients)
+        l1, l2 = self._penalties(moments)
+        return float(moments.squared_error(point) / 2 + l1 * np.abs(point).sum() + l2 * (point @ point) / 2)
 
-    def _minimize(self, curvature: np.ndarray, pull: np.ndarray) -> np.ndarray:
-        """Each iteration finds which coefficients are zero by a coordinate sweep, then solves for the others."""
-        l1 = self.penalty * self.l1_share
+    def _penalties(self, moments: Moments) -> tuple[float, float]:
+        return self.penalty * self.l1_share, self.penalty * (1 - self.l1_share) / moments.label_deviation
 
-        def loss(point: np.ndarray) -> float:
-            return point @ curvature @ point / 2 - pull @ point + l1 * np.abs(point).sum()
-
-        best = np.zeros(len(pull))
+    def _minimize(self, moments: Moments) -> np.ndarray:
+        l1, l2 = self._penalties(moments)
+        squares = np.bincount(moments.rows, moments.mean_products * (moments.rows == moments.columns)) + l2
+        best, moves = np.zeros(len(moments.means) - 1), deque(maxlen=_REMEMBERED_MOVES)
         for _ in range(self.max_iterations):
-            before = loss(best)
-            for place in np.flatnonzero(curvature.diagonal() > 0):
-                best[place] = 0
-                rest = pull[place] - curvature[place] @ best
-                best[place] = (rest - np.clip(rest, -l1, l1)) / curvature[place, place]
-            free, newton = best != 0, np.zeros(len(pull))
-            newton[free] = np.linalg.lstsq(curvature[free][:, free], (pull - l1 * np.sign(best))[free], rcond=None)[0]
-            best = min([best, *(best + (newton - best) / 2**halvings for halvings in range(12))], key=loss)
-            if before - loss(best) <= self.tolerance * abs(before):
+            start, swept = best, best.copy()
+            for block in moments.blocks:
+                swept[block] = 0
+                pull = -moments.covariances(swept, -1)[block]
+                swept[block] = _solve_block(pull, squares[block], moments.means[block], l1)
+
+            directions = np.array([*moves, swept - start]) * (swept != 0)
+            curvature = directions @ np.array([moments.covariances(move, 0)[:-1] + l2 * move for move in directions]).T
+            slope = directions @ (moments.covariances(swept, -1)[:-1] + l2 * swept + l1 * np.sign(swept))
+            leap = np.linalg.lstsq(curvature, -slope, rcond=None)[0] @ directions
+            best = min((swept + share * leap for share in (0, 1, 0.5, 0.1)), key=lambda x: self.objective(x, moments))
+            moves.append(best - start)
+            if self.objective(best, moments) >= (1 - self.tolerance) * self.objective(start, moments):
                 break
         return best
 
-    def _fit_distributed(self, examples: DataFrame) -> FittedLine:
-        solved = LinearRegression(
-            regParam=self.penalty,
-            elasticNetParam=self.l1_share,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            standardization=False,
-            weightCol="weight",
-        ).fit(examples.withColumn("features", array_to_vector("features")))
-        return FittedLine(solved.intercept, solved.coefficients.toArray().tolist())
-
-
-def _moments(examples: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted means and covariances of the features followed by the label. Zeros are never multiplied."""
-    terms = examples.select("weight", F.concat(F.array(F.lit(1.0)), "features", F.array("label")).alias("terms"))
-    products = (
-        terms.select("*", F.posexplode("terms").alias("row", "first"))
-        .where(F.col("first") != 0)
-        .select("*", F.posexplode("terms").alias("column", "second"))
-        .where((F.col("second") != 0) & (F.col("column") >= F.col("row")))
-        .groupBy("row", "column")
-        .agg(F.sum(F.col("weight") * F.col("first") * F.col("second")))
-    )
-    sums = np.zeros((n_features + 2, n_features + 2))
-    for row, column, total in collect_at_most(products, sums.size, "sums of products"):
-        sums[row, column] = sums[column, row] = total
-    means = sums[0, 1:] / sums[0, 0]
-    return means, sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
+
+def _solve_block(pull: np.ndarray, squares: np.ndarray, means: np.ndarray, l1: float) -> np.ndarray:
+    """The best coefficients for one number, or for all indicators of one category, with the others held fixed."""
+
+    def shrunk(values: np.ndarray) -> np.ndarray:
+        return values - values.clip(-l1, l1)
+
+    if len(pull) <= 1:
+        variances = squares - means**2
+        return np.divide(shrunk(pull), variances, out=np.zeros_like(pull), where=variances > 0)
+
+    # Indicators interact only through their mean effect, which the intercept takes back. Given that offset,
+    # each coefficient is known, and their mean effect is piecewise linear in it.
+    def coefficients(offset: float) -> np.ndarray:
+        return shrunk(pull + means * offset) / squares
+
+    kinks = np.sort(np.concatenate([(l1 - pull) / means, (-l1 - pull) / means]))
+    piece = bisect_left(kinks, 0, key=lambda offset: offset - means @ coefficients(offset))
+    beyond = 2 * np.abs(kinks).max() + 1
+    signs = np.sign(coefficients(np.concatenate([[-beyond], kinks, [beyond]])[piece : piece + 2].mean()))
+    shares = np.abs(signs) * means / squares
+    return coefficients(shares @ (pull - l1 * signs) / max(1 - shares @ means, 1e-15))

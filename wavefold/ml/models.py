@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,10 @@ from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import all_of
 from wavefold.functions.numbers import indicator
 from wavefold.ml.binning import BinEdges, apply_bins, learn_bin_edges
-from wavefold.ml.cells import WEIGHT, amount_cells, count_cells, holds_cells
+from wavefold.ml.cells import amount_cells, count_cells, holds_cells
 from wavefold.ml.encoding import INPUTS, Encoding, Feature, learn_encoding
 from wavefold.ml.features import FeatureSet, summarize_features
-from wavefold.ml.linear import ElasticNet, FittedLine
+from wavefold.ml.linear import ElasticNet, FittedLine, Moments
 from wavefold.ml.trees import FittedTree, Node, Tree
 from wavefold.operators.split import SPLIT, training_rows
 from wavefold.sources.versions import VersionedFolder
@@ -51,6 +52,11 @@ class PreparedData:
     encoding: Encoding
     bin_edges: BinEdges
 
+    @cached_property
+    def moments(self) -> Moments:
+        """All that a linear model needs of the training cells. It is computed once, for any number of fits."""
+        return Moments.of(training_rows(self.cells), self.encoding, self.task.label)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -128,15 +134,11 @@ def fit(data: PreparedData, **settings: float) -> Model:
     task, encoding = data.task, data.encoding
     if encoding.n_rows == 0:
         return Model(encoding, None, task.binary)
-    examples = apply_bins(training_rows(data.cells), data.bin_edges).select(
-        encoding.vector(scaled=True).alias("features"),
-        F.col(task.label).alias("label"),
-        F.col(WEIGHT).alias("weight"),
-    )
     learner = replace(task.learner, **settings)
     if isinstance(learner, Tree):
-        return Model(encoding, learner.fit(examples, encoding, data.bin_edges), task.binary)
-    return Model(encoding, learner.fit(examples, len(encoding.features)), task.binary)
+        tree = learner.fit(training_rows(data.cells), task.label, encoding, data.bin_edges)
+        return Model(encoding, tree, task.binary)
+    return Model(encoding, learner.fit(data.moments), task.binary)
 
 
 def train(rows: DataFrame, task: Task) -> Model:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from wavefold.cluster import concurrently, local_frame
 from wavefold.functions.moments import weighted_count
+from wavefold.ml.binning import learn_bin_edges
 from wavefold.ml.cells import WEIGHT
 from wavefold.ml.explain import linear_terms
+from wavefold.ml.features import summarize_features
 from wavefold.ml.metrics import regression_metrics, tree_auc
 from wavefold.ml.models import Task, collapse, fit, prepare
 from wavefold.operators.joins import complete_groups
 from wavefold.operators.schema import pad_columns, union_tables
 from wavefold.operators.split import SPLIT, TEST, TRAIN, held_out_rows, training_rows
 
-# The solver iterates on a small matrix of sums, not on the data, so many iterations cost next to nothing.
+# The solver iterates on sums, not on the data, so many iterations cost next to nothing.
 _TO_CONVERGENCE = {"max_iterations": 2_000, "tolerance": 1e-12}
 
 
@@ -41,7 +43,7 @@ def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], dra
     """``max_depth, fold, n_fit, n_held, auc, mean_auc, chosen`` for a tree with a binary label.
 
     Only the training split is used, and a row's fold is ``draw`` modulo ``n_folds``. All folds share one
-    encoding. The depth with the highest mean AUC is chosen, the smaller one in a tie.
+    encoding, but learn their own bins. The depth with the highest mean AUC is chosen, the smaller one in a tie.
     """
     fold = F.col("fold")
     data = prepare(training_rows(rows).withColumn("fold", (draw % n_folds).cast("int")), task, keep=["fold"])
@@ -52,8 +54,10 @@ def cross_validate_depth(rows: DataFrame, task: Task, depths: Sequence[int], dra
         held_cells = data.encoding.with_inputs(data.cells.where(fold == held))
         if sizes[held] == sum(sizes):
             return pad_columns(held_cells.limit(0), {"max_depth": "int", "probability": "double"})
+        fit_cells = data.cells.where(fold != held)
+        edges = learn_bin_edges(summarize_features(fit_cells, task.features), task.learner.max_bins)
         # Splits are chosen without looking ahead, so the shallower trees are the top levels of the deepest.
-        tree = fit(replace(data, cells=data.cells.where(fold != held)), max_depth=max(depths)).predictor
+        tree = fit(replace(data, cells=fit_cells, bin_edges=edges), max_depth=max(depths)).predictor
         by_depth = (part for depth in depths for part in (F.lit(depth), tree.mean_at(depth)))
         scores = F.stack(F.lit(len(depths)), *by_depth).alias("max_depth", "probability")
         return tree.route(held_cells, data.encoding).select("*", scores)
@@ -78,9 +82,8 @@ def penalty_path(rows: DataFrame, task: Task, penalties: Sequence[float]) -> Dat
 
     def solve(penalty: float) -> DataFrame:
         model = fit(data, penalty=penalty, **_TO_CONVERGENCE)
-        errors = regression_metrics(model.score(data.cells), task.label).first()
-        learner, deviation = replace(task.learner, penalty=penalty), errors.constant_rmse
-        objective = learner.objective(model.predictor, errors.rmse, deviation) if deviation else None
+        learner, varies = replace(task.learner, penalty=penalty), model.predictor and data.moments.label_deviation
+        objective = learner.objective(model.predictor.coefficients, data.moments) if varies else None
         return linear_terms(rows.sparkSession, model).select(
             F.lit(float(penalty)).alias("penalty"),
             "term",
@@ -88,7 +91,7 @@ def penalty_path(rows: DataFrame, task: Task, penalties: Sequence[float]) -> Dat
             F.lit(objective).cast("double").alias("objective"),
         )
 
-    return union_tables(concurrently(rows.sparkSession, solve, penalties)).where(F.isnotnull("objective"))
+    return union_tables(map(solve, penalties)).where(F.isnotnull("objective"))
 
 
 def validate_forward(rows: DataFrame, task: Task, test_waves: Sequence[int]) -> DataFrame:

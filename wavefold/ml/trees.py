@@ -4,22 +4,31 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from wavefold.functions.expressions import constant
-from wavefold.ml.binning import BinEdges
+from wavefold.cluster import shared_folder
+from wavefold.functions.expressions import computed_once, constant
+from wavefold.ml.binning import BinEdges, apply_bins
+from wavefold.ml.cells import weight_of
 from wavefold.ml.encoding import INPUTS, Encoding
+from wavefold.sources.storage import Location
 
 _PLACE = "_node_place"
 
+# The columns that are read of a tree which MLlib has saved.
+_SAVED_NODE = """
+    id int, prediction double, impurityStats array<double>, leftChild int, rightChild int,
+    split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+"""
+
 
 class Node(NamedTuple):
     """Rows whose unscaled feature is at or below ``threshold`` go from node n to 2n, others to 2n + 1.
@@ -112,14 +121,28 @@ class Tree:
     max_depth: int = 5
     max_bins: int = 32
 
-    def fit(self, examples: DataFrame, encoding: Encoding, edges: BinEdges) -> FittedTree:
-        """Grow a tree from ``features, label, weight``, whose numbers have been binned by ``edges``."""
+    def fit(self, training: DataFrame, label: str, encoding: Encoding, edges: BinEdges) -> FittedTree:
+        """Grow a tree from rows or cells whose labels the encoding knows, cutting numbers only at ``edges``."""
+        spark, terms = training.sparkSession, encoding.sparse_terms().alias("terms")
+        examples = (
+            encoding.with_ranks(apply_bins(training, edges))
+            .select(F.col(label).alias("label"), weight_of(training).alias("weight"), computed_once(terms))
+            .select("label", "weight", _sparse_vector(F.col("terms"), len(encoding.features)).alias("features"))
+        )
         # The numbers have at most max_bins values left, so a high maxBins adds no bins. It only stops MLlib
         # from looking for those values in a random sample.
         estimator = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=10_000, weightCol="weight", seed=1)
-        grown = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-        # MLlib's nodes have no Python wrapper.
-        return FittedTree(sorted(_read_nodes(grown._call_java("rootNode"), 1, encoding, edges)))
+        with Location(spark, shared_folder(spark)).staging_folder() as staging:
+            estimator.fit(examples).save(str(staging / "tree"))
+            saved = spark.read.schema(_SAVED_NODE).parquet(str(staging / "tree/data")).collect()
+        return FittedTree(sorted(_read_nodes({node.id: node for node in saved}, 0, 1, encoding, edges)))
+
+
+def _sparse_vector(terms: Column, size: int) -> Column:
+    """An MLlib vector of the terms. Parsing its JSON form is the one way to make a sparse one without a UDF."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": terms["place"], "values": terms["value"]}
+    described = F.array(F.struct(*(part.alias(name) for name, part in parts.items())))
+    return F.from_json(F.to_json(described), ArrayType(VectorUDT()))[0]
 
 
 def _of_node(values: Sequence[float], data_type: str) -> Column:
@@ -127,19 +150,21 @@ def _of_node(values: Sequence[float], data_type: str) -> Column:
     return F.get(constant(values, f"array<{data_type}>"), _PLACE)
 
 
-def _read_nodes(grown: JavaObject, node_id: int, encoding: Encoding, edges: BinEdges) -> list[Node]:
+def _read_nodes(
+    saved: Mapping[int, Row], saved_id: int, node_id: int, encoding: Encoding, edges: BinEdges
+) -> list[Node]:
     """A node of MLlib's tree, followed by its descendants."""
-    node = Node(node_id, round(grown.impurityStats().count()), grown.prediction())
-    if not grown.numDescendants():
+    grown = saved[saved_id]
+    node = Node(node_id, round(grown.impurityStats[0]), grown.prediction)
+    if grown.leftChild < 0:
         return [node]
-    below = _read_nodes(grown.leftChild(), 2 * node_id, encoding, edges)
-    below += _read_nodes(grown.rightChild(), 2 * node_id + 1, encoding, edges)
+    below = _read_nodes(saved, grown.leftChild, 2 * node_id, encoding, edges)
+    below += _read_nodes(saved, grown.rightChild, 2 * node_id + 1, encoding, edges)
     # Rounding can make MLlib split rows whose means are the same; such a split explains nothing.
     if math.isclose(below[0].mean, node.mean, rel_tol=1e-14):
         return [node]
-    split = grown.split()
-    feature_no = split.featureIndex()
-    name, label, scale = encoding.features[feature_no]
+    feature_no, (cut,) = grown.split
+    name, label, _ = encoding.features[feature_no]
     # MLlib cuts halfway between two bins' edges, and all values up to the lower edge belong to the left.
-    threshold = edges[name][bisect_right(edges[name], split.threshold() / scale) - 1] if label is None else 0.5
+    threshold = edges[name][bisect_right(edges[name], cut) - 1] if label is None else 0.5
     return [node._replace(feature_no=feature_no, threshold=threshold), *below]

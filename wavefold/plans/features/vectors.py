@@ -33,7 +33,7 @@ def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows of ``pay_features`` by wave and id. Only those are encoded."""
     rows = split_rows(spark, data_dir).select(*RESPONSE_KEY, SPLIT, *PAY_FEATURES.columns)
     encoding = learn_encoding(summarize_features(rows, PAY_FEATURES))
-    return preview(rows.where(encoding.knows_labels()), RESPONSE_KEY).select(
+    return preview(encoding.known_rows(rows), RESPONSE_KEY).select(
         "row_no",
         *RESPONSE_KEY,
         encoding.vector().alias("features"),

@@ -40,7 +40,7 @@ def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     optional = ("vacation_days", "prev_total_comp")
     rows = split_rows(spark, data_dir)
     complete = impute(rows, learn_fill_values(training_rows(rows), optional, "mean"))
-    encoded = encode_rows(complete, FeatureSet(CATEGORIES, (*PAY_FEATURES.numbers, *optional)))
+    encoded = encode_rows(complete, FeatureSet(CATEGORIES, (*PAY_FEATURES.numbers, *optional), continuous=True))
     return encoded.rows.select(*RESPONSE_KEY, SPLIT, "features", "scaled_features")
 
 
@@ -92,4 +92,4 @@ def pay_tree_test_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encodable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
     rows = split_rows(spark, data_dir)
     encoding = learn_encoding(summarize_features(rows, PAY_FEATURES))
-    return rows.where(encoding.knows_labels()), encoding
+    return encoding.known_rows(rows), encoding
