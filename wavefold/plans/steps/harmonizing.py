@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,20 @@ from wavefold.functions.dates import DATE_TEXT_LENGTH, parse_day_first
 from wavefold.functions.numbers import finite, parse_double, sum_present, truncate_to_int
 from wavefold.functions.text import regex_rewrite, text_prefix
 from wavefold.operators.missing import fill_numbers
-from wavefold.operators.schema import copy_column, pad_columns, rename_columns, select_columns
+from wavefold.operators.schema import copy_column, pad_columns, rename_columns, select_columns, union_tables
 from wavefold.sources.tables import read_table
-from wavefold.study.forms import FORM_2018, FORM_2019, FORM_2020, QUESTIONS, RESPONSE_KEY, WaveForm
-from wavefold.study.harmonize import name_answers
+from wavefold.study.forms import (
+    FORM_2018,
+    FORM_2019,
+    FORM_2020,
+    FORMS,
+    QUESTIONS,
+    RESPONSE_KEY,
+    WHOLE_NUMBER_QUESTIONS,
+    WaveForm,
+    forms_asking,
+)
+from wavefold.study.harmonize import name_answers, parse_numbers
 from wavefold.study.stages import harmonized_rows, raw_answers
 
 EXTRA_PAY = ("bonus", "stocks", "prev_bonus", "prev_stocks")
@@ -58,15 +70,14 @@ def parsed_bonuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_whole_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The free-text experience and vacation days of 2020 next to the whole numbers read from them."""
-    names = ("experience_years", "vacation_days")
-    numbers = {f"whole_{name}": truncate_to_int(parse_double(F.col(name))) for name in names}
-    return _answers(spark, data_dir, FORM_2020).select(*RESPONSE_KEY, *names).withColumns(numbers)
+    """Age, experience and vacation days of every response, next to the whole numbers that they are cut to."""
+    numbers = {f"whole_{name}": truncate_to_int(F.col(name)) for name in WHOLE_NUMBER_QUESTIONS}
+    return _numbers(spark, data_dir, FORMS, WHOLE_NUMBER_QUESTIONS).withColumns(numbers)
 
 
 def zero_filled_extras(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bonuses and stocks of 2019, with 0 where none was given."""
-    return fill_numbers(_answers(spark, data_dir, FORM_2019).select(*RESPONSE_KEY, *EXTRA_PAY), EXTRA_PAY)
+    """The bonuses and stocks of the waves that ask for any, with 0 where no amount was given."""
+    return fill_numbers(_numbers(spark, data_dir, forms_asking("bonus"), EXTRA_PAY), EXTRA_PAY)
 
 
 def variable_pay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +115,9 @@ def parsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answers(spark: SparkSession, data_dir: str, form: WaveForm) -> DataFrame:
     return name_answers(read_table(spark, data_dir, form.table), form)
+
+
+def _numbers(spark: SparkSession, data_dir: str, forms: Sequence[WaveForm], names: Sequence[str]) -> DataFrame:
+    """The finite numbers that answer the named questions; null where a form does not ask one."""
+    waves = union_tables(parse_numbers(_answers(spark, data_dir, form)) for form in forms)
+    return waves.select(*RESPONSE_KEY, *(finite(F.col(name)).alias(name) for name in names))

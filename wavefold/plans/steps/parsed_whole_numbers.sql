@@ -1,5 +1,6 @@
--- uses: answers, harmonize_waves
-SELECT wave, response_id, raw.experience_years, raw.vacation_days,
-       typed.experience_years AS whole_experience_years, typed.vacation_days AS whole_vacation_days
-FROM answers AS raw JOIN harmonize_waves AS typed USING (wave, response_id)
-WHERE wave = 2020
+-- uses: typed_answers
+SELECT wave, response_id, age, experience_years, vacation_days,
+       TRY_CAST(trunc(age) AS INTEGER) AS whole_age,
+       TRY_CAST(trunc(experience_years) AS INTEGER) AS whole_experience_years,
+       TRY_CAST(trunc(vacation_days) AS INTEGER) AS whole_vacation_days
+FROM typed_answers

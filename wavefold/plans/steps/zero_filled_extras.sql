@@ -1,6 +1,5 @@
-SELECT 2019 AS wave, response_id,
-       CASE WHEN NOT isnan(yearly_bonus) THEN yearly_bonus ELSE 0 END AS bonus,
-       CASE WHEN NOT isnan(yearly_stocks) THEN yearly_stocks ELSE 0 END AS stocks,
-       CASE WHEN NOT isnan(prev_yearly_bonus) THEN prev_yearly_bonus ELSE 0 END AS prev_bonus,
-       CASE WHEN NOT isnan(prev_yearly_stocks) THEN prev_yearly_stocks ELSE 0 END AS prev_stocks
-FROM survey_2019
+-- uses: typed_answers
+SELECT wave, response_id, coalesce(bonus, 0) AS bonus, coalesce(stocks, 0) AS stocks,
+       coalesce(prev_bonus, 0) AS prev_bonus, coalesce(prev_stocks, 0) AS prev_stocks
+FROM typed_answers
+WHERE wave IN (2019, 2020)
