@@ -14,7 +14,7 @@ from wavefold.plans.free_text.spellings import group_job_titles, suggest_technol
 from wavefold.plans.uploads.loading import propose_header_mapping
 from wavefold.study.defaults import WAVE_HEADERS
 from wavefold.study.forms import FORM_2020
-from wavefold.study.roles import ROLE_KEYWORDS
+from wavefold.study.roles import ROLE_KEYWORDS, assign_roles
 
 
 def edit_distance(first, second):
@@ -72,6 +72,17 @@ def test_disguised_titles_get_the_role_of_their_original(spark, tmp_path):
     assert {(grouped[junk].role, grouped[junk].common_title) for junk in ("", "n/a", "🚀")} == {("Other", None)}
 
 
+def test_common_titles_without_a_keyword_keep_roles_of_their_own(spark):
+    titles = [*["Recruiter", "Actuary", "Chef"] * 400, "recruiter (EMEA)", "Actuery", "Lighthouse keeper"]
+    table = spark.createDataFrame([(title,) for title in titles], "job_title string")
+    assert {row.job_title: row.role for row in assign_roles(table, keywords={"Kitchen": "chef|cook"}).collect()} == {
+        **dict.fromkeys(["Recruiter", "recruiter (EMEA)"], "Recruiter"),
+        **dict.fromkeys(["Actuary", "Actuery"], "Actuary"),
+        "Chef": "Kitchen",
+        "Lighthouse keeper": "Other",
+    }
+
+
 def test_nearly_all_sample_responses_get_one_of_a_few_roles(spark, medium_data):
     sizes = group_job_titles(spark, medium_data).toArrow().to_pandas().groupby("role").n_rows.sum()
     assert len(sizes) <= len(ROLE_KEYWORDS) + 1

@@ -1,14 +1,15 @@
 """Reduce free-text job titles to a dozen roles.
 
 The common titles are learned from the data. Every other title is brought to one of them by ignoring
-case, spacing, accents, an appended team or remark, and typos. Keywords then give each title its role.
+case, spacing, accents, an appended team or remark, and typos. Keywords then give each title its role, and
+a common title that no keyword fits is a role of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint
@@ -25,28 +26,28 @@ COMMON_ONE_IN = 500
 
 # Patterns for the plain words of a title. The first role that matches wins, so the general one is last.
 ROLE_KEYWORDS = {
-    "Management": r"manager|\bhead\b|director|\bcto\b|product owner|coach|scrum",
+    "Management": r"manager|\bhead\b|\b(team|tech) ?lead|director|\bcto\b|product owner|coach|scrum",
     "Architecture": r"architect",
     "Design": r"designer|\bux\b",
     "Quality assurance": r"\bqa\b|\btest|quality",
     "Security": r"security",
-    "Operations": r"dev ?ops|reliability|\bsre\b|administrator|infrastructure",
+    "Operations": r"dev ?ops|reliability|\bsre\b|admin|\bdba\b|infrastructure",
     "Data": r"\bdata\b|\bml\b|machine learning|analyst",
     "Research": r"research|\br d\b|scientist",
     "Consulting": r"consultant|berater",
     "Support and documentation": r"support|writer",
-    "Software development": r"software|develop|engineer|programmer|entwickler|разработчик|開発者",
+    "Software development": r"software|develop|\bdev\b|engineer|programmer|entwickler|разработчик|開発者",
 }
 
 # What people append to a title: 'Tester, Payments', 'Tester (Maps)', 'Tester - Search', 'Tester: a remark'.
 _APPENDIX = r'(?s)(?<=\S)(?:,|\h*+[("]|\h++-\h|:\h).*'
 
 
-def assign_roles(df: DataFrame, name: str = "job_title") -> DataFrame:
+def assign_roles(df: DataFrame, name: str = "job_title", keywords: Mapping[str, str] = ROLE_KEYWORDS) -> DataFrame:
     """One row for each distinct title: ``name, common_title, role, n_rows``.
 
     ``common_title`` is the usual spelling of the common title that it stands for, or null if it is near
-    none. Titles that no keyword fits have the role 'Other'.
+    none. ``keywords`` has a pattern for each role, in order. If none fits, the role is the common title, or 'Other'.
     """
     titles = value_counts(df.where(F.isnotnull(name)), name)
     titles = checkpoint(titles.withColumn("core", plain_words(F.regexp_replace(name, _APPENDIX, ""))))
@@ -58,19 +59,19 @@ def assign_roles(df: DataFrame, name: str = "job_title") -> DataFrame:
     common_cores = constant(cores, "array<string>")
     spellings = constant([row["spelling"] for row in common], "array<string>")
     exact = F.try_element_at(constant({core: place for place, core in enumerate(cores)}, "map<string,int>"), "core")
+    common_title = F.get(spellings, "place")
+    matches = (F.when(F.col("core").rlike(pattern), role) for role, pattern in keywords.items())
+    role = F.coalesce(*matches, common_title, F.lit(OTHER_ROLE))
     return (
         titles.withColumn("place", F.coalesce(exact, nearest_spelling(F.col("core"), common_cores)["place"]))
         .withColumn("core", F.coalesce(F.get(common_cores, "place"), "core"))
-        .select(name, F.get(spellings, "place").alias("common_title"), _role(F.col("core")).alias("role"), "n_rows")
+        .select(name, common_title.alias("common_title"), role.alias("role"), "n_rows")
     )
 
 
-def add_role(df: DataFrame, keys: Sequence[str], name: str = "job_title") -> DataFrame:
+def add_role(
+    df: DataFrame, keys: Sequence[str], name: str = "job_title", keywords: Mapping[str, str] = ROLE_KEYWORDS
+) -> DataFrame:
     """Give each row the ``role`` of its title, or null without one. ``keys`` identify a row."""
-    roles = assign_roles(df, name).select(name, "role", F.col("n_rows").alias("_n"))
+    roles = assign_roles(df, name, keywords).select(name, "role", F.col("n_rows").alias("_n"))
     return join_lookup(df, roles, [name], spread_by=keys, weight="_n").drop("_n")
-
-
-def _role(words: Column) -> Column:
-    matches = (F.when(words.rlike(pattern), role) for role, pattern in ROLE_KEYWORDS.items())
-    return F.coalesce(*matches, F.lit(OTHER_ROLE))
