@@ -32,17 +32,30 @@ def join_lookup(
     """Give each row the columns of ``lookup``, which has at most one row per key ``on``.
 
     The lookup is computed once and measured. Within ``spark.wavefold.broadcastBytes`` it is broadcast
-    and the rows stay where they are. Beyond that both sides are shuffled, and the rows of each common
-    key are spread over several tasks by a hash of ``spread_by``, which should identify a row.
-
-    ``weight`` names a lookup column that is proportional to each key's number of rows. Without it, the
-    shuffled join counts the rows first.
+    and the rows stay where they are. Beyond that, it is joined by ``join_salted``.
     """
-    on, lookup = list(on), checkpoint(lookup)
+    lookup = checkpoint(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if _total(lookup, _row_bytes(lookup)) <= limit:
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, spread_by, how, weight)
+
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    weight: str | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a stored lookup that is known to grow with the rows.
+
+    Both sides are shuffled, and the rows of each common key are spread over several tasks by a hash of
+    ``spread_by``, which should identify a row. ``weight`` names a lookup column that is proportional to each
+    key's number of rows. Without it, the rows are counted first.
+    """
+    on = list(on)
     if weight is None:
         weights = checkpoint(rows.groupBy(*on).agg(F.count("*").alias(_WEIGHT)))
     else:
