@@ -64,6 +64,7 @@ SCHEMAS = {
         ]
     ),
     "survey_csv": pa.schema({"file_id": "int64", "record_no": "int64", "wave": "int32", "csv_text": "string"}),
+    "wave_exports": pa.schema({"block_id": "int64", "wave": "int32", "block_text": "string"}),
     "wave_headers": pa.schema({"wave": "int32", "field_name": "string", "header_text": "string"}),
     "technology_rules": pa.schema(
         {"rule_id": "int64", "whole_value": "bool", "old_text": "string", "new_text": "string"}
@@ -206,6 +207,8 @@ def _awkward_uploads(rng: random.Random) -> list[dict]:
         (2019, upload(FORM_2019, 60, quoting=csv.QUOTE_ALL)),
         (2020, upload(FORM_2020, 200, extra=("Age", "", 'Notes, e.g. "x"', "Notes", "Notes"))),
         (2020, [reworded[0].replace("Position ", "Position"), *reworded[1:]]),
+        (2020, [reworded[0].replace("Age", "Alter").replace("City", "Q. City"), *reworded[1:]]),
+        (2020, [f"age,{reworded[0].replace('Age', 'Age?')},City?", *(f"7,{text},x" for text in reworded[1:])]),
         (2021, upload(FORM_2020, 5)),
         (2018, ['"Timestamp,Age', "a,b"]),
         (2018, ["", ""]),

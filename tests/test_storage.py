@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from wavefold.cluster import local_frame
 from wavefold.plans.delivery.exports import export_dashboard_csv
 from wavefold.plans.delivery.stored_tables import add_wave_to_store
 from wavefold.sources.csv_files import read_csv, read_csv_folder, read_single_csv, write_csv_folder, write_single_csv
+from wavefold.sources.storage import Location
 from wavefold.sources.stores import ResponseStore, WaveStore
 from wavefold.sources.tables import read_table
 from wavefold.sources.versions import VersionedFolder
@@ -33,7 +35,9 @@ def after_round_trip(rows):
 
 
 def data_files(folder):
-    return sorted(path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")
+    """The files that Spark and Hadoop readers see."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return sorted(path for path in files if all(part[0] not in "._" for part in path.relative_to(folder).parts))
 
 
 def read_with_python(path):
@@ -48,6 +52,13 @@ def test_reading_infers_types_and_keeps_headers(spark, tmp_path):
     assert tuples(table) == [('he said "x, y"\nand left\\', 1.5, None), ("plain", 2.0, 7)]
 
 
+@pytest.mark.parametrize("record", ["1", "1,2,3", '1,"2"x'])
+def test_reading_never_pads_or_cuts_a_record(spark, tmp_path, record):
+    (tmp_path / "wave.csv").write_text(f"a,b\n{record}\n")
+    with pytest.raises(Exception, match="Record 1 of .*wave.csv is not 2 well-quoted fields"):
+        read_csv(spark, tmp_path / "wave.csv", "a int, b string").collect()
+
+
 def test_a_folder_export_changes_no_value(spark, tmp_path):
     rows = odd_rows(TEXTS)
     table = local_frame(spark, rows, SCHEMA)
@@ -78,17 +89,53 @@ def test_a_single_file_is_written_and_read_by_many_tasks(spark, tmp_path, header
 @pytest.mark.parametrize(("write", "read"), [(write_csv_folder, read_csv_folder), (write_single_csv, read_single_csv)])
 def test_a_rerun_replaces_an_export_and_a_failed_one_does_not(spark, tmp_path, write, read):
     (tmp_path / "notes.txt").write_text("not the library's file")
-    write(spark.range(5), tmp_path)
+    path = Path(write(spark.range(5), tmp_path).removeprefix("file:"))
+
+    def as_another_tool_sees_it():
+        return sorted(record for file in data_files(path) or [path] for record in read_with_python(file)[1:])
+
     write(spark.range(2), tmp_path)
     fails_at_the_end = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))
     with pytest.raises(Exception, match="disk full"):
         write(spark.range(9).withColumn("id", fails_at_the_end), tmp_path)
     assert tuples(read(spark, tmp_path, "id bigint")) == [(0,), (1,)]
+    assert as_another_tool_sees_it() == [["0"], ["1"]]
     write(spark.range(1), tmp_path)
     assert tuples(read(spark, tmp_path, "id bigint")) == [(0,)]
+    assert as_another_tool_sees_it() == [["0"]]
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_swap_that_was_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
+    output, move = VersionedFolder(spark, tmp_path), Location.take_over
+
+    def stop_before_publishing(target, staged):
+        if target.name == "current":
+            raise ConnectionError("cluster lost")
+        move(target, staged)
+
+    output.write(spark.range(5), "old")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "take_over", stop_before_publishing)
+        output.write(spark.range(2), "new")
+    assert VersionedFolder(spark, tmp_path).note() == "new"
+    assert spark.read.parquet(str(tmp_path / "current")).count() == 2
+
+
+def test_a_file_of_the_caller_is_never_replaced(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_single_csv(spark.range(3), tmp_path)
+    assert (tmp_path / "export.csv").read_text() == "mine"
+
+
+def test_a_folder_that_executors_cannot_see_is_refused_before_any_work(spark, tmp_path, monkeypatch):
+    driver = os.getpid()
+    monkeypatch.setattr("os.path.isdir", lambda path: os.getpid() == driver and Path(path).is_dir())
+    with pytest.raises(ValueError, match="not shared"):
+        write_single_csv(spark.range(3).select(F.raise_error("a row was read").cast("string")), tmp_path)
+
+
 def test_exports_work_through_a_hadoop_mount_table(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./shared", tmp_path.as_uri())
     write_single_csv(spark.range(3), "viewfs://exports/shared/single")
@@ -97,16 +144,16 @@ def test_exports_work_through_a_hadoop_mount_table(spark, tmp_path):
 
 
 def test_an_output_that_was_never_completed_cannot_be_read(spark, tmp_path):
-    (tmp_path / "v000001").mkdir()
+    (tmp_path / "_versions/current/v000001/staged").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
         VersionedFolder(spark, tmp_path).read()
 
 
 def test_the_dashboard_export_sets_aside_what_it_cannot_load(spark, awkward_data, tmp_path):
     export_dashboard_csv(spark, awkward_data, str(tmp_path))
-    bad_records = VersionedFolder(spark, tmp_path / "quarantine/bad_records").read()
+    bad_records = spark.read.parquet(str(tmp_path / "quarantine/bad_records"))
     assert_same_table(bad_records, expected("bad_csv_records", awkward_data))
-    refused = VersionedFolder(spark, tmp_path / "quarantine/refused_files").read()
+    refused = spark.read.parquet(str(tmp_path / "quarantine/refused_files"))
     assert {row.status for row in refused.collect()} == {"no_header", "bad_header", "unknown_wave", "missing_columns"}
 
 
@@ -116,13 +163,16 @@ def test_adding_a_wave_leaves_earlier_ones_untouched(spark, awkward_data, tmp_pa
 
     add_wave_to_store(spark, awkward_data, str(tmp_path))
     before = earlier_files()
-    stopped_load = tmp_path / "wave=2020" / "v000009"
+    stopped_load = tmp_path / "_versions/wave=2020/v000009/staged"
     spark.range(3).write.parquet(str(stopped_load))
-    assert_same_table(WaveStore(spark, tmp_path).read(), expected("clean_survey", awkward_data))
+    wanted = expected("clean_survey", awkward_data)
+    assert_same_table(WaveStore(spark, tmp_path).read(), wanted)
+    assert_same_table(spark.read.parquet(str(tmp_path)).select(wanted.column_names), wanted)
 
     add_wave_to_store(spark, awkward_data, str(tmp_path))
     stored = WaveStore(spark, tmp_path).read()
-    assert_same_table(stored, expected("clean_survey", awkward_data))
+    assert_same_table(stored, wanted)
+    assert_same_table(spark.read.parquet(str(tmp_path)).select(wanted.column_names), wanted)
     assert earlier_files() == before
     assert "PartitionFilters: [isnotnull(wave" in physical_plan(stored.where(F.col("wave") == 2019))
 
@@ -142,7 +192,29 @@ def test_merges_in_any_order_give_the_same_table(spark, awkward_data, tmp_path):
 
     store.initialize(wave)
     store.merge(feed)
-    assert VersionedFolder(spark, tmp_path / "merges").read().count() == 0
+    assert_same_table(store.read(), wanted)
     store.compact()
     assert_same_table(store.read(), wanted)
     assert "Join" not in physical_plan(store.read())
+
+
+def test_a_merge_never_reads_earlier_ones(spark, tmp_path):
+    def merge(*hours):
+        rows = local_frame(spark, [(1, hour, hour) for hour in hours], "response_id long, delivery_id long, answer int")
+        store.merge(rows.withColumn("saved_at", F.timestamp_seconds(F.col("answer") * 3600)))
+
+    store = ResponseStore(spark, str(tmp_path))
+    store.initialize(local_frame(spark, [(1, -1), (2, -1)], "response_id long, answer int"))
+    # Each merged file is made unreadable for as long as further merges run.
+    contents = {}
+    for hour in range(20):
+        merge(hour)
+        for path in set(tmp_path.rglob("merges/*.parquet")) - set(contents):
+            contents[path] = path.read_bytes()
+            path.write_bytes(b"unreadable")
+    for path, content in contents.items():
+        path.write_bytes(content)
+    store.compact_if_due()
+    merge(3)
+    assert len(contents) == 20 and sum("merges" in file for file in store.read().inputFiles()) == 1
+    assert tuples(store.read().select("response_id", "answer")) == [(1, 19), (2, -1)]

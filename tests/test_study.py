@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from tests.made_up_data import csv_record, header_rows, random_answers
-from tests.support import assert_same_table, expected, run_sql, tuples
+from tests.made_up_data import csv_record, header_rows, random_answers, write_tables
+from tests.support import assert_same_table, expected, physical_plan, run_sql, settings, tuples
 from wavefold.catalog import all_queries
 from wavefold.cli import main
 from wavefold.plans.cleaning.tables import clean_survey
@@ -31,7 +32,7 @@ def write_export(path, form, questions):
 
 
 def completed_versions(output):
-    return {str(mark.parent.relative_to(output)) for mark in output.rglob(COMPLETE_MARK)}
+    return {str(mark.parent.relative_to(output)).replace("_versions/", "") for mark in output.rglob(COMPLETE_MARK)}
 
 
 def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch, capsys):
@@ -50,7 +51,7 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
     before = completed_versions(output)
     main(["run", "run_salary_study", data_dir, "--output", str(output), "--save", str(tmp_path / "scores")])
     assert "high_pay_tree" in capsys.readouterr().out
-    redone = {"models/elastic_net/v000002", "coefficients/elastic_net/v000001", "scores/elastic_net/v000001"}
+    redone = {"models/elastic_net/current/v000002", "coefficients/elastic_net/v000001", "scores/elastic_net/v000001"}
     assert completed_versions(output) - before == redone
     assert VersionedFolder(spark, tmp_path / "scores").read().dropna().count() == 5
 
@@ -58,7 +59,7 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
     assert_same_table(export, expected("export_cleaned_csv", data_dir))
     reports = ["null_profile", "category_counts", "outlier_rows", "describe_numbers"]
     for folder, report in zip(whole_study.PROFILES, reports, strict=True):
-        assert_same_table(VersionedFolder(spark, output / "profiles" / folder).read(), expected(report, data_dir))
+        assert_same_table(spark.read.parquet(str(output / "profiles" / folder)), expected(report, data_dir))
 
     rule = spark.sql("SELECT 99L AS rule_id, true AS whole_value, 'C#' AS old_text, '.NET' AS new_text")
     rule.write.mode("append").parquet(f"{data_dir}/technology_rules.parquet")
@@ -72,21 +73,54 @@ def test_a_lost_column_is_named(spark, small_data, tmp_path):
     with pytest.raises(ValueError, match="survey_2018 lacks.*'your_level'"):
         harmonize({**tables, FORM_2018: tables[FORM_2018].drop("your_level")})
     export = write_export(tmp_path / "2018.csv", FORM_2018, [name for name in FORM_2018.columns if name != "seniority"])
-    with pytest.raises(ValueError, match="2018.csv lacks.*'Your level'"):
+    with pytest.raises(SystemExit, match="2018.csv is refused: missing_columns.*'seniority'"):
         main(["import-wave", "2018", export, str(tmp_path / "data")])
 
 
-def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path):
+def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path, capsys):
     # A made-up export whose second record opens a quote and never closes it.
     header = csv_record(list(WAVE_HEADERS[2018].values()))
     cities = ["Aldby", '"Brinvik', "Corford", '"Dunmere, East"', "Elstow"]
     (tmp_path / "2018.csv").write_text("\n".join([header, *(f"16/11/2018,30,M,{city},,,,,,,," for city in cities)]))
-    with pytest.raises(Exception, match="Unescaped quote"):
+    for _ in range(2):
         main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data")])
-    main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data"), "--by-line"])
-    assert read_table(spark, tmp_path / "data", "survey_2018").count() == len(cities)
-    with pytest.raises(FileExistsError):
-        main(["import-wave", "2018", str(tmp_path / "2018.csv"), str(tmp_path / "data"), "--by-line"])
+        assert "Stored 2 responses, and set 1 aside" in capsys.readouterr().out
+        stored = read_table(spark, tmp_path / "data", "survey_2018")
+        assert tuples(stored.select("response_id", "city")) == [(1, "Aldby"), (3, "Elstow")]
+    [bad] = spark.read.parquet(str(tmp_path / "data/quarantine/bad_records")).collect()
+    assert (bad.wave, bad.record_no, bad.reason) == (2018, 2, "bad_quoting")
+    assert all(city in bad.csv_text for city in cities[1:4])
+
+
+def test_one_command_goes_from_three_csv_files_to_the_study(spark, tmp_path, capsys):
+    exports = [write_export(tmp_path / f"{form.wave}.csv", form, list(form.columns)) for form in FORMS]
+    with open(exports[0], "a") as export:
+        export.write("too,short\n")
+    output = tmp_path / "study"
+    main(["study", *exports, str(output)])
+    assert "gender_tree" in capsys.readouterr().out
+
+    before = completed_versions(output)
+    files = {form.wave: export for form, export in zip(FORMS, exports, strict=True)}
+    scores = whole_study.run_study_from_csv(spark, str(output / "settings"), str(output), files).dropna()
+    assert completed_versions(output) == before
+    n_exported = spark.read.csv(str(output / "cleaned_csv"), header=True, multiLine=True, escape='"').count()
+    assert tuples(scores.select("n_records", "n_imported", "n_exported")) == [(601, 600, n_exported)] * 5
+
+
+def test_the_study_scans_each_wave_once(spark, tmp_path, monkeypatch):
+    data_dir, write, scans = write_tables(tmp_path / "data"), whole_study.StudyOutputs.write, []
+
+    def write_and_spoil_the_waves(outputs, name, table):
+        scans.extend(re.findall(r"FileScan parquet .*?(survey_\d+)", physical_plan(table)))
+        write(outputs, name, table)
+        for path in tmp_path.glob("data/survey_20*/*.parquet"):
+            path.write_bytes(b"unreadable")
+
+    monkeypatch.setattr(whole_study.StudyOutputs, "write", write_and_spoil_the_waves)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert whole_study.run_salary_study(spark, data_dir).count() == 5
+    assert sorted(scans) == [form.table for form in FORMS]
 
 
 def test_the_default_settings_are_those_of_the_sample_data(spark, small_data):

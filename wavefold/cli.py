@@ -9,10 +9,12 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from wavefold.catalog import Query, all_queries
+from wavefold.plans.delivery.whole_study import run_study_from_csv
+from wavefold.plans.uploads.loading import import_wave
 from wavefold.session import build_session
 from wavefold.sources.versions import VersionedFolder
-from wavefold.study.forms import FORMS, WAVES
-from wavefold.study.importing import import_wave
+from wavefold.study.forms import WAVES
+from wavefold.study.importing import write_default_settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,8 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print("\n".join(_listing(queries)))
     elif arguments.command == "import-wave":
-        form = FORMS[WAVES.index(arguments.wave)]
-        import_wave(build_session(), arguments.csv_path, form, arguments.data_dir, arguments.by_line)
+        _import(arguments.wave, arguments.csv_path, arguments.data_dir)
+    elif arguments.command == "study":
+        _study(dict(zip(WAVES, arguments.csv_paths, strict=True)), arguments.output)
     else:
         query = queries[arguments.query]
         if arguments.output and not _writes_output(query):
@@ -49,9 +52,12 @@ def _parser(query_names: Sequence[str]) -> argparse.ArgumentParser:
 
     load = commands.add_parser("import-wave", help="store a form's CSV export as an input table")
     load.add_argument("wave", type=int, choices=WAVES)
-    load.add_argument("csv_path", help="a CSV file, or a folder of files with the same header")
+    load.add_argument("csv_path", help="the CSV file")
     load.add_argument("data_dir", help="the folder for the input tables")
-    load.add_argument("--by-line", action="store_true", help="take each line as a record, whatever its quotes")
+
+    study = commands.add_parser("study", help="go from the forms' CSV exports to the finished study")
+    study.add_argument("csv_paths", nargs=len(WAVES), metavar="CSV", help=f"the exports of {WAVES}, in this order")
+    study.add_argument("output", help="where the study is written, and resumed from")
     return parser
 
 
@@ -64,6 +70,22 @@ def _listing(queries: dict[str, Query]) -> Iterator[str]:
             yield f"  {marked:28}{purpose}"
 
 
+def _import(wave: int, csv_path: str, data_dir: str) -> None:
+    spark = build_session()
+    write_default_settings(spark, data_dir)
+    n_stored = import_wave(spark, data_dir, data_dir, {wave: csv_path}).count()
+    for refusal in spark.read.parquet(f"{data_dir}/quarantine/refused_exports/wave={wave}").collect():
+        raise SystemExit(f"{csv_path} is refused: {refusal.status} {refusal.missing_fields or ''}")
+    bad_records = f"{data_dir}/quarantine/bad_records/wave={wave}"
+    print(f"Stored {n_stored} responses, and set {spark.read.parquet(bad_records).count()} aside in {bad_records}")
+
+
+def _study(csv_files: dict[int, str], output: str) -> None:
+    spark = build_session()
+    write_default_settings(spark, f"{output}/settings")
+    run_study_from_csv(spark, f"{output}/settings", output, csv_files).show()
+
+
 def _run(query: Query, arguments: argparse.Namespace) -> None:
     spark = build_session()
     result = query(spark, arguments.data_dir, **({"output": arguments.output} if arguments.output else {}))

@@ -7,7 +7,8 @@ file, so one file may hold any share of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ ACCEPTED = "accepted"
 MAX_QUESTIONS = 10_000
 
 
+class Proposal(NamedTuple):
+    """Another header that may stand for a field, in the files of a wave that lack the field's own."""
+
+    wave: int
+    header: str
+    field: str
+
+
 def headers_from_table(table: DataFrame) -> WaveHeaders:
     """The expected headers, from a table of ``wave, field_name, header_text``."""
     headers: dict[int, dict[str, str]] = {}
@@ -38,13 +47,13 @@ def expected_headers(headers: WaveHeaders) -> Column:
     return F.try_element_at(constant(headers, "map<string,map<string,string>>"), F.col("wave").cast("string"))
 
 
-def judge_headers(records: DataFrame, headers: WaveHeaders) -> DataFrame:
+def judge_headers(records: DataFrame, headers: WaveHeaders, proposals: Sequence[Proposal] = ()) -> DataFrame:
     """``file_id, wave, header, status`` for each file that has a header record.
 
     ``header`` is the list of its fields, or null if it is not valid CSV. A file is accepted if it holds
-    every header of its wave, in any order and whatever else it holds.
+    every header of its wave, or one of the ``proposals`` for it, in any order and whatever else it holds.
     """
-    text, expected = F.col("csv_text"), expected_headers(headers)
+    text, expected = F.col("csv_text"), _headers_in_use(headers, proposals)
     header = F.when(is_valid_record(text), F.transform(split_record(text), field_text))
     status = (
         F.when(F.isnull("header"), "bad_header")
@@ -56,34 +65,47 @@ def judge_headers(records: DataFrame, headers: WaveHeaders) -> DataFrame:
     return first_records.select("file_id", "wave", header.alias("header")).withColumn("status", status)
 
 
-def report_files(records: DataFrame, headers: WaveHeaders) -> DataFrame:
+def report_files(records: DataFrame, headers: WaveHeaders, proposals: Sequence[Proposal] = ()) -> DataFrame:
     """For every file, its ``status``, ``n_records``, ``missing_fields`` and ``unexpected_headers``."""
-    expected, header = expected_headers(headers), F.col("header")
-    missing = F.map_keys(F.map_filter(expected, lambda _, text: ~F.array_contains(header, text)))
+    expected, header = _headers_in_use(headers, proposals), F.col("header")
     sizes = records.groupBy("file_id").agg(F.count_if(F.col("record_no") > 0).alias("n_records"))
-    return sizes.join(judge_headers(records, headers), "file_id", "left").select(
+    return sizes.join(judge_headers(records, headers, proposals), "file_id", "left").select(
         "file_id",
         "wave",
         F.coalesce("status", F.lit("no_header")).alias("status"),
         "n_records",
-        F.when(F.isnotnull(header), F.sort_array(missing)).alias("missing_fields"),
+        F.when(F.isnotnull(header), _lacking_fields(expected)).alias("missing_fields"),
         F.sort_array(F.array_except(header, F.map_values(expected))).alias("unexpected_headers"),
     )
 
 
-def judge_records(records: DataFrame, headers: WaveHeaders, fields: Sequence[str] = ()) -> DataFrame:
+def judge_records(
+    records: DataFrame,
+    headers: WaveHeaders,
+    fields: Sequence[str] = (),
+    proposals: Sequence[Proposal] = (),
+    optional: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Every data record with its file's ``wave`` and layout, its own ``fault`` and the ``reason`` to set it aside.
 
     ``reason`` is null for a good record of an accepted file. ``places`` tells where the file has each of
-    ``fields``, counting from 0; a repeated header counts at its first place.
+    ``fields``, counting from 0; a repeated header counts at its first place. ``mapped_fields`` are those whose
+    own header it lacks. ``optional`` has the headers of fields that a file need not hold.
     """
-    expected, header = expected_headers(headers), F.col("header")
-    places = F.transform(
-        constant(list(fields), "array<string>"),
-        lambda field: (F.array_position(header, F.try_element_at(expected, field)) - 1).cast("int"),
-    )
-    layouts = judge_headers(records, headers).select(
-        "file_id", "wave", "status", F.array_size(header).alias("width"), places.alias("places")
+    header = F.col("header")
+    header_maps = _headers_in_use(headers, proposals), constant(optional or {}, "map<string,string>")
+
+    def place_of(field: Column) -> Column:
+        text = F.coalesce(*(F.try_element_at(texts, field) for texts in header_maps))
+        return (F.array_position(header, text) - 1).cast("int")
+
+    layouts = judge_headers(records, headers, proposals).select(
+        "file_id",
+        "wave",
+        "status",
+        F.array_size(header).alias("width"),
+        F.transform(constant(list(fields), "array<string>"), place_of).alias("places"),
+        _lacking_fields(expected_headers(headers)).alias("mapped_fields"),
     )
     data = records.where(F.col("record_no") > 0).drop("wave")
 
@@ -97,17 +119,17 @@ def judge_records(records: DataFrame, headers: WaveHeaders, fields: Sequence[str
     )
 
 
-def good_answers(judged: DataFrame, fields: Sequence[str]) -> DataFrame:
+def good_answers(judged: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The good records of ``judge_records``, with one text column for each of the same ``fields``.
 
-    An empty field is null, as is one that the wave does not have.
+    An empty field is null, as is one that the wave does not have. The columns ``keep`` come last.
     """
     keys = ["file_id", "record_no", "wave"]
     picked = (F.get("values", F.get("places", number)).alias(name) for number, name in enumerate(fields))
     return (
         judged.where(F.isnull("reason"))
-        .select(computed_once(*keys, "places", split_record(F.col("csv_text")).alias("values")))
-        .select(*keys, *picked)
+        .select(computed_once(*keys, *keep, "places", split_record(F.col("csv_text")).alias("values")))
+        .select(*keys, *picked, *keep)
         .select(computed_once("*"))
         .withColumns({name: field_text(F.nullif(name, F.lit(""))) for name in fields})
     )
@@ -146,3 +168,24 @@ def infer_column_types(records: DataFrame, headers: WaveHeaders) -> DataFrame:
         F.zeroifnull("n_values").alias("n_values"),
         F.coalesce(F.get(F.lit(list(FIELD_TYPES)), "widest"), F.lit("string")).alias("inferred_type"),
     )
+
+
+def _lacking_fields(expected: Column) -> Column:
+    return F.sort_array(F.map_keys(F.map_filter(expected, lambda _, text: ~F.array_contains("header", text))))
+
+
+def _headers_in_use(headers: WaveHeaders, proposals: Iterable[Proposal]) -> Column:
+    """``expected_headers``, but a field that a row's ``header`` lacks has the leftmost one that is proposed for it."""
+    accepted: dict[int, dict[str, list[str]]] = {}
+    for wave, text, field in proposals:
+        accepted.setdefault(wave, {}).setdefault(field, []).append(text)
+    if not accepted:
+        return expected_headers(headers)
+    by_wave = constant(accepted, "map<string,map<string,array<string>>>")
+    of_wave = F.try_element_at(by_wave, F.col("wave").cast("string"))
+
+    def in_use(field: Column, own: Column) -> Column:
+        proposed = F.filter("header", lambda text: F.array_contains(F.try_element_at(of_wave, field), text))
+        return F.when(F.array_contains("header", own), own).otherwise(F.coalesce(F.get(proposed, 0), own))
+
+    return F.transform_values(expected_headers(headers), in_use)

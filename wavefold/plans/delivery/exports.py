@@ -22,12 +22,12 @@ def export_dashboard_csv(spark: SparkSession, data_dir: str, output: str | None
     answers = parse_numbers(load_survey_csv(spark, data_dir, f"{output}/quarantine"))
     harmonized = derive_answers(answers, ["file_id", "record_no", "wave"]).select(computed_once("*"))
     cleaned = group_technologies(clean(harmonized), read_rules(spark, data_dir))
-    write_csv_folder(cleaned, f"{output}/export")
-    return read_csv_folder(spark, f"{output}/export", cleaned.schema)
+    write_csv_folder(cleaned, output)
+    return read_csv_folder(spark, output, cleaned.schema)
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the cleaned waves as a folder of CSV files with headers. A rerun replaces it."""
+    """Write the cleaned waves as CSV files with headers, in the folder ``<output>/export``. A rerun replaces it."""
     output = output or scratch_folder(spark, "cleaned_csv")
     cleaned = grouped_rows(spark, data_dir)
     write_csv_folder(cleaned, output)
@@ -35,7 +35,10 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def export_single_csv(spark: SparkSession, data_dir: str, output: str | None = None, header: bool = True) -> DataFrame:
-    """Write the cleaned waves as exactly one CSV file, for tools that cannot read a folder. A rerun replaces it."""
+    """Write the cleaned waves as the one file ``<output>/export.csv``, for tools that cannot read a folder.
+
+    A rerun replaces it.
+    """
     output = output or scratch_folder(spark, "single_file")
     cleaned = grouped_rows(spark, data_dir)
     write_single_csv(cleaned, output, header)

@@ -33,4 +33,5 @@ def upsert_feed_responses(spark: SparkSession, data_dir: str, output: str | None
     store = ResponseStore(spark, output or scratch_folder(spark, "responses"))
     store.initialize(read_table(spark, data_dir, FEED_FORM.table))
     store.merge(read_feed(spark, data_dir))
+    store.compact_if_due()
     return store.read()

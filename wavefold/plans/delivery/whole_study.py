@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +25,16 @@ from wavefold.sources.tables import table_path
 from wavefold.sources.versions import VersionedFolder
 from wavefold.study.cleaning import clean, group_technologies, narrow_to_cohort
 from wavefold.study.forms import FORMS
-from wavefold.study.stages import RULES_TABLE, harmonized_rows, read_rules, with_split
+from wavefold.study.importing import export_records, store_waves, stored_wave
+from wavefold.study.stages import (
+    EXPORTS_TABLE,
+    HEADERS_TABLE,
+    RULES_TABLE,
+    harmonized_rows,
+    read_headers,
+    read_rules,
+    with_split,
+)
 from wavefold.study.tasks import HIGH_PAY_TREE, PAY_FEATURES, PAY_TREE, TASKS
 
 log = logging.getLogger(__name__)
@@ -56,7 +66,7 @@ class StudyOutputs:
 
     def folder(self, name: str) -> VersionedFolder:
         """One output."""
-        return VersionedFolder(self.spark, f"{self.root}/{name}")
+        return VersionedFolder(self.spark, self.root, name)
 
     def is_due(self, name: str) -> bool:
         """Whether an output is missing, unfinished or made from other inputs."""
@@ -72,14 +82,50 @@ class StudyOutputs:
 def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the study from the raw waves into ``output``, and return the models' scores.
 
-    It writes ``cleaned_csv``, ``profiles/*``, ``models/*``, ``coefficients/*`` and ``scores/*``. A restart
-    redoes only the outputs that are unfinished or whose inputs have changed.
+    It writes ``harmonized``, ``cleaned_csv``, ``profiles/*``, ``models/*``, ``coefficients/*`` and ``scores/*``.
+    A restart redoes only the outputs that are unfinished or whose inputs have changed.
     """
-    inputs = [Location(spark, table_path(data_dir, name)) for name in (*(form.table for form in FORMS), RULES_TABLE)]
-    made_from = "\n".join(table.signature() for table in inputs)
-    outputs = StudyOutputs(spark, output or scratch_folder(spark, "study"), made_from)
+    tables = [*(form.table for form in FORMS), RULES_TABLE]
+    made_from = _signature(spark, (table_path(data_dir, name) for name in tables))
+    return _run(StudyOutputs(spark, output or scratch_folder(spark, "study"), made_from), data_dir, data_dir)
 
-    harmonized = harmonized_rows(spark, data_dir)
+
+def run_study_from_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_files: Mapping[int, str] | None = None
+) -> DataFrame:
+    """Run the study from the forms' CSV exports into ``output``, and return the scores with three record counts.
+
+    The exports are ``csv_files``, a path for each wave, or else the table ``wave_exports``. They are imported into
+    ``<output>/waves``, which also holds the quarantine; the rest is as in ``run_salary_study``, restarts included.
+    Of ``n_records`` records, ``n_imported`` are good and ``n_exported`` remain after cleaning.
+    """
+    output = output or scratch_folder(spark, "study")
+    waves_dir = f"{output}/waves"
+    exports = [table_path(data_dir, EXPORTS_TABLE)] if csv_files is None else map(csv_files.get, sorted(csv_files))
+    imported_from = f"{sorted(csv_files or ())}\n" + _signature(spark, [*exports, table_path(data_dir, HEADERS_TABLE)])
+    if any(stored_wave(spark, waves_dir, form).note() != imported_from for form in FORMS):
+        records = export_records(spark, data_dir, csv_files)
+        store_waves(records, read_headers(spark, data_dir), waves_dir, note=imported_from)
+
+    outputs = StudyOutputs(spark, output, f"{imported_from}\n{_signature(spark, [table_path(data_dir, RULES_TABLE)])}")
+    scores = _run(outputs, waves_dir, data_dir)
+    harmonized = outputs.folder("harmonized").read()
+    tables = spark.read.parquet(f"{waves_dir}/quarantine/bad_records"), harmonized, clean(harmonized)
+    n_bad, n_imported, n_exported = concurrently(spark, lambda table: table.count(), tables)
+    counts = {"n_records": n_bad + n_imported, "n_imported": n_imported, "n_exported": n_exported}
+    return scores.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+
+
+def _signature(spark: SparkSession, paths: Iterable[str]) -> str:
+    return "\n".join(Location(spark, path).signature() for path in paths)
+
+
+def _run(outputs: StudyOutputs, waves_dir: str, data_dir: str) -> DataFrame:
+    """The raw waves are read and parsed once. Every other step scans just its columns of the typed table."""
+    spark = outputs.spark
+    if outputs.is_due("harmonized"):
+        outputs.write("harmonized", harmonized_rows(spark, waves_dir))
+    harmonized = outputs.folder("harmonized").read()
     cleaned = clean(harmonized)
     cohort = with_split(narrow_to_cohort(cleaned))
     steps = [
@@ -94,7 +140,7 @@ def run_salary_study(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _export(outputs: StudyOutputs, cleaned: DataFrame) -> None:
     if outputs.is_due("cleaned_csv"):
-        write_csv_folder(cleaned, f"{outputs.root}/cleaned_csv", outputs.made_from)
+        write_csv_folder(cleaned, outputs.root, "cleaned_csv", outputs.made_from)
 
 
 def _profile(outputs: StudyOutputs, name: str, harmonized: DataFrame) -> None:

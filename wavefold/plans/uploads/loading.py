@@ -1,16 +1,21 @@
-"""Queries over ``survey_csv``, the unparsed records of the uploaded files, and ``wave_headers``."""
+"""Queries over CSV text: ``survey_csv``, the records of the uploaded files, and the forms' whole exports."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavefold.cluster import concurrently, scratch_folder
 from wavefold.operators import uploads
 from wavefold.operators.header_matching import propose_fields
+from wavefold.operators.joins import join_lookup
 from wavefold.sources.versions import VersionedFolder
-from wavefold.study.forms import QUESTIONS
-from wavefold.study.stages import read_uploads
+from wavefold.study.defaults import default_proposals
+from wavefold.study.forms import FORMS, QUESTIONS
+from wavefold.study.importing import export_records, store_waves
+from wavefold.study.stages import harmonized_rows, read_headers, read_uploads
 
 
 def load_survey_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,15 +23,36 @@ def load_survey_csv(spark: SparkSession, data_dir: str, output: str | None = Non
 
     What cannot be loaded is kept with its reason in ``<output>/refused_files`` and ``<output>/bad_records``.
     """
-    output = output or scratch_folder(spark, "quarantine")
+    return _load(*read_uploads(spark, data_dir), output or scratch_folder(spark, "quarantine"))
+
+
+def load_mapped_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, proposals: Sequence[uploads.Proposal] | None = None
+) -> DataFrame:
+    """The answers of the files that were refused for a missing header, read with the accepted ``proposals``.
+
+    ``mapped_fields`` names the fields that were found through one; nothing else is guessed. By default the usual
+    rewordings and translations are accepted. ``output`` is a quarantine, as for ``load_survey_csv``.
+    """
     records, headers = read_uploads(spark, data_dir)
-    judged = uploads.judge_records(records, headers, list(QUESTIONS))
-    quarantine = {
-        "refused_files": uploads.report_files(records, headers).where(F.col("status") != uploads.ACCEPTED),
-        "bad_records": uploads.bad_records(judged),
-    }
-    concurrently(spark, lambda name: VersionedFolder(spark, f"{output}/{name}").write(quarantine[name]), quarantine)
-    return uploads.good_answers(judged, list(QUESTIONS))
+    refused = uploads.judge_headers(records, headers).where(F.col("status") == "missing_columns").select("file_id")
+    retried = join_lookup(records, refused, ["file_id"], spread_by=["record_no"], how="inner")
+    proposals = default_proposals(headers) if proposals is None else proposals
+    return _load(retried, headers, output or scratch_folder(spark, "quarantine"), proposals, keep=["mapped_fields"])
+
+
+def import_wave(
+    spark: SparkSession, data_dir: str, output: str | None = None, csv_files: Mapping[int, str] | None = None
+) -> DataFrame:
+    """Store each form's CSV export as its wave's table in ``output``, and return the stored waves harmonized.
+
+    The exports are ``csv_files``, a path for each wave to import, or else the table ``wave_exports``. What cannot
+    be imported is kept with its reason in ``<output>/quarantine``. A rerun replaces the tables, with the same ids.
+    """
+    output = output or scratch_folder(spark, "waves")
+    forms = [form for form in FORMS if csv_files is None or form.wave in csv_files]
+    store_waves(export_records(spark, data_dir, csv_files), read_headers(spark, data_dir), output, forms)
+    return harmonized_rows(spark, output, forms)
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +73,19 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field that each unfamiliar header most likely stands for, judged by its wording and its answers."""
     return propose_fields(*read_uploads(spark, data_dir))
+
+
+def _load(
+    records: DataFrame,
+    headers: uploads.WaveHeaders,
+    output: str,
+    proposals: Sequence[uploads.Proposal] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    spark, judged = records.sparkSession, uploads.judge_records(records, headers, list(QUESTIONS), proposals)
+    quarantine = {
+        "refused_files": uploads.report_files(records, headers, proposals).where(F.col("status") != uploads.ACCEPTED),
+        "bad_records": uploads.bad_records(judged),
+    }
+    concurrently(spark, lambda name: VersionedFolder(spark, output, name).write(quarantine[name]), quarantine)
+    return uploads.good_answers(judged, list(QUESTIONS), keep)

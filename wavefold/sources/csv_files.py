@@ -8,65 +8,67 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavefold.cluster import checkpoint
-from wavefold.functions.csv import count_character, quote_field
-from wavefold.functions.expressions import column
+from wavefold.cluster import collect_at_most
+from wavefold.functions.csv import FIELD_TYPES, field_text, is_valid_record, narrowest_type, quote_field, split_record
+from wavefold.functions.expressions import column, computed_once
+from wavefold.sources.csv_records import records_of_files
 from wavefold.sources.versions import VersionedFolder
 
 # By default Spark escapes with backslashes, trims what it writes and drops NUL characters between quotes.
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-# A file that may hold quoted line breaks is read by one task, so exports are cut into files of this size.
+# Most tools read a file with quoted line breaks in one task, so exports are cut into files of this size.
 RECORDS_PER_FILE = 500_000
-SINGLE_FILE_NAME = "export.csv"
+FOLDER_NAME, SINGLE_FILE_NAME = "export", "export.csv"
 
 _LF, _CRLF = "\n", "\r\n"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object) -> DataFrame:
-    """Read CSV files with a header. Without ``schema``, an extra pass infers the types.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
+    """Read CSV files with many tasks per file, quoted line breaks included. Lines may end in LF or CRLF.
 
-    Quoted line breaks are understood, at the price of one task per file. Pass ``multiLine=False`` for
-    files without them, or use ``read_large_csv``.
+    Without ``schema``, the files' common header gives the names and an extra pass infers the types. A record that
+    is badly quoted, or has another number of fields, is an error; ``study.importing`` sets such records aside.
     """
-    defaults = {**READ_OPTIONS, "header": True, "multiLine": True, "inferSchema": schema is None}
-    return spark.read.options(**{**defaults, **options}).csv(str(path), schema=schema)
+    records, text, fields = records_of_files(spark, path), F.col("csv_text"), F.col("fields")
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = _common_header(records) if schema is None else schema.names
+    # With one column, an empty line is a null. With more it is just a blank line.
+    data = records.where((F.col("record_no") >= int(header)) & ((text != "") | F.lit(len(names) == 1)))
+    split = data.select("*", computed_once(F.when(is_valid_record(text), split_record(text)).alias("fields")))
+    fault = F.format_string(f"Record %d of %s is not {len(names)} well-quoted fields.", "record_no", "file")
+    fits = F.array_size(fields) == len(names)
+    checked = split.select(F.when(fits, fields).otherwise(F.raise_error(fault)).alias("fields"))
 
+    values = [field_text(F.nullif(F.get(fields, place), F.lit(""))) for place in range(len(names))]
+    types = _inferred_types(checked, len(names)) if schema is None else [field.dataType for field in schema]
+    return checked.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True))).toDF(*names)
 
-def read_large_csv(
-    spark: SparkSession, path: str, schema: StructType | str, header: bool = True, line_end: str = _CRLF
-) -> DataFrame:
-    """Read well-formed CSV files of any size with many tasks per file, quoted line breaks included."""
-    lines = spark.read.text(str(path), lineSep=line_end)
-    if lines.where(count_character(F.col("value"), '"') % 2 == 1).count() == 0:
-        return read_csv(spark, path, schema, header=header, multiLine=False, lineSep=line_end, mode="FAILFAST")
-    records = _join_lines(lines, line_end).where(F.col("record_no") >= int(header))
-    parsed = F.from_csv("text", _as_ddl(schema), {**READ_OPTIONS, "lineSep": _LF, "mode": "FAILFAST"})
-    return records.select(F.inline(F.array(parsed)))
 
+def write_csv_folder(df: DataFrame, output: str, name: str = FOLDER_NAME, note: str = "") -> str:
+    """Replace the folder ``<output>/<name>`` with CSV files that each have a header. Returns its path."""
+    export = VersionedFolder(df.sparkSession, output, name)
+    with export.new_version(note) as staged:
+        df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(str(staged), header=True, lineSep=_LF)
+    return str(export.current())
 
-def write_csv_folder(df: DataFrame, output: str, note: str = "") -> str:
-    """Replace the export at ``output`` with CSV files that each have a header. Returns their folder."""
-    with VersionedFolder(df.sparkSession, output).new_version(note) as version:
-        writer = df.write.options(**WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
-        writer.csv(str(version), header=True, lineSep=_LF)
-    return str(version)
 
-
-def read_csv_folder(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
-    """The current export of ``write_csv_folder``."""
-    return read_csv(spark, str(VersionedFolder(spark, output).current()), schema, lineSep=_LF, mode="FAILFAST")
+def read_csv_folder(spark: SparkSession, output: str, schema: StructType | str, name: str = FOLDER_NAME) -> DataFrame:
+    """An export of ``write_csv_folder``. Its files are small and well-formed, so Spark's own reader will do."""
+    reader = spark.read.options(**READ_OPTIONS, header=True, multiLine=True, lineSep=_LF, mode="FAILFAST")
+    return reader.csv(str(VersionedFolder(spark, output, name).current()), schema=schema)
 
 
 def write_single_csv(df: DataFrame, output: str, header: bool = True) -> str:
-    """Replace the export at ``output`` with exactly one CSV file. Returns its path.
+    """Replace the file ``<output>/export.csv``. Returns its path.
 
-    All tasks format their rows side by side, and the parts are then put end to end.
+    All tasks format their rows side by side, and the parts are then put end to end. A place where that cannot
+    work is refused before any row is read.
     """
     fields = (
         F.coalesce(quote_field(column(name)) if data_type == "string" else column(name).cast("string"), F.lit(""))
@@ -74,20 +76,19 @@ def write_single_csv(df: DataFrame, output: str, header: bool = True) -> str:
     )
     # Spark's CSV writer would rewrite the line breaks inside values to match the line end.
     lines = df.select(F.concat_ws(",", *fields))
-    with VersionedFolder(df.sparkSession, output).new_version() as version, version.staging_folder() as staging:
-        staging, target = staging.resolved(), version.resolved() / SINGLE_FILE_NAME
-        if not target.can_assemble():
-            raise ValueError(f"The store at {output} cannot join files; export a folder of CSV files instead.")
-        lines.write.mode("append").text(str(staging), compression="none", lineSep=_CRLF)
-        (staging / "header").write_text(_header_record(df.columns) if header else "")
-        parts = [staging / name for name in staging.names() if name.startswith("part-")]
-        target.assemble([staging / "header", *parts])
-    return str(version / SINGLE_FILE_NAME)
+    export = VersionedFolder(df.sparkSession, output, SINGLE_FILE_NAME)
+    with export.new_version() as staged, staged.parent.resolved().staging_folder() as parts:
+        parts.require_assembly()
+        lines.write.mode("append").text(str(parts), compression="none", lineSep=_CRLF)
+        (parts / "header").write_text(_header_record(df.columns) if header else "")
+        sizes = {name: size for name, size in parts.sizes().items() if name.startswith(("header", "part-"))}
+        (parts.parent / staged.name).assemble(parts, sizes)
+    return str(export.current())
 
 
 def read_single_csv(spark: SparkSession, output: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """The current export of ``write_single_csv``."""
-    return read_large_csv(spark, str(VersionedFolder(spark, output).current() / SINGLE_FILE_NAME), schema, header)
+    """An export of ``write_single_csv``."""
+    return read_csv(spark, str(VersionedFolder(spark, output, SINGLE_FILE_NAME).current()), schema, header)
 
 
 def _header_record(names: list[str]) -> str:
@@ -96,40 +97,12 @@ def _header_record(names: list[str]) -> str:
     return record.getvalue()
 
 
-def _as_ddl(schema: StructType | str) -> str:
-    return schema if isinstance(schema, str) else schema.toNullable().toDDL()
-
+def _common_header(records: DataFrame) -> list[str]:
+    headers = records.where(F.col("record_no") == 0).select(F.transform(split_record(F.col("csv_text")), field_text))
+    return [name for (names,) in collect_at_most(headers.distinct(), 1, "distinct header") for name in names]
 
-def _join_lines(lines: DataFrame, line_end: str) -> DataFrame:
-    """``file, record_no, text``: lines joined into records, which end where the quotes so far are even.
 
-    Each block of a file is numbered on its own, both as if it began outside quotes and as if it began
-    inside. The blocks' totals then tell which is true, and how many records came before.
-    """
-    block = ["file", "block"]
-    in_block = Window.partitionBy(*block).orderBy("line")
-    numbered = checkpoint(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            count_character(F.col("value"), '"').alias("quotes"),
-            "value",
-        ).withColumn("odd", F.sum("quotes").over(in_block) % 2)
-    )
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    n_records = F.when(F.col("inside") == 1, F.col("n_odd")).otherwise(F.col("n_lines") - F.col("n_odd"))
-    starts = (
-        numbered.groupBy(*block)
-        .agg(F.sum("quotes").alias("quotes"), F.sum("odd").alias("n_odd"), F.count("*").alias("n_lines"))
-        .withColumn("inside", F.zeroifnull(F.sum("quotes").over(earlier_blocks)) % 2)
-        .select(*block, "inside", F.zeroifnull(F.sum(n_records).over(earlier_blocks)).alias("first_record"))
-    )
-    ended = F.count_if(F.col("odd") == F.col("inside")).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    return (
-        numbered.join(starts, block)
-        .withColumn("record_no", F.col("first_record") + ended)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(pieces["value"], line_end).alias("text"))
-    )
+def _inferred_types(records: DataFrame, n_columns: int) -> list[str]:
+    values = records.select(F.posexplode("fields").alias("place", "value")).where(F.col("value") != "")
+    widest = dict(values.groupBy("place").agg(F.max(narrowest_type(F.col("value")))).collect())
+    return [FIELD_TYPES[widest.get(place, -1)] for place in range(n_columns)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,11 @@ class Location:
         self._path = self._file_system.makeQualified(given)
         self._text = self._path.toString()
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """From a percent-encoded address, as Spark reports those of its input files."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._text
 
@@ -32,6 +39,11 @@ class Location:
         """The last part of the path."""
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that this lies in."""
+        return Location(self.spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -45,15 +57,21 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._file_system.getFileStatus(self._path).getLen()
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each file in this folder, by sorted name, from one listing."""
+        entries = self._file_system.listStatus(self._path)
+        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
+
+    def usage(self) -> tuple[int, int]:
+        """How many files and how many bytes are stored here."""
+        content = self._file_system.getContentSummary(self._path)
+        return content.getFileCount(), content.getLength()
 
     def signature(self) -> str:
         """A text that changes when the file, or the files in the folder, are replaced or added to."""
-        content = self._file_system.getContentSummary(self._path)
+        n_files, n_bytes = self.usage()
         modified = self._file_system.getFileStatus(self._path).getModificationTime()
-        return f"{self} files={content.getFileCount()} bytes={content.getLength()} modified={modified}"
+        return f"{self} files={n_files} bytes={n_bytes} modified={modified}"
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -63,6 +81,19 @@ class Location:
         finally:
             stream.close()
 
+    def last_byte(self) -> bytes:
+        """The last byte of a file that is not empty."""
+        stream = self._file_system.open(self._path)
+        try:
+            stream.seek(self._file_system.getFileStatus(self._path).getLen() - 1)
+            return bytes([stream.read()])
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._path)
+
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. It is an error if it exists."""
         self.write_bytes(text.encode())
@@ -79,7 +110,7 @@ class Location:
     def staging_folder(self) -> Iterator[Location]:
         """A new hidden folder inside this one, removed again when the block ends."""
         staging = self / f"_staging-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(staging._path)
+        staging.make_folder()
         try:
             yield staging
         finally:
@@ -94,40 +125,49 @@ class Location:
         """This existing file or folder on the file system that really holds it, behind any mount table."""
         return Location(self.spark, self._file_system.resolvePath(self._path).toString())
 
-    def can_assemble(self) -> bool:
-        """Whether ``assemble`` works here. It does not on object stores that cannot join files."""
-        return self._is_mounted() or self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat")
+    def require_assembly(self) -> None:
+        """Raise unless ``assemble`` works on parts in this existing folder, which only the driver has seen so far."""
+        if self._is_mounted():
+            context = self.spark.sparkContext
+            probes = context.parallelize([self._local_path()] * context.defaultParallelism, context.defaultParallelism)
+            if not all(probes.map(os.path.isdir).collect()):
+                raise ValueError(f"{self.parent} is not shared with the executors; export to shared storage.")
+        elif not self._file_system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            raise ValueError(f"The store at {self.parent} cannot join files; export a folder of files instead.")
 
-    def assemble(self, parts: Sequence[Location]) -> None:
-        """Create this file from staged parts, end to end, without passing their bytes through one process.
+    def assemble(self, folder: Location, part_sizes: Mapping[str, int]) -> None:
+        """Create this file from named parts in ``folder``, end to end, without passing them through one process.
 
         On a mounted folder, one task per part copies it to its offset. Elsewhere the file system joins the
         parts itself, as HDFS does by relinking blocks.
         """
-        parts = [part for part in parts if part.size() > 0]
-        if not parts:
+        part_sizes = {name: size for name, size in part_sizes.items() if size}
+        if not part_sizes:
             self.write_text("")
         elif self._is_mounted():
-            self._copy_to_offsets(parts)
+            self._copy_to_offsets(folder._local_path(), part_sizes)
         else:
-            self._concatenate(parts)
+            self._concatenate([folder / name for name in part_sizes])
 
     def _is_mounted(self) -> bool:
         return self._text.startswith("file:")
 
-    def _copy_to_offsets(self, parts: Sequence[Location]) -> None:
-        target = self._path.toUri().getPath()
-        *offsets, length = accumulate((part.size() for part in parts), initial=0)
+    def _local_path(self) -> str:
+        return self._path.toUri().getPath()
+
+    def _copy_to_offsets(self, folder: str, part_sizes: Mapping[str, int]) -> None:
+        target = self._local_path()
+        *offsets, length = accumulate(part_sizes.values(), initial=0)
         with open(target, "xb") as file:
             file.truncate(length)
 
         def copy(job: tuple[str, int]) -> None:
-            path, offset = job
-            with open(path, "rb") as source, open(target, "r+b") as destination:
+            name, offset = job
+            with open(f"{folder}/{name}", "rb") as source, open(target, "r+b") as destination:
                 destination.seek(offset)
                 shutil.copyfileobj(source, destination)
 
-        jobs = [(part._path.toUri().getPath(), offset) for part, offset in zip(parts, offsets, strict=True)]
+        jobs = list(zip(part_sizes, offsets, strict=True))
         self.spark.sparkContext.parallelize(jobs, len(jobs)).foreach(copy)
 
     def _concatenate(self, parts: Sequence[Location]) -> None:

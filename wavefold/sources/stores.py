@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wavefold.cluster import local_frame
 from wavefold.operators.revisions import newer_than_known, newest_versions
 from wavefold.operators.schema import pad_columns, select_columns
 from wavefold.sources.storage import Location
-from wavefold.sources.versions import VersionedFolder
+from wavefold.sources.versions import VERSIONS, VersionedFolder
 
 # Of two versions of a response, the one that is later by these columns counts.
 VERSION_ORDER = ("saved_at", "delivery_id")
 
+# Merges are applied to the stored copy once they have this share of its size, or this many files more than it.
+# Rewriting the copy then costs a bounded multiple of what was merged.
+COMPACTION_SHARE = 0.25
+COMPACTION_FILES = 1_000
+
 
 class WaveStore:
-    """A table divided by wave, in which each wave is loaded and replaced on its own."""
+    """A Parquet table divided by wave, in which each wave is loaded and replaced on its own. Any tool can read it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -32,7 +32,8 @@ class WaveStore:
 
     def waves(self) -> list[int]:
         """The waves that have been loaded completely."""
-        started = [int(name.removeprefix("wave=")) for name in self.root.names() if name.startswith("wave=")]
+        names = (self.root / VERSIONS).names()
+        started = [int(name.removeprefix("wave=")) for name in names if name.startswith("wave=")]
         return [wave for wave in started if self._folder(wave).exists()]
 
     def read(self) -> DataFrame:
@@ -44,20 +45,20 @@ class WaveStore:
         return select_columns(table, ["wave", *(name for name in table.columns if name != "wave")])
 
     def _folder(self, wave: int) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/wave={wave}")
+        return VersionedFolder(self.spark, str(self.root), f"wave={wave}")
 
 
 class ResponseStore:
     """A wave's raw responses, kept up to date with late and edited ones.
 
     Edits fall all over a wave, so applying them in place would rewrite it on every merge. A merge instead
-    adds only the versions that win, and reading lays them over the stored copy.
+    appends its versions without looking at earlier ones, and reading lets the newest of each response win.
+    ``compact`` applies them to the copy at ``<path>/responses``, after which they are never read again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._copy = VersionedFolder(spark, f"{path}/responses")
-        self._merges = VersionedFolder(spark, f"{path}/merges")
+        self._copy = VersionedFolder(spark, path, "responses")
 
     def initialize(self, wave_table: DataFrame) -> None:
         """Store a copy of the exported wave, unless that has been done."""
@@ -69,25 +70,33 @@ class ResponseStore:
     def merge(self, versions: DataFrame) -> None:
         """Insert new responses and replace edited ones. Versions that are known or outdated change nothing."""
         schema = self._copy.read().schema
-        known = self._read_merges(list(self._merges.versions()), schema)
-        incoming = select_columns(versions, schema.names).to(schema)
-        self._merges.write(newer_than_known(incoming, known, "response_id", VERSION_ORDER))
+        newest = newest_versions(select_columns(versions, schema.names).to(schema), "response_id", VERSION_ORDER)
+        newest.write.mode("append").parquet(str(self._merges()))
 
     def read(self) -> DataFrame:
         """One row per response. ``delivery_id`` and ``saved_at`` are null for those never edited."""
-        stored, last_applied = self._copy.read(), self._copy.note()
-        pending = list(takewhile(lambda merge: merge.name != last_applied, self._merges.versions()))
-        changes = self._read_merges(pending, stored.schema)
-        if len(pending) > 1:
-            changes = newest_versions(changes, "response_id", VERSION_ORDER)
+        stored, merges = self._copy.read(), self._merges()
+        if not merges.exists():
+            return stored
+        merged = self.spark.read.schema(stored.schema).parquet(str(merges))
+        changes = newer_than_known(merged, stored.where(F.isnotnull("saved_at")), "response_id", VERSION_ORDER)
         return stored.join(changes, "response_id", "left_anti").unionByName(changes)
 
     def compact(self) -> None:
         """Apply the merges so far to the stored copy, after which reading is a plain scan again."""
-        if self._merges.exists() and self._merges.current().name != self._copy.note():
-            self._copy.write(self.read(), note=self._merges.current().name)
-
-    def _read_merges(self, merges: Sequence[Location], schema: StructType) -> DataFrame:
-        if not merges:
-            return local_frame(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*map(str, merges))
+        if self._merges().exists():
+            self._copy.write(self.read())
+
+    def compact_if_due(self) -> None:
+        """``compact``, if the merges have grown large or many."""
+        if self._merges().exists():
+            (n_files, n_bytes), (n_copy_files, n_copy_bytes) = self._merges().usage(), self._copy.current().usage()
+            if n_bytes >= COMPACTION_SHARE * n_copy_bytes or n_files >= n_copy_files + COMPACTION_FILES:
+                self.compact()
+
+    def _merges(self) -> Location:
+        """The merges since the copy was written. They belong to its version, so a new copy starts without any."""
+        version = self._copy.version()
+        if version is None:
+            raise FileNotFoundError("The store has not been initialized.")
+        return version / "merges"

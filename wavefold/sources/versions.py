@@ -1,9 +1,11 @@
-"""Outputs that a rerun replaces in one step.
+"""Outputs that stay at one path, where a rerun replaces them.
 
-Overwriting a folder deletes it first, so a job that stops halfway leaves its readers with nothing. Here
-each write goes to a new folder, ``<output>/v000001`` and so on, and is marked complete last. The output
-is its newest complete version. Nothing is deleted: how long to keep older ones is the owner's decision.
-One job at a time may write to an output.
+Overwriting a folder deletes it first, so a job that stops halfway leaves its readers with nothing. Here each
+version is written under ``<folder>/_versions``, which Spark and Hadoop readers skip, is marked complete, and is
+then swapped in by two renames. If a job stops between them, the next use of the output finishes the swap.
+
+Nothing is deleted. What a version replaced is kept beside its mark, for as long as the owner sees fit. One job
+at a time may use an output.
 """
 
 from __future__ import annotations
@@ -17,60 +19,77 @@ from pyspark.sql import DataFrame, SparkSession
 from wavefold.sources.storage import Location
 
 COMPLETE_MARK = "_COMPLETE"
+VERSIONS = "_versions"
 
+_STAGED, _REPLACED = "staged", "replaced"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 
 
 class VersionedFolder:
-    """An output folder and its versions."""
+    """The output ``<folder>/<name>``, a file or a folder. Nothing else in ``folder`` is touched."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, name: str = "current") -> None:
         self.spark = spark
-        self.root = Location(spark, path)
+        self._published = Location(spark, f"{folder}/{name}")
+        self._versions = Location(spark, f"{folder}/{VERSIONS}/{name}")
 
     @contextmanager
     def new_version(self, note: str = "") -> Iterator[Location]:
-        """The place for the next version. It becomes current only if the block ends without an error.
+        """A free path to write the next version to. It is published only if the block ends without an error.
 
-        ``note`` is kept with it, to record what the version was made from.
+        ``note`` is kept with it, to record what the version was made from. It is an error if the output's path
+        holds something that was not published this way.
         """
+        if self.version() is None and self._published.exists():
+            raise FileExistsError(f"{self._published} was not written by this job, which will not replace it.")
         version = self._version(max(self._numbers(), default=0) + 1)
-        yield version
+        version.make_folder()
+        yield version / _STAGED
         (version / COMPLETE_MARK).write_text(note)
+        self._swap_in(version)
 
-    def versions(self) -> Iterator[Location]:
-        """The complete versions, newest first."""
+    def version(self) -> Location | None:
+        """The record of the published version, whose name is unique to it; ``None`` before the first."""
         for number in sorted(self._numbers(), reverse=True):
             version = self._version(number)
             if (version / COMPLETE_MARK).exists():
-                yield version
+                self._swap_in(version)
+                return version if self._published.exists() else None
+        return None
 
     def exists(self) -> bool:
-        """Whether any version is complete."""
-        return next(self.versions(), None) is not None
+        """Whether a version is published."""
+        return self.version() is not None
 
     def current(self) -> Location:
-        """The newest complete version."""
-        for version in self.versions():
-            return version
-        raise FileNotFoundError(f"{self.root} holds no complete version.")
+        """The output's path, which is the same for every version."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self._published} has no complete version.")
+        return self._published
 
     def note(self) -> str | None:
-        """The current version's note; ``None`` if there is no version."""
-        version = next(self.versions(), None)
+        """The published version's note; ``None`` if there is no version."""
+        version = self.version()
         return None if version is None else (version / COMPLETE_MARK).read_text()
 
     def write(self, df: DataFrame, note: str = "") -> None:
-        """Make ``df`` the current version, as Parquet."""
-        with self.new_version(note) as version:
-            df.write.parquet(str(version))
+        """Publish ``df`` as Parquet."""
+        with self.new_version(note) as staged:
+            df.write.parquet(str(staged))
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """The current version of a Parquet output."""
+        """A Parquet output. Use the rows before the next version takes their place."""
         return self.spark.read.load(str(self.current()), format="parquet", schema=schema)
 
+    def _swap_in(self, version: Location) -> None:
+        if (version / _STAGED).exists():
+            if self._published.exists():
+                (version / _REPLACED).take_over(self._published)
+            self._published.parent.make_folder()
+            self._published.take_over(version / _STAGED)
+
     def _numbers(self) -> list[int]:
-        return [int(match[1]) for name in self.root.names() if (match := _VERSION_NAME.fullmatch(name))]
+        return [int(match[1]) for name in self._versions.names() if (match := _VERSION_NAME.fullmatch(name))]
 
     def _version(self, number: int) -> Location:
-        return self.root / f"v{number:06d}"
+        return self._versions / f"v{number:06d}"

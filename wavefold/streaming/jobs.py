@@ -87,7 +87,7 @@ def stream_pay_alerts(spark: SparkSession, data_dir: str, output: str | None = N
     The cities' figures are stored on the first run, so that later runs judge by the same ones.
     """
     output = output or scratch_folder(spark, "pay_alerts")
-    cities = VersionedFolder(spark, f"{output}/cities")
+    cities = VersionedFolder(spark, output, "cities")
     if not cities.exists():
         cities.write(_city_salaries(cleaned_rows(spark, data_dir, [FEED_FORM])))
     feed = stream_feed(spark, data_dir)
@@ -136,6 +136,7 @@ def stream_merge_responses(spark: SparkSession, data_dir: str, output: str | Non
     store = ResponseStore(spark, f"{output}/table")
     store.initialize(read_table(spark, data_dir, FEED_FORM.table))
     for_each_batch(stream_feed(spark, data_dir), output, store.merge)
+    store.compact_if_due()
     return store.read()
 
 

@@ -35,7 +35,7 @@ def keep_summary_current(
     ``finish`` gives the aggregate its published form. A repeated batch publishes the same rows again.
     """
     spark = summary.sparkSession
-    table = VersionedFolder(spark, f"{folder}/table")
+    table = VersionedFolder(spark, folder, "table")
     for_each_batch(summary, folder, lambda rows: table.write(finish(rows)), "complete")
     return table.read() if table.exists() else finish(local_frame(spark, [], summary.schema.toDDL()))
 

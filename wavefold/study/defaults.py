@@ -1,8 +1,9 @@
-"""The two settings tables that a new data folder starts with. Once stored, they are edited as tables."""
+"""Default settings. A new data folder starts with the headers and spelling rules, which are then edited as tables."""
 
 from __future__ import annotations
 
 from wavefold.operators.spelling import SpellingRule
+from wavefold.operators.uploads import Proposal, WaveHeaders
 
 # The exact CSV header of each question on each year's form. One ends in a space.
 WAVE_HEADERS = {
@@ -64,6 +65,21 @@ WAVE_HEADERS = {
     },
 }
 
+# The header of the free-text question at the end of a form, which an export need not have.
+REMARKS_HEADER = "Anything else?"
+
+# Rewordings and translations of headers that are accepted in every wave.
+ACCEPTED_HEADERS = {
+    "submitted": "Sent at",
+    "age": "Alter",
+    "gender": "Geschlecht",
+    "city": "Where do you work?",
+    "job_title": "Job title",
+    "experience_years": "Berufserfahrung (Jahre)",
+    "company_size": "Firmengröße",
+    "base_salary": "Gross base pay per year",
+}
+
 # Spellings of Python, replaced wherever they occur in an answer, in this order.
 PYTHON_FRAGMENTS = ("Python ", "Ml/Python", "python ", "python", "Pyrhon", "pythin")
 
@@ -96,3 +112,13 @@ def default_rules() -> list[SpellingRule]:
     rules = [(False, fragment, "Python") for fragment in PYTHON_FRAGMENTS]
     rules += [(True, spelling, label) for label, spellings in TECHNOLOGY_SPELLINGS.items() for spelling in spellings]
     return [SpellingRule(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)]
+
+
+def default_proposals(headers: WaveHeaders) -> list[Proposal]:
+    """``ACCEPTED_HEADERS``, and each field's own header with one of the small changes that form tools make."""
+    proposals = [Proposal(wave, text, field) for wave in headers for field, text in ACCEPTED_HEADERS.items()]
+    for wave, questions in headers.items():
+        for field, text in questions.items():
+            changed = (text.lower(), f"Q. {text}", f"{text}?", f"{text} ")
+            proposals += [Proposal(wave, header, field) for header in changed]
+    return proposals

@@ -39,13 +39,15 @@ WHOLE_NUMBER_QUESTIONS = ("age", "experience_years", "vacation_days")
 class WaveForm:
     """One year's form: its table, and the column for each question that it asks.
 
-    ``free_text_numbers`` are the number questions for which it accepts any text.
+    ``free_text_numbers`` are the number questions for which it accepts any text, and ``integers`` those
+    that its table stores without a fraction. ``columns`` are in the table's order.
     """
 
     wave: int
     table: str
     columns: Mapping[str, str]
     free_text_numbers: tuple[str, ...] = ()
+    integers: tuple[str, ...] = ()
     has_prev_total: bool = True
 
 
@@ -60,12 +62,13 @@ FORM_2018 = WaveForm(
         "job_title": "job_position",
         "experience_years": "years_of_experience",
         "seniority": "your_level",
+        "base_salary": "current_salary",
+        "prev_base_salary": "salary_one_year_ago",
         "work_language": "work_language",
         "company_size": "company_size",
         "company_type": "company_type",
-        "base_salary": "current_salary",
-        "prev_base_salary": "salary_one_year_ago",
     },
+    integers=("age",),
     # The one salary of this form is taken as total pay, but last year's total counts as unknown.
     has_prev_total=False,
 )
@@ -78,12 +81,10 @@ FORM_2019 = WaveForm(
         "age": "age",
         "gender": "gender",
         "city": "city",
+        "seniority": "seniority_level",
         "job_title": "position_without_seniority",
         "experience_years": "years_of_experience",
-        "seniority": "seniority_level",
-        "work_language": "work_language",
-        "company_size": "company_size",
-        "company_type": "company_type",
+        "technology": "technology",
         "base_salary": "yearly_salary",
         "bonus": "yearly_bonus",
         "stocks": "yearly_stocks",
@@ -91,7 +92,9 @@ FORM_2019 = WaveForm(
         "prev_bonus": "prev_yearly_bonus",
         "prev_stocks": "prev_yearly_stocks",
         "vacation_days": "vacation_days",
-        "technology": "technology",
+        "work_language": "work_language",
+        "company_size": "company_size",
+        "company_type": "company_type",
     },
 )
 
@@ -106,17 +109,18 @@ FORM_2020 = WaveForm(
         "job_title": "job_position",
         "experience_years": "total_years_of_experience",
         "seniority": "seniority_level",
-        "work_language": "work_language",
-        "company_size": "company_size",
-        "company_type": "company_type",
+        "technology": "technology",
         "base_salary": "yearly_salary_eur",
         "bonus": "bonus_and_stocks",
         "prev_base_salary": "prev_annual_salary",
         "prev_bonus": "prev_bonus_and_stocks",
         "vacation_days": "vacation_days",
-        "technology": "technology",
+        "work_language": "work_language",
+        "company_size": "company_size",
+        "company_type": "company_type",
     },
     free_text_numbers=("experience_years", "bonus", "prev_bonus", "vacation_days"),
+    integers=("age",),
 )
 
 FORMS = (FORM_2018, FORM_2019, FORM_2020)

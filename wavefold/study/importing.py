@@ -1,50 +1,94 @@
-"""Start a data folder from the CSV files that the forms export."""
+"""Turn the CSV files that the forms export into the waves' tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import logging
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavefold.cluster import local_frame
-from wavefold.functions.numbers import parse_decimal
-from wavefold.operators.schema import align_schema
+from wavefold.cluster import checkpoint, concurrently, local_frame
+from wavefold.functions.numbers import parse_double, truncate_to_int
+from wavefold.operators import uploads
+from wavefold.operators.schema import union_tables
 from wavefold.operators.spelling import RULE_SCHEMA
-from wavefold.sources.csv_files import read_csv
+from wavefold.sources.csv_records import records_of_blocks, records_of_files
 from wavefold.sources.storage import Location
-from wavefold.sources.tables import table_path
-from wavefold.study.defaults import WAVE_HEADERS, default_rules
-from wavefold.study.forms import NUMBER_QUESTIONS, WaveForm
-from wavefold.study.stages import HEADERS_TABLE, RULES_TABLE, read_headers
+from wavefold.sources.tables import read_table, table_path
+from wavefold.sources.versions import VersionedFolder
+from wavefold.study.defaults import REMARKS_HEADER, WAVE_HEADERS, default_rules
+from wavefold.study.forms import FORMS, QUESTIONS, WaveForm
+from wavefold.study.stages import EXPORTS_TABLE, HEADERS_TABLE, RULES_TABLE
+
+log = logging.getLogger(__name__)
+
+REMARKS = "remarks"
+
 
+def export_records(spark: SparkSession, data_dir: str, csv_files: Mapping[int, str] | None = None) -> DataFrame:
+    """``wave, record_no, csv_text`` of the exports: one file for each wave, or else the table ``wave_exports``."""
+    if csv_files is None:
+        blocks = read_table(spark, data_dir, EXPORTS_TABLE).select("wave", "block_id", "block_text")
+        records = records_of_blocks(blocks.toDF("file", "place", "text"))
+        return records.select(F.col("file").cast("int").alias("wave"), "record_no", "csv_text")
 
-def import_wave(spark: SparkSession, csv_path: str, form: WaveForm, data_dir: str, by_line: bool = False) -> None:
-    """Store a form's CSV export as its wave's table, and give each response an id.
+    def read(wave: int) -> DataFrame:
+        if not Location(spark, csv_files[wave]).is_file():
+            raise FileNotFoundError(f"{csv_files[wave]} is not a file.")
+        return records_of_files(spark, csv_files[wave]).select(F.lit(wave).alias("wave"), "record_no", "csv_text")
 
-    It is an error if a question's header is missing or the table exists. So is a stray quote, which would
-    swallow the records after it. With ``by_line``, every line is a record instead: a stray quote then harms
-    only its own line and a large file is read by many tasks, but answers cannot hold line breaks.
+    return union_tables(concurrently(spark, read, csv_files))
 
-    The settings tables are created too if the folder lacks them.
+
+def store_waves(
+    records: DataFrame, headers: uploads.WaveHeaders, folder: str, forms: Sequence[WaveForm] = FORMS, note: str = ""
+) -> None:
+    """Replace each form's table in ``folder`` with the good ones of its ``export_records``.
+
+    A record's number is its ``response_id``, so a rerun gives the same ids. Nothing is padded or cut: every other
+    record is kept with its reason in ``quarantine/bad_records``, and each refused export with its missing fields
+    in ``quarantine/refused_exports``, both divided by wave. A refused or absent export gives an empty table.
     """
-    target = Location(spark, table_path(data_dir, form.table))
-    if target.exists():
-        raise FileExistsError(f"{target} exists already.")
-    write_default_settings(spark, data_dir)
-
-    headers = read_headers(spark, data_dir)[form.wave]
-    cutting = {"multiLine": False} if by_line else {"unescapedQuoteHandling": "RAISE_ERROR"}
-    export = read_csv(spark, csv_path, inferSchema=False, enforceSchema=False, **cutting)
-    table = align_schema(export, {name: headers[question] for question, name in form.columns.items()}, str(csv_path))
-    numbers = {
-        name: parse_decimal(F.col(name))
-        for question, name in form.columns.items()
-        if question in NUMBER_QUESTIONS and question not in form.free_text_numbers
-    }
-    # Nothing is shuffled before the ids are given, so a retried task gives each row the same id again.
-    identified = table.withColumns(numbers).select(F.monotonically_increasing_id().alias("response_id"), "*")
-    with Location(spark, data_dir).staging_folder() as staging:
-        identified.write.parquet(str(staging / form.table))
-        target.take_over(staging / form.table)
+    spark = records.sparkSession
+    records = checkpoint(records.withColumn("file_id", F.col("wave")))
+    judged = uploads.judge_records(records, headers, [*QUESTIONS, REMARKS], optional={REMARKS: REMARKS_HEADER})
+    answers = uploads.good_answers(judged, [*QUESTIONS, REMARKS])
+    report = uploads.report_files(records, headers)
+    # There is one export per wave.
+    exports = report.collect()
+    refused = [export for export in exports if export.status != uploads.ACCEPTED]
+    for export in refused:
+        log.warning("The export of %s is refused: %s %s", export.wave, export.status, export.missing_fields or "")
+
+    def store(wave: int) -> None:
+        of_wave = F.col("file_id") == wave
+        quarantine = {
+            "bad_records": uploads.bad_records(judged),
+            "refused_exports": local_frame(spark, refused, report.schema.toNullable().toDDL()),
+        }
+        for name, rows in quarantine.items():
+            output = VersionedFolder(spark, f"{folder}/quarantine/{name}", f"wave={wave}")
+            output.write(rows.where(of_wave).drop("file_id", "wave"))
+        # The table comes last, so that its note vouches for the quarantine too.
+        for form in (form for form in forms if form.wave == wave):
+            columns = (_as_stored(form, question).alias(name) for question, name in form.columns.items())
+            table = answers.where(of_wave).select(F.col("record_no").alias("response_id"), *columns, REMARKS)
+            stored_wave(spark, folder, form).write(table, note)
+
+    concurrently(spark, store, {form.wave for form in forms} | {export.wave for export in exports})
+
+
+def stored_wave(spark: SparkSession, folder: str, form: WaveForm) -> VersionedFolder:
+    """A form's imported table, at the path where the queries look for it."""
+    return VersionedFolder(spark, folder, f"{form.table}.parquet")
+
+
+def _as_stored(form: WaveForm, question: str) -> Column:
+    if QUESTIONS[question] == "string" or question in form.free_text_numbers:
+        return F.col(question)
+    number = parse_double(F.col(question))
+    return truncate_to_int(number) if question in form.integers else number
 
 
 def write_default_settings(spark: SparkSession, data_dir: str) -> None:

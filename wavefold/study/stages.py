@@ -19,6 +19,7 @@ from wavefold.study.cleaning import clean, group_technologies, narrow_to_cohort
 from wavefold.study.forms import FORMS, RESPONSE_KEY, WaveForm
 from wavefold.study.harmonize import harmonize, name_answers
 
+EXPORTS_TABLE = "wave_exports"
 FEED_TABLE = "response_feed"
 HEADERS_TABLE = "wave_headers"
 RULES_TABLE = "technology_rules"
