@@ -7,8 +7,7 @@ import pytest
 from tests.made_up_data import add_file, awkward_tables, response, version, write_tables
 from tests.support import assert_same_table, expected, run_sql, tuples
 from wavefold.duckdb_sql import load_sql
-from wavefold.sources.versions import VersionedFolder
-from wavefold.streaming import jobs
+from wavefold.streaming import jobs, sinks
 from wavefold.study.forms import FEED_FORM
 
 
@@ -73,7 +72,18 @@ def test_counts_follow_edits(spark, tmp_path):
     assert deliver(moved, unusable) == [("Lead", 1, 1, 70_000.0), ("Senior", 1, 0, 60_000.0)]
     outdated = version(6, 1, hour=2, seniority="Junior")
     assert deliver(outdated, moved) == [("Lead", 1, 1, 70_000.0), ("Senior", 1, 0, 60_000.0)]
-    assert VersionedFolder(spark, f"{output}/table").read().count() == 2
+    assert spark.read.parquet(f"{output}/table").count() == 2
+
+
+def test_one_edit_writes_the_state_of_one_response(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", response_feed=[version(key, key, hour=1) for key in range(50)])
+    jobs.stream_seniority_counts(spark, data_dir, str(tmp_path / "output"))
+    add_file(data_dir, "response_feed", [version(99, 7, hour=2, seniority="Lead"), version(8, 8, hour=1)])
+    started, start = [], sinks._start
+    monkeypatch.setattr(sinks, "_start", lambda *arguments: started.append(start(*arguments)) or started[0])
+    jobs.stream_seniority_counts(spark, data_dir, str(tmp_path / "output"))
+    [state] = [state for state in started[0].recentProgress[0].stateOperators if "Pandas" in state.operatorName]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
 
 
 def test_the_session_keeps_its_own_settings(spark, empty_data):

@@ -1,7 +1,7 @@
 """Turn a stream of versions into additions and retractions, so that an aggregate can follow edits.
 
 Spark's own streaming aggregates can keep each response's newest version, but cannot tell which version
-it replaced. This operator keeps that state itself. A batch touches only the state of its own responses.
+it replaced. This operator keeps that state itself, one entry per response, so a batch writes only what changed.
 """
 
 from __future__ import annotations
@@ -9,15 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Responses with neighbouring ids share a state entry, at most 2**BLOCK_BITS of them. That lets Python
-# work on many responses at once, while an entry stays small.
-BLOCK_BITS = 10
-
 
 def newest_version_changes(versions: DataFrame) -> DataFrame:
     """For a stream with ``response_id, saved_at, delivery_id`` and other columns, the others with ``change``.
@@ -26,35 +21,26 @@ def newest_version_changes(versions: DataFrame) -> DataFrame:
     Redeliveries and outdated versions give no row.
     """
     values = [name for name in versions.columns if name not in ("response_id", "saved_at", "delivery_id")]
-    keyed = versions.withColumns(
-        {"saved_at": F.unix_micros("saved_at"), "block": F.shiftright("response_id", BLOCK_BITS)}
-    )
+    keyed = versions.select(F.unix_micros("saved_at").alias("saved_at"), "delivery_id", *values, "response_id")
 
     # These functions are nested so that they are shipped with the query: executors need not import them.
-    def newest(frame: pd.DataFrame) -> pd.DataFrame:
-        ordered = frame.sort_values(["saved_at", "delivery_id"], ascending=False, kind="stable")
-        return ordered.drop_duplicates("response_id")
-
     def reduce_locally(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(newest, frames)
+        for frame in frames:
+            yield frame.sort_values(["saved_at", "delivery_id"], ascending=False).drop_duplicates("response_id")
 
     def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = pa.ipc.deserialize_pandas(state.get[0], use_threads=False).assign(change=-1) if state.exists else None
-        current = known
-        for frame in frames:
-            # Known rows come first, so the stable sort prefers them to their own redeliveries.
-            current = newest(pd.concat([current, frame.assign(change=1)], ignore_index=True))
-        added = current[current["change"] == 1]
-        if not added.empty:
-            stored = pa.ipc.serialize_pandas(current.drop(columns="change"), nthreads=1, preserve_index=False)
-            state.update((stored.to_pybytes(),))
-            replaced = None if known is None else known[known["response_id"].isin(added["response_id"])]
-            yield pd.concat([added, replaced])[[*values, "change"]]
+        arrived = (tuple(row[:-1]) for frame in frames for row in frame.to_numpy(object).tolist())
+        newest, known = max(arrived, key=lambda version: version[:2]), state.getOption
+        if known is None or newest[:2] > known[:2]:
+            state.update(newest)
+            retraction = [] if known is None else [(*known[2:], -1)]
+            yield pd.DataFrame([(*newest[2:], 1), *retraction])
 
     output_schema = keyed.select(*values, F.lit(1).alias("change")).schema
+    state_schema = keyed.drop("response_id").schema
     # Reducing before the shuffle keeps a response with very many versions from flooding one task.
     return (
         keyed.mapInPandas(reduce_locally, keyed.schema)
-        .groupBy("block")
-        .applyInPandasWithState(update, output_schema, "responses binary", "append", GroupStateTimeout.NoTimeout)
+        .groupBy("response_id")
+        .applyInPandasWithState(update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
     )
