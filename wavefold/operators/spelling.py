@@ -50,6 +50,11 @@ def fold_spellings(df: DataFrame, source: str, target: str, rules: Sequence[Spel
     return df
 
 
+def fold_listed_spellings(texts: Column, rules: Sequence[SpellingRule]) -> Column:
+    """The distinct texts that the rules make of an array of texts."""
+    return F.array_distinct(F.transform(texts, lambda text: F.aggregate(_as_array(rules), text, _apply)))
+
+
 def trace_spelling(text: Column, rules: Sequence[SpellingRule]) -> Column:
     """``struct<text, rule_ids>``: the folded text and the ids of the rules that changed it."""
 

@@ -1,4 +1,4 @@
-"""Assign rows to training and test data by a hash of their key.
+"""Assign rows to training and test data by a hash of their key, or of their content if they have none.
 
 Unlike ``randomSplit``, the assignment does not depend on partitioning, row order or other rows. It is
 the same on every cluster, after every retry, and when more responses arrive.
@@ -23,11 +23,16 @@ def draw(key: str, seed: int = 1) -> Column:
 
 def assign_split(df: DataFrame, key: str, train_share: float = 0.8, seed: int = 1) -> DataFrame:
     """Add ``split``: 'train' for the keys whose ``draw`` is in the lowest ``train_share``, 'test' for the rest."""
-    bound = math.ceil(train_share * 2**32)
-    if not 0 < bound < 2**32:
-        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}.")
     # Hexadecimal digits sort like the numbers they spell, so the digest need not be converted.
-    return df.withColumn(SPLIT, F.when(_digest(key, seed) < f"{bound:08x}", TRAIN).otherwise(TEST))
+    return df.withColumn(SPLIT, F.when(_digest(key, seed) < f"{_bound(train_share):08x}", TRAIN).otherwise(TEST))
+
+
+def assign_split_by_content(df: DataFrame, train_share: float = 0.8, seed: int = 1) -> DataFrame:
+    """``assign_split`` for a table without a key. All columns count, so equal rows are never parted."""
+    # Spark's hash skips nulls, so it is told which columns they are in.
+    parts = (part for name in df.columns for part in (F.isnull(column(name)), column(name)))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *parts), 32)
+    return df.withColumn(SPLIT, F.when(drawn < _bound(train_share), TRAIN).otherwise(TEST))
 
 
 def training_rows(df: DataFrame) -> DataFrame:
@@ -46,5 +51,12 @@ def rows_of_split(df: DataFrame, split: str) -> DataFrame:
     return df.where(F.col(SPLIT) == split).withColumn(SPLIT, F.lit(split))
 
 
+def _bound(train_share: float) -> int:
+    bound = math.ceil(train_share * 2**32)
+    if not 0 < bound < 2**32:
+        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}.")
+    return bound
+
+
 def _digest(key: str, seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))

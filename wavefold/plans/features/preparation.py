@@ -11,7 +11,7 @@ from wavefold.functions.numbers import sum_present
 from wavefold.operators.joins import complete_groups
 from wavefold.operators.missing import fill_categories, impute, learn_fill_values
 from wavefold.operators.profile import correlations, stack_answers, value_counts
-from wavefold.operators.split import SPLIT, TEST, TRAIN, training_rows
+from wavefold.operators.split import SPLIT, TEST, TRAIN, assign_split_by_content, training_rows
 from wavefold.study.cleaning import narrow_to_cohort
 from wavefold.study.forms import RESPONSE_KEY
 from wavefold.study.stages import cohort_rows, grouped_rows, split_rows
@@ -26,6 +26,11 @@ def split_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir).select(*RESPONSE_KEY, SPLIT)
 
 
+def split_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort without its ids, split about 80 to 20 by each row's own values, the same on every run."""
+    return assign_split_by_content(narrow_to_cohort(grouped_rows(spark, data_dir)).drop(*RESPONSE_KEY), 0.8, seed=1)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of both classes of both labels, in the training and the test rows."""
     labels = stack_answers(split_rows(spark, data_dir), BINARY_LABELS, [SPLIT]).toDF(SPLIT, "label_name", "label_value")

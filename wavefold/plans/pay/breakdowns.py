@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavefold.cluster import checkpoint
 from wavefold.functions.moments import varies
 from wavefold.operators.filters import drop_missing
-from wavefold.operators.ranking import top_per_group
+from wavefold.operators.ranking import quantiles_of_counts, top_per_group
+from wavefold.operators.spelling import fold_listed_spellings
 from wavefold.study.cleaning import HIGH_PAY
 from wavefold.study.forms import forms_asking
-from wavefold.study.stages import cleaned_rows, cohort_rows, grouped_rows
+from wavefold.study.stages import cleaned_rows, cohort_rows, grouped_rows, read_rules
 
 # Fitted amounts of less than this many euros are rounding noise.
 NEGLIGIBLE = 1e-6
 
+# What stands between the technologies of an answer that lists several.
+LIST_SEPARATOR = r",|/| \+ | and "
+
 
 def pay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean pay for every combination of wave, city and level, with all subtotals.
@@ -88,3 +93,30 @@ def top_technologies_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     top = top_per_group(usage, ["wave", "city"], "technology_group", 3)
     return top.select("wave", "city", "place", "technology_group", "n_rows", "share", "mean_total")
+
+
+def pay_by_listed_technology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many responses of each wave name a technology, alone or in a list, and their exact lower median pay.
+
+    Each listed piece is folded by the spelling rules, and counts once per response. ``share`` is of the wave's
+    responses that name anything.
+    """
+    answered = drop_missing(cleaned_rows(spark, data_dir, forms_asking("technology")), ["technology"])
+    counts = answered.groupBy("wave", "technology", "total_comp").agg(F.count("*").alias("n_rows"))
+    pieces = F.array_remove(F.transform(F.split("technology", LIST_SEPARATOR), lambda piece: F.trim(piece)), "")
+    named = fold_listed_spellings(pieces, read_rules(spark, data_dir))
+    lists = checkpoint(counts.select("wave", named.alias("named"), "total_comp", "n_rows")).where(F.size("named") > 0)
+
+    by, alone = ["wave", "listed_technology"], F.when(F.size("named") == 1, F.col("n_rows")).otherwise(0)
+    mentions = (
+        lists.select("wave", "total_comp", "n_rows", alone.alias("n_alone"), F.explode("named").alias(by[1]))
+        .groupBy(*by, "total_comp")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_alone").alias("n_alone"))
+    )
+    # There is one total per wave.
+    totals = F.broadcast(lists.groupBy("wave").agg(F.sum("n_rows").alias("n_naming")))
+    return (
+        quantiles_of_counts(mentions, "total_comp", {"median_total": 0.5}, by, sums=["n_alone"])
+        .join(totals, "wave")
+        .select(*by, "n_rows", "n_alone", (F.col("n_rows") / F.col("n_naming")).alias("share"), "median_total")
+    )
