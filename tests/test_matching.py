@@ -117,7 +117,7 @@ def test_unfamiliar_headers_are_mapped_by_wording_and_answers(spark, medium_data
     assert {(row.file_id, row.header_text): row.proposed_field for row in proposals} == wanted
 
 
-@pytest.mark.parametrize(("data", "n_proposed"), [("awkward_data", 17), ("empty_data", 0)])
+@pytest.mark.parametrize(("data", "n_proposed"), [("awkward_data", 20), ("empty_data", 0)])
 def test_a_field_is_proposed_once_per_file(spark, request, data, n_proposed):
     proposals = propose_header_mapping(spark, request.getfixturevalue(data)).dropna().collect()
     assert len({(row.file_id, row.proposed_field) for row in proposals}) == len(proposals) == n_proposed

@@ -55,7 +55,7 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
     assert completed_versions(output) - before == redone
     assert VersionedFolder(spark, tmp_path / "scores").read().dropna().count() == 5
 
-    export = read_csv_folder(spark, output / "cleaned_csv", clean_survey(spark, data_dir).schema)
+    export = read_csv_folder(spark, output, clean_survey(spark, data_dir).schema, "cleaned_csv")
     assert_same_table(export, expected("export_cleaned_csv", data_dir))
     reports = ["null_profile", "category_counts", "outlier_rows", "describe_numbers"]
     for folder, report in zip(whole_study.PROFILES, reports, strict=True):
@@ -64,7 +64,7 @@ def test_a_stopped_study_resumes_where_it_left_off(spark, tmp_path, monkeypatch,
     rule = spark.sql("SELECT 99L AS rule_id, true AS whole_value, 'C#' AS old_text, '.NET' AS new_text")
     rule.write.mode("append").parquet(f"{data_dir}/technology_rules.parquet")
     whole_study.run_salary_study(spark, data_dir, str(output))
-    export = read_csv_folder(spark, output / "cleaned_csv", export.schema)
+    export = read_csv_folder(spark, output, export.schema, "cleaned_csv")
     assert tuples(export.where("technology = 'C#'").select("technology_group").distinct()) == [(".NET",)]
 
 

@@ -34,7 +34,7 @@ def newest_version_changes(versions: DataFrame) -> DataFrame:
         if known is None or newest[:2] > known[:2]:
             state.update(newest)
             retraction = [] if known is None else [(*known[2:], -1)]
-            yield pd.DataFrame([(*newest[2:], 1), *retraction])
+            yield pd.DataFrame([(*newest[2:], 1), *retraction], columns=[*values, "change"])
 
     output_schema = keyed.select(*values, F.lit(1).alias("change")).schema
     state_schema = keyed.drop("response_id").schema
