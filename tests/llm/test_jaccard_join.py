@@ -54,6 +54,8 @@ def test_large_groups_and_common_passages_equal_brute_force(spark, monkeypatch):
     with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
         found = tuples(similarity_classes(documents(spark, rows), ChosenPaths(bucket_limit=30)))
     assert found == classes_by_brute_force(rows)
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in found})
 
 
 def test_pairs_at_the_threshold_are_found_and_those_below_are_not(spark):

@@ -2,11 +2,13 @@
 
 Equal texts are first collapsed into one node. Chosen paths then connect the nodes that may be similar, and
 within each connected group every pair is checked exactly, in tiles of bounded size. Tiles return counts and a
-spanning forest, so the pairs of a large group are never written out.
+spanning forest, so the pairs of a large group are never written out. Where only the classes are wanted, pairs
+inside a class are skipped, and the work on a huge group of near copies grows just with its size.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -43,7 +45,8 @@ def similarity_classes(
     has no other. Other columns are ignored, and no rows give no rows.
     """
     signed = _sign(docs, shingle_words)
-    linked = _linked_texts(docs, signed, search, shingle_words).select("digest", "n_copies", "class_id", "n_links")
+    join = _Join.of(docs, signed, search, shingle_words)
+    linked = join.linked_texts(join.all_links()).select("digest", "n_copies", "class_id", "n_links")
     return join_lookup(signed.select("id", "digest"), linked, ["digest"], ["id"], weight="n_copies").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         F.nullif(F.coalesce("class_id", "id"), F.lit(NO_ID)).alias("class_id"),
@@ -58,7 +61,8 @@ def drop_near_duplicates(
 
     If several rows of a class have that id, one of them stays.
     """
-    linked = _linked_texts(docs, _sign(docs, shingle_words), search, shingle_words)
+    join = _Join.of(docs, _sign(docs, shingle_words), search, shingle_words)
+    linked = join.linked_texts(join.connecting_links())
     verdicts = linked.select("digest", "n_copies", F.when(F.col("is_first"), F.col("class_id")).alias("kept_id"))
     rows = join_lookup(pack(docs, id=sortable_id(), digest=_digest()), verdicts, ["digest"], ["id"], weight="n_copies")
     firsts = rows.where(F.col("id") == F.col("kept_id")).dropDuplicates(["digest"])
@@ -80,50 +84,101 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
     return checkpoint(map_slices(rows, sign, schema, F.octet_length("text")))
 
 
-def _linked_texts(docs: DataFrame, signed: DataFrame, search: ChosenPaths, shingle_words: int) -> DataFrame:
-    """The distinct texts whose rows have a link: ``digest, n_copies, n_links, class_id, is_first``."""
-    texts = checkpoint(
-        signed.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "n_shingles", "signature")
-        .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    groups = connected_components(search.candidate_edges(texts.select("node", "signature")))
-    texts = texts.drop("signature")
-    candidates = checkpoint(texts.join(groups.withColumnRenamed("root", "group").hint("merge"), "node"))
-
-    found = checkpoint(_check_tiles(_tiles(docs, candidates), search.threshold, shingle_words))
+@dataclass(frozen=True)
+class _Join:
+    """The distinct ``texts``, each a ``node``, and the ``candidates`` among them, each in a ``group``."""
+
+    docs: DataFrame
+    texts: DataFrame
+    candidates: DataFrame
+    threshold: float
+    shingle_words: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, signed: DataFrame, search: ChosenPaths, shingle_words: int) -> _Join:
+        texts = checkpoint(
+            signed.where(F.col("n_shingles") > 0)
+            .groupBy("digest", "n_shingles", "signature")
+            .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        groups = connected_components(search.candidate_edges(texts.select("node", "signature"))).toDF("node", "group")
+        texts = texts.drop("signature")
+        return cls(docs, texts, checkpoint(texts.join(groups.hint("merge"), "node")), search.threshold, shingle_words)
+
+    def all_links(self) -> DataFrame:
+        """What the tiles find among all pairs of each group."""
+        return self._compare(self.candidates, leads=F.lit(True))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to connect every class.
+
+        A large group is first compared with one block's worth of its members. The rest is still exact: whoever
+        that leaves outside the group's largest class is compared with everyone.
+        """
+        sizes = self.candidates.groupBy("group").agg(_n_blocks(F.lit(True)).alias("one_in"), F.count("*").alias("n"))
+        sized = join_lookup(self.candidates, sizes, ["group"], ["node"], "inner", "n").drop("n")
+        found = self._compare(sized, leads=F.pmod(F.xxhash64("digest"), F.col("one_in")) == 0)
+        large = sized.where(F.col("one_in") > 1)
+        if large.isEmpty():
+            return found
+
+        classed = checkpoint(_with_roots(large, found))
+        classes = classed.groupBy("group", "root").agg(F.count("*").alias("n"))
+        largest = classes.groupBy("group").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"))
+        marked = join_lookup(classed, largest, ["group"], ["node"], "inner", "n")
+        return found.unionByName(self._compare(marked, leads=F.col("root") != F.col("largest")))
+
+    def linked_texts(self, found: DataFrame) -> DataFrame:
+        """The texts whose rows have a link: ``digest, n_copies, class_id, is_first`` and ``n_links`` as found."""
+        counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        counted = self.texts.join(counts.hint("merge"), "node", "left")
+        counted = counted.withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
+        linked = checkpoint(_with_roots(counted.where(F.col("n_links") > 0), found))
+        classes = linked.groupBy("root").agg(
+            F.min("id").alias("class_id"),
+            F.min_by("digest", F.struct("id", "digest")).alias("first"),
+            F.count("*").alias("n"),
+        )
+        return join_lookup(linked, classes, ["root"], ["node"], "inner", "n").select(
+            "digest", "n_copies", "n_links", "class_id", (F.col("digest") == F.col("first")).alias("is_first")
+        )
+
+    def _compare(self, candidates: DataFrame, leads: Column) -> DataFrame:
+        """Check the pairs of each group in which at least one member ``leads``."""
+        marked = candidates.select(*self.candidates.columns, leads.alias("leads"))
+        return checkpoint(_check_tiles(_tiles(self.docs, marked), self.threshold, self.shingle_words))
+
+
+def _with_roots(nodes: DataFrame, found: DataFrame) -> DataFrame:
     roots = connected_components(found.select("node", "other"))
-    links = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots.hint("merge"), "node")
-    linked = checkpoint(
-        texts.join(links.hint("merge"), "node", "left")
-        .withColumns({"root": F.coalesce("root", "node"), "n_links": F.zeroifnull("n_links") + F.col("n_copies") - 1})
-        .where(F.col("n_links") > 0)
-    )
-    classes = linked.groupBy("root").agg(
-        F.min("id").alias("class_id"),
-        F.min_by("digest", F.struct("id", "digest")).alias("first"),
-        F.count("*").alias("n"),
-    )
-    return join_lookup(linked, classes, ["root"], ["node"], "inner", "n").select(
-        "digest", "n_copies", "n_links", "class_id", (F.col("digest") == F.col("first")).alias("is_first")
-    )
+    return nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _n_blocks(counts: Column) -> Column:
+    """How many blocks a group's members need for which ``counts`` is true."""
+    n_shingles = F.sum(F.when(counts, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(counts) / BLOCK_TEXTS, n_shingles / BLOCK_SHINGLES))
 
 
 def _tiles(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row of ``members`` for each pair of blocks of a group, and for each block with itself."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    groups = candidates.groupBy("group").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n_texts"))
-    blocked = join_lookup(candidates, groups, ["group"], ["node"], "inner", "n_texts").drop("n_texts", "n_shingles")
+    """One row of ``members`` for each block of a group's leaders with each block of the group, itself included."""
+    leads, n_leading, n_following = F.col("leads"), F.col("n_leading"), F.col("n_following")
+    groups = candidates.groupBy("group").agg(
+        _n_blocks(leads).alias("n_leading"), _n_blocks(~leads).alias("n_following"), F.count("*").alias("n")
+    )
+    blocked = join_lookup(candidates, groups.where(n_leading > 0), ["group"], ["node"], "inner", "n")
 
     rows = docs.select(sortable_id().alias("id"), _digest(), whole_text())
-    wanted = blocked.withColumn("n_rows", F.lit(1))
-    members = join_lookup(rows, wanted, ["id", "digest"], ["id"], "inner", "n_rows").dropDuplicates(["node"])
-    block, partner = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("partner")
+    wanted = blocked.drop("n_shingles").withColumn("n", F.lit(1))
+    members = join_lookup(rows, wanted, ["id", "digest"], ["id"], "inner", "n").dropDuplicates(["node"])
+    drawn, partner = F.xxhash64("node"), F.col("partner")
+    block = F.when(leads, F.pmod(drawn, n_leading)).otherwise(n_leading + F.pmod(drawn, n_following))
+    n_partners = n_leading + F.when(leads, n_following).otherwise(0)
     # Side -1 is compared with side 1. In a block's tile with itself, everyone is on side 0, which counts as both.
     member = F.struct("node", "n_copies", F.signum(block - partner).alias("side"), "text")
     return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .groupBy("group", F.least(block, partner), F.greatest(block, partner))
         .agg(F.collect_list(member).alias("members"), F.sum(F.octet_length("text")).alias("n_bytes"))
         .select("members", "n_bytes")
