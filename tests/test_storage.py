@@ -130,8 +130,8 @@ def test_a_file_of_the_caller_is_never_replaced(spark, tmp_path):
 
 
 def test_a_folder_that_executors_cannot_see_is_refused_before_any_work(spark, tmp_path, monkeypatch):
-    driver = os.getpid()
-    monkeypatch.setattr("os.path.isdir", lambda path: os.getpid() == driver and Path(path).is_dir())
+    own_process = os.getpid()
+    monkeypatch.setattr("os.path.isdir", lambda path: os.getpid() == own_process and Path(path).is_dir())
     with pytest.raises(ValueError, match="not shared"):
         write_single_csv(spark.range(3).select(F.raise_error("a row was read").cast("string")), tmp_path)
 

@@ -68,7 +68,7 @@ def records_of_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _find_starts(pieces: DataFrame) -> dict[tuple[str, int], _Start]:
-    """The first pass. It collects one row per section, so about one for each task that the driver schedules."""
+    """The first pass. It collects a few numbers per section, and there are about as many sections as tasks."""
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file, section), texts in _sections(batches):

@@ -126,7 +126,7 @@ class Location:
         return Location(self.spark, self._file_system.resolvePath(self._path).toString())
 
     def require_assembly(self) -> None:
-        """Raise unless ``assemble`` works on parts in this existing folder, which only the driver has seen so far."""
+        """Raise unless ``assemble`` works on parts in this new folder; executors must be able to see a mounted one."""
         if self._is_mounted():
             context = self.spark.sparkContext
             probes = context.parallelize([self._local_path()] * context.defaultParallelism, context.defaultParallelism)
