@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import computed_once, constant
 from wavefold.llm.columns import ROW, pack, sortable_id, trimmed, unpack
-from wavefold.operators.joins import join_lookup
+from wavefold.operators.joins import join_lookup, join_salted
 
 _DOCUMENT = ["id", "text_hash"]
 _POSITION = [*_DOCUMENT, "line_no"]
+# Of a fingerprint's line and its neighbours on both sides.
+_CONTEXT = ["hashes", "line_nos"]
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
@@ -46,14 +48,12 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
 
     # A common line may first occur among other neighbours. Then every copy of the window around it is still
     # unmatched, and the copies find each other under the hash of the whole window.
-    unmatched = matches.select(
-        *_POSITION, "context", F.explode(F.filter("windows", lambda window: ~is_matched(window))).alias("window")
-    )
-    whole_window = F.xxhash64(_lines_in(F.col("window"), reach)["hash"])
-    rematched = _extended_matches(unmatched.select(*_POSITION, "context", whole_window.alias("fingerprint")), reach)
+    unmatched = matches.withColumn("window", F.explode(F.filter("windows", lambda window: ~is_matched(window))))
+    whole_window = F.xxhash64(_inside(F.col("window"), "hashes", reach))
+    rematched = _extended_matches(unmatched.select(*_POSITION, *_CONTEXT, whole_window.alias("fingerprint")), reach)
 
     runs = matches.where(F.exists("windows", is_matched)).drop("windows").unionByName(rematched)
-    first, last = (F.get("context", reach + step)["line_no"] for step in (-F.col("back"), F.col("ahead")))
+    first, last = (F.get("line_nos", reach + step) for step in (-F.col("back"), F.col("ahead")))
     deletions = (
         runs.select(*_DOCUMENT, F.explode(F.sequence(first, last)).alias("line_no"))
         .groupBy(*_DOCUMENT)
@@ -63,7 +63,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> Dat
 
 
 def _fingerprints(rows: DataFrame, reach: int, min_lines: int, min_words: int) -> DataFrame:
-    """The lines that are the minimum of a window, each with those ``windows`` and the ``context`` they lie in.
+    """The lines that are the minimum of a window, each with those ``windows`` and the context that they lie in.
 
     A window is a run that is long enough to be deleted and has at most ``reach + 1`` lines. Longer runs are
     chains of windows, so no match has to be extended beyond the context, however long the documents are.
@@ -79,7 +79,7 @@ def _fingerprints(rows: DataFrame, reach: int, min_lines: int, min_words: int) -
         return F.array(*(F.get(lines, place + step) for step in range(-reach, reach + 1)))
 
     def selects_centre(window: Column) -> Column:
-        inside = _lines_in(window, reach)
+        inside = _inside(window, "context", reach)
         # Null if the window runs off either end of the document.
         n_words = F.aggregate(inside["n_words"], F.lit(0), lambda total, count: total + count)
         needed = F.when(window["back"] + window["ahead"] + 1 >= min_lines, 1).otherwise(min_words)
@@ -96,33 +96,33 @@ def _fingerprints(rows: DataFrame, reach: int, min_lines: int, min_words: int) -
         .select(*_DOCUMENT, "context", computed_once(windows.alias("windows")))
         .where(F.size("windows") > 0)
         .withColumns({"line_no": centre["line_no"], "fingerprint": centre["hash"]})
+        .withColumns({"line_nos": F.col("context.line_no"), "hashes": F.col("context.hash")})
+        .drop("context")
     )
 
 
-def _lines_in(window: Column, reach: int) -> Column:
-    return F.slice("context", reach + 1 - window["back"], window["back"] + window["ahead"] + 1)
+def _inside(window: Column, context: str, reach: int) -> Column:
+    return F.slice(context, reach + 1 - window["back"], window["back"] + window["ahead"] + 1)
 
 
 def _extended_matches(fingerprints: DataFrame, reach: int) -> DataFrame:
     """The later positions of each fingerprint, with how many lines ``back`` and ``ahead`` equal those at its first."""
-    position, hashes = F.struct(*_POSITION), F.col("context")["hash"]
-    firsts = (
-        fingerprints.groupBy("fingerprint")
-        .agg(F.min(F.struct(position.alias("first"), hashes.alias("hashes"))).alias("origin"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select("fingerprint", "origin.*", "n")
-    )
+    position, hashes = F.struct(*_POSITION), F.col("hashes")
+    first = F.min(F.struct(position.alias("position"), hashes)).alias("first")
+    firsts = checkpoint(fingerprints.groupBy("fingerprint").agg(first, F.count("*").alias("n")).where(F.col("n") > 1))
 
     def n_equal(direction: int) -> Column:
         count = F.lit(reach)
         for step in range(reach, 0, -1):
             place = reach + direction * step
-            count = F.when(hashes[place] == F.col("hashes")[place], count).otherwise(step - 1)
+            count = F.when(hashes[place] == F.col("first.hashes")[place], count).otherwise(step - 1)
         return count
 
-    repeated = join_lookup(fingerprints, firsts, ["fingerprint"], _POSITION, "inner", "n")
-    later = repeated.where(position != F.col("first"))
-    return later.select(*fingerprints.drop("fingerprint").columns, n_equal(-1).alias("back"), n_equal(1).alias("ahead"))
+    return (
+        join_salted(fingerprints, firsts, ["fingerprint"], _POSITION, "inner", "n")
+        .where(position != F.col("first.position"))
+        .select(*fingerprints.drop("fingerprint").columns, n_equal(-1).alias("back"), n_equal(1).alias("ahead"))
+    )
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:
