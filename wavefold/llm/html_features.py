@@ -42,79 +42,107 @@ _SLOTS = 128
 
 
 def describe(forest: Forest) -> Trees:
-    """The forest's shape and features. None depends on the language of the prose, or on another page."""
-    nodes = forest.nodes
-    parent, depth, end, n_links, n_controls = (
-        np.array([getattr(node, name) for node in nodes], np.int64)
-        for name in ("parent", "depth", "end", "n_link_chars", "n_controls")
-    )
-    tag = np.array([_TAG_NUMBERS[node.tag] for node in nodes], np.int64)
-    n_chars = np.array([len(node.text) for node in nodes], np.int64)
-    purposes = np.array([_purposes(node.tag, node.attributes) for node in nodes], np.int64)
-    wording = np.array([_wording(node.text) if node.text else 0 for node in nodes], np.int64)
-    number, roots, is_text = np.arange(len(nodes)), np.array(forest.roots, np.int64), n_chars > 0
-    page = np.repeat(np.arange(len(roots)), end[roots] - roots)
-
-    def below(values: np.ndarray) -> np.ndarray:
-        """The sum over each node's subtree."""
-        running = offsets_of(values)
-        return running[end] - running[:-1]
-
-    def above(marked: np.ndarray) -> np.ndarray:
-        """How many of each node's ancestors, itself included, are marked."""
-        return np.cumsum(marked - np.bincount(end[marked], minlength=len(nodes) + 1)[:-1])
+    """The forest's shape and features. A page's features never depend on another page."""
+    nodes = _Nodes(forest)
+    headlines, is_text, below = _headlines(forest, nodes), nodes.is_text, nodes.below
+    purposes = np.array([_purposes(node.tag, node.attributes) for node in forest.nodes], np.int64)
+    wording = np.array([_wording(node.text) if node.text else 0 for node in forest.nodes], np.int64)
+    chars, holds_headline = below(nodes.n_chars), nodes.holds(headlines)
 
-    def relation(anchors: np.ndarray) -> np.ndarray:
-        """The way from the page's anchor, -1 for none, to each node: steps up, steps down, and the direction."""
-        anchor = anchors[page]
-        fork = above((number <= anchor) & (anchor < end)) - 1
-        way = (np.minimum(depth[anchor] - fork, 4) * 6 + np.minimum(depth - fork - is_text, 5)) * 2 + (number > anchor)
-        return np.where(anchor < 0, 0, way + 1)
-
-    headlines = _headlines(forest, page, parent, np.where(is_text, tag[parent], 0))
-    holds_headline = (number <= headlines[page]) & (headlines[page] < end)
     # A wrapper around the article may be a form, or be named after one of the other things in it.
-    chars = below(n_chars)
-    is_wrapper = holds_headline | (chars == chars[roots][page]) | (below(tag == _TAG_NUMBERS["main"]) > 0)
-    is_boilerplate = (purposes & ~_CONTENT > 0) & ~is_wrapper
-    in_boilerplate = above(is_boilerplate) > 0
-    in_content = above(purposes == _CONTENT) > 0
-    own_prose = (n_chars - n_links) * ~in_boilerplate
-    prose, blocks = below(own_prose), below(is_text)
-    # The body is the element with the most prose in paragraphs of its own.
-    container = np.where((blocks[parent] > 1) & (tag[parent] != _TAG_NUMBERS["p"]), parent, parent[parent])
-    bodies = np.lexsort((-np.bincount(container, own_prose, len(nodes)), page))[roots]
+    is_wrapper = holds_headline | (chars == nodes.of_root(chars)) | (below(nodes.tag == _TAG_NUMBERS["main"]) > 0)
+    is_boilerplate, is_content = (purposes & ~_CONTENT > 0) & ~is_wrapper, purposes == _CONTENT
+    in_boilerplate, in_content = nodes.above(is_boilerplate) > 0, nodes.above(is_content) > 0
+    own_prose = (nodes.n_chars - nodes.n_link_chars) * ~in_boilerplate
+    prose = below(own_prose)
 
     shared = [
-        np.where(is_text, tag[parent], tag),
-        np.digitize(chars, [1, 10, 25, 50, 100, 200, 500, 1500]),
-        np.digitize(blocks, [1, 2, 3, 5, 10]),
-        np.digitize(below(n_links) / np.maximum(chars, 1), [0.01, 0.1, 0.3, 0.6, 0.9]),
-        np.digitize(prose / np.maximum(prose[roots][page], 1), [1e-9, 0.03, 0.1, 0.3, 0.6, 0.9]),
-        np.minimum(below(wording & 1), 1) + 2 * (2 * below(wording >> 1) >= blocks) + 4 * (below(n_controls) > 0),
-        in_boilerplate + 2 * in_content + 4 * (below(purposes == _CONTENT)[roots][page] > 0) + 8 * holds_headline,
-        relation(headlines),
-        relation(bodies),
+        np.where(is_text, nodes.tag[nodes.parent], nodes.tag),
+        np.digitize(chars, [1, 15, 40, 100, 300]),
+        np.digitize(nodes.n_blocks, [1, 2, 3, 5, 10]),
+        np.digitize(below(nodes.n_link_chars) / np.maximum(chars, 1), [0.01, 0.1, 0.3, 0.6, 0.9]),
+        np.digitize(prose / np.maximum(nodes.of_root(prose), 1), [1e-9, 0.03, 0.1, 0.3, 0.6, 0.9]),
+        _jointly(below(wording & 1) > 0, 2 * below(wording >> 1) >= nodes.n_blocks, below(nodes.n_controls) > 0),
+        _jointly(in_boilerplate, in_content, nodes.of_root(below(is_content)) > 0, holds_headline),
+        nodes.way_from(headlines),
+        nodes.way_from(_bodies(nodes, own_prose)),
     ]
     features = [2 * values + is_text for values in shared]
     features += [(purposes >> bit & 1) * (1 + is_wrapper) for bit in range(len(PURPOSES))]
     # A feature that is given several times is penalized less, which suits the most dependable one.
-    features += [is_boilerplate + 2 * in_boilerplate + 4 * (in_content & ~in_boilerplate)] * 8
-    return Trees(parent, depth, np.column_stack(features) + _SLOTS * np.arange(len(features)), _SLOTS * len(features))
+    features += [_jointly(is_boilerplate, in_boilerplate, in_content & ~in_boilerplate)] * 8
+    numbered = np.column_stack(features) + _SLOTS * np.arange(len(features))
+    return Trees(nodes.parent, nodes.depth, numbered, _SLOTS * len(features))
+
+
+class _Nodes:
+    """A forest as arrays over its nodes. An anchor is one node of each page, or -1 where a page has none."""
+
+    def __init__(self, forest: Forest) -> None:
+        self.parent, self.depth, self.end, self.n_link_chars, self.n_controls = (
+            np.array([getattr(node, name) for node in forest.nodes], np.int64)
+            for name in ("parent", "depth", "end", "n_link_chars", "n_controls")
+        )
+        self.tag = np.array([_TAG_NUMBERS[node.tag] for node in forest.nodes], np.int64)
+        self.n_chars = np.array([len(node.text) for node in forest.nodes], np.int64)
+        self.number, self.roots = np.arange(len(forest.nodes)), np.array(forest.roots, np.int64)
+        self.page = np.repeat(np.arange(len(self.roots)), self.end[self.roots] - self.roots)
+        self.is_text = self.n_chars > 0
+        self.n_blocks = self.below(self.is_text)
+        # Sites nest wrappers at will, so distances count only forks: elements with text in several children.
+        has_a_part = (0 < self.n_blocks) & (self.n_blocks < self.n_blocks[self.parent])
+        self.is_fork = np.bincount(self.parent[has_a_part], minlength=len(self.number)) > 0
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node's subtree."""
+        running = offsets_of(values)
+        return running[self.end] - running[:-1]
+
+    def above(self, marked: np.ndarray) -> np.ndarray:
+        """How many of each node's ancestors, itself included, are marked."""
+        return np.cumsum(marked - np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1])
+
+    def of_root(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the value at the root of its page."""
+        return values[self.roots][self.page]
+
+    def holds(self, anchors: np.ndarray) -> np.ndarray:
+        """Whether the page's anchor is in each node's subtree."""
+        return (self.number <= anchors[self.page]) & (anchors[self.page] < self.end)
+
+    def way_from(self, anchors: np.ndarray) -> np.ndarray:
+        """A code for the way from the page's anchor to each node: forks up, forks down, and the direction."""
+        anchor, holds_anchor = anchors[self.page], self.holds(anchors)
+        level, common = self.above(self.is_fork), self.above(self.is_fork & holds_anchor)
+        way = np.minimum(level[anchor] - common, 3) * 4 + np.minimum(level - common, 3)
+        return np.where(anchor < 0, 0, 1 + 3 * way + holds_anchor + 2 * (self.number > anchor))
 
 
-def _headlines(forest: Forest, page: np.ndarray, parent: np.ndarray, text_tag: np.ndarray) -> np.ndarray:
-    """Each page's main heading, or -1: an unlinked ``h1``, or else a heading that the page's title repeats."""
+def _jointly(*flags: np.ndarray) -> np.ndarray:
+    return sum(flag.astype(np.int64) << bit for bit, flag in enumerate(flags))
+
+
+def _headlines(forest: Forest, nodes: _Nodes) -> np.ndarray:
+    """Each page's main heading: of the ``h1`` and the headings that the title repeats, an unlinked and long one."""
     best = [((False, False, False, 0), -1)] * len(forest.roots)
-    for number in np.flatnonzero(np.isin(text_tag, [_TAG_NUMBERS[tag] for tag in ("h1", "h2", "h3")])):
-        node = forest.nodes[number]
-        in_title, is_top = node.text in forest.titles[page[number]], text_tag[number] == _TAG_NUMBERS["h1"]
+    ranks, around = [_TAG_NUMBERS[tag] for tag in ("h1", "h2", "h3")], nodes.tag[nodes.parent]
+    for number in np.flatnonzero(nodes.is_text & np.isin(around, ranks)):
+        node, page = forest.nodes[number], nodes.page[number]
+        in_title, is_top = node.text in forest.titles[page], around[number] == ranks[0]
         merit = (not node.n_link_chars, in_title, is_top, len(node.text))
-        if (in_title or is_top) and merit > best[page[number]][0]:
-            best[page[number]] = merit, parent[number]
+        if (in_title or is_top) and merit > best[page][0]:
+            best[page] = merit, node.parent
     return np.array([heading for _, heading in best], np.int64)
 
 
+def _bodies(nodes: _Nodes, prose: np.ndarray) -> np.ndarray:
+    """Each page's fork with the most prose in paragraphs of its own."""
+    container = np.where(nodes.is_fork & (nodes.tag != _TAG_NUMBERS["p"]), nodes.number, nodes.parent)
+    while not np.array_equal(container[container], container):
+        container = container[container]
+    return np.lexsort((-np.bincount(container, prose, len(container)), nodes.page))[nodes.roots]
+
+
 @lru_cache(maxsize=16_384)
 def _purposes(tag: str, attributes: str) -> int:
     words = {tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))))}

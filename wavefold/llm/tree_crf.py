@@ -40,7 +40,7 @@ class TreeCrf:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, trees: Trees, states: np.ndarray, penalty: float = 3.0, n_iterations: int = 60) -> TreeCrf:
+    def fit(cls, trees: Trees, states: np.ndarray, penalty: float = 3.0, n_iterations: int = 80) -> TreeCrf:
         """Maximize the likelihood of ``states``, less ``penalty`` times half the sum of the squared weights."""
         parent_states = np.where(trees.depth == 0, 1, states[trees.parent])
         observed = np.eye(4)[2 * parent_states + states].reshape(-1, 2, 2)
