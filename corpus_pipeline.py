@@ -7,6 +7,8 @@ long texts, ties and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from wavefold.llm.quality import apply_quality_rules
 from wavefold.llm.queries import PIECE_MODEL, RECIPE
 from wavefold.llm.sentence_pieces import encode
 from wavefold.llm.tokenizer_files import tokenizer_file
+from wavefold.session import build_session
 from wavefold.sources.tables import read_table
 
 
@@ -73,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _as_documents(df: DataFrame, text: str = "text") -> DataFrame:
     n_chars = F.length(text).cast("long").alias("n_chars")
     return df.select("doc_id", F.col(text).alias("text"), "lang", "source", n_chars)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.data_dir, arguments.output)
+    encoded.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
