@@ -12,6 +12,7 @@ from wavefold.llm.line_dedup import dedup_lines
 from wavefold.llm.mixing import Recipe, Weights, mix
 from wavefold.llm.quality import apply_quality_rules
 from wavefold.llm.sentence_pieces import round_trip
+from wavefold.llm.tables import read_corpus
 from wavefold.llm.token_shards import read_token_shards, write_token_shards
 from wavefold.llm.tokenizer_files import tokenizer_file
 from wavefold.llm.vector_search import quantize, top_inner_products
@@ -33,7 +34,7 @@ RECIPE = Recipe(
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred earlier, and the numbers of the deleted lines."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,13 +46,13 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each use of a document in the mixture of ``RECIPE``."""
-    mixture = mix(read_table(spark, data_dir, "documents"), RECIPE)
+    mixture = mix(read_corpus(spark, data_dir), RECIPE)
     return mixture.select("doc_id", "domain", "lang", "source", "epoch", "draw", "n_tokens", "leaf_budget")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality figures, its cleaned text and whether it is kept."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return apply_quality_rules(read_corpus(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 QUALITY_FIGURES_SQL = r"""
@@ -102,7 +103,7 @@ QUALIFY rank <= 20
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of the documents, ``held_out``, is not learned from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predictions = identify_languages(docs, train_language_filters(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -110,12 +111,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 over shingles of five words."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_corpus(spark, data_dir))
 
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
-    return round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL)).select(
+    return round_trip(read_corpus(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
