@@ -20,9 +20,9 @@ from wavefold.llm.mixing import mix
 from wavefold.llm.quality import apply_quality_rules
 from wavefold.llm.queries import PIECE_MODEL, RECIPE
 from wavefold.llm.sentence_pieces import encode
+from wavefold.llm.tables import read_corpus
 from wavefold.llm.tokenizer_files import tokenizer_file
 from wavefold.session import build_session
-from wavefold.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     ``output`` must be a new folder; by default it is one in the cluster's shared folder.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
