@@ -94,7 +94,8 @@ def test_the_sample_exports_import_alike_from_the_table_and_from_files(spark, sm
     assert_same_table(import_wave(spark, small_data, output, files), wanted)
     assert spark.read.parquet(f"{output}/quarantine/bad_records").count() == len(records) - 3 - wanted.num_rows > 0
     for form in FORMS:
-        assert read_table(spark, output, form.table).dtypes == read_table(spark, small_data, form.table).dtypes
+        stored, given = (dict(read_table(spark, folder, form.table).dtypes) for folder in (output, small_data))
+        assert stored == given
 
 
 def test_refused_and_absent_exports_give_no_rows(spark, tmp_path):
