@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavefold.functions.expressions import computed_once
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Stands in for a null id, which thereby sorts last and can be joined on.
@@ -39,6 +41,15 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
     return df.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
 
 
+def with_values(df: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns that later steps must not compute again, least of all once per item of an array.
+
+    They are computed in a projection, where Spark generates code for them, and only passed through the generator
+    of ``computed_once``, which would interpret them.
+    """
+    return df.withColumns(values).select(*df.drop(*values).columns, computed_once(*values))
+
+
 def unpack(df: DataFrame, **results: Column) -> DataFrame:
     """The packed columns and then ``results``. A result takes the place of a column with its name."""
     columns = {name.lower(): F.col(ROW)[name].alias(name) for name in df.schema[ROW].dataType.names}

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.expressions import computed_once
-from wavefold.llm.columns import ROW, pack, trimmed, unpack, whole_text, words
+from wavefold.llm.columns import pack, trimmed, unpack, whole_text, with_values, words
 
 SYMBOL = r"[#*$%&|<>]"
 NOISE = r"[#*$%&|<>!?]"
@@ -73,9 +72,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """
     text, lines = F.col("text"), F.col("lines")
     judged_lines = F.transform(F.split(text, "\n"), lambda line: _judged(line, rules))
-    parsed = pack(docs, text=whole_text()).select(
-        ROW, computed_once(text, words(text).alias("words"), judged_lines.alias("lines"))
-    )
+    parsed = with_values(pack(docs, text=whole_text()), words=words(text), lines=judged_lines)
 
     worded = F.filter(lines, lambda line: line["n_chars"] > 0)["text"]
     figures = {
@@ -84,9 +81,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
     }
-    counted = [value.cast("long").alias(name) for name, value in figures.items()]
-    measured = parsed.select(ROW, lines, computed_once(*counted, _sorted_windows(F.col("words")).alias("windows")))
-    measured = measured.select(ROW, lines, *figures, computed_once(_repeat_starts(F.col("windows")).alias("starts")))
+    counted = {name: value.cast("long") for name, value in figures.items()}
+    measured = with_values(parsed, **counted, windows=_sorted_windows(F.col("words")))
+    measured = with_values(measured, starts=_repeat_starts(F.col("windows")))
     measured = measured.withColumn("n_repeat_words", _n_covered_words(F.col("starts")))
 
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
