@@ -36,8 +36,10 @@ def join_lookup(
     """
     lookup = checkpoint(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _total(lookup, _row_bytes(lookup)) <= limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
+    # A small table that comes out of a shuffle can lie in very many pieces, which are not worth a task each.
+    in_one_wave = lookup.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    if _total(in_one_wave, _row_bytes(lookup)) <= limit:
+        return rows.join(F.broadcast(in_one_wave), list(on), how)
     return join_salted(rows, lookup, on, spread_by, how, weight)
 
 
