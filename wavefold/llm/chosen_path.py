@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint
 from wavefold.llm.arrays import GOLDEN, mix, ranges
 from wavefold.llm.batches import flatten, map_slices
 from wavefold.llm.components import local_roots
 from wavefold.llm.shingles import SIGNATURE_LENGTH
+from wavefold.llm.tables import stored
 from wavefold.operators.joins import join_lookup
 
 # A set can follow its own paths without seeing the others, so buckets are only measured after this many splits.
@@ -83,13 +83,13 @@ class ChosenPaths:
         in_small_buckets, edges = [], []
         while True:
             sizes = placed.groupBy("bucket").agg(F.count("*").alias("size"))
-            crowded = checkpoint(sizes.where(F.col("size") > self.bucket_limit))
+            crowded = stored(sizes.where(F.col("size") > self.bucket_limit))
             if crowded.isEmpty():
                 in_small_buckets.append(placed)
                 break
             measured = join_lookup(placed, crowded, ["bucket"], ["node"], weight="size")
             in_small_buckets.append(measured.where(F.col("size").isNull()).drop("size"))
-            members = checkpoint(_with_signatures(measured.where(F.col("size").isNotNull()), sets))
+            members = stored(_with_signatures(measured.where(F.col("size").isNotNull()), sets))
             judged = join_lookup(members, self._densities(members), ["bucket"], ["node"], "inner", "size")
             edges.append(judged.where("is_dense").select("node", "other"))
             placed = self._descend(judged.where(~F.col("is_dense")), RUNS_PER_CROWDED_BUCKET)

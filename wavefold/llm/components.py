@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint, ship_library
+from wavefold.cluster import ship_library
+from wavefold.llm.tables import stored
 from wavefold.operators.joins import join_lookup
 
 CHUNK_EDGES = 250_000
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     Few levels are needed if the order of the nodes is unrelated to the graph's shape.
     """
     ship_library(edges.sparkSession)
-    edges = checkpoint(edges.where(F.col("node") != F.col("other")).select("node", "other").distinct())
+    edges = stored(edges.where(F.col("node") != F.col("other")).select("node", "other").distinct())
     n_chunks = math.ceil(edges.count() / chunk_edges)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     if n_chunks <= 1:
         return contracted
 
-    seen = checkpoint(contracted.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
+    seen = stored(contracted.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
     ties = seen.select(F.explode("roots").alias("node"), F.col("root").alias("other"))
     merged = connected_components(ties, chunk_edges).toDF("root", "top")
     resolved = join_lookup(seen.drop("roots"), merged, ["root"], ["node"])

@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.cluster import checkpoint
 from wavefold.llm.batches import flatten, list_array, map_slices
 from wavefold.llm.chosen_path import ChosenPaths
 from wavefold.llm.columns import NO_ID, pack, sortable_id, unpack, whole_text
 from wavefold.llm.components import connected_components, local_roots
 from wavefold.llm.shingles import SIGNATURE_LENGTH, jaccard_matrix, shingle_hashes, signatures
+from wavefold.llm.tables import stored
 from wavefold.operators.joins import join_lookup
 
 SHINGLE_WORDS = 5
@@ -81,7 +81,7 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     rows = docs.select(sortable_id().alias("id"), _digest(), whole_text())
     schema = "id long, digest binary, n_shingles long, signature array<short>"
-    return checkpoint(map_slices(rows, sign, schema, F.octet_length("text")))
+    return stored(map_slices(rows, sign, schema, F.octet_length("text")))
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class _Join:
 
     @classmethod
     def of(cls, docs: DataFrame, signed: DataFrame, search: ChosenPaths, shingle_words: int) -> _Join:
-        texts = checkpoint(
+        texts = stored(
             signed.where(F.col("n_shingles") > 0)
             .groupBy("digest", "n_shingles", "signature")
             .agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
@@ -104,7 +104,7 @@ class _Join:
         )
         groups = connected_components(search.candidate_edges(texts.select("node", "signature"))).toDF("node", "group")
         texts = texts.drop("signature")
-        return cls(docs, texts, checkpoint(texts.join(groups.hint("merge"), "node")), search.threshold, shingle_words)
+        return cls(docs, texts, stored(texts.join(groups.hint("merge"), "node")), search.threshold, shingle_words)
 
     def all_links(self) -> DataFrame:
         """What the tiles find among all pairs of each group."""
@@ -123,7 +123,7 @@ class _Join:
         if large.isEmpty():
             return found
 
-        classed = checkpoint(_with_roots(large, found))
+        classed = stored(_with_roots(large, found))
         classes = classed.groupBy("group", "root").agg(F.count("*").alias("n"))
         largest = classes.groupBy("group").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"))
         marked = join_lookup(classed, largest, ["group"], ["node"], "inner", "n")
@@ -134,7 +134,7 @@ class _Join:
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         counted = self.texts.join(counts.hint("merge"), "node", "left")
         counted = counted.withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
-        linked = checkpoint(_with_roots(counted.where(F.col("n_links") > 0), found))
+        linked = stored(_with_roots(counted.where(F.col("n_links") > 0), found))
         classes = linked.groupBy("root").agg(
             F.min("id").alias("class_id"),
             F.min_by("digest", F.struct("id", "digest")).alias("first"),
@@ -147,7 +147,7 @@ class _Join:
     def _compare(self, candidates: DataFrame, leads: Column) -> DataFrame:
         """Check the pairs of each group in which at least one member ``leads``."""
         marked = candidates.select(*self.candidates.columns, leads.alias("leads"))
-        return checkpoint(_check_tiles(_tiles(self.docs, marked), self.threshold, self.shingle_words))
+        return stored(_check_tiles(_tiles(self.docs, marked), self.threshold, self.shingle_words))
 
 
 def _with_roots(nodes: DataFrame, found: DataFrame) -> DataFrame:

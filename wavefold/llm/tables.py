@@ -1,11 +1,16 @@
-"""Read the corpus tables of a data folder."""
+"""Give tables a number of partitions that suits their size."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wavefold.cluster import checkpoint
 from wavefold.sources.tables import read_table
 
+ROWS_PER_TASK = 100_000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table, dealt out over the cores if it is one file that Spark would read with fewer tasks.
@@ -15,3 +20,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     is_small_file = len(table.inputFiles()) == 1 and table.rdd.getNumPartitions() < n_cores
     return table.repartition(n_cores) if is_small_file else table
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of narrow rows that later steps read with one task per core, or more if its size calls for them.
+
+    The tables of an iterative job shrink fast, but each would keep as many partitions as the shuffle that made it.
+    """
+    table, n_cores = checkpoint(df), df.sparkSession.sparkContext.defaultParallelism
+    return table.coalesce(max(n_cores, math.ceil(table.coalesce(n_cores).count() / ROWS_PER_TASK)))
