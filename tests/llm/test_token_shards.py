@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from tests.support import AS_IF_LARGE, tuples
 from tests.support import settings as spark_settings
 from wavefold.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
 from wavefold.llm.queries import END_ID, WORD_TOKENIZER, stored_token_ids
+from wavefold.llm.text_encoder import TextEncoder
 from wavefold.llm.token_shards import read_token_shards, write_token_shards
 from wavefold.llm.tokenizer_files import tokenizer_file
 from wavefold.sources.tables import read_table
@@ -40,6 +42,21 @@ def test_any_range_survives_compression(repeats, data):
     assert all(n < MIN_PAIR_COUNT for (a, b), n in Counter(pairwise(grammar.sequence)).items() if a != b)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 10**6])
+def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch, cache_bytes):
+    monkeypatch.setattr("wavefold.llm.text_encoder.MAX_CACHE_BYTES", cache_bytes)
+    definition = tokenizer_file(WORD_TOKENIZER).read_text()
+    encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
+    fragments = st.sampled_from([*" \n.,!'sAÉßİΣ7", "<|endoftext|>"]) | st.characters(max_codepoint=0x36F)
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.text() | st.lists(fragments).map("".join))
+    def check(text):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
+
+
 @pytest.mark.parametrize("ids", [np.zeros(100_000), np.tile(np.arange(500), 200)])
 def test_repetition_shrinks_to_little(ids):
     assert len(compress(ids).to_bytes()) < len(ids) / 30

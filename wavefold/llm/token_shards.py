@@ -12,9 +12,7 @@ few megabytes of consecutive documents that are compressed together and can be d
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
-from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -22,17 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wavefold.llm.arrays import offsets_of, take_segments
-from wavefold.llm.batches import SLICE_BYTES, Words, binary_array, map_slices
-from wavefold.llm.columns import WHITE_SPACE, whole_text
+from wavefold.llm.batches import SLICE_BYTES, binary_array, map_slices
+from wavefold.llm.columns import whole_text
 from wavefold.llm.grammar import Grammar, compress
+from wavefold.llm.text_encoder import TextEncoder
 from wavefold.operators.joins import join_lookup
 from wavefold.operators.ranking import running_totals
 
-MAX_CACHED_WORDS = 1_000_000
-
 _SHARD = "n_ids long, first_doc_id long, last_doc_id long, doc_ids array<long>, doc_offsets array<long>, grammar binary"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -103,59 +98,8 @@ def read_token_shards(spark: SparkSession, path: str, doc_ids: tuple[int, int] |
     return map_slices(placed, to_documents, _DOCUMENT, F.lit(1), slice_size=1)
 
 
-class TextEncoder:
-    """Encodes texts with the tokenizers library; word by word and with a cache, if the tokenizer drops white space."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._by_word = self._drops_white_space()
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and their offsets."""
-        if not self._by_word:
-            return _joined(self._encode_each(texts.to_pylist()))
-        words = Words.split(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._cache.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._cache) + len(new) > MAX_CACHED_WORDS:
-            self._cache = {word: ids for word, ids in zip(distinct, encoded, strict=True) if ids is not None}
-        for place, ids in zip(new, self._encode_each([distinct[place] for place in new]), strict=True):
-            encoded[place] = ids
-            # Long words rarely come again, and would make the cache's size depend on the data.
-            if len(distinct[place]) <= 32:
-                self._cache[distinct[place]] = ids
-        ids, word_offsets = take_segments(*_joined(encoded), words.index)
-        return ids, word_offsets[words.offsets]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        batches = (texts[start : start + 1024] for start in range(0, len(texts), 1024))
-        return [
-            array("I", encoding.ids).tobytes()
-            for batch in batches
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
-
-    def _drops_white_space(self) -> bool:
-        """Whether white space of any kind only separates words, tried between all sorts of characters."""
-        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        samples = ("a", "Z", "1", ".", "'s", "́", "語")
-        return not set(added) & set(WHITE_SPACE) and all(
-            self._encode_each([left + space + right]) == [b"".join(self._encode_each([left, right]))]
-            for left, space, right in product(samples, WHITE_SPACE, samples)
-        )
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     # A task has one core, so the library should not start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
-
-
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths)
