@@ -61,6 +61,7 @@ def test_parts_join_up_to_the_whole(spark, model):
     parts = parse_transcripts(pieces, model, part_positions=7).orderBy("part").collect()
     wanted = [(("user", "assistant")[turn % 2], f"{prose(turn, 5)}\nmore") for turn in range(101)]
     assert "".join(part.rendered for part in parts) == rendering(wanted)
+    assert {part.conv_id for part in parts} == {None}
     assert [part.continues_turn for part in parts] == [n % 2 == 1 for n in range(29)]
 
 

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from wavefold.cluster import checkpoint, collect_at_most
 from wavefold.llm.batches import map_slices
-from wavefold.llm.columns import whole_text
+from wavefold.llm.columns import NO_ID, whole_text
 from wavefold.llm.speaker_model import FEATURES, RARE, Line, SpeakerModel, best_path, read_lines
-from wavefold.operators.joins import join_null_safe
 
 PART_POSITIONS = 256
 MAX_ROLES = 32
@@ -121,11 +120,12 @@ def parse_transcripts(
         return [batch["conv_id"], batch["part"], *map(list, zip(*parsed, strict=True))]
 
     parts = checkpoint(_parts(pieces, part_positions))
-    of_long_transcripts = parts.where(~(F.col("is_first") & F.col("is_last")))
-    transfers = map_slices(of_long_transcripts, transfer, _TRANSFERS, F.col("n_bytes"))
+    is_whole = F.col("is_first") & F.col("is_last")
+    transfers = map_slices(parts.where(~is_whole), transfer, _TRANSFERS, F.col("n_bytes"))
     borders = transfers.groupBy("conv_id").applyInArrow(link, "conv_id long, part long, before long, last long")
-    bordered = join_null_safe(parts, borders.hint("merge"), ["conv_id", "part"])
-    return map_slices(bordered, parse, _PARSED, F.col("n_bytes"))
+    bordered = parts.where(~is_whole).join(borders.hint("merge"), ["conv_id", "part"])
+    ready = parts.where(is_whole).unionByName(bordered, allowMissingColumns=True)
+    return map_slices(ready, parse, _PARSED, F.col("n_bytes")).withColumn("conv_id", F.nullif("conv_id", F.lit(NO_ID)))
 
 
 def _parts(pieces: DataFrame, part_positions: int, *labels: str) -> DataFrame:
@@ -133,17 +133,17 @@ def _parts(pieces: DataFrame, part_positions: int, *labels: str) -> DataFrame:
     position = F.zeroifnull(F.col("position").cast("long"))
     # Blank by Python's idea of white space, which adds four control characters to Unicode's.
     rows = pieces.where(F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")).select(
-        F.col("conv_id").cast("long").alias("conv_id"),
+        F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)).alias("conv_id"),
         F.floor(position / part_positions).alias("part"),
         F.struct(position.alias("position"), whole_text(), *labels).alias("piece"),
     )
     parts = rows.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set("piece")).alias("pieces"), F.sum(F.octet_length("piece.text")).alias("n_bytes")
     )
-    # Only the first and the last part are looked up, so no key of the join is common.
+    # Only the first and the last part are looked up, so no key is common, and the texts need not move again.
     ends = rows.groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("final"))
     ends = ends.withColumn("part", F.explode(F.array_distinct(F.array("first", "final"))))
-    return join_null_safe(parts, ends.hint("merge"), ["conv_id", "part"]).select(
+    return parts.join(ends.hint("merge"), ["conv_id", "part"], "left").select(
         *parts.columns,
         F.col("part").eqNullSafe(F.col("first")).alias("is_first"),
         F.col("part").eqNullSafe(F.col("final")).alias("is_last"),
