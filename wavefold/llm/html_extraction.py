@@ -29,7 +29,9 @@ def train_extractor(labelled_pages: DataFrame, max_pages: int = 2_000) -> TreeCr
     an error if no other is left.
     """
     pages = labelled_pages.select("html", "main_text").dropna()
-    sample = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect()
+    if pages.count() > max_pages:
+        pages = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
+    sample = sorted(pages.collect())
     if not sample:
         raise ValueError("There is no labelled page to learn from.")
 

@@ -15,6 +15,9 @@ import numpy as np
 
 from wavefold.llm.arrays import run_offsets
 
+# About how uncertain a fitted model is of a node's state. It only affects how fast fitting converges.
+_TYPICAL_VARIANCE = 0.02
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -50,7 +53,8 @@ class TreeCrf:
         design = np.zeros((len(patterns), len(used)), np.float32)
         np.put_along_axis(design, columns.reshape(patterns.shape), 1, axis=1)
         # Whitening the features lets a first-order method converge in some tens of steps.
-        moments = (design.T * np.bincount(pattern_of)) @ design / 50 + penalty * np.eye(len(used))
+        co_occurrences = (design.T * np.bincount(pattern_of).astype(np.float32)) @ design
+        moments = _TYPICAL_VARIANCE * co_occurrences.astype(np.float64) + penalty * np.eye(len(used))
         whitening = np.linalg.inv(np.linalg.cholesky(moments)).T
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
