@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wavefold.cluster import checkpoint
 from wavefold.sources.tables import read_table
 
-ROWS_PER_TASK = 100_000
+# Few enough that a task stays short even where each row fans out into some tens of others.
+ROWS_PER_TASK = 20_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
