@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import prose, with_clashing_columns
+from tests.support import AS_IF_LARGE, settings
 from wavefold.cluster import local_frame
 from wavefold.llm.speaker_model import best_path
 from wavefold.llm.transcripts import parse_transcripts, train_speaker_model
@@ -58,13 +59,31 @@ def test_held_out_transcripts_are_recovered(spark, model):
 def test_parts_join_up_to_the_whole(spark, model):
     lines = [line for turn in range(101) for line in (f"Someone{turn}: {prose(turn, 5)}", "more")]
     pieces = local_frame(spark, [(None, n, line) for n, line in enumerate(lines)], PIECES)
-    parts = parse_transcripts(pieces, model, part_positions=7).orderBy("part").collect()
+    parts = parse_transcripts(pieces, model, part_size=7).orderBy("part").collect()
     wanted = [(("user", "assistant")[turn % 2], f"{prose(turn, 5)}\nmore") for turn in range(101)]
     assert "".join(part.rendered for part in parts) == rendering(wanted)
     assert {part.conv_id for part in parts} == {None}
     assert [part.continues_turn for part in parts] == [n % 2 == 1 for n in range(29)]
 
 
+def test_parts_are_even_whatever_the_positions(spark, model):
+    texts = [f"Someone{turn:03}: {prose(turn, 5)}" for turn in range(50)]
+    crowded = [(None, None, text) for text in texts] * 2
+    scattered = [(1, 1000 * n - 5, text) for n, text in enumerate(texts[:4])]
+    with settings(spark, AS_IF_LARGE):
+        pieces = local_frame(spark, [*crowded, *scattered, *[(2, 0, "User: hi")] * 9], PIECES)
+        parts = parse_transcripts(pieces, model, part_size=4).orderBy("conv_id", "part").collect()
+    sizes = [(part.conv_id, part.part, len(part.turns)) for part in parts]
+    assert sizes == [*((None, n, 4) for n in range(12)), (None, 12, 2), (1, 0, 4), (2, 0, 1)]
+    [whole] = parse_transcripts(local_frame(spark, [(None, 0, "\n".join(texts))], PIECES), model).collect()
+    assert "".join(part.rendered for part in parts[:13]) == whole.rendered
+
+
+def test_a_part_holds_several_pieces(spark, model):
+    with pytest.raises(ValueError, match="at least two"):
+        parse_transcripts(local_frame(spark, [], PIECES), model, part_size=1)
+
+
 def test_odd_rows(spark, model):
     long = list(chat(1, 5000))
     rows = [(1, 0, None), (2, 0, " \n\u2003\x1c"), (3, None, "User: hi"), *[(3, 1, "Bot: <|im_end|>")] * 2]

@@ -123,13 +123,17 @@ class SpeakerModel:
 
     def transfer(self, lines: Sequence[Line]) -> np.ndarray:
         """The score of the best path through the lines, for every state before them and every last state."""
-        steps = (self.transitions + self._evidence(line) for line in lines)
-        return reduce(lambda so_far, step: (so_far[:, :, None] + step[:-1]).max(axis=1), steps)
+        return chained(self.transitions + self._evidence(line) for line in lines)
 
     def _evidence(self, line: Line) -> np.ndarray:
         return sum(table.get(value, table[RARE]) for table, value in zip(self.emissions, line.features, strict=True))
 
 
+def chained(steps: Iterable[np.ndarray]) -> np.ndarray:
+    """One step that scores like the best way through all of ``steps``."""
+    return reduce(lambda so_far, step: (so_far[:, :, None] + step[:-1]).max(axis=1), steps)
+
+
 def best_path(steps: Iterable[np.ndarray], before: int, last: int | None = None) -> list[int]:
     """Viterbi: the state after each step, where ``step[previous, next]`` is a score. Ties go to the lower state."""
     steps = iter(steps)

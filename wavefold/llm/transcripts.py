@@ -3,15 +3,17 @@
 A transcript is given as pieces ``(conv_id, position, text)`` of one or more whole lines; it may well be a single
 piece. Long transcripts are decoded in parts, side by side. Each part first reports its best score between any
 two states at its borders. Viterbi over these small matrices fixes the border states, and each part then finds
-its own stretch of the one best path.
+its own stretch of the one best path. If a transcript has very many parts, their matrices are treated the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from wavefold.cluster import checkpoint, collect_at_most
 from wavefold.llm.batches import map_slices
 from wavefold.llm.columns import NO_ID, whole_text
-from wavefold.llm.speaker_model import FEATURES, RARE, Line, SpeakerModel, best_path, read_lines
+from wavefold.llm.speaker_model import FEATURES, RARE, Line, SpeakerModel, best_path, chained, read_lines
+from wavefold.operators.joins import join_lookup
+from wavefold.operators.ranking import running_totals
 
-PART_POSITIONS = 256
+PART_SIZE = 256
 MAX_ROLES = 32
 
 _COUNTS = "kind string, value string, role string, opens boolean, n long"
@@ -66,7 +70,7 @@ def train_speaker_model(turns: DataFrame, min_share: float = 1e-4, min_count: in
                     previous = ("continuing" if number else "opening", piece["role"])
         return [*([key[place] for key in counts] for place in range(4)), list(counts.values())]
 
-    parts = _parts(turns.where(F.col("role").isNotNull()), PART_POSITIONS, "role")
+    parts = _parts(turns.where(F.col("role").isNotNull()), PART_SIZE, "role")
     partial = map_slices(parts, count, _COUNTS, F.col("n_bytes"))
     keys, total = ("kind", "value", "role", "opens"), F.sum("n").alias("n")
     counts = checkpoint(partial.groupBy(*keys).agg(total))
@@ -85,9 +89,9 @@ def parse_transcripts(
     pieces: DataFrame,
     model: SpeakerModel,
     template: ChatTemplate = ChatTemplate(),
-    part_positions: int = PART_POSITIONS,
+    part_size: int = PART_SIZE,
 ) -> DataFrame:
-    """One row for each ``conv_id`` and ``part``, which is a range of ``part_positions`` positions.
+    """One row for each ``conv_id`` and ``part``, which counts runs of ``part_size`` pieces from 0.
 
     - ``turns``: roles and texts, without speaker markers. With ``continues_turn``, the first began in an earlier part;
     - ``rendered``: the turns in the template. A transcript's parts, end to end, are its whole rendering;
@@ -97,18 +101,13 @@ def parse_transcripts(
     once. A null position counts as 0, and pieces at one position are ordered by their text. Null ids form one
     transcript. Texts of any length are parsed whole. Other columns are ignored, and no rows give no rows.
     """
+    if part_size < 2:
+        raise ValueError("A part must hold at least two pieces.")
 
     def transfer(batch: pa.RecordBatch) -> list:
         scores = [model.transfer(_lines(part)).ravel() for part in batch["pieces"].to_pylist()]
         return [batch["conv_id"], batch["part"], scores]
 
-    def link(transfers: pa.Table) -> pa.Table:
-        transfers = transfers.sort_by("part")
-        steps = transfers["scores"].combine_chunks().flatten().to_numpy().reshape(-1, *model.transitions.shape)
-        lasts = best_path(steps, model.start)
-        borders = {"before": [model.start, *lasts[:-1]], "last": lasts}
-        return pa.table({"conv_id": transfers["conv_id"], "part": transfers["part"], **borders})
-
     def parse(batch: pa.RecordBatch) -> list:
         parsed = []
         for row in batch.to_pylist():
@@ -119,37 +118,71 @@ def parse_transcripts(
             parsed.append(_render(lines, states, model.roles, template, earlier_role, row["is_last"]))
         return [batch["conv_id"], batch["part"], *map(list, zip(*parsed, strict=True))]
 
-    parts = checkpoint(_parts(pieces, part_positions))
+    parts = checkpoint(_parts(pieces, part_size))
     is_whole = F.col("is_first") & F.col("is_last")
     transfers = map_slices(parts.where(~is_whole), transfer, _TRANSFERS, F.col("n_bytes"))
-    borders = transfers.groupBy("conv_id").applyInArrow(link, "conv_id long, part long, before long, last long")
+    most_parts = (parts.agg(F.max("part")).first()[0] or 0) + 1
+    borders = _border_states(transfers, model, most_parts, part_size)
     bordered = parts.where(~is_whole).join(borders.hint("merge"), ["conv_id", "part"])
     ready = parts.where(is_whole).unionByName(bordered, allowMissingColumns=True)
     return map_slices(ready, parse, _PARSED, F.col("n_bytes")).withColumn("conv_id", F.nullif("conv_id", F.lit(NO_ID)))
 
 
-def _parts(pieces: DataFrame, part_positions: int, *labels: str) -> DataFrame:
+def _parts(pieces: DataFrame, part_size: int, *labels: str) -> DataFrame:
     """The sorted ``pieces`` of each part, their size, and whether it is its transcript's first and last part."""
-    position = F.zeroifnull(F.col("position").cast("long"))
+    conv_id = F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)).alias("conv_id")
+    piece = F.struct(F.zeroifnull(F.col("position").cast("long")).alias("position"), whole_text(), *labels)
     # Blank by Python's idea of white space, which adds four control characters to Unicode's.
-    rows = pieces.where(F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")).select(
-        F.coalesce(F.col("conv_id").cast("long"), F.lit(NO_ID)).alias("conv_id"),
-        F.floor(position / part_positions).alias("part"),
-        F.struct(position.alias("position"), whole_text(), *labels).alias("piece"),
-    )
-    parts = rows.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_set("piece")).alias("pieces"), F.sum(F.octet_length("piece.text")).alias("n_bytes")
+    rows = pieces.where(F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")).select(conv_id, piece.alias("piece"))
+
+    # Only transcripts that may exceed one part need their pieces numbered. The texts of all others move just once.
+    lengths = pieces.select(conv_id).groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > part_size)
+    measured = join_lookup(rows, lengths, ["conv_id"], ["piece"], weight="n")
+    short = measured.where(F.col("n").isNull()).withColumns({"part": F.lit(0), "final": F.lit(0)}).drop("n")
+    long = measured.where(F.col("n").isNotNull()).drop("n").distinct().withColumn("n", F.lit(1))
+    numbered = running_totals(long, ["conv_id"], ["piece"], ["n"]).selectExpr(
+        "conv_id", "piece", f"(running_n - 1) div {part_size} AS part", f"(total_n - 1) div {part_size} AS final"
     )
-    # Only the first and the last part are looked up, so no key is common, and the texts need not move again.
-    ends = rows.groupBy("conv_id").agg(F.min("part").alias("first"), F.max("part").alias("final"))
-    ends = ends.withColumn("part", F.explode(F.array_distinct(F.array("first", "final"))))
-    return parts.join(ends.hint("merge"), ["conv_id", "part"], "left").select(
-        *parts.columns,
-        F.col("part").eqNullSafe(F.col("first")).alias("is_first"),
-        F.col("part").eqNullSafe(F.col("final")).alias("is_last"),
+
+    is_first, is_last = (F.col("part") == 0).alias("is_first"), (F.col("part") == F.col("final")).alias("is_last")
+    return (
+        numbered.unionByName(short)
+        .groupBy("conv_id", "part", is_first, is_last)
+        .agg(F.sort_array(F.collect_set("piece")).alias("pieces"), F.sum(F.octet_length("piece.text")).alias("n_bytes"))
     )
 
 
+def _border_states(transfers: DataFrame, model: SpeakerModel, most_parts: int, block_size: int) -> DataFrame:
+    """For each part, the state ``before`` it and its ``last`` state on its transcript's best path.
+
+    A task links one block of parts. If a transcript has several blocks, each is first chained into one matrix,
+    and the states at their borders are found as if they were parts.
+    """
+
+    def steps_of(block: pa.Table) -> np.ndarray:
+        return block["scores"].combine_chunks().flatten().to_numpy().reshape(-1, *model.transitions.shape)
+
+    def chain(block: pa.Table) -> pa.Table:
+        scores = chained(steps_of(block.sort_by("part"))).ravel()
+        return pa.table({"conv_id": block["conv_id"][:1], "part": block["block"][:1], "scores": [scores]})
+
+    def link(block: pa.Table) -> pa.Table:
+        block, before = block.sort_by("part"), block["before"][0].as_py()
+        lasts = best_path(steps_of(block), before, block["last"][0].as_py())
+        borders = {"before": [before, *lasts[:-1]], "last": lasts}
+        return pa.table({"conv_id": block["conv_id"], "part": block["part"], **borders})
+
+    keys, blocks = ["conv_id", "block"], transfers.withColumn("block", F.expr(f"part div {block_size}"))
+    if most_parts <= block_size:
+        blocks = blocks.withColumns({"before": F.lit(model.start), "last": F.lit(None).cast("long")})
+    else:
+        blocks = checkpoint(blocks)
+        as_parts = blocks.groupBy(*keys).applyInArrow(chain, _TRANSFERS)
+        outer = _border_states(as_parts, model, math.ceil(most_parts / block_size), block_size)
+        blocks = blocks.join(outer.toDF(*keys, "before", "last").hint("merge"), keys)
+    return blocks.groupBy(*keys).applyInArrow(link, "conv_id long, part long, before long, last long")
+
+
 def _lines(pieces: Sequence[dict]) -> list[Line]:
     return [line for piece in pieces for line in read_lines(piece["text"])]
 
