@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from tests.support import expected, tuples
+from wavefold.cluster import local_frame
+from wavefold.operators.profile import MERGE_SHARDS, approx_quantiles
 from wavefold.plans.features.preparation import impute_median
 from wavefold.plans.pay.distribution import QUARTILES, approx_city_pay_bands, approx_median_pay
 from wavefold.plans.profiles.quality import TEXT_COLUMNS, approx_distinct_answers
@@ -47,6 +50,21 @@ def test_every_city_and_level_gets_quartiles(spark, data_dir):
             assert_quantile(bands[group][name], pay.to_numpy(), share, 0.01)
 
 
+def test_quantiles_hold_when_many_sketches_are_merged(spark):
+    n_rows, shares = 2_000_000, {"least": 0, **QUARTILES, "most": 1}
+    [row] = approx_quantiles(spark.range(n_rows, numPartitions=MERGE_SHARDS + 44), "id", shares).collect()
+    assert row.n_rows == n_rows
+    for name, share in shares.items():
+        assert_quantile(row[name], np.arange(n_rows), share, 0.01)
+
+
+def test_a_group_without_finite_values_has_no_quantiles(spark):
+    rows = local_frame(spark, [("a", None), ("a", float("nan")), (None, 2.0), (None, np.inf)], "city string, x double")
+    assert tuples(approx_quantiles(rows, "x", {"median": 0.5}, ["city"])) == [(None, 1, 2.0), ("a", 0, None)]
+    with pytest.raises(ValueError, match="exact_quantiles"):
+        approx_quantiles(rows, "x", {"median": 0.5}, rank_error=1e-6)
+
+
 def test_distinct_answers(spark, data_dir):
     harmonized = expected("harmonize_waves", data_dir).to_pandas()
     estimates = approx_distinct_answers(spark, data_dir).collect()

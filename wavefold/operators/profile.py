@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
@@ -17,6 +18,9 @@ from wavefold.operators.schema import union_tables
 
 # A distinct-count sketch of 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
+# A quantile sketch of size k is within about 3 / k of the rank 99 times in 100. This leaves five times that room.
+QUANTILE_SKETCH_FACTOR = 16
+MAX_QUANTILE_SKETCH_SIZE = 65_535
 MERGE_SHARDS = 256
 
 
@@ -71,17 +75,25 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per group, ``n_rows`` and one column for each ``name: share`` entry, from a mergeable sketch.
 
-    Each result is a value of the group whose rank is within ``rank_error`` of the share.
+    Each result is a value of the group whose rank is within ``rank_error`` of the share, or null if the group has
+    no finite value. The sketch is randomized, so a rerun may give a large group another such value.
     """
-    number = finite(column(value))
-    # Merging many tasks' sketches can exceed their nominal error, so they get a quarter of the allowance.
-    sketch = F.percentile_approx(number, list(shares.values()), round(4 / rank_error))
-    return (
-        df.groupBy(*by)
-        .agg(F.count(number).alias("n_rows"), sketch.alias("_quantiles"))
-        .select(*by, "n_rows", *(F.get("_quantiles", place).alias(name) for place, name in enumerate(shares)))
+    least_error = QUANTILE_SKETCH_FACTOR / MAX_QUANTILE_SKETCH_SIZE
+    if not least_error < rank_error < 1:
+        raise ValueError(f"rank_error must lie between {least_error:.6f} and 1. For less, use exact_quantiles.")
+    number, size = finite(column(value)), math.ceil(QUANTILE_SKETCH_FACTOR / rank_error)
+    sketches = _with_shard(df.select(*by, column(value))).groupBy(*by, "_shard").agg(
+        F.count(number).alias("n_rows"), F.kll_sketch_agg_double(number, size).alias("_sketch")
+    )
+    merged = sketches.groupBy(*by).agg(
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.kll_merge_agg_double("_sketch", size).alias("_sketch")
     )
 
+    def quantile(share: float) -> Column:
+        return F.when(F.col("n_rows") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(float(share))))
+
+    return merged.select(*by, "n_rows", *(quantile(share).alias(name) for name, share in shares.items()))
+
 
 def value_counts(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every value of a column, null included."""
@@ -127,9 +139,7 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str], by: str) -> Data
         hashed = F.when(F.isnotnull(value), F.xxhash64(value))
         return {"n_values": F.count(value), "sketch": F.hll_sketch_agg(hashed, SKETCH_BITS)}
 
-    # Sketches are merged in two steps, so that no task receives those of all the others.
-    sharded = df.select(by, *map(quoted, names)).withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS)
-    sketches = summarize_columns(sharded, names, measures, [by, "_shard"])
+    sketches = summarize_columns(_with_shard(df.select(by, *map(quoted, names))), names, measures, [by, "_shard"])
     own_and_overall = sketches.withColumn(by, F.explode(F.array(by, F.lit(None))))
     even_without_rows = local_frame(df.sparkSession, [(name,) for name in names], "column_name string")
     return (
@@ -172,3 +182,8 @@ def preview(df: DataFrame, order: Sequence[str], n_rows: int = 20) -> DataFrame:
     first = df.orderBy(*order).limit(n_rows)
     # The window needs no partitioning, since it sees only those few rows.
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def _with_shard(df: DataFrame) -> DataFrame:
+    """Sketches are first merged per ``_shard``, so that no task receives those of all the others."""
+    return df.withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS)
