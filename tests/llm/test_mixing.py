@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,22 @@ def test_weights_multiply_and_zero_excludes(spark):
     assert budgets(spark, supplies, total_tokens=1000, **weights) == {"Ae1": 600, "Af1": 200, "Be2": 200}
 
 
+def test_very_many_sources_get_what_bisection_gives(spark):
+    n_sources, total = 300_000, 400_000_000
+    path = F.array(F.lit("web"), F.lit(None), F.col("id").cast("string"))
+    leaves = spark.range(n_sources).select(path.alias("path"), (F.col("id") % 5000 + 1).alias("supply"))
+    found = leaf_budgets(leaves, Recipe(sources=Weights({"4999": 0.3}), total_tokens=total, max_epochs=1))
+    found = found.orderBy(F.col("path")[2].cast("long")).select("budget").toArrow()["budget"].to_numpy()
+
+    numbers, low, high = np.arange(n_sources), 0, total
+    supplies, weights = numbers % 5000 + 1, np.where(numbers == 4999, 0.3, 1)
+    for _ in range(80):
+        rate = (low + high) / 2
+        wanted = np.minimum(supplies, rate * weights)
+        low, high = (rate, high) if wanted.sum() < total else (low, rate)
+    assert np.array_equal(found, wanted.round())
+
+
 @pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
 def test_each_leaf_gives_the_prefix_of_its_epochs(spark, options):
     rng = random.Random(2)

@@ -12,7 +12,7 @@ from wavefold.cluster import checkpoint
 from wavefold.functions.expressions import computed_once, constant
 from wavefold.llm.columns import ROW, pack, unpack, whole_text, words
 from wavefold.operators.joins import join_lookup
-from wavefold.operators.ranking import running_totals
+from wavefold.operators.ranking import running_totals, running_totals_in_small_groups
 
 
 @dataclass(frozen=True)
@@ -128,16 +128,25 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     nodes = nodes.withColumn("budget", F.col("supply") if recipe.total_tokens is None else F.lit(recipe.total_tokens))
     for level in reversed(levels):
         parents = nodes.select(F.col("path").alias("parent"), F.col("budget").alias("to_share"))
-        nodes = _share_out(level.join(parents, "parent"))
+        nodes = _share_out(level, parents)
     return nodes.select("path", "supply", F.round("budget").cast("long").alias("budget"))
 
 
-def _share_out(siblings: DataFrame) -> DataFrame:
-    """Water filling: each gets ``min(capacity, rate * weight)``, at the rate that uses up ``to_share``."""
-    family = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "path")
-    spent = F.zeroifnull(F.sum("capacity").over(family.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum("weight").over(family.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    # Each row tries the rate at which just the siblings before it run out. The true rate is the largest of these.
-    tried = siblings.withColumn("rate", (F.col("to_share") - spent) / open_weight)
-    rate = F.max("rate").over(Window.partitionBy("parent"))
-    return tried.withColumn("budget", F.least("capacity", rate * F.col("weight")))
+def _share_out(siblings: DataFrame, parents: DataFrame) -> DataFrame:
+    """Water filling: each gets ``min(capacity, rate * weight)``, at the rate that uses up its parent's ``to_share``.
+
+    Equal siblings are counted before they are sorted. Whole numbers that add up to n take fewer than ``sqrt(2 * n)``
+    different values, which bounds the rows of a family however many sources it has.
+    """
+    capacity, weight, n = F.col("capacity"), F.col("weight"), F.count("*")
+    kinds = siblings.groupBy("parent", "capacity", "weight").agg(
+        n.alias("n"), (n * capacity).alias("capacities"), (n * weight).alias("weights")
+    )
+    roomiest_first = [F.desc(capacity / weight), "capacity", "weight"]
+    summed = running_totals_in_small_groups(kinds, ["parent"], roomiest_first, ["capacities", "weights"])
+    # Each row tries the rate at which just the siblings after it run out. The true rate is the largest of these.
+    spent = F.col("total_capacities") - F.col("running_capacities")
+    rate = F.max((F.col("to_share") - spent) / F.col("running_weights"))
+    rates = summed.join(parents, "parent").groupBy("parent").agg(rate.alias("rate"), F.sum("n").alias("n"))
+    rated = join_lookup(siblings, rates, ["parent"], ["path"], "inner", "n")
+    return rated.withColumn("budget", F.least(capacity, F.col("rate") * weight))
