@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up_data import add_file, awkward_tables, response, version, write_tables
-from tests.support import assert_same_table, expected, run_sql, tuples
+from tests.support import assert_same_table, expected, run_sql, settings, tuples
 from wavefold.duckdb_sql import load_sql
 from wavefold.streaming import jobs, sinks
+from wavefold.streaming.changes import newest_version_changes
+from wavefold.streaming.feed import stream_feed
 from wavefold.study.forms import FEED_FORM
 
 
@@ -86,6 +89,38 @@ def test_one_edit_writes_the_state_of_one_response(spark, tmp_path, monkeypatch)
     assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
 
 
+def test_a_backlog_does_not_cost_one_state_call_per_response(spark, tmp_path, monkeypatch):
+    n_responses = 20_000
+    feed = [version(key, key**4, hour=1) for key in range(n_responses)]
+    data_dir = write_tables(tmp_path / "data", response_feed=feed)
+    started, start = [], sinks._start
+    monkeypatch.setattr(sinks, "_start", lambda *arguments: started.append(start(*arguments)) or started[0])
+    assert tuples(jobs.stream_seniority_counts(spark, data_dir)) == [("Senior", n_responses, 0, 60_000.0)]
+    [state] = [state for state in started[0].recentProgress[0].stateOperators if "Pandas" in state.operatorName]
+    assert state.numRowsUpdated <= 2**14 < n_responses
+
+
+def test_responses_that_share_a_slot_change_independently(spark, tmp_path):
+    data_dir, big = write_tables(tmp_path / "data"), 2**62
+
+    def deliver(*versions):
+        add_file(data_dir, "response_feed", list(versions))
+        feed = stream_feed(spark, data_dir).select("delivery_id", "response_id", "saved_at", "city")
+        feed = feed.withColumn("response_id", F.nullif("response_id", F.lit(0)))
+        changes, seen = newest_version_changes(feed, n_slots=1), []
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+            sinks.for_each_batch(changes, str(tmp_path / "output"), lambda rows: seen.extend(tuples(rows)))
+        return seen
+
+    kept, undated = version(1, big, hour=1, city="a"), version(9, big, hour=1, city="b") | {"saved_at": None}
+    others = [version(2, big + 1, hour=1, city=None), version(3, 0, hour=1, city="c"), version(4, 7, hour=3, city="d")]
+    assert deliver(kept, *others, undated) == [(None, 1), ("a", 1), ("c", 1), ("d", 1)]
+    tied, outdated = version(5, big + 1, hour=1, city="e"), version(6, 7, hour=2, city="f")
+    edits = [version(7, 0, hour=5, city="g"), kept, tied, outdated, version(8, 0, hour=4, city="h")]
+    assert deliver(*edits) == [(None, -1), ("c", -1), ("e", 1), ("g", 1)]
+    assert deliver(*edits, *others) == []
+
+
 def test_the_session_keeps_its_own_settings(spark, empty_data):
     jobs.stream_daily_profile(spark, empty_data)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

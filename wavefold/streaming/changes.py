@@ -1,46 +1,79 @@
 """Turn a stream of versions into additions and retractions, so that an aggregate can follow edits.
 
 Spark's own streaming aggregates can keep each response's newest version, but cannot tell which version
-it replaced. This operator keeps that state itself, one entry per response, so a batch writes only what changed.
+it replaced. This operator keeps that state itself. Spark takes milliseconds to hand one entry of it to Python,
+however small, so responses are hashed into slots that have one entry each. A batch of any size then makes at most
+one call per slot, and writes only the slots in which a response changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# More slots make an edit rewrite less state; fewer make a large batch take fewer calls.
+STATE_SLOTS = 2**14
 
-def newest_version_changes(versions: DataFrame) -> DataFrame:
+_NEWEST_FIRST = [("saved_at", "descending"), ("delivery_id", "descending")]
+_LOWEST = -(2**63)
+
+
+def newest_version_changes(versions: DataFrame, n_slots: int = STATE_SLOTS) -> DataFrame:
     """For a stream with ``response_id, saved_at, delivery_id`` and other columns, the others with ``change``.
 
     ``change`` is 1 when a version becomes its response's newest, and -1 when a newer one replaces it.
-    Redeliveries and outdated versions give no row.
+    Redeliveries and outdated versions give no row. ``n_slots`` must stay the same for the life of a checkpoint.
     """
-    values = [name for name in versions.columns if name not in ("response_id", "saved_at", "delivery_id")]
-    keyed = versions.select(F.unix_micros("saved_at").alias("saved_at"), "delivery_id", *values, "response_id")
+    keys = {
+        "response_id": F.col("response_id"),
+        "saved_at": F.unix_micros("saved_at"),
+        "delivery_id": F.col("delivery_id"),
+    }
+    values = [name for name in versions.columns if name not in keys]
+    slot = F.when(F.isnull("response_id"), -1).otherwise(F.pmod(F.xxhash64("response_id"), F.lit(n_slots)))
+    # One null would make pandas round the other numbers of its column to floats.
+    filled = (F.coalesce(key, F.lit(_LOWEST)).alias(name) for name, key in keys.items())
+    keyed = versions.select(*filled, *values, slot.alias("_slot"))
+    stored = to_arrow_schema(keyed.drop("_slot").schema.toNullable(), timestamp_utc=False)
 
     # These functions are nested so that they are shipped with the query: executors need not import them.
-    def reduce_locally(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.sort_values(["saved_at", "delivery_id"], ascending=False).drop_duplicates("response_id")
+    def mark_newest(rows: pa.RecordBatch) -> np.ndarray:
+        """Which rows are their response's newest. The sort is stable, so of equal versions it is the first."""
+        order = pc.sort_indices(rows, _NEWEST_FIRST).to_numpy()
+        _, first_places = np.unique(rows["response_id"].to_numpy()[order], return_index=True)
+        marks = np.zeros(len(rows), bool)
+        marks[order[first_places]] = True
+        return marks
+
+    def reduce_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(mark_newest(batch))
 
     def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = (tuple(row[:-1]) for frame in frames for row in frame.to_numpy(object).tolist())
-        newest, known = max(arrived, key=lambda version: version[:2]), state.getOption
-        if known is None or newest[:2] > known[:2]:
-            state.update(newest)
-            retraction = [] if known is None else [(*known[2:], -1)]
-            yield pd.DataFrame([(*newest[2:], 1), *retraction], columns=[*values, "change"])
+        arrived = []
+        for frame in frames:
+            batch = pa.record_batch([pa.array(frame[field.name], field.type) for field in stored], schema=stored)
+            arrived = list(reduce_locally([pa.concat_batches([*arrived, batch])]))
+        known = [pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), stored)] if state.exists else []
+        rows = pa.concat_batches([*known, *arrived])
+        is_newest, was_newest = mark_newest(rows), np.arange(len(rows)) < sum(map(len, known))
+        change = is_newest.astype(np.int32) - was_newest
+        if change.any():
+            state.update((rows.filter(is_newest).serialize().to_pybytes(),))
+            yield rows.select(values).append_column("change", pa.array(change)).filter(change != 0).to_pandas()
 
     output_schema = keyed.select(*values, F.lit(1).alias("change")).schema
-    state_schema = keyed.drop("response_id").schema
     # Reducing before the shuffle keeps a response with very many versions from flooding one task.
     return (
-        keyed.mapInPandas(reduce_locally, keyed.schema)
-        .groupBy("response_id")
-        .applyInPandasWithState(update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+        keyed.mapInArrow(reduce_locally, keyed.schema)
+        .groupBy("_slot")
+        .applyInPandasWithState(update, output_schema, "newest binary", "append", GroupStateTimeout.NoTimeout)
     )
