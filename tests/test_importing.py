@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tests.support import AS_IF_LARGE, assert_same_table, physical_plan, run_sql
 from wavefold.cluster import local_frame
 from wavefold.duckdb_sql import load_sql
 from wavefold.plans.uploads.loading import import_wave
+from wavefold.sources import csv_records
 from wavefold.sources.csv_records import records_of_blocks, records_of_files
 from wavefold.sources.tables import read_table, table_path
 from wavefold.study.defaults import WAVE_HEADERS
@@ -72,6 +75,31 @@ def test_one_file_is_read_by_many_tasks_and_records_inside_a_split_are_not_shuff
         assert [n_records for _, n_records in per_task] == [101, 100, 100, 100]
 
 
+def test_a_large_batch_is_cut_in_less_memory_than_its_own_size():
+    record, n_rows = '"🙂\n",' + "x" * 90 + "\n", 4_000
+    batch = pa.record_batch({"file": ["a"] * n_rows, "section": [0] * n_rows, "text": [record * 40] * n_rows})
+    start, n_records = csv_records._Start(",", 0, inside_record=False, is_last=True), 0
+    tracemalloc.start()
+    try:
+        for _, texts in csv_records._sections([batch]):
+            n_records += sum(records.count(record) for _, records, _ in csv_records._cut_section(texts, start, False))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_records == 40 * n_rows
+    assert peak < batch.nbytes / 2
+
+
+def test_very_long_records_stay_whole(spark, tmp_path):
+    texts = ['a\r\n"' + '🙂é""\r\n' * 60_000 + '"\r\nb', "x" * 2**18, "x" * (2**17 - 1) + "\r\n" + "🙂" * 2**17]
+    for file, text in enumerate(texts):
+        (tmp_path / str(file)).write_bytes(text.encode())
+    blocks = [(file, 0, text) for file, text in enumerate(texts)]
+    table = local_frame(spark, blocks, "file int, place long, text string")
+    for records in records_of_blocks(table), records_of_files(spark, tmp_path):
+        assert tuples(records.withColumn("file", F.substring_index("file", "/", -1).cast("int"))) == numbered(texts)
+
+
 def test_the_sample_exports_import_alike_from_the_table_and_from_files(spark, small_data, tmp_path):
     texts = {form.wave: "" for form in FORMS}
     for block in pq.read_table(table_path(small_data, "wave_exports")).sort_by("block_id").to_pylist():

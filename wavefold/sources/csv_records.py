@@ -33,6 +33,11 @@ _RECORD = re.compile(r'((?:[^"\n]++|(?<=[,\n])(?:"[^"]*+")++(?!")|(?<![,\n])")*+
 
 _SECTION = ["file", "section"]
 
+# Spark sends Python thousands of rows at once, so blocks are sent in pieces of at most this many characters.
+_PIECE_LENGTH = 512
+# Cutting a text takes many times its size in memory, so it is cut in portions of at most this many characters.
+_PORTION_LENGTH = 2**17
+
 
 class _Start(NamedTuple):
     """What a section needs to know of the others."""
@@ -62,8 +67,9 @@ def records_of_blocks(blocks: DataFrame) -> DataFrame:
     """``records_of_files`` for files given as rows ``file, place, text``, whose texts join up by rising place."""
     rows = blocks.select(F.col("file").cast("string"), "place", F.make_valid_utf8("text").alias("text"))
     ordered = rows.where(F.col("text") != "").repartitionByRange("file", "place").sortWithinPartitions("file", "place")
+    piece = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}+"), 0)).alias("text")
     # Section borders come from a sample. The checkpoint fixes them for both passes and for any retry.
-    pieces = checkpoint(ordered.select("file", F.spark_partition_id().cast("long").alias("section"), "text"))
+    pieces = checkpoint(ordered.select("file", F.spark_partition_id().cast("long").alias("section"), piece))
     return _cut_records(pieces, _find_starts(pieces), set())
 
 
@@ -153,7 +159,7 @@ def _cut(text: str, state: str) -> tuple[list[str], str, str]:
 
 
 def _sections(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[str]]]:
-    """Each section of a task, with its text in portions of at most one batch."""
+    """Each section of a task, with its text in short portions, none of them empty."""
 
     def portions() -> Iterator[tuple[tuple[str, int], str]]:
         for batch in filter(len, batches):
@@ -161,8 +167,18 @@ def _sections(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, in
             changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(sections[1:], sections[:-1]))
             borders = [0, *(place + 1 for place in pc.indices_nonzero(changes).to_pylist()), len(batch)]
             for first, stop in pairwise(borders):
-                text = "".join(batch["text"][first:stop].to_numpy(zero_copy_only=False))
-                yield (files[first].as_py(), sections[first].as_py()), text
+                key = files[first].as_py(), sections[first].as_py()
+                for text in _in_portions(batch["text"][first:stop]):
+                    yield key, text
 
     for key, own in groupby(portions(), key=lambda portion: portion[0]):
         yield key, (text for _, text in own)
+
+
+def _in_portions(texts: pa.Array) -> Iterator[str]:
+    """The texts end to end, with short ones joined and long ones divided."""
+    portion_nos = np.cumsum(pc.binary_length(texts).to_numpy()) // _PORTION_LENGTH
+    for first, stop in pairwise([0, *(np.flatnonzero(np.diff(portion_nos)) + 1), len(texts)]):
+        text = "".join(texts[first:stop].to_numpy(zero_copy_only=False))
+        for place in range(0, len(text), _PORTION_LENGTH):
+            yield text[place : place + _PORTION_LENGTH]
