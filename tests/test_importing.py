@@ -126,6 +126,18 @@ def test_the_sample_exports_import_alike_from_the_table_and_from_files(spark, sm
         assert stored == given
 
 
+def test_a_long_block_is_imported_whole_but_reaches_python_in_short_pieces(spark, tmp_path, monkeypatch):
+    headers = WAVE_HEADERS[2018]
+    cities = [f"🙂\r\n{number}" for number in range(2_000)]
+    rows = [list(headers.values()), *([city if field == "city" else "" for field in headers] for city in cities)]
+    block = {"block_id": 1, "wave": 2018, "block_text": "\n".join(map(csv_record, rows))}
+    data_dir = write_tables(tmp_path / "data", wave_exports=[block], wave_headers=header_rows())
+    sent, find_starts = [], csv_records._find_starts
+    monkeypatch.setattr(csv_records, "_find_starts", lambda pieces: sent.append(pieces) or find_starts(pieces))
+    assert tuples(import_wave(spark, data_dir).select("response_id", "city")) == list(enumerate(cities, 1))
+    assert sent[0].agg(F.max(F.length("text"))).first()[0] <= 512
+
+
 def test_refused_and_absent_exports_give_no_rows(spark, tmp_path):
     texts = {2018: "Timestamp\n1\n", 2031: csv_record(list(WAVE_HEADERS[2018].values())) + "\n" + "," * 11}
     blocks = [{"block_id": wave, "wave": wave, "block_text": text} for wave, text in texts.items()]
