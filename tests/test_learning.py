@@ -110,6 +110,13 @@ def test_trees_find_one_label_among_thousands(spark, write_ins, name):
     assert (len(model.encoding.labels["company_size"]), model.score(table).count()) == (5_000, len(write_ins))
 
 
+@pytest.mark.parametrize(("marked", "wanted"), [("a", "level=a"), ("bc", "level=a"), ("c", "years")])
+def test_a_label_wins_over_a_number_only_if_both_divide_the_rows_alike(spark, marked, wanted):
+    made_up = [("train", level, int(level in marked), 100.1 * (level in marked)) for level in "abc" * 10]
+    model = train(local_frame(spark, made_up, "split string, level string, years int, pay double"), TREE)
+    assert model.encoding.features[model.predictor.nodes[0].feature_no].name == wanted
+
+
 def test_a_small_spread_around_a_large_mean_is_not_lost(rows):
     shifted = rows.withColumns({"years": F.col("years") + 1e9, "pay": F.col("pay") + 1e13})
     wanted = train(rows, LINE).predictor.coefficients

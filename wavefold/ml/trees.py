@@ -124,6 +124,7 @@ class Tree:
     def fit(self, training: DataFrame, label: str, encoding: Encoding, edges: BinEdges) -> FittedTree:
         """Grow a tree from rows or cells whose labels the encoding knows, cutting numbers only at ``edges``."""
         spark, terms = training.sparkSession, encoding.sparse_terms().alias("terms")
+        edges = _without_repeated_cuts(training, encoding, edges)
         examples = (
             encoding.with_ranks(apply_bins(training, edges))
             .select(F.col(label).alias("label"), weight_of(training).alias("weight"), computed_once(terms))
@@ -138,6 +139,32 @@ class Tree:
         return FittedTree(sorted(_read_nodes({node.id: node for node in saved}, 0, 1, encoding, edges)))
 
 
+def _without_repeated_cuts(training: DataFrame, encoding: Encoding, edges: BinEdges) -> BinEdges:
+    """``edges``, with a single bin for each two-valued number that divides the rows just as an indicator does.
+
+    The two give equal splits, so rounding, which varies with the partitioning, would choose between them.
+    """
+    kept = dict(edges)
+    indicators = [feature for feature in encoding.features if feature.label is not None]
+    for name, label, scale in encoding.features:
+        if label is None and len(edges[name]) == 2:
+            low, high = edges[name]
+            # Such an indicator has the number's spread, so the rows seldom need to be read.
+            categories = {other.column for other in indicators if math.isclose(other.scale, scale * (high - low))}
+            if any(_follows_one_label(training, encoding, category, F.col(name) > low) for category in categories):
+                kept[name] = [high]
+    return kept
+
+
+def _follows_one_label(training: DataFrame, encoding: Encoding, category: str, condition: Column) -> bool:
+    """Whether ``condition``, or its opposite, holds for exactly the rows of one of the category's indicators."""
+    labels = encoding.with_ranks(training).groupBy(encoding.label_rank(category).alias("rank"))
+    sides = labels.agg(F.when(F.min(condition) == F.max(condition), F.min(condition)).alias("side"))
+    found = sides.groupBy("side").agg(F.min("rank"), F.max("rank")).collect()
+    n_indicators = len(encoding.labels[category]) - 1
+    return all(row.side is not None for row in found) and any(first == last < n_indicators for _, first, last in found)
+
+
 def _sparse_vector(terms: Column, size: int) -> Column:
     """An MLlib vector of the terms. Parsing its JSON form is the one way to make a sparse one without a UDF."""
     parts = {"type": F.lit(0), "size": F.lit(size), "indices": terms["place"], "values": terms["value"]}
