@@ -86,6 +86,77 @@ def test_a_single_file_is_written_and_read_by_many_tasks(spark, tmp_path, header
         assert tuples(read_single_csv(spark, tmp_path, SCHEMA, header)) == after_round_trip(rows)
 
 
+def test_a_single_file_is_read_back_in_one_scan(spark, tmp_path):
+    rows = odd_rows(["two\nlines", "ends\r", "\nstarts", "\n\r", '"\n",', "", None]) * 2 + [(None,) * 6] * 2
+    write_single_csv(local_frame(spark, rows, SCHEMA).repartition(3), tmp_path)
+
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        table = read_single_csv(spark, tmp_path, SCHEMA)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(table) == tuples(local_frame(spark, after_round_trip(rows), SCHEMA))
+    assert not context.statusTracker().getJobIdsForGroup(str(tmp_path))
+    plan = physical_plan(table)
+    assert plan.count("FileScan") == 1 and "MapInArrow" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("header", [True, False])
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 40])
+def test_split_borders_do_not_change_a_single_file(spark, tmp_path, header, split_bytes):
+    # The first text makes a record that equals the header, and a null makes an empty line.
+    texts = ["a,b", None, None, "x\ny", "\r", "\n", '"', "é🙂", "a,b", None]
+    table = local_frame(spark, [(text,) for text in texts], "`a,b` string")
+    write_single_csv(table, tmp_path, header)
+    splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, splits):
+        found = read_single_csv(spark, tmp_path, table.schema, header)
+        assert tuples(found) == tuples(table)
+        assert tuples(found.union(found).coalesce(1)) == tuples(table.union(table))
+
+
+@pytest.mark.parametrize("header", [True, False])
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT 1 AS a WHERE false",
+        "SELECT 1 AS `two\r\nlines`",
+        "SELECT 1 AS `two\nlines`",
+        "SELECT X'610A62' AS unquoted_line_feed",
+        "SELECT CAST(X'61E2820AFF' AS string) AS not_utf8",
+    ],
+)
+def test_an_odd_single_file_is_read_like_any_csv_file(spark, tmp_path, query, header):
+    table = spark.sql(query)
+    path = write_single_csv(table, tmp_path, header)
+    wanted = tuples(read_csv(spark, path, table.schema, header))
+    assert tuples(read_single_csv(spark, tmp_path, table.schema, header)) == wanted
+
+
+def test_what_was_noted_of_a_single_file_ends_with_a_rerun_or_an_edit(spark, tmp_path):
+    for text in ["a\n\nb", "a\r\nb", "a\n\nb"]:
+        write_single_csv(local_frame(spark, [(text,)], "text string"), tmp_path)
+        assert tuples(read_single_csv(spark, tmp_path, "text string")) == [(text,)]
+    (tmp_path / "export.csv").write_bytes(b'text\n"c\r\nd"\nedited\n')
+    assert tuples(read_single_csv(spark, tmp_path, "text string")) == [("c\r\nd",), ("edited",)]
+
+
+def test_a_single_file_is_not_padded_to_a_wider_schema(spark, tmp_path):
+    write_single_csv(spark.range(1), tmp_path)
+    with pytest.raises(Exception, match="Record 1 of .*export.csv is not 2 well-quoted fields"):
+        read_single_csv(spark, tmp_path, "a int, b int").collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2"}):
+        with pytest.raises(Exception, match="A record of .*export.csv is not 2 well-quoted fields"):
+            read_single_csv(spark, tmp_path, "a int, b int").collect()
+
+
+def test_a_known_record_end_skips_the_header_of_every_file(spark, tmp_path):
+    for key in range(3):
+        (tmp_path / f"{key}.csv").write_bytes(b"id\r\n%d\r\n" % key)
+    assert tuples(read_csv(spark, tmp_path, record_end="\r\n")) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize(("write", "read"), [(write_csv_folder, read_csv_folder), (write_single_csv, read_single_csv)])
 def test_a_rerun_replaces_an_export_and_a_failed_one_does_not(spark, tmp_path, write, read):
     (tmp_path / "notes.txt").write_text("not the library's file")

export_single_csv: read the file back in one scan

Symptom: export_single_csv scanned the file it had just written twice, both times through Python workers.
Evidence: For 2,652,162 exported rows it read 8,118,132. One stage read 2,659,050 lines in 11 task seconds only to find where records start, and the next read them again in 56.
Fix: The writer notes in its own pass whether any value holds a CRLF. If none does, the reader splits the file at CRLF in one scan and validates and parses each record as before. A file with a CRLF inside a value, or edited since, is still read the old way.
Effect: at 1 GB of input CPU 1195 -> 745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.06 -> 4.72 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 5740 -> 3954 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 78.38 -> 28.35 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1043 -> 933 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 4.75 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,9 +8,9 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructType, TimestampType
 
 from wavefold.cluster import collect_at_most
 from wavefold.functions.csv import FIELD_TYPES, field_text, is_valid_record, narrowest_type, quote_field, split_record
@@ -28,20 +28,35 @@ FOLDER_NAME, SINGLE_FILE_NAME = "export", "export.csv"
 
 _LF, _CRLF = "\n", "\r\n"
 
+# Kept with the version of a single file in which CRLF stands only at the ends of records. It holds the file's
+# signature, so it no longer counts once the file is edited.
+_LINES_MARK = "_ONE_RECORD_PER_LINE"
+# Written without quotes, and never with a comma, quote or line break.
+_BARE_TYPES = (NumericType, BooleanType, DateType, TimestampType)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    header: bool = True,
+    record_end: str | None = None,
+) -> DataFrame:
     """Read CSV files with many tasks per file, quoted line breaks included. Lines may end in LF or CRLF.
 
     Without ``schema``, the files' common header gives the names and an extra pass infers the types. A record that
     is badly quoted, or has another number of fields, is an error; ``study.importing`` sets such records aside.
+    A known ``record_end`` saves the search for where records start; see ``records_of_files``.
     """
-    records, text, fields = records_of_files(spark, path), F.col("csv_text"), F.col("fields")
+    records, text, fields = records_of_files(spark, path, record_end), F.col("csv_text"), F.col("fields")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = _common_header(records) if schema is None else schema.names
+    is_header = F.lit(bool(header)) & F.col("record_no").eqNullSafe(0)
     # With one column, an empty line is a null. With more it is just a blank line.
-    data = records.where((F.col("record_no") >= int(header)) & ((text != "") | F.lit(len(names) == 1)))
+    data = records.where(~is_header & ((text != "") | F.lit(len(names) == 1)))
     split = data.select("*", computed_once(F.when(is_valid_record(text), split_record(text)).alias("fields")))
-    fault = F.format_string(f"Record %d of %s is not {len(names)} well-quoted fields.", "record_no", "file")
+    which = F.coalesce(F.concat(F.lit("Record "), "record_no"), F.lit("A record"))
+    fault = F.format_string(f"%s of %s is not {len(names)} well-quoted fields.", which, "file")
     fits = F.array_size(fields) == len(names)
     checked = split.select(F.when(fits, fields).otherwise(F.raise_error(fault)).alias("fields"))
 
@@ -68,14 +83,15 @@ def write_single_csv(df: DataFrame, output: str, header: bool = True) -> str:
     """Replace the file ``<output>/export.csv``. Returns its path.
 
     All tasks format their rows side by side, and the parts are then put end to end. A place where that cannot
-    work is refused before any row is read.
+    work is refused before any row is read. Whether any value holds a CRLF is noted on the way, for reading back.
     """
     fields = (
         F.coalesce(quote_field(column(name)) if data_type == "string" else column(name).cast("string"), F.lit(""))
         for name, data_type in df.dtypes
     )
     # Spark's CSV writer would rewrite the line breaks inside values to match the line end.
-    lines = df.select(F.concat_ws(",", *fields))
+    lines, written = df.select(F.concat_ws(",", *fields).alias("line")), Observation()
+    lines = lines.observe(written, F.count_if(F.col("line").contains(_CRLF)).alias("with_crlf"))
     export = VersionedFolder(df.sparkSession, output, SINGLE_FILE_NAME)
     with export.new_version() as staged, staged.parent.resolved().staging_folder() as parts:
         parts.require_assembly()
@@ -83,12 +99,26 @@ def write_single_csv(df: DataFrame, output: str, header: bool = True) -> str:
         (parts / "header").write_text(_header_record(df.columns) if header else "")
         sizes = {name: size for name, size in parts.sizes().items() if name.startswith(("header", "part-"))}
         (parts.parent / staged.name).assemble(parts, sizes)
-    return str(export.current())
+    file = export.current()
+    if written.get["with_crlf"] == 0 and _keeps_lines_whole(df.schema):
+        (staged.parent / _LINES_MARK).write_text(file.signature())
+    return str(file)
 
 
 def read_single_csv(spark: SparkSession, output: str, schema: StructType | str, header: bool = True) -> DataFrame:
-    """An export of ``write_single_csv``."""
-    return read_csv(spark, str(VersionedFolder(spark, output, SINGLE_FILE_NAME).current()), schema, header)
+    """An export of ``write_single_csv``. It takes one pass, unless a value holds a CRLF or the file was edited."""
+    export = VersionedFolder(spark, output, SINGLE_FILE_NAME)
+    file, mark = export.current(), export.version() / _LINES_MARK
+    by_line = mark.exists() and mark.read_text() == file.signature()
+    return read_csv(spark, str(file), schema, header, record_end=_CRLF if by_line else None)
+
+
+def _keeps_lines_whole(schema: StructType) -> bool:
+    """Whether neither the header nor an unquoted value can make a record differ from a line."""
+    return all(
+        _CRLF not in field.name and (field.dataType == StringType() or isinstance(field.dataType, _BARE_TYPES))
+        for field in schema
+    )
 
 
 def _header_record(names: list[str]) -> str:

@@ -48,14 +48,24 @@ class _Start(NamedTuple):
     is_last: bool
 
 
-def records_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file, record_no, csv_text`` for a UTF-8 file, or each file of a folder. Records count from 0."""
-    lines = spark.read.text(str(path), lineSep="\n")
-    pieces = lines.select(
+def records_of_files(spark: SparkSession, path: str, record_end: str | None = None) -> DataFrame:
+    """``file, record_no, csv_text`` for a UTF-8 file, or each file of a folder. Records count from 0.
+
+    ``record_end`` is a line end that is known to follow every record and to occur inside none. A single file is
+    then cut in one pass. Nothing is counted ahead, so ``record_no`` is null beyond the first section.
+    """
+    by_line = record_end is not None and Location(spark, path).is_file()
+    lines = spark.read.text(str(path), lineSep=record_end if by_line else "\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("section"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("text"),
+        F.make_valid_utf8("value").alias("text"),
     )
+    if by_line:
+        # A file's first section leads the first partition, whose ids count from 0.
+        record_no = F.when(F.col("section") == 0, F.monotonically_increasing_id())
+        return lines.select("file", record_no.alias("record_no"), F.col("text").alias("csv_text"))
+
+    pieces = lines.withColumn("text", F.concat("text", F.lit("\n")))
     starts = _find_starts(pieces)
     files = list({file for file, _ in starts})
     # The text source does not tell whether a file's last line had a line feed.
